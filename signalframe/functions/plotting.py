@@ -1,0 +1,67 @@
+"""Spectrogram images laid out like a Gouraud-shaded Matplotlib colour mesh with its axes hidden.
+
+Networks that were trained on such plots expect their white margin and their shading.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from signalframe.datasets import SIGNAL_LENGTH
+from signalframe.functions.imaging import CHANNELS, IMAGE_SIZE, VIRIDIS, Renderer
+from signalframe.functions.spectral import level_grids
+
+# Matplotlib's default position of the axes, as fractions of the figure.
+AXES_LEFT, AXES_RIGHT, AXES_BOTTOM, AXES_TOP = 0.125, 0.9, 0.11, 0.88
+PALETTE_SIZE = 256
+WHITE = 255
+
+
+def plot_renderer(colours: Sequence[Sequence[float]] = VIRIDIS) -> Renderer:
+    """A renderer of beats as plots, for evenly spaced ``colours`` in 0-255.
+
+    The colours are interpolated to a palette of 256; pass all 256 to use a palette exactly.
+    """
+    places = np.linspace(0, len(colours) - 1, PALETTE_SIZE)
+    palette = np.stack([np.interp(places, range(len(colours)), channel) for channel in np.transpose(colours)])
+    inside, corners, shares = _mesh(*level_grids(np.zeros((1, SIGNAL_LENGTH))).shape[1:])
+
+    def render(signals: np.ndarray) -> np.ndarray:
+        levels = level_grids(signals).reshape(len(signals), -1)
+        entries = np.minimum(levels * PALETTE_SIZE, PALETTE_SIZE - 1).astype(int)
+        point_colours = palette[:, entries].swapaxes(0, 1).reshape(-1, levels.shape[1])
+        shading = np.zeros((levels.shape[1], corners.shape[1]))
+        np.put_along_axis(shading, corners, shares, axis=0)
+        images = np.full((len(signals), CHANNELS, IMAGE_SIZE, IMAGE_SIZE), WHITE, np.uint8)
+        images[inside] = (point_colours @ shading + 0.5).reshape(images[inside].shape)
+        return images
+
+    return render
+
+
+def _mesh(n_bins: int, n_frames: int) -> tuple[tuple, np.ndarray, np.ndarray]:
+    """The pixels that the mesh covers, and for each the four grid points around it and their shares.
+
+    A grid cell is drawn as four triangles that meet in its centre, which has the mean colour of
+    the corners. So a pixel mixes the two corners of its nearest edge with that centre.
+    """
+    centres = (np.arange(IMAGE_SIZE) + 0.5) / IMAGE_SIZE
+    rows, bin_no, up = _cells_along(1 - centres, AXES_BOTTOM, AXES_TOP, n_bins)
+    columns, frame_no, across = _cells_along(centres, AXES_LEFT, AXES_RIGHT, n_frames)
+    up, across = np.broadcast_arrays(up[:, None], across)
+    from_centre = np.minimum.reduce([up, 1 - up, across, 1 - across]) / 2
+
+    corners, shares = [], []
+    for above, beside in np.ndindex(2, 2):
+        corners.append((bin_no[:, None] + above) * n_frames + frame_no + beside)
+        shares.append(np.maximum(0, 1 - abs(up - above) - abs(across - beside)) + from_centre)
+    return (..., rows, columns), np.reshape(corners, (4, -1)), np.reshape(shares, (4, -1))
+
+
+def _cells_along(centres: np.ndarray, low: float, high: float, n_points: int):
+    """The run of pixels between two borders, and for each its grid cell and its place in that cell."""
+    covered = np.flatnonzero((low <= centres) & (centres < high))
+    cell, place = np.divmod((centres[covered] - low) / (high - low) * (n_points - 1), 1)
+    return slice(covered[0], covered[-1] + 1), cell.astype(int), place
