@@ -1,0 +1,255 @@
+"""Trains the two deep networks on Spark by parameter averaging (local SGD).
+
+An epoch is a series of waves. For each wave Spark deals a random part of the beats out to the
+replicas, one per task. Every replica takes mini-batch steps on its own copy of the broadcast
+parameters, and the copies are then averaged. A replica's share of a wave is bounded, so more data
+means more waves, not larger tasks or replicas that drift apart. All randomness is seeded by epoch,
+wave and replica, so a lost task is simply run again.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from signalframe.datasets import BATCH_SIZE, SEED
+from signalframe.functions.draws import random_long
+from signalframe.functions.matrices import as_matrix
+from signalframe.networks.architectures import TOKEN_WIDTH, Network, initial_tensors
+from signalframe.networks.layers import Pass
+from signalframe.runtime import materialize, scratch_folder
+from signalframe.training.progress import Fit, PhaseResult, measure, score_gradient
+from signalframe.training.sums import Sums, Term, sum_terms
+from signalframe.training.vectors import to_tensors, to_vector
+
+logger = logging.getLogger(__name__)
+
+# A replica takes about this many mini-batch steps between two averagings.
+MIN_LOCAL_STEPS, MAX_LOCAL_STEPS = 4, 64
+# Replicas act like a larger batch, which bears a higher learning rate, but only up to this many.
+MAX_SPEEDUP = 16
+VALIDATION_WAVE = -1
+
+# Decay of the optimisers' first and second moments, and the guard of their divisor.
+BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How a network is trained: by Adam or by Adamax, with a learning rate for each step from 1."""
+
+    epochs: int
+    learning_rate: Callable[[int], float]
+    adamax: bool = False
+    batch_size: int = BATCH_SIZE
+
+
+def warmup_rate(step: int, base: float = 0.1, warmup_steps: int = 4000) -> float:
+    """The transformer schedule of Vaswani et al. (2017): a linear rise, then an inverse square root."""
+    peak = base / math.sqrt(TOKEN_WIDTH * warmup_steps)
+    progress = step / warmup_steps
+    return peak * (progress if progress < 1 else 1 / math.sqrt(progress))
+
+
+SCHEDULES = {"raw": Schedule(150, warmup_rate), "spec": Schedule(30, lambda step: 0.001, adamax=True)}
+
+
+@dataclass
+class _Team:
+    """The replicas that train one dataset's network, and the parameters they share."""
+
+    class_weights: np.ndarray
+    first_replica: int
+    n_replicas: int
+    n_waves: int
+    parameters: np.ndarray
+    steps_taken: int = 0
+
+
+def train_network(
+    network: Network,
+    examples: DataFrame,
+    keys: Sequence[str],
+    class_weights: Mapping[str, np.ndarray],
+    sizes: Mapping[str, int],
+    schedule: Schedule,
+    seed: int = SEED,
+) -> dict[str, Fit]:
+    """Train one network per dataset on rows of ``dataset``, ``phase``, ``label`` and ``features``.
+
+    The features are the signals. ``sizes`` counts each dataset's rows in phase ``train``; the
+    datasets share the cores in proportion to it and are trained side by side.
+    """
+    spark = examples.sparkSession
+    teams = _form_teams(network, class_weights, sizes, spark.sparkContext.defaultParallelism, schedule, seed)
+    wave = F.pmod(random_long(keys, "wave", seed), _per_team(teams, "n_waves"))
+    waved = examples.withColumn("wave", F.when(F.col("phase") == "train", wave).otherwise(VALIDATION_WAVE))
+    with scratch_folder(spark, "waves") as folder:
+        stored = materialize(waved.select(*keys, "dataset", "label", "features", "wave"), folder, ["wave"])
+        return _Trainer(network, schedule, stored, keys, teams, seed).run()
+
+
+def _form_teams(
+    network: Network,
+    class_weights: Mapping[str, np.ndarray],
+    sizes: Mapping[str, int],
+    cores: int,
+    schedule: Schedule,
+    seed: int,
+) -> dict[str, _Team]:
+    teams: dict[str, _Team] = {}
+    first_replica = 0
+    for dataset, size in sorted(sizes.items()):
+        n_batches = math.ceil(size / schedule.batch_size)
+        n_replicas = max(1, min(round(cores * size / sum(sizes.values())), n_batches // MIN_LOCAL_STEPS))
+        n_waves = math.ceil(n_batches / (n_replicas * MAX_LOCAL_STEPS))
+        start = initial_tensors(network.shapes(len(class_weights[dataset])), np.random.default_rng(seed))
+        teams[dataset] = _Team(class_weights[dataset], first_replica, n_replicas, n_waves, to_vector(start))
+        first_replica += n_replicas
+    return teams
+
+
+def _per_team(teams: Mapping[str, _Team], attribute: str) -> Column:
+    entries = [F.lit(item) for dataset, team in teams.items() for item in (dataset, getattr(team, attribute))]
+    return F.create_map(*entries)[F.col("dataset")]
+
+
+@dataclass
+class _Trainer:
+    network: Network
+    schedule: Schedule
+    examples: DataFrame
+    keys: Sequence[str]
+    teams: dict[str, _Team]
+    seed: int
+
+    def run(self) -> dict[str, Fit]:
+        """An epoch is validated during the next one's first wave, which starts from its parameters."""
+        fits = {dataset: Fit() for dataset in self.teams}
+        n_waves = max(team.n_waves for team in self.teams.values())
+        tallies: dict[str, np.ndarray] = {}
+        for epoch in range(1, self.schedule.epochs + 1):
+            first, *others = np.random.default_rng([self.seed, epoch]).permutation(n_waves).tolist()
+            sums = self._run_wave(epoch, first, validate=epoch > 1)
+            self._close_epoch(fits, tallies, sums)
+            self._average(sums, tallies)
+            for wave in others:
+                self._average(self._run_wave(epoch, wave, validate=False), tallies)
+        self._close_epoch(fits, tallies, self._run_wave(0, n_waves, validate=True))
+        return fits
+
+    def _run_wave(self, epoch: int, wave: int, validate: bool) -> Sums:
+        n_replicas = sum(team.n_replicas for team in self.teams.values())
+        draw = random_long(self.keys, f"epoch {epoch}", self.seed)
+        replica = _per_team(self.teams, "first_replica") + F.pmod(draw, _per_team(self.teams, "n_replicas"))
+        dealt = (
+            self.examples.where(F.col("wave").isin([wave, VALIDATION_WAVE] if validate else [wave]))
+            .repartitionById(n_replicas, replica.cast("int"))
+            .sortWithinPartitions(draw, *self.keys)
+            .select("dataset", "label", "features", (F.col("wave") == wave).alias("trains"))
+        )
+        shared = dealt.sparkSession.sparkContext.broadcast(self.teams)
+        try:
+            terms = partial(_replica_terms, self.network, self.schedule, shared, [self.seed, epoch, wave])
+            return sum_terms(dealt, terms, n_replicas)
+        finally:
+            shared.destroy()
+
+    def _average(self, sums: Sums, tallies: dict[str, np.ndarray]) -> None:
+        for dataset, team in self.teams.items():
+            if (dataset, "train") in sums:
+                n_records = PhaseResult.from_tally(sums[dataset, "train"]).n_records
+                team.parameters = team.parameters + sums[dataset, "change"] / n_records
+                team.steps_taken += math.ceil(n_records / (team.n_replicas * self.schedule.batch_size))
+                tallies[dataset] = tallies.get(dataset, 0) + sums[dataset, "train"]
+
+    def _close_epoch(self, fits: dict[str, Fit], tallies: dict[str, np.ndarray], sums: Sums) -> None:
+        for dataset in list(tallies):
+            team, fit = self.teams[dataset], fits[dataset]
+            results = {"train": PhaseResult.from_tally(tallies.pop(dataset))}
+            if (dataset, "valid") in sums:
+                results["valid"] = PhaseResult.from_tally(sums[dataset, "valid"])
+            fit.add_epoch(to_tensors(team.parameters, self.network.shapes(len(team.class_weights))), results)
+            summary = [f"{phase} loss {r.loss:.4f} accuracy {r.accuracy:.4f}" for phase, r in results.items()]
+            logger.info("%s/%s epoch %d: %s", dataset, self.network.view, len(fit.epochs), ", ".join(summary))
+
+
+def _replica_terms(
+    network: Network, schedule: Schedule, teams: Broadcast, seed: list[int], chunks: Iterator[pa.RecordBatch]
+) -> Iterator[Term]:
+    """One task's part of a wave. All its rows belong to one dataset."""
+    replica = None
+    for chunk in chunks:
+        dataset = chunk["dataset"][0].as_py()
+        if replica is None:
+            rng = np.random.default_rng([*seed, TaskContext.get().partitionId()])
+            replica = _Replica(network, schedule, teams.value[dataset], rng)
+        signals, labels = as_matrix(chunk["features"]), chunk["label"].to_numpy()
+        trains = chunk["trains"].to_numpy(zero_copy_only=False)
+        for phase, chosen, run in (("valid", ~trains, replica.validate), ("train", trains, replica.step)):
+            rows = np.flatnonzero(chosen)
+            if len(rows):
+                # Evenly filled batches: a tiny last one would end every wave on a noisy step.
+                for batch in np.array_split(rows, math.ceil(len(rows) / schedule.batch_size)):
+                    yield (dataset, phase), run(signals[batch], labels[batch])
+    if replica is not None and replica.n_records:
+        yield (dataset, "change"), replica.weighted_change()
+
+
+class _Replica:
+    """A private copy of a team's parameters, with an optimiser that starts afresh in every wave."""
+
+    def __init__(self, network: Network, schedule: Schedule, team: _Team, rng: np.random.Generator):
+        self.n_records = 0
+        self._network, self._schedule, self._team, self._rng = network, schedule, team, rng
+        self._parameters = team.parameters.copy()
+        self._gradient, self._mean, self._scale = np.zeros((3, len(team.parameters)), np.float32)
+        shapes = network.shapes(len(team.class_weights))
+        self._shared, self._tensors, self._gradients = (
+            to_tensors(vector, shapes) for vector in (team.parameters, self._parameters, self._gradient)
+        )
+        self._n_steps = 0
+
+    def validate(self, signals: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The tally of the team's parameters as they were before this wave."""
+        logits = self._network.infer(self._shared, signals)["logits"]
+        return measure(logits, labels, self._team.class_weights[labels])[1]
+
+    def step(self, signals: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Learn from one mini-batch and return its tally."""
+        run = Pass(self._tensors, self._rng)
+        logits, _ = self._network.forward(run, self._network.to_inputs(signals))
+        weights = self._team.class_weights[labels]
+        probabilities, tally = measure(logits, labels, weights)
+        run.backward(score_gradient(probabilities, labels, weights / weights.sum()).astype(np.float32))
+        for name, gradient in run.gradients.items():
+            self._gradients[name][...] = gradient
+        self._update()
+        self.n_records += len(labels)
+        return tally
+
+    def weighted_change(self) -> np.ndarray:
+        """How far the copy has moved, times the number of records it has learned from."""
+        return (self._parameters - self._team.parameters) * self.n_records
+
+    def _update(self) -> None:
+        """One step of Adam or Adamax (Kingma and Ba, 2015)."""
+        self._n_steps += 1
+        speedup = min(self._team.n_replicas, MAX_SPEEDUP)
+        rate = self._schedule.learning_rate((self._team.steps_taken + self._n_steps) * speedup) * math.sqrt(speedup)
+        self._mean += (1 - BETA_1) * (self._gradient - self._mean)
+        if self._schedule.adamax:
+            divisor = self._scale = np.maximum(BETA_2 * self._scale, np.abs(self._gradient) + EPSILON)
+        else:
+            self._scale += (1 - BETA_2) * (np.square(self._gradient) - self._scale)
+            divisor = np.sqrt(self._scale / (1 - BETA_2**self._n_steps)) + EPSILON
+        self._parameters -= rate / (1 - BETA_1**self._n_steps) * self._mean / divisor
