@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import typing
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -31,24 +32,24 @@ def map_matrix(
     spark_type = DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply_kernel(batches):
+    def apply_kernel(batches: typing.Iterator[pa.Array]) -> typing.Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for start in range(0, len(columns[0]), rows_per_call):
                 yield _apply(kernel, arrow_type, *(column.slice(start, rows_per_call) for column in columns))
 
-    return F.arrow_udf(apply_kernel, spark_type, F.ArrowUDFType.SCALAR_ITER)(lists, *by)
+    return F.arrow_udf(apply_kernel, spark_type)(lists, *by)
 
 
 def per_signal(function: Callable[[np.ndarray], Sequence[float]]) -> Callable[[Column], Column]:
     """Turn a Python function from one signal to any number of values into a column function."""
 
-    def apply_function(lists):
+    def apply_function(lists: pa.Array) -> pa.Array:
         signals = lists.to_numpy(zero_copy_only=False)
         mapped = [None if x is None else np.asarray(function(x.copy()), np.float32) for x in signals]
         return pa.array(mapped, pa.list_(pa.float32()))
 
-    return F.arrow_udf(apply_function, "array<float>", F.ArrowUDFType.SCALAR)
+    return F.arrow_udf(apply_function, "array<float>")
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:

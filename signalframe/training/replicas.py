@@ -157,7 +157,8 @@ class _Trainer:
             .sortWithinPartitions(draw, *self.keys)
             .select("dataset", "label", "features", (F.col("wave") == wave).alias("trains"))
         )
-        shared = dealt.sparkSession.sparkContext.broadcast(self.teams)
+        # A broadcast holds plain values only, as executors need not have this package's classes.
+        shared = dealt.sparkSession.sparkContext.broadcast({d: vars(team) for d, team in self.teams.items()})
         try:
             terms = partial(_replica_terms, self.network, self.schedule, shared, [self.seed, epoch, wave])
             return sum_terms(dealt, terms, n_replicas)
@@ -192,7 +193,7 @@ def _replica_terms(
         dataset = chunk["dataset"][0].as_py()
         if replica is None:
             rng = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-            replica = _Replica(network, schedule, teams.value[dataset], rng)
+            replica = _Replica(network, schedule, _Team(**teams.value[dataset]), rng)
         signals, labels = as_matrix(chunk["features"]), chunk["label"].to_numpy()
         trains = chunk["trains"].to_numpy(zero_copy_only=False)
         for phase, chosen, run in (("valid", ~trains, replica.validate), ("train", trains, replica.step)):
