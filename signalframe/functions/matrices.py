@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import typing
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -32,7 +31,7 @@ def map_matrix(
     spark_type = DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply_kernel(batches: typing.Iterator[pa.Array]) -> typing.Iterator[pa.Array]:
+    def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for start in range(0, len(columns[0]), rows_per_call):

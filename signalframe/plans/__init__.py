@@ -2,4 +2,5 @@
 
 Every job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that store something also take
 ``output_dir``; without it they write to a new folder under ``spark.checkpoint.dir``.
+Batch jobs on CSV lines or archives also accept a plain folder of such files as ``data_dir``.
 """

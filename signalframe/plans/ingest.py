@@ -7,37 +7,36 @@ from pyspark.sql import functions as F
 
 from signalframe.functions import naming
 from signalframe.operators.lines import LINE_KEY, infer_columns, judge_lines, name_files, parse_lines, rejected
-from signalframe.plans.inputs import read_pooled_lines
+from signalframe.plans.inputs import read_archives, read_lines, read_pooled_lines
 from signalframe.runtime import materialize, work_folder
 from signalframe.sources.archives import extract_members
-from signalframe.sources.tables import read_table
 
 
 def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract every archive's members into their dataset's folder, and list what became of each."""
-    return extract_members(read_table(spark, data_dir, "archives"), output_dir or work_folder(spark, "unpacked"))
+    return extract_members(read_archives(spark, data_dir), output_dir or work_folder(spark, "unpacked"))
 
 
 def parse_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each valid CSV line as a label and a signal."""
-    return parse_lines(read_table(spark, data_dir, "csv_lines")).select(*LINE_KEY, "label", "signal")
+    return parse_lines(read_lines(spark, data_dir)).select(*LINE_KEY, "label", "signal")
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the lines that cannot become beats, text included, and list why each was rejected."""
-    lines = rejected(judge_lines(read_table(spark, data_dir, "csv_lines")))
+    lines = rejected(judge_lines(read_lines(spark, data_dir)))
     quarantine = materialize(lines, f"{output_dir or work_folder(spark, 'ingest')}/quarantine")
     return quarantine.select(*LINE_KEY, "reason", "n_fields", "bad_index")
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each file's columns and infer their types."""
-    return infer_columns(read_table(spark, data_dir, "csv_lines"))
+    return infer_columns(read_lines(spark, data_dir))
 
 
 def source_naming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each file's source, dataset and variant from its name."""
-    return name_files(read_table(spark, data_dir, "csv_lines"))
+    return name_files(read_lines(spark, data_dir))
 
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +47,6 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each dataset's valid lines, and exactly how many differ in label or samples."""
-    beats = parse_lines(read_table(spark, data_dir, "csv_lines"))
+    beats = parse_lines(read_lines(spark, data_dir))
     copies = beats.groupBy(naming.dataset_name("file_path").alias("dataset"), "label", "signal").count()
     return copies.groupBy("dataset").agg(F.sum("count").alias("n_records"), F.count("*").alias("n_distinct"))

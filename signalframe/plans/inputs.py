@@ -10,11 +10,28 @@ from pyspark.sql import functions as F
 from signalframe.datasets import PTBDB
 from signalframe.operators.beats import finite_beats, listed_beats, usable_beats
 from signalframe.operators.lines import from_sources, parse_lines
+from signalframe.sources.archives import read_zip_folder
+from signalframe.sources.csv_files import read_csv_folders
+from signalframe.sources.files import Files
 from signalframe.sources.model_store import ModelStore
-from signalframe.sources.tables import read_table, table_path
+from signalframe.sources.tables import SCHEMAS, read_table, table_path
 from signalframe.training.corpus import Corpus
 
 
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``csv_lines`` table, or the lines of the CSV files under a folder that holds no tables."""
+    if _holds_tables(spark, data_dir):
+        return read_table(spark, data_dir, "csv_lines")
+    return read_csv_folders(spark, data_dir)
+
+
+def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``archives`` table, or the zip files under a folder that holds no tables."""
+    if _holds_tables(spark, data_dir):
+        return read_table(spark, data_dir, "archives")
+    return read_zip_folder(spark, data_dir)
+
+
 def read_finite_beats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The beats whose samples are all finite, whatever their label."""
     return finite_beats(read_table(spark, data_dir, "beats"))
@@ -52,9 +69,14 @@ def read_training_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_pooled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of the per-class files. The label comes from the line, never from the file name."""
-    return parse_lines(from_sources(read_table(spark, data_dir, "csv_lines"), PTBDB.sources))
+    return parse_lines(from_sources(read_lines(spark, data_dir), PTBDB.sources))
 
 
 def saved_models(spark: SparkSession, data_dir: str) -> ModelStore:
     """The trained models that come with the data."""
     return ModelStore(spark, table_path(data_dir, "model_tensors"))
+
+
+def _holds_tables(spark: SparkSession, data_dir: str) -> bool:
+    files = Files(spark)
+    return any(files.exists(table_path(data_dir, name)) for name in SCHEMAS)

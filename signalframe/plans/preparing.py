@@ -11,6 +11,7 @@ from signalframe.functions.draws import random_long
 from signalframe.operators.beats import flat_layout, packed_samples
 from signalframe.operators.classes import TABLE_KEY
 from signalframe.operators.lines import from_sources, parse_lines
+from signalframe.plans.inputs import read_archives, read_lines
 from signalframe.preparation import Preparation, archive_input, stored_class_sizes
 from signalframe.runtime import collect_small, materialize, work_folder
 from signalframe.sources.prepared_store import PreparedStore
@@ -20,14 +21,14 @@ from signalframe.sources.tables import local_table, read_table
 def prepare_presplit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write full and class-capped tables from files that are already split, and count their classes."""
     store = _store(spark, output_dir)
-    Preparation(store, [MITBIH]).run(read_table(spark, data_dir, "csv_lines"), overwrite=True)
+    Preparation(store, [MITBIH]).run(lambda: read_lines(spark, data_dir), overwrite=True)
     return stored_class_sizes(store).where(F.col("dataset") == MITBIH.name).drop("dataset")
 
 
 def prepare_pooled(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pool the per-class files, write them as a random train and test table, and count their classes."""
     store = _store(spark, output_dir)
-    Preparation(store, [PTBDB]).run(read_table(spark, data_dir, "csv_lines"), overwrite=True)
+    Preparation(store, [PTBDB]).run(lambda: read_lines(spark, data_dir), overwrite=True)
     classes = _class_counts(store).where(F.col("dataset") == PTBDB.name)
     return classes.select("label", "n_records", "n_train", "n_test")
 
@@ -35,15 +36,14 @@ def prepare_pooled(spark: SparkSession, data_dir: str, output_dir: str | None =
 def prepare_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare all tables and class weights from CSV lines, unless that is done, and report each class."""
     store = _store(spark, output_dir)
-    Preparation(store).run(read_table(spark, data_dir, "csv_lines"))
+    Preparation(store).run(lambda: read_lines(spark, data_dir))
     return _class_report(store)
 
 
 def prepare_from_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Like :func:`prepare_datasets`, but straight from zip archives, without extracting any file."""
     store = _store(spark, output_dir)
-    lines = archive_input(read_table(spark, data_dir, "archives"), f"{store.root}/archive_report")
-    Preparation(store).run(lines, overwrite=True)
+    Preparation(store).run(lambda: archive_input(read_archives(spark, data_dir), store.archive_report))
     return _class_report(store)
 
 
@@ -52,13 +52,13 @@ def prepare_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Attempt 2 must finish the work and attempt 3 must skip it. The report shows the folder after each.
     """
-    lines = read_table(spark, data_dir, "csv_lines")
+    lines = read_lines(spark, data_dir)
     preparation = Preparation(_store(spark, None))
     preparation.write_tables(lines, [table for dataset in DATASETS for table in dataset.tables][:-1])
 
     report = []
     for attempt in (2, 3):
-        skipped = not preparation.run(lines)
+        skipped = not preparation.run(lambda: lines)
         stored = preparation.store.tables().groupBy("dataset", "variant").count()
         sizes = {(dataset, variant): count for dataset, variant, count in collect_small(stored, "tables")}
         for name in DATASET_NAMES:
@@ -101,7 +101,7 @@ def overwrite_prepared_table(
     """Store the beats by table, replace one table by newly delivered CSV lines, and sum up every table."""
     store = _store(spark, output_dir)
     store.write_beats(read_table(spark, data_dir, "beats").drop("beat_id"))
-    delivery = parse_lines(from_sources(read_table(spark, data_dir, "csv_lines"), [f"{dataset}_{split}"]))
+    delivery = parse_lines(from_sources(read_lines(spark, data_dir), [f"{dataset}_{split}"]))
     store.write_table(Table(dataset, split), flat_layout(delivery))
 
     replaced = (F.col("dataset") == dataset) & (F.col("split") == split)

@@ -12,11 +12,10 @@ from signalframe.datasets import MITBIH, VIEWS
 from signalframe.operators.fusion import LATE
 from signalframe.operators.lines import LINE_KEY
 from signalframe.operators.ranking import with_rank
-from signalframe.plans.inputs import read_corpus, saved_models
+from signalframe.plans.inputs import read_archives, read_corpus, read_lines, saved_models
 from signalframe.preparation import Preparation, archive_input
 from signalframe.runtime import run_together, work_folder
 from signalframe.sources.prepared_store import PreparedStore
-from signalframe.sources.tables import read_table
 from signalframe.training.corpus import Corpus
 from signalframe.training.experiment import Experiment
 from signalframe.training.recipes import recipe_for
@@ -86,7 +85,7 @@ def train_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Go from CSV lines to a tested classifier, training on the tables and weights that preparation stored."""
     folder = output_dir or work_folder(spark, "experiment")
     store = PreparedStore(spark, f"{folder}/prepared")
-    Preparation(store, [MITBIH], keep_origin=True).run(read_table(spark, data_dir, "csv_lines"))
+    Preparation(store, [MITBIH], keep_origin=True).run(lambda: read_lines(spark, data_dir))
     experiment = Experiment(Corpus.from_prepared(store, [MITBIH.name]), folder)
     predictions = experiment.run(recipe_for("signal_classifier", experiment.models, [MITBIH.name]))
     return predictions.select(*LINE_KEY, "label", "prediction")
@@ -102,10 +101,7 @@ def run_full_study(
     """
     folder = output_dir or work_folder(spark, "study")
     store = PreparedStore(spark, f"{folder}/prepared")
-    unpacked = archive_input(read_table(spark, data_dir, "archives"), f"{folder}/archive_report")
-    lines = _under("archives", unpacked).unionByName(_under("files", read_table(spark, data_dir, "csv_lines")))
-    Preparation(store, keep_origin=True).run(lines)
-
+    Preparation(store, keep_origin=True).run(lambda: _all_lines(spark, data_dir, store))
     experiment = Experiment(Corpus.from_prepared(store), folder)
 
     def train_and_test(model: str, datasets: Sequence[str]) -> list[str]:
@@ -121,6 +117,11 @@ def run_full_study(
     return experiment.report()
 
 
-def _under(folder: str, lines: DataFrame) -> DataFrame:
-    """Put the paths of one delivery under a folder of its own, so that they cannot clash with another's."""
-    return lines.select(F.concat(F.lit(f"{folder}/"), "file_path").alias("file_path"), "line_no", "line_text")
+def _all_lines(spark: SparkSession, data_dir: str, store: PreparedStore) -> DataFrame:
+    """The lines of archives and of plain files, each under a folder of their own so that no paths clash."""
+
+    def under(folder: str, lines: DataFrame) -> DataFrame:
+        return lines.select(F.concat(F.lit(folder), "file_path").alias("file_path"), "line_no", "line_text")
+
+    unpacked = archive_input(read_archives(spark, data_dir), store.archive_report)
+    return under("archives/", unpacked).unionByName(under("files/", read_lines(spark, data_dir)))

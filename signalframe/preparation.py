@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -41,16 +41,17 @@ class Preparation:
     keep_origin: bool = False
     require_sources: bool = False
 
-    def run(self, lines: DataFrame, overwrite: bool = False) -> list[str]:
+    def run(self, read_lines: Callable[[], DataFrame], overwrite: bool = False) -> list[str]:
         """Prepare the datasets that are not finished yet, or all with ``overwrite``, and name them.
 
         A dataset is finished only once its manifest says so, and that is written last. After a
         stop, an unfinished dataset is redone as a whole, so its tables always belong together.
+        The input is not even opened if there is nothing to do.
         """
         pending = [dataset for dataset in self.datasets if overwrite or not self.store.is_finished(dataset)]
         if pending:
-            line_counts = self.write_tables(lines, [table for dataset in pending for table in dataset.tables])
-            self._publish(pending, line_counts)
+            tables = [table for dataset in pending for table in dataset.tables]
+            self._publish(pending, self.write_tables(read_lines(), tables))
         else:
             logger.info("%s is already prepared", self.store.root)
         return [dataset.name for dataset in pending]

@@ -3,6 +3,7 @@
     tables/dataset=D/split=S/variant=V/   one Parquet table: feat_c0 ... feat_c186, label
     class_weights/dataset=D/              label, n_records, weight, in label order
     manifests/D.json                      counts, and whether the dataset is finished
+    archive_report/                       unreadable archives and unused members, if any were read
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ class PreparedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.archive_report = f"{root}/archive_report"
         self._files = Files(spark)
 
     def table_path(self, table: Table) -> str:
