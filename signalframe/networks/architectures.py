@@ -80,16 +80,16 @@ def _signal_shapes(n_classes: int) -> Shapes:
 
 def _signal_forward(run: Pass, signals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Convolutions make nine tokens; a transformer reads them behind a zero token, which is classified."""
-    x = run.relu(run.convolution("conv1", signals[:, None]))
-    x = run.record(np.pad(x, ((0, 0), (0, 0), (1, 1))), lambda dy: dy[..., 1:-1])
+    x = run.relu(run.convolution("conv1", signals[:, None, None]))
+    x = run.record(np.pad(x, ((0, 0), (0, 0), (0, 0), (1, 1))), lambda dy: dy[..., 1:-1])
     x = run.relu(run.convolution("conv2", x))
     for number in range(3, 7):
         # The rectifier is monotonic, so pooling before it gives the same values for half the work.
-        x = run.relu(run.max_pool(run.convolution(f"conv{number}", x), axis=2))
+        x = run.relu(run.max_pool(run.convolution(f"conv{number}", x), axis=3))
 
     tokens = np.tile(_position_codes().astype(x.dtype), (len(x), 1, 1))
-    tokens[:, 1:] += x.swapaxes(1, 2)
-    tokens = run.record(tokens, lambda dy: dy[:, 1:].swapaxes(1, 2))
+    tokens[:, 1:] += x[:, 0].swapaxes(1, 2)
+    tokens = run.record(tokens, lambda dy: dy[:, None, 1:].swapaxes(2, 3))
     for number in range(1, ENCODER_LAYERS + 1):
         tokens = _encoder_layer(run, f"enc{number}", tokens)
 
@@ -125,12 +125,13 @@ def _image_shapes(n_classes: int) -> Shapes:
     return shapes | layer_shapes("fc", n_classes, IMAGE_HIDDEN_SIZE)
 
 
-def _image_forward(run: Pass, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _image_forward(run: Pass, images: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Four blocks of convolution, rectifier, batch norm and 2 by 2 pooling, then one linear layer."""
+    x = images.swapaxes(1, 2)
     for number in range(1, len(IMAGE_CHANNELS)):
-        x = run.batch_norm(f"bn{number}", run.relu(run.convolution(f"conv{number}", x)))
-        x = run.max_pool(run.max_pool(x, axis=2), axis=3)
-    hidden = run.reshape(x, (len(x), 1, -1))
+        x = run.image_block(f"conv{number}", f"bn{number}", x)
+    by_channel = run.record(x.swapaxes(1, 2), lambda dy: dy.swapaxes(1, 2))
+    hidden = run.reshape(by_channel, (len(x), 1, -1))
     logits = run.dropout(run.linear("fc", hidden), IMAGE_DROPOUT)
     return run.reshape(logits, (len(x), -1)), hidden[:, 0]
 
@@ -151,6 +152,6 @@ IMAGE_NETWORK = Network(
     output_layer="fc",
     to_inputs=image_tensors,
     forward=_image_forward,
-    records_per_pass=4,
+    records_per_pass=2,
 )
 NETWORKS = {network.view: network for network in (SIGNAL_NETWORK, IMAGE_NETWORK)}

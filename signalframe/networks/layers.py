@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 LEAKY_SLOPE = 0.01
 NORM_EPSILON = 1e-5
@@ -59,33 +60,28 @@ class Pass:
             self._note(name, rows.T @ x.reshape(-1, x.shape[-1]), rows.sum(axis=0))
             return (rows @ weight).reshape(x.shape)
 
-        y = x @ weight.T
+        y = x @ weight.T if self._rng is None else np.tensordot(x, weight.T, 1)
         y += self.tensors[f"{name}.b"]
         return self.record(y, backward)
 
     def convolution(self, name: str, x: np.ndarray) -> np.ndarray:
-        """Unpadded convolution with stride 1 over ``(batch, channel, *positions)``."""
+        """Unpadded convolution with stride 1 over ``(batch, row, channel, column)``; a signal is one row."""
         weight = self.tensors[f"{name}.w"]
-        filters = weight.reshape(len(weight), -1)
-        size = [n - k + 1 for n, k in zip(x.shape[2:], weight.shape[2:])]
-        shifts = [(..., *map(slice, start, np.add(start, size))) for start in np.ndindex(weight.shape[2:])]
-        patches = np.stack([x[shift] for shift in shifts], axis=2).reshape(len(x), filters.shape[1], -1)
+        kernel = weight if weight.ndim == 4 else weight[:, :, None]
+        y, patches = _correlate(x, kernel)
+        y += _tiled(self.tensors[f"{name}.b"], y)
         is_first = not self._steps
 
         def backward(dy):
-            dy = dy.reshape(len(x), len(weight), -1)
-            self._note(name, (dy @ patches.swapaxes(1, 2)).sum(axis=0), dy.sum(axis=(0, 2)))
+            outputs, inputs, height, width = kernel.shape
+            products = sum((own @ seen.swapaxes(1, 2)).sum(axis=0) for own, seen in zip(dy, patches))
+            self._note(name, products.reshape(outputs, height, inputs, width).swapaxes(1, 2), _total(dy))
             if is_first:
                 return None
-            spread = (filters.T @ dy).reshape(*x.shape[:2], len(shifts), *size)
-            dx = np.zeros_like(x)
-            for index, shift in enumerate(shifts):
-                dx[shift] += spread[:, :, index]
-            return dx
+            padded = np.pad(dy, [(0, 0), (height - 1,) * 2, (0, 0), (width - 1,) * 2])
+            return _correlate(padded, kernel[:, :, ::-1, ::-1].swapaxes(0, 1))[0]
 
-        y = filters @ patches
-        y += self.tensors[f"{name}.b"][:, None]
-        return self.record(y.reshape(len(x), -1, *size), backward)
+        return self.record(y, backward)
 
     def max_pool(self, x: np.ndarray, axis: int) -> np.ndarray:
         """Maxima of disjoint pairs along one axis; a leftover position is dropped."""
@@ -113,21 +109,54 @@ class Pass:
 
     def layer_norm(self, name: str, x: np.ndarray) -> np.ndarray:
         """Standardise each token of ``(batch, token, feature)``, then scale and shift it."""
-        return self._standardise(name, x, over=(2,), feature_axis=2)[0]
+        weight, width = self.tensors[f"{name}.w"], x.shape[2]
+        unit = x - x.mean(axis=2, keepdims=True)
+        inverse = 1 / np.sqrt(np.vecdot(unit, unit)[..., None] / width + NORM_EPSILON)
+        unit *= inverse
+
+        def backward(dy):
+            self._note(name, _total(dy * unit), _total(dy))
+            dx = dy * weight * inverse
+            return dx - dx.mean(axis=2, keepdims=True) - unit * (np.vecdot(dx, unit)[..., None] / width)
+
+        return self.record(unit * weight + self.tensors[f"{name}.b"], backward)
 
     def batch_norm(self, name: str, x: np.ndarray) -> np.ndarray:
-        """Standardise each channel of ``(batch, channel, row, column)``, then scale and shift it."""
-        mean, variance = self.tensors[f"{name}.mean"], self.tensors[f"{name}.var"]
+        """Standardise each channel of ``(batch, row, channel, column)``, then scale and shift it."""
+        weight, bias, mean, variance = (self.tensors[f"{name}.{part}"] for part in ("w", "b", "mean", "var"))
         if self._rng is None:
-            scale = self.tensors[f"{name}.w"] / np.sqrt(variance + NORM_EPSILON)
-            y = x * scale[:, None, None]
-            y += (self.tensors[f"{name}.b"] - mean * scale)[:, None, None]
-            return y
-        y, batch_mean, batch_variance = self._standardise(name, x, over=(0, 2, 3), feature_axis=1)
-        count = x.size // len(mean)
-        mean += BATCH_NORM_MOMENTUM * (batch_mean.ravel() - mean)
-        variance += BATCH_NORM_MOMENTUM * (batch_variance.ravel() * count / (count - 1) - variance)
-        return y
+            scale = weight / np.sqrt(variance + NORM_EPSILON)
+            return _per_channel(x, scale, bias - mean * scale)
+
+        count = x.size // len(weight)
+        batch_mean = _total(x) / count
+        centred = x - _tiled(batch_mean, x)
+        batch_variance = _total(np.vecdot(centred, centred)) / count
+        mean += BATCH_NORM_MOMENTUM * (batch_mean - mean)
+        variance += BATCH_NORM_MOMENTUM * (batch_variance * count / (count - 1) - variance)
+        inverse = 1 / np.sqrt(batch_variance + NORM_EPSILON)
+
+        def backward(dy):
+            along, total = _total(np.vecdot(dy, centred)) * inverse, _total(dy)
+            self._note(name, along, total)
+            dx = _per_channel(centred, -along * inverse / count, -total / count)
+            dx += dy
+            dx *= _tiled(weight * inverse, x)
+            return dx
+
+        return self.record(_per_channel(centred, weight * inverse, bias), backward)
+
+    def image_block(self, convolution: str, norm: str, x: np.ndarray) -> np.ndarray:
+        """Convolution, leaky rectifier, batch norm and 2 by 2 max pooling."""
+        if self._rng is not None:
+            x = self.batch_norm(norm, self.relu(self.convolution(convolution, x)))
+            return self.max_pool(self.max_pool(x, axis=1), axis=3)
+        # With fixed statistics the steps in between are monotonic, so pooling first spares three
+        # quarters of them. A channel whose norm has a negative scale needs its minima instead.
+        sign = np.copysign(1, self.tensors[f"{norm}.w"])
+        x, _ = _correlate(x, self.tensors[f"{convolution}.w"] * sign[:, None, None, None])
+        x = _per_channel(self.max_pool(self.max_pool(x, axis=1), axis=3), sign, self.tensors[f"{convolution}.b"])
+        return self.batch_norm(norm, self.relu(x))
 
     def attention(self, qkv: np.ndarray, heads: int, dropout: float) -> np.ndarray:
         """Scaled dot-product self-attention over tokens that hold query, key and value end to end."""
@@ -149,30 +178,39 @@ class Pass:
 
         return self.record((kept @ value).swapaxes(1, 2).reshape(batch, tokens, -1), backward)
 
-    def _standardise(self, name: str, x: np.ndarray, over: tuple[int, ...], feature_axis: int):
-        others = tuple(axis for axis in range(x.ndim) if axis != feature_axis)
-        weight, bias = (np.expand_dims(self.tensors[f"{name}.{part}"], others) for part in "wb")
-        mean = x.mean(axis=over, keepdims=True)
-        unit = x - mean
-        variance = np.square(unit).mean(axis=over, keepdims=True)
-        inverse = 1 / np.sqrt(variance + NORM_EPSILON)
-        unit *= inverse
-
-        def backward(dy):
-            self._note(name, (dy * unit).sum(axis=others), dy.sum(axis=others))
-            dx = dy * (weight * inverse)
-            along = unit * (dx * unit).mean(axis=over, keepdims=True)
-            dx -= dx.mean(axis=over, keepdims=True)
-            dx -= along
-            return dx
-
-        y = unit * weight
-        y += bias
-        return self.record(y, backward), mean, variance
-
     def _keep_mask(self, like: np.ndarray, rate: float) -> np.ndarray:
         return (self._rng.random(like.shape, dtype=np.float32) >= rate) / like.dtype.type(1 - rate)
 
     def _note(self, name: str, weight: np.ndarray, bias: np.ndarray) -> None:
         self.gradients[f"{name}.w"] = weight.reshape(self.tensors[f"{name}.w"].shape)
         self.gradients[f"{name}.b"] = bias
+
+
+def _correlate(x: np.ndarray, kernel: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slide a kernel over ``x`` with one matrix product per output row; also returns the patches.
+
+    Only the column shifts are copied. With rows outermost, the patches of one output row are then
+    a contiguous stretch of that copy, and those of the next row overlap it.
+    """
+    height, width = kernel.shape[2:]
+    n_columns = x.shape[3] - width + 1
+    shifted = sliding_window_view(x, n_columns, axis=3).copy().reshape(len(x), -1, n_columns)
+    per_row = x.shape[2] * width
+    patches = sliding_window_view(shifted, height * per_row, axis=1)[:, ::per_row].swapaxes(2, 3)
+    return kernel.swapaxes(1, 2).reshape(len(kernel), -1) @ patches, patches
+
+
+def _total(x: np.ndarray) -> np.ndarray:
+    """One sum per channel or feature, which is the third axis."""
+    return x.sum(axis=(0, 1)).reshape(x.shape[2], -1).sum(axis=1)
+
+
+def _tiled(values: np.ndarray, like: np.ndarray) -> np.ndarray:
+    """Per-channel values repeated along the columns, which NumPy applies far faster than a broadcast."""
+    return values[:, None].repeat(like.shape[3], axis=1)
+
+
+def _per_channel(x: np.ndarray, scale: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    y = x * _tiled(scale, x)
+    y += _tiled(shift, x)
+    return y

@@ -247,10 +247,19 @@ class _Replica:
         self._n_steps += 1
         speedup = min(self._team.n_replicas, MAX_SPEEDUP)
         rate = self._schedule.learning_rate((self._team.steps_taken + self._n_steps) * speedup) * math.sqrt(speedup)
-        self._mean += (1 - BETA_1) * (self._gradient - self._mean)
+        # The moments are plain decayed sums, normalised by scalars, and the gradient is used up as scratch.
+        scratch = self._gradient
+        self._mean *= BETA_1
+        self._mean += scratch
+        self._scale *= BETA_2
+        rate *= (1 - BETA_1) / (1 - BETA_1**self._n_steps)
         if self._schedule.adamax:
-            divisor = self._scale = np.maximum(BETA_2 * self._scale, np.abs(self._gradient) + EPSILON)
+            scratch[:] = np.maximum(self._scale, np.abs(scratch), out=self._scale)
         else:
-            self._scale += (1 - BETA_2) * (np.square(self._gradient) - self._scale)
-            divisor = np.sqrt(self._scale / (1 - BETA_2**self._n_steps)) + EPSILON
-        self._parameters -= rate / (1 - BETA_1**self._n_steps) * self._mean / divisor
+            self._scale += np.square(scratch, out=scratch)
+            np.multiply(self._scale, (1 - BETA_2) / (1 - BETA_2**self._n_steps), out=scratch)
+            np.sqrt(scratch, out=scratch)
+        scratch += EPSILON
+        np.divide(self._mean, scratch, out=scratch)
+        scratch *= rate
+        self._parameters -= scratch
