@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -48,3 +48,11 @@ def first_difference(samples: Column) -> Column:
 def evaluated_once(value: Column) -> Column:
     """The same value, but a later filter on it does not repeat the computation at the scan."""
     return F.explode(F.array(value))
+
+
+def explode_indexed(rows: DataFrame, values: Column | str, index: str, value: str) -> DataFrame:
+    """Repeat each row for the items of a list, adding their ``index`` and ``value``.
+
+    For a plain explode, Spark adds a filter on the list and so computes a costly list twice.
+    """
+    return rows.select("*", F.posexplode_outer(values).alias(index, value)).where(F.isnotnull(index))

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from signalframe.datasets import HIGHEST_LABEL, SIGNAL_LENGTH
-from signalframe.functions.arrays import is_finite
+from signalframe.functions.arrays import all_finite, is_finite
 
 N_FIELDS = SIGNAL_LENGTH + 1
 
@@ -20,8 +20,8 @@ FIELD_TYPES = ("integer", "double", "string")
 _PADDING = r"[ \t\r]*+"
 _INTEGER = r"[+-]?+[0-9]{1,18}+"
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-# At most nine whole digits and an exponent under 30: this fits a 32-bit float without a check.
-_MODEST_DECIMAL = r"[+-]?+[0-9]{1,9}+(?:\.[0-9]*+)?+(?:[eE](?:-[0-9]++|\+?+[0-2]?[0-9]))?+"
+# Text made of these characters casts to a number exactly if it is a padded decimal number.
+_NUMERIC_LINE = r"\A[0123456789.eE+\-, \t\r]*+\z"
 
 
 def is_blank(text: Column) -> Column:
@@ -32,7 +32,7 @@ def is_blank(text: Column) -> Column:
 def field_type(field: Column) -> Column:
     """The index in ``FIELD_TYPES`` of the narrowest type that holds the field; null if it is empty."""
     return (
-        F.when(_holds_only(field, _INTEGER), FIELD_TYPES.index("integer"))
+        F.when(~field.contains(".") & _holds_only(field, _INTEGER), FIELD_TYPES.index("integer"))
         .when(_holds_only(field, _DECIMAL), FIELD_TYPES.index("double"))
         .when(~is_blank(field), FIELD_TYPES.index("string"))
     )
@@ -46,26 +46,25 @@ def field_count(line: Column) -> Column:
 def first_bad_sample(line: Column) -> Column:
     """The index of the first sample that is no number or overflows a 32-bit float; null if none."""
     fields = F.slice(F.split(line, ","), 1, SIGNAL_LENGTH)
-    good = F.transform(fields, lambda field: _holds_only(field, _DECIMAL) & is_finite(field.try_cast("float")))
+    good = F.transform(fields, lambda text: _holds_only(text, _DECIMAL) & is_finite(text.try_cast("float")))
     return (F.nullifzero(F.array_position(good, False)) - 1).cast("int")
 
 
-def valid_label(line: Column) -> Column:
-    """The label of a valid line, and null for any other line.
+def numbers(line: Column) -> Column:
+    """A line's fields as doubles. It is null, or holds a null, unless all of them are decimal numbers."""
+    return F.when(line.rlike(_NUMERIC_LINE), F.split(line, ",").try_cast("array<double>"))
 
-    One pattern match settles ordinary lines. Only the others are examined field by field.
-    """
-    last = F.substring_index(line, ",", -1)
-    number = last.try_cast("double")
-    is_label = _holds_only(last, _DECIMAL) & number.isin(*range(HIGHEST_LABEL + 1))
-    ordinary = line.rlike(rf"\A(?:{_PADDING}{_MODEST_DECIMAL}{_PADDING},){{{SIGNAL_LENGTH}}}+[^,]*+\z")
-    has_samples = ordinary | ((field_count(line) == N_FIELDS) & first_bad_sample(line).isNull())
-    return F.when(is_label & has_samples, number.try_cast("int"))
 
+def samples(values: Column) -> Column:
+    """The samples among a line's :func:`numbers`, as 32-bit floats."""
+    return F.slice(values, 1, SIGNAL_LENGTH).cast("array<float>")
 
-def samples(line: Column) -> Column:
-    """The samples of a valid line as 32-bit floats."""
-    return F.slice(F.split(line, ","), 1, SIGNAL_LENGTH).try_cast("array<float>")
+
+def valid_label(values: Column) -> Column:
+    """The label among the :func:`numbers` of a valid line, and null for any other line."""
+    last = F.get(values, SIGNAL_LENGTH)
+    is_valid = (F.array_size(values) == N_FIELDS) & last.isin(*range(HIGHEST_LABEL + 1))
+    return F.when(is_valid & all_finite(samples(values)), last.try_cast("int"))
 
 
 def _holds_only(text: Column, pattern: str) -> Column:

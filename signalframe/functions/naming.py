@@ -18,4 +18,5 @@ def dataset_name(file_path: Column | str) -> Column:
 
 def variant_name(file_path: Column | str) -> Column:
     """``reduced`` if that is the source name's last underscore-separated piece, else ``full``."""
-    return F.when(F.substring_index(source_name(file_path), "_", -1) == "reduced", "reduced").otherwise("full")
+    last_piece = F.substring_index(source_name(file_path), "_", -1)
+    return F.when(last_piece == "reduced", "reduced").otherwise("full")

@@ -37,12 +37,12 @@ class Network:
     forward: Callable[[Pass, np.ndarray], tuple[np.ndarray, np.ndarray]]
     records_per_pass: int
 
-    def infer(self, tensors: dict[str, np.ndarray], signals: np.ndarray) -> dict[str, np.ndarray]:
-        """``logits`` and ``hidden`` for signals, a few at a time so that a pass stays in the CPU cache."""
+    def infer(self, tensors: dict[str, np.ndarray], signals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Logits and hidden features of signals, a few at a time so that a pass stays in the CPU cache."""
         inputs, step = self.to_inputs(signals), self.records_per_pass
         outputs = [self.forward(Pass(tensors), inputs[at : at + step]) for at in range(0, len(inputs), step)]
-        logits, hidden = map(np.concatenate, zip(*outputs))
-        return {"logits": logits, "hidden": hidden}
+        logits, hidden = zip(*outputs)
+        return np.concatenate(logits), np.concatenate(hidden)
 
 
 def layer_shapes(name: str, *weight_shape: int) -> Shapes:

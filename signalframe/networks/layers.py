@@ -155,7 +155,8 @@ class Pass:
         # quarters of them. A channel whose norm has a negative scale needs its minima instead.
         sign = np.copysign(1, self.tensors[f"{norm}.w"])
         x, _ = _correlate(x, self.tensors[f"{convolution}.w"] * sign[:, None, None, None])
-        x = _per_channel(self.max_pool(self.max_pool(x, axis=1), axis=3), sign, self.tensors[f"{convolution}.b"])
+        x = self.max_pool(self.max_pool(x, axis=1), axis=3)
+        x = _per_channel(x, sign, self.tensors[f"{convolution}.b"])
         return self.batch_norm(norm, self.relu(x))
 
     def attention(self, qkv: np.ndarray, heads: int, dropout: float) -> np.ndarray:

@@ -62,7 +62,7 @@ def plan_epochs(beats: DataFrame, epochs: int, batch_size: int = BATCH_SIZE, see
 
 
 def pack_batches(slotted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per batch, which ``by`` identifies, with ``beat_ids``, ``labels`` and ``signals`` in slot order."""
+    """One row per batch, which ``by`` identifies, with the lists ``PACKED_COLUMNS`` in slot order."""
     # A fixed partition count keeps all cores busy when the batches are small but costly to consume.
     dealt = slotted.repartition(shuffle_partitions(slotted.sparkSession), *by)
     members = F.sort_array(F.collect_list(F.struct("slot", "beat_id", "label", "signal")))
@@ -115,7 +115,8 @@ def consume_batches(
                 beat_ids, labels, packed = (chunk[name][index].values for name in PACKED_COLUMNS)
                 signals = as_matrix(packed)
                 images = image_tensors(signals) if "spec" in views else None
-                batch = Batch(beat_ids.to_numpy(), labels.to_numpy(), signals if "raw" in views else None, images)
+                raw = signals if "raw" in views else None
+                batch = Batch(beat_ids.to_numpy(), labels.to_numpy(), raw, images)
                 columns = dict(consumer(batch))
                 n_rows = len(next(iter(columns.values())))
                 columns.update({name: pa.repeat(chunk[name][index], n_rows) for name in identity_names})

@@ -13,7 +13,8 @@ from signalframe.sources.tables import require_columns
 
 def packed_samples() -> Column:
     """The sample columns in numeric order as one list of 32-bit floats, finite or not."""
-    return F.expr(f"CAST(array({', '.join(FEATURE_COLUMNS)}) AS array<float>)")
+    samples = ", ".join(f"float({name})" for name in FEATURE_COLUMNS)
+    return F.expr(f"array({samples})")
 
 
 def assemble_signals(flat: DataFrame) -> DataFrame:

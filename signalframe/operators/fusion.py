@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,13 +12,16 @@ from signalframe.datasets import VIEWS, check_names
 from signalframe.functions.matrices import map_matrix
 from signalframe.networks.architectures import NETWORKS, Shapes, layer_shapes
 from signalframe.operators.scores import per_class
-from signalframe.operators.scoring import output_scores, with_network_outputs
+from signalframe.operators.scoring import FromHidden, with_network_outputs, with_output_scores
+from signalframe.runtime import spread
 from signalframe.sources.model_store import Models, ModelStore, check_shapes
 from signalframe.sources.tables import local_table
 
 LATE = "late"
 FUSION_MODES = ("concat", "sum", "attention")
+ATTENTION_SCALARS = ("alpha", "beta")
 PROJECTED_SIZE = 64
+PROJECTIONS_TYPE = "array<array<double>>"
 
 
 def late_scores(pairs: DataFrame, models: Models) -> DataFrame:
@@ -104,45 +107,47 @@ class FeatureFusion:
 
     def pair_signals(self, beats: DataFrame, networks: Models) -> DataFrame:
         """Like :meth:`pair_stored`, but the features come from running both networks on ``signal``."""
-        scored = with_network_outputs(beats, networks, hidden=True)
-        sides = [self._project(scored, f"{view}_hidden", F.lit(view)).alias(view) for view in VIEWS]
+        projected = FromHidden("projected", PROJECTIONS_TYPE, self._projector(beats))
+        scored = with_network_outputs(beats, networks, extras=[projected])
+        sides = [F.col(f"{view}_projected").alias(view) for view in VIEWS]
         return self._per_model(scored.select(*beats.columns, *sides), VIEWS)
 
     def with_fused(self, pairs: DataFrame) -> DataFrame:
         """Replace ``raw`` and ``spec`` by ``fused``, as each row's model combines them."""
-        scalars = [
-            (dataset, mode, *(tensors[name].item() if mode == "attention" else None for name in ("alpha", "beta")))
-            for (dataset, mode), tensors in self.models.items()
-        ]
-        schema = "dataset string, model string, alpha double, beta double"
-        rows = pairs.join(F.broadcast(local_table(pairs.sparkSession, scalars, schema)), ["dataset", "model"])
-        inputs = [*VIEWS, "alpha", "beta"]
+        inputs = [*VIEWS, *ATTENTION_SCALARS]
         by_mode = [F.when(F.col("model") == mode, fuse(mode, *map(F.col, inputs))) for mode in FUSION_MODES]
-        return rows.withColumn("fused", F.coalesce(*by_mode)).drop(*inputs)
+        return pairs.withColumn("fused", F.coalesce(*by_mode)).drop(*inputs)
 
     def with_scores(self, pairs: DataFrame) -> DataFrame:
         """Replace ``raw`` and ``spec`` by the class ``scores`` of each row's model."""
-        return self.with_fused(pairs).withColumn("scores", output_scores("fused", self.models)).drop("fused")
+        return with_output_scores(self.with_fused(pairs), "fused", self.models)
 
     def _projections(self, view_features: DataFrame) -> DataFrame:
-        expected = F.coalesce(*(F.when(F.col("view_name") == v, n.hidden_size) for v, n in NETWORKS.items()))
-        whole = view_features.where(F.array_size("hidden") == expected)
-        return whole.select("beat_id", "view_name", self._project(whole, "hidden", "view_name").alias("projected"))
-
-    def _project(self, rows: DataFrame, hidden: str, view_name: Column | str) -> Column:
-        """A list with one projection per model; null unless the features are all finite."""
+        """Each vector of the right length as one projection per model; null unless it is all finite."""
+        sizes = [F.when(F.col("view_name") == view, NETWORKS[view].hidden_size) for view in VIEWS]
+        whole = spread(view_features.where(F.array_size("hidden") == F.coalesce(*sizes)))
+        project = self._projector(whole)
+        projected = map_matrix("hidden", project, PROJECTIONS_TYPE, by=["view_name"], rows_per_call=256)
+        return whole.select("beat_id", "view_name", projected.alias("projected"))
+
+    def _projector(self, rows: DataFrame) -> Callable[[np.ndarray, str], np.ndarray]:
         layers = {name: np.array([t[name] for t in self.models.values()]) for name in projection_shapes()}
         shared = rows.sparkSession.sparkContext.broadcast(layers)
 
-        def project(matrix: np.ndarray, view: str) -> np.ndarray:
-            weights = shared.value[f"{view}.w"].reshape(-1, matrix.shape[1])
-            flat = matrix.astype(np.float64) @ weights.T + shared.value[f"{view}.b"].ravel()
-            return flat.reshape(len(matrix), -1, PROJECTED_SIZE)
+        def project(hidden: np.ndarray, view: str) -> np.ndarray:
+            weights = shared.value[f"{view}.w"].reshape(-1, hidden.shape[1])
+            flat = hidden.astype(np.float64) @ weights.T + shared.value[f"{view}.b"].ravel()
+            return flat.reshape(len(hidden), -1, PROJECTED_SIZE)
 
-        return map_matrix(hidden, project, "array<array<double>>", by=[view_name], rows_per_call=512)
+        return project
 
     def _per_model(self, rows: DataFrame, projections: Sequence[str]) -> DataFrame:
-        places = [(dataset, mode, place) for place, (dataset, mode) in enumerate(self.models)]
-        directory = local_table(rows.sparkSession, places, "dataset string, model string, place int")
+        """One row per model of the row's dataset, with that model's own projections and scalars."""
+        entries = [
+            (*key, place, *(tensors[name].item() if name in tensors else None for name in ATTENTION_SCALARS))
+            for place, (key, tensors) in enumerate(self.models.items())
+        ]
+        schema = "dataset string, model string, place int, alpha double, beta double"
+        directory = F.broadcast(local_table(rows.sparkSession, entries, schema))
         own = {name: F.get(name, "place") for name in projections}
-        return rows.join(F.broadcast(directory), "dataset").withColumns(own).drop("place")
+        return rows.join(directory, "dataset").withColumns(own).drop("place")

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions.imaging import CHANNELS, IMAGE_SIZE, Renderer, map_images, render_smooth
-
-# Writers and readers hold a whole row group in memory, and image rows are large.
-IMAGE_WRITE_OPTIONS = {"parquet.block.size": 16 * 2**20, "parquet.enable.dictionary": False}
+from signalframe.runtime import materialize
 
 CHANNEL_STATISTICS = ("min_value", "max_value", "mean_value", "bottom_row_mean", "left_column_mean")
 
@@ -28,8 +26,7 @@ def store_images(beats: DataFrame, path: str, render: Renderer = render_smooth)
         F.lit(CHANNELS).alias("channels"),
         "image.*",
     )
-    images.write.options(**IMAGE_WRITE_OPTIONS).parquet(path, mode="overwrite")
-    return beats.sparkSession.read.schema(images.schema).parquet(path)
+    return materialize(images, path, wide=True)
 
 
 def quarter_colours(images: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from signalframe.datasets import FEATURE_PREFIX, SIGNAL_LENGTH
 from signalframe.functions import csv_fields, naming
 from signalframe.functions.arrays import evaluated_once
-from signalframe.runtime import broadcast_if_small, spread
+from signalframe.runtime import computed_lookup, spread
 
 LINE_KEY = ("file_path", "line_no")
 
@@ -22,9 +22,14 @@ def from_sources(lines: DataFrame, sources: Iterable[str]) -> DataFrame:
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add ``label`` and ``signal`` to every line; both are null if the line is invalid."""
-    text = F.col("line_text")
-    labelled = spread(lines, *LINE_KEY).withColumn("label", evaluated_once(csv_fields.valid_label(text)))
-    return labelled.withColumn("signal", F.when(F.isnotnull("label"), csv_fields.samples(text)))
+    numbers = F.col("numbers")
+    return (
+        spread(lines, *LINE_KEY)
+        .withColumn("numbers", evaluated_once(csv_fields.numbers(F.col("line_text"))))
+        .withColumn("label", csv_fields.valid_label(numbers))
+        .withColumn("signal", F.when(F.isnotnull("label"), csv_fields.samples(numbers)))
+        .drop("numbers")
+    )
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -81,6 +86,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     file = Window.partitionBy("file_path")
     index = F.col("column_index")
     feature_name = F.concat(F.lit(FEATURE_PREFIX), index.cast("string"))
+    type_name = F.coalesce(F.get(F.lit(list(csv_fields.FIELD_TYPES)), "type"), F.lit("string"))
     return (
         columns.withColumn("in_width", F.col("first_line") == F.min("first_line").over(file))
         .where("in_width")
@@ -88,7 +94,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
             "file_path",
             index,
             F.when(index == F.max(index).over(file), "label").otherwise(feature_name).alias("column_name"),
-            F.coalesce(F.get(F.lit(list(csv_fields.FIELD_TYPES)), "type"), F.lit("string")).alias("data_type"),
+            type_name.alias("data_type"),
             (F.max("n_present").over(file) - F.col("n_filled")).alias("n_empty"),
         )
     )
@@ -99,7 +105,7 @@ def name_files(lines: DataFrame) -> DataFrame:
     paths = lines.select("file_path", naming.dataset_name("file_path").alias("dataset"))
     firsts = paths.groupBy("dataset").agg(F.min("file_path").alias("first_file"))
     files = paths.groupBy("file_path", "dataset").agg(F.count("*").alias("n_lines"))
-    return files.join(broadcast_if_small(firsts), "dataset").select(
+    return files.join(computed_lookup(firsts), "dataset").select(
         "file_path",
         naming.source_name("file_path").alias("source_name"),
         "dataset",

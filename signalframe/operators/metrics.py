@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 METRICS = ("accuracy", "mcc", "weighted_f1")
+SUMMARY_SCHEMA = "n_records bigint, accuracy double, mcc double, weighted_f1 double"
 
 
 def confusion(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -20,12 +21,11 @@ def class_totals(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Here and below, the counts of one confusion cell may be split over several rows.
     """
-    sides = cells.withColumn("class_index", F.explode(F.array_distinct(F.array("label", "prediction"))))
-    is_true, is_predicted = (F.col("class_index") == F.col(side) for side in ("label", "prediction"))
+    sides = cells.withColumn("class_index", F.expr("explode(array_distinct(array(label, prediction)))"))
     totals = sides.groupBy(*by, "class_index").agg(
-        _records_where(is_true).alias("n_true"),
-        _records_where(is_predicted).alias("n_predicted"),
-        _records_where(is_true & is_predicted).alias("n_correct"),
+        _records_where("class_index = label").alias("n_true"),
+        _records_where("class_index = prediction").alias("n_predicted"),
+        _records_where("label = prediction").alias("n_correct"),
     )
     return totals.withColumn("f1", F.expr("2 * n_correct / (n_true + n_predicted)"))
 
@@ -33,37 +33,36 @@ def class_totals(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 def class_f1(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """:func:`class_totals`, with the group's ``weighted_f1`` repeated on each class."""
     group = Window.partitionBy(*by)
-    weighted = F.sum(F.col("n_true") * F.col("f1")).over(group) / F.sum("n_true").over(group)
+    weighted = F.expr("sum(n_true * f1)").over(group) / F.sum("n_true").over(group)
     return class_totals(cells, by).withColumn("weighted_f1", weighted)
 
 
 def accuracy(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """``n_records``, ``n_correct`` and ``accuracy`` per group."""
     totals = cells.groupBy(*by).agg(
-        F.sum("n_records").alias("n_records"),
-        _records_where(F.col("label") == F.col("prediction")).alias("n_correct"),
+        F.sum("n_records").alias("n_records"), _records_where("label = prediction").alias("n_correct")
     )
-    return totals.withColumn("accuracy", F.col("n_correct") / F.col("n_records"))
+    return totals.withColumn("accuracy", F.expr("n_correct / n_records"))
 
 
 def summarize(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """``n_records`` and the ``METRICS`` per group; ``mcc`` is 0 where it is undefined."""
     # Squared counts outgrow 64-bit integers, and doubles would lose the small differences between them.
-    true, predicted, correct = (F.col(f"n_{name}").cast("decimal(19)") for name in ("true", "predicted", "correct"))
-    total = F.sum(true)
-    covariance = (F.sum(correct) * total - F.sum(true * predicted)).cast("double")
-    true_spread = (total * total - F.sum(true * true)).cast("double")
-    predicted_spread = (total * total - F.sum(predicted * predicted)).cast("double")
-    correlation = F.zeroifnull(F.try_divide(covariance, F.sqrt(true_spread * predicted_spread)))
-    return (
-        class_totals(cells, by)
-        .groupBy(*by)
-        .agg(
-            F.sum("n_true").alias("n_records"),
-            (F.sum("n_correct") / F.sum("n_true")).alias("accuracy"),
-            F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation)).alias("mcc"),
-            (F.sum(F.col("n_true") * F.col("f1")) / F.sum("n_true")).alias("weighted_f1"),
-        )
+    exact = class_totals(cells, by).selectExpr(
+        "*",
+        "CAST(n_true AS decimal(19)) AS t",
+        "CAST(n_predicted AS decimal(19)) AS p",
+        "CAST(n_correct AS decimal(19)) AS c",
+    )
+    correlation = """zeroifnull(try_divide(
+        double(sum(c) * sum(t) - sum(p * t)),
+        sqrt(double(sum(t) * sum(t) - sum(p * p)) * double(sum(t) * sum(t) - sum(t * t)))
+    ))"""
+    return exact.groupBy(*by).agg(
+        F.expr("sum(n_true) AS n_records"),
+        F.expr("sum(n_correct) / sum(n_true) AS accuracy"),
+        F.expr(f"greatest(-1, least(1, {correlation})) AS mcc"),
+        F.expr("sum(n_true * f1) / sum(n_true) AS weighted_f1"),
     )
 
 
@@ -72,5 +71,5 @@ def evaluate(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     return summarize(predictions.withColumn("n_records", F.lit(1)), by)
 
 
-def _records_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("n_records")).otherwise(0))
+def _records_where(condition: str) -> Column:
+    return F.expr(f"sum(if({condition}, n_records, 0))")

@@ -25,7 +25,8 @@ class ModelRegister:
         """Merge runs with their ``kept_epoch``. The latest run that kept one wins, even if it is worse."""
         self._ledger.upsert(runs, delete_if=F.isnull("kept_epoch"))
         latest = F.max(F.struct("started_at", "run_id", "kept_epoch", "valid_accuracy"))
-        entries = self._ledger.read().groupBy(*ENTRY_KEY).agg(latest.alias("run"), F.count("*").alias("n_runs"))
+        writers = self._ledger.read().groupBy(*ENTRY_KEY)
+        entries = writers.agg(latest.alias("run"), F.count("*").alias("n_runs"))
         self._entries.upsert(entries.select(*ENTRY_KEY, "run.*", "n_runs"))
 
     def entries(self) -> DataFrame:

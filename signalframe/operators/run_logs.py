@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from signalframe.datasets import REDUCIBLE
 from signalframe.functions.arrays import all_finite, is_finite, log_normalizer, top_class
 from signalframe.operators import metrics
+from signalframe.operators.lookups import look_up
 
 EPOCH_KEY = ("run_id", "epoch", "phase")
 BATCH_KEY = (*EPOCH_KEY, "batch_no")
 RECORD_KEY = (*BATCH_KEY, "slot")
+RECORD_VALUES = ("label", "prediction", "loss")
 CURVE_PHASES = ("train", "valid")
 
 
@@ -45,10 +47,21 @@ def logged_cells(outputs: DataFrame) -> DataFrame:
 
 
 def record_losses(outputs: DataFrame) -> DataFrame:
-    """One row per logged record, with ``label``, ``prediction`` and its cross-entropy ``loss``."""
+    """One row per logged record, with its batch, ``label``, ``prediction`` and cross-entropy ``loss``.
+
+    The 16 slots of a batch are gathered in one row before the shuffle. That merges copies, and it
+    keeps a batch's records together, so that later sums per batch or epoch shuffle little.
+    """
     rows = with_predictions(outputs).withColumn("top", F.array_max("logits").cast("double"))
     loss = log_normalizer("logits", F.col("top")) + (F.col("top") - F.get("logits", "label"))
-    return rows.select(*RECORD_KEY, "label", "prediction", loss.alias("loss")).distinct()
+
+    def record_in(slot: int) -> Column:
+        fields = [f"max(if(slot & 15 = {slot}, {name}, NULL)) AS {name}" for name in RECORD_VALUES]
+        return F.expr(f"struct({', '.join(fields)})")
+
+    batches = rows.withColumn("loss", loss).groupBy(*BATCH_KEY, F.shiftright("slot", 4))
+    gathered = batches.agg(F.array(*map(record_in, range(16))).alias("records"))
+    return gathered.select(*BATCH_KEY, F.inline_outer("records")).where(F.isnotnull("loss"))
 
 
 def applied_loss_weights(runs: DataFrame) -> DataFrame:
@@ -60,28 +73,24 @@ def batch_losses(records: DataFrame, runs: DataFrame) -> DataFrame:
     """``n_records``, ``plain_loss``, ``weighted_loss`` and ``weight_sum`` of each logged batch.
 
     A record weighs its run's ``loss_weights[label]``, or 1 without a positive finite entry there.
-    If the runs are too many to broadcast, adaptive execution splits a dominant run in this join.
     """
+    joined = look_up(records, runs.select("run_id", "loss_weights"), "run_id", salt_by=["epoch", "batch_no"])
     entry = F.get("loss_weights", "label")
-    weight = F.when((entry > 0) & is_finite(entry), entry).otherwise(1.0)
-    return (
-        records.join(runs.select("run_id", "loss_weights"), "run_id", "left")
-        .groupBy(*BATCH_KEY)
-        .agg(
-            F.count("*").alias("n_records"),
-            F.avg("loss").alias("plain_loss"),
-            (F.sum(weight * F.col("loss")) / F.sum(weight)).alias("weighted_loss"),
-            F.sum(weight).alias("weight_sum"),
-        )
+    weighted = joined.withColumn("weight", F.when((entry > 0) & is_finite(entry), entry).otherwise(1.0))
+    return weighted.groupBy(*BATCH_KEY).agg(
+        F.expr("count(*) AS n_records"),
+        F.expr("avg(loss) AS plain_loss"),
+        F.expr("sum(weight * loss) / sum(weight) AS weighted_loss"),
+        F.expr("sum(weight) AS weight_sum"),
     )
 
 
 def epoch_losses(batches: DataFrame) -> DataFrame:
     """Per run, epoch and phase: ``loss``, the plain mean over batches, and ``pooled_loss`` over records."""
     return batches.groupBy(*EPOCH_KEY).agg(
-        F.count("*").alias("n_batches"),
-        F.avg("weighted_loss").alias("loss"),
-        (F.sum(F.col("weighted_loss") * F.col("weight_sum")) / F.sum("weight_sum")).alias("pooled_loss"),
+        F.expr("count(*) AS n_batches"),
+        F.expr("avg(weighted_loss) AS loss"),
+        F.expr("sum(weighted_loss * weight_sum) / sum(weight_sum) AS pooled_loss"),
     )
 
 
@@ -89,7 +98,7 @@ def side_by_side(history: DataFrame, by: Sequence[str]) -> DataFrame:
     """Turn rows of loss and metrics per phase into columns such as ``train_loss`` and ``valid_f1``."""
     measures = {"loss": "loss", "accuracy": "accuracy", "mcc": "mcc", "f1": "weighted_f1"}
     columns = [
-        F.max(F.when(F.col("phase") == phase, F.col(source))).alias(f"{phase}_{name}")
+        F.expr(f"max({source}) FILTER (WHERE phase = '{phase}') AS {phase}_{name}")
         for name, source in measures.items()
         for phase in CURVE_PHASES
     ]
@@ -100,7 +109,8 @@ def learning_curves(outputs: DataFrame, runs: DataFrame) -> DataFrame:
     """Loss and metrics of each run and epoch, training beside validation."""
     records = record_losses(outputs.where(F.col("phase").isin(*CURVE_PHASES)))
     losses = epoch_losses(batch_losses(records, applied_loss_weights(runs)))
-    return side_by_side(losses.join(metrics.evaluate(records, EPOCH_KEY), list(EPOCH_KEY)), ["run_id", "epoch"])
+    history = losses.join(metrics.evaluate(records, EPOCH_KEY), list(EPOCH_KEY))
+    return side_by_side(history, ["run_id", "epoch"])
 
 
 def epoch_accuracies(outputs: DataFrame, phases: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from signalframe.datasets import HOLDOUT_RATIO, SEED
 from signalframe.functions.draws import random_fraction, random_long
 from signalframe.operators.classes import TABLE_KEY, class_sizes, with_cap
 from signalframe.operators.ranking import BUCKET, DRAW, bucket_spans, rank_in_spans, with_draw
-from signalframe.runtime import broadcast_if_small
+from signalframe.runtime import computed_lookup
 
 
 def mark_exact_sample(
@@ -36,19 +36,19 @@ def mark_exact_sample(
     """
     drawn = with_draw(rows, keys, purpose, seed)
     spans = bucket_spans(drawn, by)
-    sizes = spans.where(F.col("before") == 0).select(*by, F.col("group_size").alias("n_records"))
+    sizes = spans.where("before = 0").select(*by, F.col("group_size").alias("n_records"))
     quotas = add_quota(sizes).select(*by, "n_records", "quota")
 
-    last_rank = F.greatest("quota", F.lit(1))
-    last_spans = spans.join(quotas, list(by)).where(last_rank.between(F.col("before") + 1, F.col("through")))
+    # A group with quota 0 gets a cutoff too, which is then ignored, so that its rows survive the join.
+    last_spans = spans.join(quotas, list(by)).where("greatest(quota, 1) BETWEEN before + 1 AND through")
     position = F.struct(DRAW, *keys)
     cutoffs = (
-        rank_in_spans(drawn, broadcast_if_small(last_spans), by, [DRAW, *keys])
-        .where(F.col("rank") == last_rank)
+        rank_in_spans(drawn, computed_lookup(last_spans), by, [DRAW, *keys])
+        .where("rank = greatest(quota, 1)")
         .select(*by, "n_records", "quota", position.alias("cutoff"))
     )
     return (
-        drawn.join(broadcast_if_small(cutoffs), list(by))
+        drawn.join(computed_lookup(cutoffs), list(by))
         .withColumn("chosen", (F.col("quota") > 0) & (position <= F.col("cutoff")))
         .drop(DRAW, BUCKET, "cutoff")
     )
@@ -69,7 +69,7 @@ def cap_classes_roughly(rows: DataFrame, keys: Sequence[str], seed: int = SEED)
     """Add ``keep_rate`` and ``kept``, drawn independently so that classes meet their quota on average."""
     classes = [*TABLE_KEY, "label"]
     rates = with_cap(class_sizes(rows)).select(*classes, F.expr("quota / n_records AS keep_rate"))
-    rated = rows.join(broadcast_if_small(rates), classes)
+    rated = rows.join(computed_lookup(rates), classes)
     return rated.withColumn("kept", random_fraction(keys, "cap", seed) < F.col("keep_rate"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.datasets import VIEWS
-from signalframe.functions.arrays import finite_or_null, log_normalizer
+from signalframe.functions.arrays import explode_indexed, finite_or_null, log_normalizer
 from signalframe.runtime import broadcast_if_small
 from signalframe.sources.keyed_table import KeyedTable
 from signalframe.sources.tables import SCHEMAS
@@ -53,10 +53,8 @@ def per_class(rows: DataFrame, scores: str) -> DataFrame:
     top = F.col("_top")
     normalized = rows.withColumn("_top", F.array_max(scores).cast("double"))
     normalized = normalized.withColumn("_normalizer", log_normalizer(scores, top))
-    # Exploding an expression, not a bare column, keeps Spark from computing the scores again for a filter.
-    classes = F.posexplode(F.transform(scores, lambda score: score.cast("double")))
     return (
-        normalized.select("*", classes.alias("class_index", "logit"))
+        explode_indexed(normalized, F.col(scores).cast("array<double>"), "class_index", "logit")
         .withColumn("log_probability", F.col("logit") - top - F.col("_normalizer"))
         .drop(scores, "_top", "_normalizer")
     )

@@ -2,27 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.datasets import VIEWS
+from signalframe.functions.arrays import total
 from signalframe.functions.matrices import map_matrix
 from signalframe.networks.architectures import NETWORKS, Network
 from signalframe.sources.model_store import Models, Tensors, check_shapes
+from signalframe.sources.tables import local_table
 
 SIGNALS_PER_CALL = 64
 
 
+class FromHidden(NamedTuple):
+    """A value that ``compute(hidden, view)`` derives from hidden features before they leave the task."""
+
+    name: str
+    data_type: str
+    compute: Callable[[np.ndarray, str], np.ndarray]
+
+
 def with_network_outputs(
-    beats: DataFrame, models: Models, networks: Iterable[Network] = NETWORKS.values(), hidden: bool = False
+    beats: DataFrame,
+    models: Models,
+    networks: Iterable[Network] = NETWORKS.values(),
+    extras: Sequence[FromHidden] = (),
 ) -> DataFrame:
-    """Score each ``signal`` by its dataset's networks and add ``<view>_logits`` for each.
+    """Score each ``signal`` by its dataset's networks, adding ``<view>_logits`` and ``<view>_<extra>``.
 
-    With ``hidden``, ``<view>_hidden`` is added too. Beats of datasets that lack one of the networks
-    are dropped. The shapes of all tensors are checked before any work starts.
+    Beats of datasets that lack one of the networks are dropped. The shapes of all tensors are
+    checked before any work starts.
     """
     networks = list(networks)
     datasets = {dataset for dataset, _ in models if all((dataset, n.view) in models for n in networks)}
@@ -30,45 +44,61 @@ def with_network_outputs(
     shared = beats.sparkSession.sparkContext.broadcast(checked)
 
     def score(signals: np.ndarray, dataset: str) -> dict[str, np.ndarray]:
-        return {
-            f"{network.view}_{part}": values
-            for network in networks
-            for part, values in network.infer(shared.value[dataset, network.view], signals).items()
-        }
-
-    parts = ("logits", "hidden") if hidden else ("logits",)
-    return_type = ", ".join(f"{network.view}_{part} array<float>" for network in networks for part in parts)
+        outputs = {}
+        for network in networks:
+            view = network.view
+            outputs[f"{view}_logits"], hidden = network.infer(shared.value[dataset, view], signals)
+            outputs.update({f"{view}_{extra.name}": extra.compute(hidden, view) for extra in extras})
+        return outputs
+
+    fields = ["logits array<float>", *(f"{extra.name} {extra.data_type}" for extra in extras)]
+    return_type = ", ".join(f"{network.view}_{field}" for network in networks for field in fields)
     outputs = map_matrix("signal", score, return_type, by=["dataset"], rows_per_call=SIGNALS_PER_CALL)
     scored = beats.where(F.col("dataset").isin(*sorted(datasets))).withColumn("outputs", outputs)
     return scored.select(*beats.columns, "outputs.*")
 
 
 def view_outputs(beats: DataFrame, models: Models) -> DataFrame:
-    """Both networks' outputs as one row per beat and view: ``view_name``, ``logits`` and ``hidden``."""
-    views = [
-        F.struct(
-            F.lit(view).alias("view_name"),
-            F.col(f"{view}_logits").alias("logits"),
-            F.col(f"{view}_hidden").alias("hidden"),
-        )
-        for view in VIEWS
+    """Both networks' outputs as one row per beat and view: ``view_name``, ``logits`` and ``hidden``.
+
+    ``n_values`` counts the hidden values, ``energy`` sums their squares and ``energy_moment`` the
+    squares times their index. With these, a stored table can be checked without reading its vectors.
+    """
+
+    def squares(hidden: np.ndarray) -> np.ndarray:
+        return np.square(hidden, dtype=np.float64)
+
+    extras = [
+        FromHidden("hidden", "array<float>", lambda x, view: x),
+        FromHidden("n_values", "int", lambda x, view: np.full(len(x), x.shape[1])),
+        FromHidden("energy", "double", lambda x, view: squares(x).sum(axis=1)),
+        FromHidden("energy_moment", "double", lambda x, view: np.vecdot(squares(x), np.arange(x.shape[1]))),
     ]
-    return with_network_outputs(beats, models, hidden=True).select("beat_id", F.inline(F.array(*views)))
+
+    def row_of(view: str) -> Column:
+        names = ["logits", *(extra.name for extra in extras)]
+        return F.struct(F.lit(view).alias("view_name"), *(F.col(f"{view}_{n}").alias(n) for n in names))
+
+    scored = with_network_outputs(beats, models, extras=extras)
+    return scored.select("beat_id", F.inline(F.array(*map(row_of, VIEWS))))
 
 
-def output_scores(features: Column | str, models: Models) -> Column:
-    """Class scores: the linear layer ``out`` of the row's ``dataset`` and ``model``, applied to features."""
-    layers = {key: (tensors["out.w"].astype(np.float64), tensors["out.b"]) for key, tensors in models.items()}
+def with_output_scores(rows: DataFrame, features: str, models: Models) -> DataFrame:
+    """Replace a feature column by ``scores``, from the layer ``out`` of the row's dataset and model."""
+    parameters = [(*key, tensors["out.w"].tolist(), tensors["out.b"]) for key, tensors in models.items()]
+    schema = "dataset string, model string, weights array<array<double>>, biases array<float>"
+    layers = F.broadcast(local_table(rows.sparkSession, parameters, schema))
 
-    def score(matrix: np.ndarray, dataset: str, model: str) -> np.ndarray:
-        weight, bias = layers[dataset, model]
-        return matrix @ weight.T + bias
+    def class_score(weights: Column, bias: Column) -> Column:
+        return total(F.zip_with(weights, features, lambda weight, feature: weight * feature)) + bias
 
-    return map_matrix(features, score, "array<double>", by=["dataset", "model"])
+    scored = rows.join(layers, ["dataset", "model"])
+    scores = F.zip_with("weights", "biases", class_score)
+    return scored.select(*rows.drop(features).columns, scores.alias("scores"))
 
 
 def _ready(network: Network, dataset: str, tensors: Tensors) -> Tensors:
     """The checked tensors, with matrices in the memory order that multiplies fastest."""
     n_classes = len(tensors.get(f"{network.output_layer}.b", ()))
     check_shapes(f"{dataset}/{network.view}", tensors, network.shapes(n_classes))
-    return {name: np.asfortranarray(values) if values.ndim == 2 else values for name, values in tensors.items()}
+    return {name: np.asfortranarray(t) if t.ndim == 2 else t for name, t in tensors.items()}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.datasets import check_names
-from signalframe.functions.arrays import all_finite
+from signalframe.functions.arrays import all_finite, explode_indexed
 from signalframe.functions.spectral import BEAT_FRAMING, FLAT_RANGE_DB, Framing, decibels, power_grid
 from signalframe.runtime import spread
 
@@ -39,7 +39,8 @@ def trace_cells(traces: DataFrame, framing: Framing = BEAT_FRAMING) -> DataFrame
     Frames become rows first, so a long trace is shared among tasks. A frame with a sample that is
     not finite gives no cells, and the other frames keep their numbers.
     """
-    frames = traces.select("trace_id", F.posexplode(framing.frames(F.col("samples"))).alias("frame_no", "frame"))
+    numbered = F.posexplode(framing.frames(F.col("samples")))
+    frames = traces.select("trace_id", numbered.alias("frame_no", "frame"))
     spectrum = F.flatten(power_grid("frame", framing))
     cells = spread(frames, "trace_id", "frame_no").select(
         "trace_id", "frame_no", F.posexplode(spectrum).alias("bin_no", "power")
@@ -70,9 +71,8 @@ def map_signals(rows: DataFrame, function: Transform, column: str = "samples") -
 
 
 def _cells(rows: DataFrame, grid: Column) -> DataFrame:
-    # A plain explode would make Spark add a filter for empty grids and compute each grid twice.
-    bins = rows.select("*", F.posexplode_outer(grid).alias("bin_no", "by_frame"))
-    return bins.select("*", F.posexplode("by_frame").alias("frame_no", "power")).drop("by_frame")
+    bins = explode_indexed(rows, grid, "bin_no", "by_frame")
+    return explode_indexed(bins, "by_frame", "frame_no", "power").drop("by_frame")
 
 
 def _with_axes(cells: DataFrame, framing: Framing) -> DataFrame:

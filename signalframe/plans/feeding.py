@@ -40,13 +40,16 @@ def feed_signal_batches(
 def feed_hybrid_batches(
     spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE, seed: int = SEED
 ) -> DataFrame:
-    """Deliver shuffled batches of signals, images and labels, and report the means that each slot received."""
+    """Deliver shuffled batches of signals, images and labels, and report each slot's mean values."""
     packed = batches.split_batches(materialize(read_usable_beats(spark, data_dir)), batch_size, seed)
-    slots = batches.consume_batches(packed, _slot_means, f"{SLOT_SCHEMA}, signal_mean double, image_mean double")
+    schema = f"{SLOT_SCHEMA}, signal_mean double, image_mean double"
+    slots = batches.consume_batches(packed, _slot_means, schema)
     return slots.select("beat_id", *TABLE_KEY, "label", "batch_no", "slot", "signal_mean", "image_mean")
 
 
-def peek_batch(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE, seed: int = SEED) -> DataFrame:
+def peek_batch(
+    spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE, seed: int = SEED
+) -> DataFrame:
     """Check each table by drawing one random batch and reporting the shapes that it is delivered in."""
     drawn = first_random(read_usable_beats(spark, data_dir), TABLE_KEY, ["beat_id"], batch_size, seed)
     schema = f"{SLOT_SCHEMA}, signal_shape string, image_shape string"

@@ -55,14 +55,15 @@ def fit_fusion_heads(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def fit_attention_fusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn how much each view counts, with the output layer, on stored features, and predict the test beats."""
+    """Learn from stored features how much each view counts, and predict the test beats with that."""
     recipe = _stored_feature_recipe(spark, data_dir, ["attention"], Objective(penalty=0.01, max_epochs=10))
     experiment = Experiment(_labels(spark, data_dir), output_dir or work_folder(spark, "fit"))
     fits = experiment.train(recipe, validate=False)
     scalars = [(key[0], fit.tensors["alpha"].item(), fit.tensors["beta"].item()) for key, fit in fits.items()]
+    attention = local_table(spark, scalars, "dataset string, alpha double, beta double")
     return (
         experiment.test(recipe, [dataset for dataset, _ in fits])
-        .join(F.broadcast(local_table(spark, scalars, "dataset string, alpha double, beta double")), "dataset")
+        .join(F.broadcast(attention), "dataset")
         .select("beat_id", "dataset", "label", "prediction", "alpha", "beta")
     )
 
@@ -71,7 +72,9 @@ def _labels(spark: SparkSession, data_dir: str) -> Corpus:
     return Corpus.from_beats(read_listed_beats(spark, data_dir), read_table(spark, data_dir, "class_names"))
 
 
-def _stored_feature_recipe(spark: SparkSession, data_dir: str, modes: Sequence[str], goal: Objective) -> Recipe:
+def _stored_feature_recipe(
+    spark: SparkSession, data_dir: str, modes: Sequence[str], goal: Objective
+) -> Recipe:
     view_features = read_table(spark, data_dir, "view_features")
     models = saved_models(spark, data_dir).load(modes)
     return FeatureFusionRecipe(models, lambda fusion, beats: fusion.pair_stored(beats, view_features), goal)

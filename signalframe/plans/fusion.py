@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.functions.arrays import all_finite, finite_or_null, top_class
+from signalframe.functions.arrays import all_finite, explode_indexed, finite_or_null, top_class
 from signalframe.operators import metrics, scores
 from signalframe.operators.fusion import FUSION_MODES, LATE, FeatureFusion, late_scores, late_weight_report
 from signalframe.operators.scores import SCORE_KEY
@@ -15,12 +15,16 @@ from signalframe.plans.inputs import read_beat_datasets, read_listed_beats, save
 from signalframe.runtime import work_folder
 from signalframe.sources.tables import read_table
 
+FEATURE = ("feature_index", "feature")
+
 
 def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the current scores of each beat and view into a class; null if the scores are broken."""
     logits = finite_or_null("logits")
     return scores.current_logits(read_table(spark, data_dir, "view_logits")).select(
-        *SCORE_KEY, top_class(logits).alias("prediction"), F.array_max(logits).cast("double").alias("top_logit")
+        *SCORE_KEY,
+        top_class(logits).alias("prediction"),
+        F.array_max(logits).cast("double").alias("top_logit"),
     )
 
 
@@ -63,10 +67,10 @@ def late_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend both views' stored logits with the saved per-class weights."""
     pairs = scores.paired_logits(read_table(spark, data_dir, "view_logits"))
     known = read_beat_datasets(spark, data_dir).join(pairs, "beat_id")
-    classes = late_scores(known, saved_models(spark, data_dir).load([LATE])).select(
-        "beat_id", top_class("scores").alias("prediction"), F.posexplode("scores").alias("class_index", "score")
-    )
-    return classes.withColumn("is_prediction", F.col("class_index") == F.col("prediction")).drop("prediction")
+    blended = late_scores(known, saved_models(spark, data_dir).load([LATE]))
+    is_prediction = F.col("class_index") == top_class("scores")
+    classes = explode_indexed(blended, "scores", "class_index", "score")
+    return classes.select("beat_id", "class_index", "score", is_prediction.alias("is_prediction"))
 
 
 def fusion_weight_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +83,9 @@ def fusion_weight_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_features(spark: SparkSession, data_dir: str, mode: str = "concat") -> DataFrame:
     """Project each view's stored hidden features to 64 values with a fusion model's layers."""
     fusion = FeatureFusion.load(saved_models(spark, data_dir), [mode])
-    views = fusion.project_stored(read_beat_datasets(spark, data_dir), read_table(spark, data_dir, "view_features"))
-    return views.select("beat_id", "view_name", F.posexplode("projected").alias("feature_index", "feature"))
+    beats, features = read_beat_datasets(spark, data_dir), read_table(spark, data_dir, "view_features")
+    views = fusion.project_stored(beats, features)
+    return explode_indexed(views, "projected", *FEATURE).select(*SCORE_KEY, *FEATURE)
 
 
 def concat_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +116,8 @@ def compare_fusion_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     beats = read_listed_beats(spark, data_dir).where(F.col("split") == "test")
     blended = late_scores(_with_logits(spark, data_dir, beats), saved_models(spark, data_dir).load([LATE]))
     columns = {"raw": "raw_logits", "spec": "spec_logits", LATE: "scores"}
-    from_logits = blended.unpivot(
-        ["dataset", "label"], [top_class(name).alias(method) for method, name in columns.items()], "method", "prediction"
-    )
+    predictions = [top_class(name).alias(method) for method, name in columns.items()]
+    from_logits = blended.unpivot(["dataset", "label"], predictions, "method", "prediction")
     from_features = _fusion_scores(spark, data_dir, beats, FUSION_MODES).select(
         "dataset", "label", F.col("model").alias("method"), top_class("scores").alias("prediction")
     )
@@ -142,8 +146,9 @@ def _with_logits(spark: SparkSession, data_dir: str, beats: DataFrame) -> DataFr
 
 def _fused_features(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     fusion = FeatureFusion.load(saved_models(spark, data_dir), [mode])
-    pairs = fusion.pair_stored(read_beat_datasets(spark, data_dir), read_table(spark, data_dir, "view_features"))
-    return fusion.with_fused(pairs).select("beat_id", F.posexplode("fused").alias("feature_index", "feature"))
+    beats, features = read_beat_datasets(spark, data_dir), read_table(spark, data_dir, "view_features")
+    fused = fusion.with_fused(fusion.pair_stored(beats, features))
+    return explode_indexed(fused, "fused", *FEATURE).select("beat_id", *FEATURE)
 
 
 def _fusion_scores(spark: SparkSession, data_dir: str, beats: DataFrame, modes: Sequence[str]) -> DataFrame:

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.functions import naming
-from signalframe.operators.lines import LINE_KEY, infer_columns, judge_lines, name_files, parse_lines, rejected
+from signalframe.operators.lines import (
+    LINE_KEY,
+    infer_columns,
+    judge_lines,
+    name_files,
+    parse_lines,
+    rejected,
+)
 from signalframe.plans.inputs import read_archives, read_lines, read_pooled_lines
 from signalframe.runtime import materialize, work_folder
 from signalframe.sources.archives import extract_members

@@ -65,9 +65,10 @@ number_lines AS (
     FROM split_lines
 ),
 judged_lines AS (
-    SELECT *, coalesce(len(fields) = 188 AND {all_finite("signal")} AND numbers[188] IN (0, 1, 2, 3, 4), false)
+    SELECT *, (len(fields) = 188 AND {all_finite("signal")} AND numbers[188] IN (0, 1, 2, 3, 4)) IS TRUE
               AS is_valid
-    FROM (SELECT *, list_transform(numbers[1:187], lambda v: TRY_CAST(v AS FLOAT)) AS signal FROM number_lines)
+    FROM (SELECT *, list_transform(numbers[1:187], lambda v: TRY_CAST(v AS FLOAT)) AS signal
+          FROM number_lines)
 ),
 valid_lines AS (SELECT *, TRY_CAST(numbers[188] AS INTEGER) AS label FROM judged_lines WHERE is_valid)"""
 
@@ -108,7 +109,8 @@ blended AS (
 RECORDS = f"""
 records AS (
     SELECT run_id, epoch, phase, batch_no, label, {top_class("z")} AS prediction,
-           ln(list_sum(list_transform(z, lambda v: exp(v - list_max(z))))) + list_max(z) - z[label + 1] AS loss
+           ln(list_sum(list_transform(z, lambda v: exp(v - list_max(z)))))
+               + list_max(z) - z[label + 1] AS loss
     FROM (SELECT DISTINCT *, CAST(logits AS DOUBLE[]) AS z FROM batch_outputs)
     WHERE {all_finite("z")} AND label >= 0 AND label < len(z)
 )"""

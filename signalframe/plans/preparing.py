@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +62,9 @@ def prepare_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     for attempt in (2, 3):
         skipped = not preparation.run(lambda: lines)
         stored = preparation.store.tables().groupBy("dataset", "variant").count()
-        sizes = {(dataset, variant): count for dataset, variant, count in collect_small(stored, "tables")}
+        sizes = Counter({(name, variant): size for name, variant, size in collect_small(stored, "tables")})
         for name in DATASET_NAMES:
-            report.append((attempt, name, skipped, sizes.get((name, "full"), 0), sizes.get((name, "reduced"), 0)))
+            report.append((attempt, name, skipped, sizes[name, "full"], sizes[name, "reduced"]))
     schema = "attempt int, dataset string, skipped boolean, n_records bigint, n_reduced bigint"
     return local_table(spark, report, schema)
 
@@ -78,7 +80,8 @@ def rebalance_tables(
         raise ValueError(f"the number of shards must be positive, got {n_shards}")
     shard_key = [*TABLE_KEY, "shard_no"]
     shard_no = F.pmod(random_long(["beat_id"], "shard", SEED), n_shards).cast("int")
-    sharded = read_table(spark, data_dir, "beats").withColumn("shard_no", shard_no).hint("rebalance", *shard_key)
+    beats = read_table(spark, data_dir, "beats")
+    sharded = beats.withColumn("shard_no", shard_no).hint("rebalance", *shard_key)
     stored = materialize(sharded, f"{output_dir or work_folder(spark, 'prepared')}/shards", shard_key)
 
     filled = stored.groupBy(shard_key).count()
@@ -116,8 +119,7 @@ def _store(spark: SparkSession, output_dir: str | None) -> PreparedStore:
 
 def _class_counts(store: PreparedStore) -> DataFrame:
     def size(split: str, variant: str) -> Column:
-        in_table = (F.col("split") == split) & (F.col("variant") == variant)
-        return F.sum(F.when(in_table, F.col("n_records")).otherwise(0))
+        return F.expr(f"sum(if(split = '{split}' AND variant = '{variant}', n_records, 0))")
 
     reducible = F.col("dataset").isin(*REDUCIBLE)
     classes = stored_class_sizes(store).groupBy("dataset", "label")

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from signalframe.datasets import MITBIH, SPLITS
 from signalframe.functions.arrays import all_finite, is_finite
 from signalframe.operators import beats as beat_operators
-from signalframe.operators.classes import TABLE_KEY, class_sizes, training_weights, with_cap, with_weights
+from signalframe.operators.classes import TABLE_KEY, class_sizes, training_weights, with_cap
 from signalframe.operators.run_logs import run_variant
 from signalframe.operators.sampling import holdout_size
 from signalframe.plans.inputs import read_listed_beats, read_usable_beats
-from signalframe.runtime import broadcast_if_small, collect_small, run_together, work_folder
+from signalframe.runtime import broadcast_if_small, collect_small, computed_lookup, run_together, work_folder
 from signalframe.sources.prepared_store import WEIGHTS_SCHEMA, PreparedStore
 from signalframe.sources.tables import local_table, read_table
 
@@ -29,9 +29,12 @@ def assemble_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return beats.select("beat_id", *TABLE_KEY, "label", "signal")
 
 
-def filter_by_label(spark: SparkSession, data_dir: str, dataset: str = MITBIH.name, label: int = 2) -> DataFrame:
+def filter_by_label(
+    spark: SparkSession, data_dir: str, dataset: str = MITBIH.name, label: int = 2
+) -> DataFrame:
     """Extract all beats of one class."""
-    beats = read_table(spark, data_dir, "beats").where((F.col("dataset") == dataset) & (F.col("label") == label))
+    in_class = (F.col("dataset") == dataset) & (F.col("label") == label)
+    beats = read_table(spark, data_dir, "beats").where(in_class)
     return beat_operators.assemble_signals(beats).select("beat_id", "split", "signal")
 
 
@@ -63,10 +66,11 @@ def named_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the beats of each class and split, with class names; listed but absent classes count 0."""
     class_map = _class_map(spark, data_dir)
     beats = read_table(spark, data_dir, "beats")
-    tables = broadcast_if_small(beats.groupBy(*TABLE_KEY).agg(F.count_if(is_finite("label")).alias("total")))
+    tables = computed_lookup(beats.groupBy(*TABLE_KEY).agg(F.count_if(is_finite("label")).alias("total")))
     listed = tables.join(class_map, "dataset").select(*TABLE_KEY, "label", F.lit(0).alias("n_records"))
     present = beats.where(is_finite("label")).select(*TABLE_KEY, "label", F.lit(1).alias("n_records"))
-    sizes = present.unionByName(listed).groupBy(*TABLE_KEY, "label").agg(F.sum("n_records").alias("n_records"))
+    classes = present.unionByName(listed).groupBy(*TABLE_KEY, "label")
+    sizes = classes.agg(F.sum("n_records").alias("n_records"))
     share = F.try_divide("n_records", "total").alias("share")
     return (
         sizes.join(tables, list(TABLE_KEY))
@@ -80,13 +84,14 @@ def class_weights(spark: SparkSession, data_dir: str, output_dir: str | None = N
     store = PreparedStore(spark, output_dir or work_folder(spark, "prepared"))
     classes = collect_small(training_weights(read_listed_beats(spark, data_dir)), "classes")
     weights = local_table(spark, classes, WEIGHTS_SCHEMA)
-    run_together(spark, [partial(store.write_weights, name, weights) for name in {row.dataset for row in classes}])
+    datasets = {row.dataset for row in classes}
+    run_together(spark, [partial(store.write_weights, dataset, weights) for dataset in datasets])
     return store.weights()
 
 
 def attach_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every beat the loss weight of its class, or null if its label has none."""
-    weights = broadcast_if_small(training_weights(read_listed_beats(spark, data_dir)))
+    weights = computed_lookup(training_weights(read_listed_beats(spark, data_dir)))
     weighted = read_table(spark, data_dir, "beats").join(weights, CLASS_KEY, "left")
     return weighted.select("beat_id", *TABLE_KEY, "weight")
 
@@ -104,21 +109,21 @@ def class_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imbalance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each class's share of its table, its loss weight, and how many beats survive balancing."""
-    sizes = broadcast_if_small(class_sizes(read_listed_beats(spark, data_dir)))
-    weights = with_weights(sizes.where(F.col("split") == "train")).select(*CLASS_KEY, "weight")
+    beats = read_listed_beats(spark, data_dir)
+    weights = training_weights(beats).drop("n_records")
     share = F.col("n_records") / F.sum("n_records").over(Window.partitionBy(*TABLE_KEY))
     return (
-        with_cap(sizes)
+        with_cap(class_sizes(beats))
         .withColumn("share", share)
         .withColumnRenamed("quota", "n_kept")
         .join(weights, CLASS_KEY, "left")
-        .join(read_table(spark, data_dir, "class_names"), CLASS_KEY)
+        .join(_class_map(spark, data_dir), CLASS_KEY)
         .select(*TABLE_KEY, "label", "class_name", "n_records", "share", "weight", "cap", "n_kept")
     )
 
 
 def approx_distinct_beats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many beats differ in label or samples, per table and per dataset, from mergeable sketches."""
+    """Estimate how many beats differ in label or samples, per table and per dataset."""
     tables = read_usable_beats(spark, data_dir).groupBy(*TABLE_KEY)
     sketch = F.hll_sketch_agg(F.xxhash64("label", "signal"), SKETCH_BITS)
     merged = F.hll_union_agg("sketch").over(Window.partitionBy("dataset"))
@@ -140,7 +145,7 @@ def select_variant(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*(F.sum(F.when(F.col("split") == split, F.col("size"))).alias(split) for split in SPLITS))
     )
     runs = read_table(spark, data_dir, "training_runs").withColumn("variant", run_variant())
-    sized = runs.join(broadcast_if_small(sizes), ["dataset", "variant"], "left").fillna(0, SPLITS)
+    sized = runs.join(computed_lookup(sizes), ["dataset", "variant"], "left").fillna(0, SPLITS)
     n_valid = F.when(F.col("validated"), holdout_size("train")).otherwise(0)
     return sized.select(
         "run_id",

@@ -16,7 +16,9 @@ SELECT beat_id, dataset, split, CASE WHEN label = floor(label) THEN TRY_CAST(lab
 FROM packed
 """
 
-FILTER_BY_LABEL = f"SELECT beat_id, split, signal FROM ({ASSEMBLE_SIGNALS}) WHERE dataset = 'mitbih' AND label = 2"
+FILTER_BY_LABEL = f"""
+SELECT beat_id, split, signal FROM ({ASSEMBLE_SIGNALS}) WHERE dataset = 'mitbih' AND label = 2
+"""
 
 DISTINCT_LABELS = """
 SELECT DISTINCT b.dataset, b.label, c.label IS NOT NULL AS is_listed

@@ -82,7 +82,8 @@ def upsert_saved_models(
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the tested runs of each dataset and variant by accuracy, then by test size, then by id."""
     tests = run_logs.logged_cells(_outputs(spark, data_dir).where(F.col("phase") == "test"))
-    runs = _runs(spark, data_dir).select("run_id", "dataset", run_logs.run_variant().alias("variant"), "model")
+    variant = run_logs.run_variant().alias("variant")
+    runs = _runs(spark, data_dir).select("run_id", "dataset", variant, "model")
     results = runs.join(metrics.summarize(tests, ["run_id"]), "run_id")
     ranked = with_rank(results, ["dataset", "variant"], [F.desc("accuracy"), F.desc("n_records"), "run_id"])
     return ranked.select(*results.columns, F.col("rank").alias("place"))

@@ -19,7 +19,7 @@ kept AS (
 def _batches(weighted_runs: str) -> str:
     return f"""
 weighted AS (
-    SELECT *, if(isfinite(loss_weights[label + 1]) AND loss_weights[label + 1] > 0, loss_weights[label + 1], 1)
+    SELECT *, loss_weights[label + 1] AS entry, if(isfinite(entry) AND entry > 0, entry, 1)
               AS weight
     FROM records LEFT JOIN (FROM training_runs WHERE {weighted_runs}) USING (run_id)
 ),
@@ -31,7 +31,8 @@ batches AS (
 losses AS (
     SELECT * FROM (SELECT run_id, epoch, phase, count(*) AS n_batches, avg(weighted_loss) AS loss
                    FROM batches GROUP BY ALL)
-    JOIN (SELECT run_id, epoch, phase, sum(weight * loss) / sum(weight) AS pooled_loss FROM weighted GROUP BY ALL)
+    JOIN (SELECT run_id, epoch, phase, sum(weight * loss) / sum(weight) AS pooled_loss
+          FROM weighted GROUP BY ALL)
     USING (run_id, epoch, phase)
 )"""
 
@@ -49,7 +50,9 @@ FROM records GROUP BY run_id, epoch, phase
 
 MCC = f"WITH {EPOCHS} SELECT run_id, epoch, phase, n_records, mcc FROM summary"
 
-WEIGHTED_F1 = f"WITH {EPOCHS} SELECT classes.*, weighted_f1 FROM classes JOIN summary USING (run_id, epoch, phase)"
+WEIGHTED_F1 = f"""
+WITH {EPOCHS} SELECT classes.*, weighted_f1 FROM classes JOIN summary USING (run_id, epoch, phase)
+"""
 
 CROSS_ENTROPY = f"WITH {RECORDS}, {_batches('true')} SELECT * FROM batches"
 
@@ -78,7 +81,8 @@ BEST_EPOCH = f"WITH {KEPT} SELECT * FROM kept"
 
 UPSERT_SAVED_MODELS = f"""
 WITH {KEPT}
-SELECT dataset, model, run_id, kept_epoch, valid_accuracy, count(*) OVER (PARTITION BY dataset, model) AS n_runs
+SELECT dataset, model, run_id, kept_epoch, valid_accuracy,
+       count(*) OVER (PARTITION BY dataset, model) AS n_runs
 FROM training_runs JOIN kept USING (run_id) WHERE kept_epoch IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY dataset, model ORDER BY started_at DESC, run_id DESC) = 1
 """

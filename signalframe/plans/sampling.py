@@ -20,18 +20,20 @@ BEAT_COLUMNS = ("beat_id", *TABLE_KEY, "label")
 
 def class_random_rank(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Number the beats of each class in random order."""
-    ranked = with_random_rank(read_listed_beats(spark, data_dir), [*TABLE_KEY, "label"], ["beat_id"], "cap", seed)
-    return ranked.select(*BEAT_COLUMNS, F.col("group_size").alias("class_size"), F.col("rank").alias("random_rank"))
+    beats = read_listed_beats(spark, data_dir)
+    ranked = with_random_rank(beats, [*TABLE_KEY, "label"], ["beat_id"], "cap", seed)
+    return ranked.selectExpr(*BEAT_COLUMNS, "group_size AS class_size", "rank AS random_rank")
 
 
 def class_cap_downsample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Keep an exact, capped number of random beats per class, store them, and mark each beat as kept or not."""
+    """Store an exact, capped number of random beats per class, and mark each beat as kept or not."""
     beats = read_table(spark, data_dir, "beats")
-    listed = listed_beats(beats, read_table(spark, data_dir, "class_names"))
+    class_names = read_table(spark, data_dir, "class_names")
+    listed = listed_beats(beats.withColumn("stored_label", F.col("label")), class_names)
     marked = sampling.cap_classes(listed, ["beat_id"], seed)
-    kept = marked.where("kept").to(beats.schema)
+    kept = marked.where("kept").withColumn("label", F.col("stored_label")).select(beats.columns)
     materialize(kept, f"{output_dir or work_folder(spark, 'prepared')}/reduced", partition_by=TABLE_KEY)
     return marked.select(*BEAT_COLUMNS, "quota", "kept")
 

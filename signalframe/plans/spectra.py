@@ -18,7 +18,8 @@ CELL = ("frame_no", "bin_no")
 
 def spectrogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each beat's short-time power spectral density, with its time and frequency axes."""
-    return spectra.power_cells(_signals(spark, data_dir)).select("beat_id", *CELL, "time_s", "freq_hz", "power")
+    cells = spectra.power_cells(_signals(spark, data_dir))
+    return cells.select("beat_id", *CELL, "time_s", "freq_hz", "power")
 
 
 def trace_power_db(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,9 @@ def class_mean_spectrogram(spark: SparkSession, data_dir: str) -> DataFrame:
     power_db = decibels(F.col("power"))
     cells = spectra.power_cells(spread(read_usable_beats(spark, data_dir), "beat_id"))
     return cells.groupBy("dataset", "label", *CELL).agg(
-        F.count("*").alias("n_records"), F.avg(power_db).alias("mean_db"), F.stddev_pop(power_db).alias("std_db")
+        F.count("*").alias("n_records"),
+        F.avg(power_db).alias("mean_db"),
+        F.stddev_pop(power_db).alias("std_db"),
     )
 
 
@@ -69,7 +72,9 @@ def hybrid_view(
     return spectra.select_view(beats, "both", transform)
 
 
-def map_signals(spark: SparkSession, data_dir: str, function: spectra.Transform = first_difference) -> DataFrame:
+def map_signals(
+    spark: SparkSession, data_dir: str, function: spectra.Transform = first_difference
+) -> DataFrame:
     """Apply a function to every trace whose samples are all finite."""
     return spectra.map_signals(read_table(spark, data_dir, "traces"), function).select(
         "trace_id", F.array_size("samples").alias("n_in"), F.array_size("mapped").alias("n_out"), "mapped"

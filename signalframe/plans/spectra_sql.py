@@ -22,7 +22,8 @@ cells AS (
     SELECT {key}, CAST(t AS INTEGER) AS frame_no, CAST(k AS INTEGER) AS bin_no,
            (16 + 28 * t) / 125 AS time_s, 125 * k / 32 AS freq_hz,
            if(k IN (0, 16), 1, 2) / (125 * sum(w * w))
-               * (sum(x * w * cos(pi() * k * n / 16)) ** 2 + sum(x * w * sin(pi() * k * n / 16)) ** 2) AS power,
+               * (sum(x * w * cos(pi() * k * n / 16)) ** 2 + sum(x * w * sin(pi() * k * n / 16)) ** 2)
+               AS power,
            10 * log10(power + 1e-10) AS power_db
     FROM centred JOIN waves USING (n) GROUP BY {key}, t, k
 )"""
@@ -57,7 +58,8 @@ SELECT beat_id, label, signal, transformed FROM usable JOIN grids USING (beat_id
 MAP_SIGNALS = f"""
 WITH differences AS (
     SELECT *, CASE WHEN len(samples) = 0 OR {all_finite("samples")}
-                   THEN list_transform(range(1, len(samples)), lambda i: samples[i + 1] - samples[i]) END AS mapped
+                   THEN list_transform(range(1, len(samples)), lambda i: samples[i + 1] - samples[i])
+                   END AS mapped
     FROM traces
 )
 SELECT trace_id, CAST(len(samples) AS INTEGER) AS n_in, CAST(len(mapped) AS INTEGER) AS n_out, mapped

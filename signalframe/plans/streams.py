@@ -47,7 +47,8 @@ def stream_daily_distribution(spark: SparkSession, data_dir: str, output_dir: st
 
 def stream_score_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify beats with the saved signal network as their CSV lines arrive."""
-    job = LineScoring(spark, _folder(spark, output_dir, "scoring"), saved_models(spark, data_dir).load(["raw"]))
+    models = saved_models(spark, data_dir).load(["raw"])
+    job = LineScoring(spark, _folder(spark, output_dir, "scoring"), models)
     return _replay(job, data_dir, "csv_lines")
 
 

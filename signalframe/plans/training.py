@@ -54,7 +54,10 @@ def train_spectrogram_classifier(spark: SparkSession, data_dir: str, **options)
 
 
 def train_reduced_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and test on the class-capped variant with unweighted loss; ``pick_no`` numbers each class by id."""
+    """Train and test on the class-capped variant, with unweighted loss.
+
+    ``pick_no`` numbers the test beats of each class by id.
+    """
     options = {"output_dir": output_dir, "datasets": [MITBIH.name], "reduce": True}
     numbered = with_rank(train_signal_classifier(spark, data_dir, **options), ["label"], ["beat_id"])
     return numbered.select("label", F.col("rank").alias("pick_no"), "beat_id", "prediction")
@@ -82,7 +85,7 @@ def train_intermediate_fusion(spark: SparkSession, data_dir: str, **options) ->
 
 
 def train_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Go from CSV lines to a tested classifier, training on the tables and weights that preparation stored."""
+    """Go from CSV lines to a tested classifier, by way of the stored tables and class weights."""
     folder = output_dir or work_folder(spark, "experiment")
     store = PreparedStore(spark, f"{folder}/prepared")
     Preparation(store, [MITBIH], keep_origin=True).run(lambda: read_lines(spark, data_dir))

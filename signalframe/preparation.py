@@ -70,7 +70,8 @@ class Preparation:
                 self.store.write_manifest(dataset.name, {"finished": False})
             valid = parsed.where(F.isnotnull("label"))
             variants = sorted({table.variant for table in tables})
-            run_together(spark, [partial(self._write_variant, valid, variant, tables) for variant in variants])
+            writes = [partial(self._write_variant, valid, variant, tables) for variant in variants]
+            run_together(spark, writes)
         return line_counts
 
     def _parse(self, lines: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
@@ -122,7 +123,7 @@ class Preparation:
             self.store.write_weights(dataset.name, weights)
             manifest = {
                 "finished": True,
-                "sources": [line_counts[source].asDict() for source in dataset.sources if source in line_counts],
+                "sources": [line_counts[name].asDict() for name in dataset.sources if name in line_counts],
                 "missing_sources": [source for source in dataset.sources if source not in line_counts],
                 "tables": [_describe_table(table, sizes) for table in dataset.tables],
             }
@@ -146,7 +147,8 @@ def archive_input(archives: DataFrame, report_path: str, datasets: Sequence[Data
     members = list_members(archives).withColumn("source", naming.source_name("member_name"))
     problem = F.when(F.col("status") == "unreadable", "unreadable archive").otherwise("unused member")
     left_out = members.join(routes, ["dataset", "source"], "left_anti")
-    report = materialize(left_out.select("archive_id", "member_no", "member_name", problem.alias("problem")), report_path)
+    problems = left_out.select("archive_id", "member_no", "member_name", problem.alias("problem"))
+    report = materialize(problems, report_path)
     for kind, count in collect_small(report.groupBy("problem").count(), "kinds of problems"):
         logger.warning("%s: %d, listed in %s", kind, count, report_path)
 
@@ -159,7 +161,7 @@ def _sources(datasets: Sequence[Dataset]) -> list[str]:
 
 
 def _routes(rows: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    routes = [(source, dataset.name, split) for dataset in datasets for source, split in dataset.sources.items()]
+    routes = [(source, d.name, split) for d in datasets for source, split in d.sources.items()]
     return F.broadcast(local_table(rows.sparkSession, routes, "source string, dataset string, split string"))
 
 

@@ -7,18 +7,21 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from typing import TypeVar
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.sources.files import Files
+from signalframe.sources.files import Files, count_input_files, input_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_ROWS = 100_000
+SMALL_TABLE_BYTES = 4 * 2**20
 SCAN_BYTES_PER_CORE = 128 * 2**20
 
+# Writers and readers hold a whole row group in memory, so rows of many kilobytes need small groups.
+WIDE_ROW_OPTIONS = {"parquet.block.size": 16 * 2**20, "parquet.enable.dictionary": False}
+
 T = TypeVar("T")
 
 
@@ -47,16 +50,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[
     return Files(spark).temporary_folder(shared_folder(spark), purpose)
 
 
-def materialize(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as a Parquet table, by default in the shared space, and return that table.
+def materialize(
+    rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = (), wide: bool = False
+) -> DataFrame:
+    """Replace the Parquet table at ``path``, by default a new one in the shared space, and return it.
 
-    Later steps can then read single columns, and a lost executor costs no recomputation.
+    Later steps can then read single columns, and a lost executor costs no recomputation. Partition
+    columns must not be null. ``wide`` is for rows that hold images or hidden features.
     """
     spark = rows.sparkSession
     path = path or work_folder(spark, "rows")
-    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer = rows.write.options(partitionOverwriteMode="static", **(WIDE_ROW_OPTIONS if wide else {}))
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    # Spark reads an empty partition value back as null.
+    return stored.fillna("", list(partition_by)) if partition_by else stored
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -71,19 +79,24 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = rows.inputFiles()
-    if len(paths) >= cores:
-        return rows
-    files = Files(spark)
-    if sum(files.size(unquote(path)) for path in paths) >= cores * SCAN_BYTES_PER_CORE:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if count_input_files(rows) >= cores or input_bytes(rows) >= cores * SCAN_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores, *keys)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Prepare a narrow lookup table for joins.
+def is_small_table(stored: DataFrame) -> bool:
+    """Whether a stored table is safe to broadcast, judged by its files and so without running a job."""
+    return input_bytes(stored) <= SMALL_TABLE_BYTES
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it is small; a larger one is left to an ordinary join."""
+    return F.broadcast(stored) if is_small_table(stored) else stored
+
+
+def computed_lookup(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """Prepare a narrow, derived table, such as one row per class, for joins.
 
     Within ``max_rows`` it is computed now, once, and marked for broadcast, so the other side is
     not shuffled however skewed its keys are. A larger table is returned for an ordinary join.

@@ -86,7 +86,8 @@ def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
         raise FileNotFoundError(f"missing input: {folder}")
     found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[zZ][iI][pP]")
     below_folder = F.substr("path", F.lit(len(files.qualified(folder)) + 1))
-    return found.select(F.xxhash64(below_folder).alias("archive_id"), "path", found.content.alias("zip_bytes"))
+    archive_id = F.xxhash64(below_folder).alias("archive_id")
+    return found.select(archive_id, "path", F.col("content").alias("zip_bytes"))
 
 
 def list_members(archives: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalframe.runtime import broadcast_if_small
+from signalframe.runtime import computed_lookup
 from signalframe.sources.files import Files
 
-# A block is one task's part of a file, so this many cover over 100 TB; each takes a few dozen bytes.
+# A block is one task's part of a file. This many cover over 100 TB and take some 200 MB to broadcast.
 MAX_BROADCAST_BLOCKS = 1_000_000
 
 
@@ -45,7 +45,7 @@ def read_csv_folders(spark: SparkSession, *folders: str) -> DataFrame:
             (F.sum("n_lines").over(so_far) - F.col("last_position")).alias("shift"),
         )
     )
-    return lines.join(broadcast_if_small(blocks, MAX_BROADCAST_BLOCKS), ["uri", "block"]).select(
+    return lines.join(computed_lookup(blocks, MAX_BROADCAST_BLOCKS), ["uri", "block"]).select(
         "file_path", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
     )
 

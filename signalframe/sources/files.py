@@ -6,7 +6,18 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def count_input_files(rows: DataFrame) -> int:
+    """How many files a DataFrame reads; unlike ``inputFiles``, this fetches none of their names."""
+    return len(rows._jdf.inputFiles())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of a DataFrame's sources. A source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
 class Files:

@@ -40,7 +40,8 @@ class PreparedStore:
 
     def write_beats(self, flat_rows: DataFrame) -> None:
         """Replace the full table of each dataset and split that occurs in the rows."""
-        replace_partitions(flat_rows.withColumn("variant", F.lit("full")), f"{self.root}/tables", *Table._fields)
+        rows = flat_rows.withColumn("variant", F.lit("full"))
+        replace_partitions(rows, f"{self.root}/tables", *Table._fields)
 
     def table(self, table: Table) -> DataFrame:
         """One table, with the columns it was written with."""
@@ -48,7 +49,7 @@ class PreparedStore:
 
     def tables(self) -> DataFrame:
         """The samples and labels of all tables, with their dataset, split and variant."""
-        return read_stored(self.spark, f"{self.root}/tables", TABLES_SCHEMA)
+        return read_stored(self.spark, f"{self.root}/tables", TABLES_SCHEMA).fillna("")
 
     def write_weights(self, dataset: str, weights: DataFrame) -> None:
         """Replace a dataset's class weights by its rows in ``weights``, which has one per class."""
@@ -74,7 +75,8 @@ class PreparedStore:
     def is_finished(self, dataset: Dataset) -> bool:
         """Whether the manifest says so and every output is committed. Folders alone prove nothing."""
         outputs = [*map(self.table_path, dataset.tables), self._weights_path(dataset.name)]
-        return self.manifest(dataset.name).get("finished", False) and all(map(self._files.is_committed, outputs))
+        declared = self.manifest(dataset.name).get("finished", False)
+        return declared and all(map(self._files.is_committed, outputs))
 
     def _weights_path(self, dataset: str) -> str:
         return f"{self.root}/class_weights/dataset={dataset}"

@@ -40,8 +40,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the input tables in ``SCHEMAS``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one of the input tables in ``SCHEMAS``.
+
+    Beats are read with the columns that they have. Under a declared schema, a missing sample column
+    would pass for nulls and quietly make every beat unusable.
+    """
+    reader = spark.read if name == "beats" else spark.read.schema(SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:

@@ -43,4 +43,5 @@ class LiveSpectrograms(StreamJob):
         return grids.writeStream.format("parquet").option("path", f"{self.folder}/spectrograms")
 
     def result(self) -> DataFrame:
-        return read_stored(self.spark, f"{self.folder}/spectrograms", "beat_id bigint, power array<array<double>>")
+        schema = "beat_id bigint, power array<array<double>>"
+        return read_stored(self.spark, f"{self.folder}/spectrograms", schema)

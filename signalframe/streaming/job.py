@@ -3,10 +3,21 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# State that grows with the data goes to RocksDB on the executors' disks, not onto their heaps.
+DISK_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A job that keeps tables in ``folder`` current.
@@ -16,6 +27,9 @@ class StreamJob(ABC):
     rows may be late without bound, and none may be dropped.
     """
 
+    # Settings for this job's query; those that the session already has take precedence.
+    settings: ClassVar[Mapping[str, str]] = {}
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -31,7 +45,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the job; the keywords are those of ``DataStreamWriter.trigger``."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query copies the session's settings as it starts.
+        added = [name for name in self.settings if self.spark.conf.get(name, None) is None]
+        try:
+            for name in added:
+                self.spark.conf.set(name, self.settings[name])
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            for name in added:
+                self.spark.conf.unset(name)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return :meth:`result`."""

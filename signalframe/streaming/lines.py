@@ -67,7 +67,8 @@ class DailyDistribution(StreamJob):
         day = F.date_from_unix_date(F.floor(F.unix_seconds("written_at") / SECONDS_PER_DAY).cast("int"))
         groups = {"written_on": day, "source_name": naming.source_name("file_path")}
         dated = parse_lines(stream.where(F.isnotnull("written_at"))).withColumns(groups)
-        return class_sizes(dated, list(groups)).writeStream.outputMode("update").foreachBatch(self._counts.upsert)
+        counts = class_sizes(dated, list(groups))
+        return counts.writeStream.outputMode("update").foreachBatch(self._counts.upsert)
 
     def result(self) -> DataFrame:
         return self._counts.read()

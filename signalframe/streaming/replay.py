@@ -6,12 +6,14 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalframe.sources.files import Files
+from signalframe.sources.files import Files, count_input_files
 
 REPLAY_BATCHES = 3
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_folder(
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of the Parquet files that are in a folder or arrive there later."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -28,10 +30,10 @@ def replay_table(
     fewer is first cut into more, in ``staging``, which a restart reuses.
     """
     table = spark.read.schema(schema).parquet(path)
-    n_files = len(table.inputFiles())
+    n_files = count_input_files(table)
     if n_files < max(batches, 2):
         if not Files(spark).is_committed(staging):
-            pieces = table.repartition(batches * spark.sparkContext.defaultParallelism)
-            pieces.write.parquet(staging, mode="overwrite")
-        path, n_files = staging, len(spark.read.schema(schema).parquet(staging).inputFiles())
+            per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
+            table.write.option("maxRecordsPerFile", per_file).parquet(staging, mode="overwrite")
+        path, n_files = staging, count_input_files(spark.read.schema(schema).parquet(staging))
     return watch_folder(spark, path, schema, files_per_batch=math.ceil(n_files / batches))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from signalframe.operators import metrics
 from signalframe.operators.run_logs import EPOCH_KEY, RECORD_KEY, kept_epochs, with_predictions
 from signalframe.sources.keyed_table import KeyedTable
-from signalframe.streaming.job import StreamJob
+from signalframe.streaming.job import DISK_STATE_SETTINGS, StreamJob
 
 EPOCH_SCHEMA = "run_id bigint, epoch int, phase string"
 
@@ -19,10 +19,11 @@ EPOCH_SCHEMA = "run_id bigint, epoch int, phase string"
 class _ConfusionReport(StreamJob):
     """Keeps confusion counts current, and recomputes the report rows whose counts have changed.
 
-    Copies may arrive any time apart, so the state remembers the key of every record. On a cluster,
-    use the RocksDB state store for it.
+    Copies may arrive any time apart, so the state remembers the key of every record.
     """
 
+    settings = DISK_STATE_SETTINGS
+
     def __init__(self, spark: SparkSession, folder: str, report: KeyedTable):
         super().__init__(spark, folder)
         schema = f"{EPOCH_SCHEMA}, label int, prediction int, n_records bigint"
@@ -51,7 +52,7 @@ class LiveEpochMetrics(_ConfusionReport):
     """Keeps accuracy, MCC and weighted F1 per run, epoch and phase."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{EPOCH_SCHEMA}, n_records bigint, accuracy double, mcc double, weighted_f1 double"
+        schema = f"{EPOCH_SCHEMA}, {metrics.SUMMARY_SCHEMA}"
         super().__init__(spark, folder, KeyedTable(spark, f"{folder}/metrics", schema, EPOCH_KEY))
 
     def _summarize(self, cells: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from signalframe.operators.fusion import late_scores
 from signalframe.operators.scores import paired_logits
 from signalframe.sources.keyed_table import KeyedTable
 from signalframe.sources.model_store import Models
-from signalframe.streaming.job import StreamJob
+from signalframe.streaming.job import DISK_STATE_SETTINGS, StreamJob
 
 
 class LiveLateFusion(StreamJob):
@@ -21,6 +21,8 @@ class LiveLateFusion(StreamJob):
     changes with a newer score, and is withdrawn if a newer score is broken.
     """
 
+    settings = DISK_STATE_SETTINGS
+
     def __init__(self, spark: SparkSession, folder: str, beats: DataFrame, models: Models):
         super().__init__(spark, folder)
         self._beats, self._models = beats.select("beat_id", "dataset"), models

@@ -54,7 +54,8 @@ class Corpus:
             beats = beats.where(F.col("dataset").isin(*datasets))
         if reduced:
             reducible = F.col("dataset").isin(*REDUCIBLE)
-            beats = reduced_variant(beats.where(reducible), ["beat_id"], seed).unionByName(beats.where(~reducible))
+            capped = reduced_variant(beats.where(reducible), ["beat_id"], seed)
+            beats = capped.unionByName(beats.where(~reducible))
         return cls(beats, ("beat_id",), n_classes, weighted=not reduced)
 
     @classmethod
@@ -99,4 +100,4 @@ def _with_key(table: DataFrame) -> DataFrame:
     """Rows that were stored without their origin are identified by their place in the table."""
     if set(LINE_KEY) <= set(table.columns):
         return table
-    return table.withColumns({"file_path": F.col("_metadata.file_name"), "line_no": F.col("_metadata.row_index")})
+    return table.selectExpr("*", "_metadata.file_name AS file_path", "_metadata.row_index AS line_no")

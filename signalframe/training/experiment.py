@@ -32,7 +32,7 @@ logger = logging.getLogger(__name__)
 
 MODES = ("train", "validate", "test")
 MODEL_KEY = ("dataset", "model")
-METRICS_SCHEMA = "dataset string, model string, n_records bigint, accuracy double, mcc double, weighted_f1 double"
+METRICS_SCHEMA = f"dataset string, model string, {metrics.SUMMARY_SCHEMA}"
 HISTORY_SCHEMA = f"{METRICS_SCHEMA}, epoch int, phase string, kept boolean, loss double"
 
 
@@ -64,7 +64,7 @@ class Experiment:
         if fits:
             run_together(self.spark, [lambda: self.save(fits), lambda: self._save_history(fits)])
         if fits and LATE in recipe.names:
-            _log_rows("late fusion weight", late_weight_report(self.models.tensors()))
+            _log_rows("late fusion weight", self.late_weights())
         return fits
 
     def fit(
@@ -122,9 +122,14 @@ class Experiment:
         """The latest test result of each dataset and model."""
         return read_stored(self.spark, f"{self.folder}/test_metrics", METRICS_SCHEMA)
 
+    def late_weights(self) -> DataFrame:
+        """The weights of the saved late-fusion models, as they are and softmaxed over the classes."""
+        return late_weight_report(self.models.tensors())
+
     def report(self) -> DataFrame:
         """The history, and each model's test result as phase ``test`` of its kept epoch."""
-        epochs = self.history().select(*MODEL_KEY, "epoch", "phase", "kept", "n_records", "loss", *metrics.METRICS)
+        measures = ["n_records", "loss", *metrics.METRICS]
+        epochs = self.history().select(*MODEL_KEY, "epoch", "phase", "kept", *measures)
         kept = epochs.where(F.col("kept") & (F.col("phase") == "train")).select(*MODEL_KEY, "epoch", "kept")
         tests = self.test_metrics().join(kept, list(MODEL_KEY), "left").withColumn("phase", F.lit("test"))
         return epochs.unionByName(tests, allowMissingColumns=True)

@@ -36,7 +36,11 @@ def linear_head(n_classes: int, n_features: int) -> Head:
 def late_head(n_classes: int) -> Head:
     """One weight per view and class, without bias. The features are the raw, then the spec logits."""
     start = {"raw.w": np.zeros(n_classes), "spec.w": np.zeros(n_classes)}
-    return Head(start, lambda t: np.column_stack([np.diag(t["raw.w"]), np.diag(t["spec.w"]), np.zeros(n_classes)]))
+
+    def matrix(t: Tensors) -> np.ndarray:
+        return np.column_stack([np.diag(t["raw.w"]), np.diag(t["spec.w"]), np.zeros(n_classes)])
+
+    return Head(start, matrix)
 
 
 def fusion_head(mode: str, n_classes: int) -> Head:

@@ -83,7 +83,8 @@ class HeadFit(Fit):
             self.converged = gap <= self._goal.tolerance * (objective - gap)
         self.objective, self._point, self._step = objective, trial, 1.0
         if not self.finished:
-            hessian = jacobian @ _hessian(sums["curvature"], *sums["gradient"].shape) @ jacobian.T / weight_sum
+            curvature = _hessian(sums["curvature"], *sums["gradient"].shape) / weight_sum
+            hessian = jacobian @ curvature @ jacobian.T
             # The relative term keeps the penalty from vanishing in the rounding of huge features.
             hessian += np.diag(penalty + 1e-12 * np.diag(hessian))
             self._direction = -np.linalg.solve(hessian, gradient)
@@ -112,14 +113,16 @@ def fit_heads(
         while trials := {key: fit.trial_matrix() for key, fit in fits.items() if not fit.finished}:
             sums = sum_terms(cached, partial(_pass_terms, trials, class_weights), n_partitions)
             for key in trials:
-                fits[key].advance({name: total for (*owner, name), total in sums.items() if tuple(owner) == key})
+                fits[key].advance({term[-1]: total for term, total in sums.items() if term[:-1] == key})
     finally:
         cached.unpersist()
     return fits
 
 
 def _pass_terms(
-    trials: Mapping[Key, np.ndarray], class_weights: Mapping[str, np.ndarray], batches: Iterator[pa.RecordBatch]
+    trials: Mapping[Key, np.ndarray],
+    class_weights: Mapping[str, np.ndarray],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Term]:
     for batch in batches:
         for (dataset, model, phase), rows in row_groups(batch["dataset"], batch["model"], batch["phase"]):
@@ -131,7 +134,8 @@ def _pass_terms(
             probabilities, tally = measure(features @ trials[dataset, model].T, labels, weights)
             yield (dataset, model, phase), tally
             if phase == "train":
-                yield (dataset, model, "gradient"), score_gradient(probabilities, labels, weights).T @ features
+                residuals = score_gradient(probabilities, labels, weights)
+                yield (dataset, model, "gradient"), residuals.T @ features
                 yield (dataset, model, "curvature"), _curvature(features, probabilities, weights)
 
 

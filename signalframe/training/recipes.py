@@ -15,7 +15,7 @@ from signalframe.functions.outline import outline, outlines
 from signalframe.functions.spectral import level_grids, level_spectrogram
 from signalframe.networks.architectures import NETWORKS, Network, initial_tensors
 from signalframe.operators.fusion import FUSION_MODES, LATE, FeatureFusion, late_scores, projection_shapes
-from signalframe.operators.scoring import output_scores, with_network_outputs
+from signalframe.operators.scoring import with_network_outputs, with_output_scores
 from signalframe.runtime import collect_small
 from signalframe.sources.model_store import Models, ModelStore
 from signalframe.training.heads import Head, fusion_head, late_head, linear_head
@@ -73,7 +73,9 @@ class NetworkRecipe(Recipe):
         schedule = replace(SCHEDULES[view], epochs=data.epochs or SCHEDULES[view].epochs)
         counts = data.examples.where(F.col("phase") == "train").groupBy("dataset").count()
         sizes = dict(collect_small(counts, "datasets"))
-        fits = train_network(self._network, data.examples, data.keys, data.class_weights, sizes, schedule, data.seed)
+        fits = train_network(
+            self._network, data.examples, data.keys, data.class_weights, sizes, schedule, data.seed
+        )
         return {(dataset, view): fit for dataset, fit in fits.items()}
 
     def score(self, beats: DataFrame, models: Models) -> DataFrame:
@@ -121,7 +123,7 @@ class ClassifierRecipe(HeadRecipe):
         return linear_head(n_classes, self._n_features)
 
     def score(self, beats: DataFrame, models: Models) -> DataFrame:
-        return self.examples(beats).withColumn("scores", output_scores("features", models))
+        return with_output_scores(self.examples(beats), "features", models)
 
 
 class LateFusionRecipe(HeadRecipe):
@@ -157,7 +159,8 @@ class FeatureFusionRecipe(HeadRecipe):
         goal: Objective = Objective(0.01, HEAD_EPOCHS),
     ):
         self.names, self.goal = tuple(sorted({mode for _, mode in models})), goal
-        self._projections = {key: {name: t[name] for name in projection_shapes()} for key, t in models.items()}
+        layers = list(projection_shapes())
+        self._projections = {key: {name: tensors[name] for name in layers} for key, tensors in models.items()}
         self._pair = pair
 
     def examples(self, beats: DataFrame) -> DataFrame:

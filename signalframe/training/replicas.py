@@ -222,7 +222,7 @@ class _Replica:
 
     def validate(self, signals: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The tally of the team's parameters as they were before this wave."""
-        logits = self._network.infer(self._shared, signals)["logits"]
+        logits, _ = self._network.infer(self._shared, signals)
         return measure(logits, labels, self._team.class_weights[labels])[1]
 
     def step(self, signals: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -246,7 +246,8 @@ class _Replica:
         """One step of Adam or Adamax (Kingma and Ba, 2015)."""
         self._n_steps += 1
         speedup = min(self._team.n_replicas, MAX_SPEEDUP)
-        rate = self._schedule.learning_rate((self._team.steps_taken + self._n_steps) * speedup) * math.sqrt(speedup)
+        step = (self._team.steps_taken + self._n_steps) * speedup
+        rate = self._schedule.learning_rate(step) * math.sqrt(speedup)
         # The moments are plain decayed sums, normalised by scalars, and the gradient is used up as scratch.
         scratch = self._gradient
         self._mean *= BETA_1

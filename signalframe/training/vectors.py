@@ -15,4 +15,5 @@ def to_vector(tensors: Tensors) -> np.ndarray:
 def to_tensors(vector: np.ndarray, shapes: dict[str, tuple[int, ...]]) -> Tensors:
     """Tensors that are views of the vector, so that they follow changes to it."""
     ends = np.cumsum([np.prod(shape) for shape in shapes.values()])
-    return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), np.split(vector, ends[:-1]))}
+    parts = np.split(vector, ends[:-1])
+    return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}

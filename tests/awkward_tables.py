@@ -27,7 +27,8 @@ def write_awkward_tables(source, target):
     for name in SCHEMAS:
         table = pq.read_table(table_path(source, name))
         rows = [dict(zip(table.column_names, row, strict=True)) for row in extra_rows.get(name, [])]
-        pq.write_table(pa.concat_tables([pa.Table.from_pylist(rows, table.schema), table]), table_path(target, name))
+        extended = pa.concat_tables([pa.Table.from_pylist(rows, table.schema), table])
+        pq.write_table(extended, table_path(target, name))
 
 
 def _at(minutes):
@@ -35,14 +36,19 @@ def _at(minutes):
 
 
 def _lines():
-    samples = ["1.", "+.5", "2.5E-1", " 3\t", "-0", "0", "3.4e38", "3.5e38", "1e999", "1e-999", "0e99", "9" * 39]
-    samples += ["9" * 18, "9" * 19, "NaN", "inf", "1f", "1d", "0x1", '"1"', "", ".", "1e", "1 1", "١", "1\n"]
+    samples = ["1.", "+.5", "2.5E-1", " 3\t", "-0", "0", "3.4e38", "3.5e38", "1e999", "1e-999", "0e99"]
+    samples += ["9" * 39, "1.e2", "e5", "+", "--1", "1e+", "1-1", "1.2.3", "1e1.5"]
+    samples += ["9" * 18, "9" * 19, "NaN", "inf", "1f", "1d", "0x1", '"1"', "", ".", "1e", "1 1"]
+    samples += ["\N{ARABIC-INDIC DIGIT ONE}", "1\n"]
     labels = ["4.0e0", "-0", "40e-1", " 1\r", "5", "-1", "1.5", "", "NaN", "one", "1e999", "1\n"]
     texts = [csv_line(at7=sample) for sample in samples] + [csv_line(label) for label in labels]
-    texts += [None, "", " \t\r", ",", " ", "1,2", csv_line() + ",", csv_line("x", at186="x"), csv_line() * 300]
+    texts += [None, "", " \t\r", ",", "\N{NO-BREAK SPACE}", "1,2"]
+    texts += [csv_line() + ",", csv_line("x", at186="x"), csv_line() * 300]
     paths = ["a.b/ptbdb_normal.csv", "ptbdb_normal/mitbih_test.x.csv", "mitbih_train"]
-    rows = [(path, -3 + n, text, _at(n - 20) if n % 9 else None) for path in paths for n, text in enumerate(texts)]
-    strays = ["x/", ".csv", "a/reduced.csv", "a/_b_reduced", "￿/k_1.csv", "\U0001f600/k_2.csv", "blank.csv"]
+    lines = [(n - 3, text, _at(n - 20) if n % 9 else None) for n, text in enumerate(texts)]
+    rows = [(path, *line) for path in paths for line in lines]
+    strays = ["x/", ".csv", "a/reduced.csv", "a/_b_reduced", "blank.csv"]
+    strays += ["\uffff/k_1.csv", "\U0001f600/k_2.csv"]
     rows += [(path, 1, " " if path == "blank.csv" else csv_line(1), _at(0)) for path in strays]
     ragged = [None, " ", "1,,2.5,,7", "2,,3,x,1,9,9", "+3", f"{'9' * 18},,1e5,,{'9' * 19}"]
     return rows + [("ragged.csv", n, text, _at(0)) for n, text in enumerate(ragged)]
@@ -52,8 +58,10 @@ def _beats():
     rng = np.random.default_rng(0)
     good = tone(1, rng).tolist()
     signals = [[value, *good[1:]] for value in (None, nan, inf, -inf, 1e39)]
-    signals += [[*good[:-1], nan], [0.3] * 187, [0.0] * 187, [-0.0] * 187, [1000 * x for x in good], good, good]
-    beats = [("mitbih", split, float(n % 5), tone(n % 5, rng).tolist()) for n in range(10) for split in ("test", "train")]
+    signals += [[*good[:-1], nan], [0.3] * 187, [0.0] * 187, [-0.0] * 187]
+    signals += [[1000 * x for x in good], good, good]
+    splits = ("test", "train")
+    beats = [("mitbih", split, n % 5, tone(n % 5, rng).tolist()) for n in range(10) for split in splits]
     beats += [("mitbih", split, 2.0, signal) for signal in signals for split in ("train", "test")]
     beats += [("ptbdb", "train", label, good) for label in (None, nan, inf, -0.0, 1.5, 2.0, -1.0, 3e9)]
     beats += [("other", "train", 2.0, good), ("mitbih", "spare", 1.0, good), ("ptbdb", "a/b c", None, good)]
@@ -63,26 +71,30 @@ def _beats():
 def _traces():
     wave = np.sin(np.arange(200)).tolist()
     traces = [None, [], [1.0], [nan], [0.5] * 90, *(wave[:length] for length in (31, 32, 59, 60))]
-    traces += [[*wave[:at], value, *wave[at:]] for at, value in ((0, None), (29, nan), (70, inf), (199, -inf))]
+    flaws = {0: None, 29: nan, 70: inf, 199: -inf}
+    traces += [[*wave[:at], value, *wave[at:]] for at, value in flaws.items()]
     return list(enumerate(traces, start=FIRST_ID))
 
 
 def _logits():
     good = [0.5, 3.0, 3.0, -1.0, 0.0]
-    latest = [good, None, [], good[:4], [*good, 1.0], [4000.0, -4000.0, 3999.0, 0.0, 1.0], [-0.0, 0.0, -1, -1, -1]]
+    latest = [good, None, [], good[:4], [*good, 1.0]]
+    latest += [[4000.0, -4000.0, 3999.0, 0.0, 1.0], [-0.0, 0.0, -1, -1, -1]]
     latest += [[*good[:4], value] for value in (None, nan, inf, -inf)]
     rows = []
     for beat_id, logits in enumerate(latest, start=FIRST_ID):
         rows += [(beat_id, "raw", logits, _at(5))] * 2
         rows += [(beat_id, "raw", good[::-1], _at(1)), (beat_id, "spec", good, _at(9))]
-    return rows + [(-1, "raw", good, _at(0)), (-2, "third", good, _at(0)), (FIRST_ID + 12, "spec", good, _at(0))]
+    lonely = [(-1, "raw"), (-2, "third"), (FIRST_ID + 12, "spec")]
+    return rows + [(*key, good, _at(0)) for key in lonely]
 
 
 def _features():
     rng = np.random.default_rng(1)
     raw, spec = rng.standard_normal(1280).tolist(), rng.standard_normal(2304).tolist()
     rows = []
-    for beat_id, hidden in enumerate([raw, None, [], raw[1:], spec, [None, *raw[1:]], [*raw[1:], inf]], FIRST_ID):
+    raw_views = [raw, None, [], raw[1:], spec, [None, *raw[1:]], [*raw[1:], inf]]
+    for beat_id, hidden in enumerate(raw_views, start=FIRST_ID):
         rows += [(beat_id, "raw", hidden)] * 2 + [(beat_id, "spec", spec)]
     return rows + [(-1, "raw", raw), (-1, "spec", spec), (FIRST_ID, "third", raw), (FIRST_ID + 8, "raw", raw)]
 
@@ -102,8 +114,9 @@ def _outputs():
     broken += [(0, [None, 0.0]), (0, [-inf, 0.0])]
     mixed = [right, wrong, (1, [1.0, 1.0]), (1, [3000.0, -3000.0]), (0, [7.0]), (0, [0.0, 0.0, 1.0]), *broken]
     batches = [(run, epoch, phase, mixed) for run in range(9) for epoch, phase in ((1, "train"), (0, "test"))]
-    batches += [(0, epoch, "valid", records) for epoch, records in ((1, [wrong]), (3, [right]), (7, [right] * 2))]
-    batches += [(5, 1, "valid", [wrong]), (1, 4, "train", [right]), (1, 5, "valid", broken), (2, 2, "test", [right])]
+    batches += [(0, 1, "valid", [wrong]), (0, 3, "valid", [right]), (0, 7, "valid", [right] * 2)]
+    batches += [(1, 4, "train", [right]), (1, 5, "valid", broken)]
+    batches += [(2, 2, "test", [right]), (5, 1, "valid", [wrong])]
     places = [(1, 0), (5, 0), (1, 16), (-1, -20), (2**40 + 1, 64)]
     rows = [
         (FIRST_ID + run, epoch, phase, batch_no, first_slot + n, *record, _at(0))

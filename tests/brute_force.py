@@ -23,7 +23,8 @@ def load_models(path):
     """Tensors in double precision, by dataset and model."""
     models = {}
     for row in pq.read_table(path).to_pandas().itertuples():
-        models.setdefault((row.dataset, row.model), {})[row.tensor] = row.weights.astype(float).reshape(row.shape)
+        tensors = models.setdefault((row.dataset, row.model), {})
+        tensors[row.tensor] = row.weights.astype(float).reshape(row.shape)
     return models
 
 
@@ -78,7 +79,8 @@ def signal_network(tensors, signal):
         x[position, 2 * i] += math.sin(position / 10000 ** (2 * i / 128))
         x[position, 2 * i + 1] += math.cos(position / 10000 ** (2 * i / 128))
     for name in (f"enc{number}" for number in range(1, 9)):
-        query, key, value = (np.split(part, 8, axis=1) for part in np.split(linear(tensors, f"{name}.qkv", x), 3, 1))
+        parts = np.split(linear(tensors, f"{name}.qkv", x), 3, axis=1)
+        query, key, value = (np.split(part, 8, axis=1) for part in parts)
         heads = [softmax(q @ k.T / 4) @ v for q, k, v in zip(query, key, value)]
         x = norm(f"{name}.norm1", x + linear(tensors, f"{name}.out", np.hstack(heads)))
         inner = np.maximum(linear(tensors, f"{name}.ff1", x), 0)
@@ -93,7 +95,8 @@ def image_network(tensors, signal):
     for number in range(1, 5):
         side = x.shape[1] - 2
         weight = tensors[f"conv{number}.w"]
-        x = sum(np.tensordot(weight[:, :, r, c], x[:, r : r + side, c : c + side], 1) for r, c in np.ndindex(3, 3))
+        shifted = {(r, c): x[:, r : r + side, c : c + side] for r, c in np.ndindex(3, 3)}
+        x = sum(np.tensordot(weight[:, :, r, c], pixels, 1) for (r, c), pixels in shifted.items())
         x = x + tensors[f"conv{number}.b"][:, None, None]
         x = np.where(x > 0, x, 0.01 * x)
         mean, var, w, b = (tensors[f"bn{number}.{part}"][:, None, None] for part in ("mean", "var", "w", "b"))
@@ -107,7 +110,9 @@ def fusion_scores(tensors, mode, raw_hidden, spec_hidden):
     raw, spec = linear(tensors, "raw", raw_hidden), linear(tensors, "spec", spec_hidden)
     if mode == "concat":
         return linear(tensors, "out", np.concatenate([raw, spec]))
-    return linear(tensors, "out", raw + spec if mode == "sum" else tensors["alpha"] * spec + tensors["beta"] * raw)
+    if mode == "sum":
+        return linear(tensors, "out", raw + spec)
+    return linear(tensors, "out", tensors["alpha"] * spec + tensors["beta"] * raw)
 
 
 def mcc(labels, predictions):

@@ -1,7 +1,8 @@
 """Small builders and comparisons that the tests share."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,8 @@ import pyarrow as pa
 from signalframe.datasets import FEATURE_COLUMNS, SIGNAL_LENGTH
 from signalframe.sources.tables import SCHEMAS, table_path
 
+PACKED_BEAT_SCHEMA = "beat_id bigint, dataset string, split string, label int, signal array<float>"
+
 
 def run_sql(data_dir, sql):
     """Run DuckDB SQL over the input tables and return an Arrow table."""
@@ -41,6 +44,13 @@ def sorted_rows(frame):
     return sorted(map(tuple, frame.collect()), key=lambda row: [_sortable(value) for value in row])
 
 
+def physical_plan(frame):
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def csv_line(label="0", fill="0.5", **fields):
     """A line of 187 equal samples and a label; ``at3="x"`` replaces the sample at index 3."""
     samples = [fields.get(f"at{index}", str(fill)) for index in range(SIGNAL_LENGTH)]

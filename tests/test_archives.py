@@ -31,7 +31,8 @@ def extracted(folder):
 
 
 def test_members_are_numbered_and_routed_by_the_first_matching_name(spark):
-    content = zipped(("d/", ""), ("ptbdb/mitbih.csv", "a"), ("MITBIH.csv", "bb"), ("é/ptbdb", ""), ("é/ptbdb", "c"))
+    members = [("d/", ""), ("ptbdb/mitbih.csv", "a"), ("MITBIH.csv", "bb"), ("é/ptbdb", ""), ("é/ptbdb", "c")]
+    content = zipped(*members)
     assert sorted_rows(list_members(archives(spark, content, zipped()))) == [
         (0, 1, "ptbdb/mitbih.csv", "mitbih", "extracted", 1),
         (0, 2, "MITBIH.csv", None, "skipped", 2),
@@ -83,7 +84,8 @@ def test_a_member_larger_than_one_piece_keeps_its_line_numbers(spark):
 
 
 def test_the_table_and_a_folder_of_zip_files_both_unpack_to_the_packed_bytes(spark, sample_data, tmp_path):
-    packed = {row["archive_id"]: row["zip_bytes"] for row in pq.read_table(f"{sample_data}/archives.parquet").to_pylist()}
+    table = pq.read_table(f"{sample_data}/archives.parquet").to_pydict()
+    packed = dict(zip(table["archive_id"], table["zip_bytes"]))
     listing = unpack_archives(spark, sample_data, str(tmp_path / "from_table")).collect()
     expected = {}
     for row in listing:

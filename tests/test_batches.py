@@ -7,13 +7,13 @@ from signalframe.operators import batches
 from signalframe.plans import feeding
 from signalframe.sources.tables import local_table
 from tests import brute_force
-from tests.helpers import sorted_rows
+from tests.helpers import PACKED_BEAT_SCHEMA, sorted_rows
 
 
 @pytest.fixture(scope="module")
 def numbered_beats(spark):
     rows = [(key, "d", "train", key % 3, [float(key)] * 187) for key in range(35)]
-    return local_table(spark, rows, "beat_id bigint, dataset string, split string, label int, signal array<float>")
+    return local_table(spark, rows, PACKED_BEAT_SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -32,10 +32,12 @@ def test_only_the_last_batch_is_short_and_its_columns_stay_aligned(numbered_beat
 
 def test_batches_can_carry_images_and_labels_alone(numbered_beats):
     def describe(batch):
-        return {"has_signals": [batch.signals is not None], "shape": [batch.images.shape], "type": [str(batch.images.dtype)]}
+        images = batch.images
+        return {"raw": [batch.signals is not None], "shape": [images.shape], "type": [str(images.dtype)]}
 
     packed = batches.split_batches(numbered_beats, batch_size=35)
-    delivered = batches.consume_batches(packed, describe, "has_signals boolean, shape array<int>, type string", ["spec"])
+    schema = "raw boolean, shape array<int>, type string"
+    delivered = batches.consume_batches(packed, describe, schema, views=["spec"])
     assert sorted_rows(delivered) == [("d", "train", 1, False, [35, 3, 128, 128], "float32")]
 
 

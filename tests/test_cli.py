@@ -17,7 +17,8 @@ def test_a_job_result_is_shown_or_stored(spark, tiny_data, tmp_path, capsys):
     main(["run", "class_cap", tiny_data])
     assert "second_largest" in capsys.readouterr().out
     main(["run", "class_weights", tiny_data, "--output", f"{tmp_path}/out", "--result", f"{tmp_path}/result"])
-    assert spark.read.parquet(f"{tmp_path}/result").count() == spark.read.parquet(f"{tmp_path}/out/class_weights").count()
+    result, stored = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("result", "out/class_weights"))
+    assert result.count() == stored.count() > 0
     with pytest.raises(SystemExit, match="takes no --output"):
         main(["run", "class_cap", tiny_data, "--output", str(tmp_path)])
 
@@ -26,11 +27,13 @@ def test_prepare_then_train(spark, tmp_path):
     rng = np.random.default_rng(0)
     (tmp_path / "raw").mkdir()
     for label, source in enumerate(["ptbdb_normal", "ptbdb_abnormal"]):
-        np.savetxt(tmp_path / "raw" / f"{source}.csv", [[*tone(label, rng), label] for _ in range(30)], delimiter=",")
+        beats = [[*tone(label, rng), label] for _ in range(30)]
+        np.savetxt(tmp_path / "raw" / f"{source}.csv", beats, delimiter=",")
     raw, prepared, study = (str(tmp_path / name) for name in ("raw", "prepared", "study"))
+    train = ["train", "spectrogram_classifier", "--prepared", prepared, "--output", study]
 
     main(["prepare", raw, prepared, "--datasets", "ptbdb"])
     with pytest.raises(FileNotFoundError, match="mitbih has not been prepared"):
-        main(["train", "signal_classifier", "--prepared", prepared, "--output", study])
-    main(["train", "spectrogram_classifier", "--prepared", prepared, "--output", study, "--datasets", "ptbdb"])
+        main(train)
+    main([*train, "--datasets", "ptbdb"])
     assert spark.read.parquet(f"{study}/test_metrics").first().accuracy == 1

@@ -40,9 +40,10 @@ def test_sums_are_the_same_through_a_tree_of_merges(spark):
             for key, rows in row_groups(batch["parity"]):
                 yield key, np.array([[len(rows), batch["id"].to_numpy()[rows].sum()]])
 
-    rows = spark.range(0, 100, numPartitions=11).selectExpr("id", "CAST(id % 2 AS string) AS parity").where("id > 19")
+    numbers = spark.range(0, 100, numPartitions=11).where("id > 19")
+    rows = numbers.selectExpr("id", "CAST(id % 2 AS string) AS parity")
     sums = sum_terms(rows, terms, n_partitions=11, fan_in=3)
-    assert {key: total.tolist() for key, total in sums.items()} == {("0",): [[40, 2360]], ("1",): [[40, 2400]]}
+    assert {key[0]: total.tolist() for key, total in sums.items()} == {"0": [[40, 2360]], "1": [[40, 2400]]}
 
 
 def test_degenerate_examples_converge(spark):
@@ -52,7 +53,7 @@ def test_degenerate_examples_converge(spark):
         "huge": [(0, [2.0, 0.0, 1.0, 0.0]), (1, [0.0, 1.0, 0.0, 3.0]), (1, [9e4, -9e4, 0.0, 9e4])],
     }
     heads = {"late": late_head(2), "linear": linear_head(2, 4)}
-    rows = [(dataset, model, "train", *row) for dataset, own in datasets.items() for row in own for model in heads]
+    rows = [(name, model, "train", *row) for name, own in datasets.items() for row in own for model in heads]
     fits = fit_heads(
         local_table(spark, rows, EXAMPLE_SCHEMA).coalesce(1),
         {(dataset, model): head for dataset in datasets for model, head in heads.items()},
@@ -64,21 +65,26 @@ def test_degenerate_examples_converge(spark):
 
 
 def test_late_fusion_weights_are_optimal_and_saved(spark, any_data, tmp_path):
-    sql = f"WITH {BEATS}, {LOGITS} FROM listed JOIN both_logits USING (beat_id, dataset) WHERE split = 'train'"
+    sql = f"""
+        WITH {BEATS}, {LOGITS}
+        FROM listed JOIN both_logits USING (beat_id, dataset) WHERE split = 'train'
+    """
     result = fitting.fit_late_fusion(spark, any_data, str(tmp_path)).toPandas().sort_values("class_index")
     saved = brute_force.load_models(tmp_path / "models")
     for dataset, examples in run_sql(any_data, sql).to_pandas().groupby("dataset"):
         own = result[result.dataset == dataset]
         weights = own[["raw_weight", "spec_weight"]].to_numpy().T
         logits = np.array([np.stack(examples.raw), np.stack(examples.spec)])
-        loss, gradient = brute_force.balanced_loss((weights[:, None] * logits).sum(0), examples.label.to_numpy())
+        scores = (weights[:, None] * logits).sum(axis=0)
+        loss, gradient = brute_force.balanced_loss(scores, examples.label.to_numpy())
         assert set(own.n_records) == {len(examples)}
         assert_near_minimum(own, loss, (gradient * logits).sum(axis=1), weights, 0.01, 0.0005)
         assert saved[dataset, "late"]["spec.w"] == pytest.approx(weights[1])
 
 
 def test_the_signal_head_is_optimal_and_saved(spark, any_data, tmp_path):
-    beats = brute_force.load_beats(any_data).query("listed and split == 'train'").rename(columns={"signal": "features"})
+    beats = brute_force.load_beats(any_data).query("listed and split == 'train'")
+    beats = beats.rename(columns={"signal": "features"})
     result = fitting.fit_signal_head(spark, any_data, str(tmp_path)).toPandas()
     saved = brute_force.load_models(tmp_path / "models")
     for dataset, examples in beats.groupby("dataset"):
@@ -101,7 +107,8 @@ def test_fusion_heads_are_optimal_and_keep_their_projections(spark, any_data, tm
     for key, examples in groups:
         weights = assert_best_layer(result.get_group(key), examples, 0.01)
         assert saved[key]["out.w"] == pytest.approx(weights[:, :-1])
-        assert all((saved[key][name] == given[key][name]).all() for name in ("raw.w", "raw.b", "spec.w", "spec.b"))
+        for name in ("raw.w", "raw.b", "spec.w", "spec.b"):
+            assert (saved[key][name] == given[key][name]).all()
 
 
 def test_attention_fusion_predicts_with_the_model_it_saved(spark, sample_data, tmp_path):
@@ -111,7 +118,8 @@ def test_attention_fusion_predicts_with_the_model_it_saved(spark, sample_data, t
     hidden = hidden.set_index(["beat_id", "view_name"]).hidden
     for row in predictions.itertuples():
         tensors = saved[row.dataset, "attention"]
-        scores = brute_force.fusion_scores(tensors, "attention", hidden[row.beat_id, "raw"], hidden[row.beat_id, "spec"])
+        raw, spec = hidden[row.beat_id, "raw"], hidden[row.beat_id, "spec"]
+        scores = brute_force.fusion_scores(tensors, "attention", raw, spec)
         assert row.prediction == scores.argmax()
         assert [row.alpha, row.beta] == pytest.approx([tensors["alpha"][0], tensors["beta"][0]])
     assert (predictions.alpha != predictions.beta).all()

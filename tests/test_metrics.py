@@ -10,16 +10,20 @@ from signalframe.plans.runs import approx_loss_quantiles
 from signalframe.sources.tables import local_table
 from tests.helpers import run_sql, sorted_rows
 
-LOG_SCHEMA = "run_id bigint, epoch int, phase string, batch_no bigint, slot int, label int, logits array<float>"
+LOG_SCHEMA = (
+    "run_id bigint, epoch int, phase string, batch_no bigint, slot int, label int, logits array<float>"
+)
 
 
 def summary(spark, cells):
-    return metrics.summarize(local_table(spark, cells, "label int, prediction int, n_records bigint"), []).first()
+    counts = local_table(spark, cells, "label int, prediction int, n_records bigint")
+    return metrics.summarize(counts, []).first()
 
 
 def test_a_small_confusion_matrix(spark):
     pairs = zip([0, 0, 0, 0, 1, 1, 1, 2, 2, 2], [0, 0, 0, 1, 1, 1, 0, 2, 1, 0])
-    assert summary(spark, [(*pair, 1) for pair in pairs]) == pytest.approx((10, 0.6, 0.404068, 0.588095), abs=1e-6)
+    result = summary(spark, [(*pair, 1) for pair in pairs])
+    assert result == pytest.approx((10, 0.6, 0.404068, 0.588095), abs=1e-6)
 
 
 def test_mcc_is_zero_when_one_class_is_always_predicted(spark):
@@ -49,7 +53,8 @@ def test_checkpoints_need_a_strict_improvement(spark):
     ]
     outputs = local_table(spark, rows, LOG_SCHEMA)
     assert sorted_rows(run_logs.checkpoint_epochs(outputs).where("saved").select("epoch")) == [(2,), (4,)]
-    assert run_logs.kept_epochs(run_logs.epoch_accuracies(outputs, ["valid"])).first() == (1, 5, 4, 0.8, "best")
+    kept = run_logs.kept_epochs(run_logs.epoch_accuracies(outputs, ["valid"]))
+    assert kept.first() == (1, 5, 4, 0.8, "best")
 
 
 def test_loss_quantiles_are_within_half_a_percent_in_rank(spark, any_data):
@@ -61,5 +66,6 @@ def test_loss_quantiles_are_within_half_a_percent_in_rank(spark, any_data):
         losses = exact[run_id, phase]
         assert size == len(losses)
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            low, high = max(1, math.floor((share - 0.005) * size)), min(size, math.ceil((share + 0.005) * size))
+            low = max(1, math.floor((share - 0.005) * size))
+            high = min(size, math.ceil((share + 0.005) * size))
             assert losses[low - 1] - 1e-9 <= estimate <= losses[high - 1] + 1e-9

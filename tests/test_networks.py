@@ -22,7 +22,8 @@ def random_tensors(network, rng):
     tensors = initial_tensors(network.shapes(3), rng)
     for name, values in tensors.items():
         if values.ndim == 1:
-            values[:] = rng.uniform(0.5, 2, values.shape) if name.endswith(".var") else rng.normal(size=values.shape)
+            size = len(values)
+            values[:] = rng.uniform(0.5, 2, size) if name.endswith(".var") else rng.normal(size=size)
     return tensors
 
 
@@ -47,7 +48,7 @@ def test_outputs_match_the_literal_network_and_ignore_the_rest_of_the_batch(netw
     rng = np.random.default_rng(0)
     tensors, signals = random_tensors(network, rng), np.array([tone(n % 5, rng) for n in range(19)])
     together, alone = network.infer(tensors, signals), network.infer(tensors, signals[17:18])
-    for part, expected in zip(("logits", "hidden"), LITERAL[network.view](tensors, signals[17])):
+    for part, expected in enumerate(LITERAL[network.view](tensors, signals[17])):
         assert (together[part][17] == alone[part][0]).all()
         assert alone[part][0] == pytest.approx(expected, abs=1e-5 * np.abs(expected).max())
 
@@ -60,7 +61,8 @@ def test_every_gradient_matches_a_finite_difference(network):
     direction = rng.standard_normal((2, 3))
 
     def loss(changed):
-        run = Pass({name: values.copy() for name, values in (tensors | changed).items()}, np.random.default_rng(1))
+        copies = {name: values.copy() for name, values in (tensors | changed).items()}
+        run = Pass(copies, np.random.default_rng(1))
         return np.sum(network.forward(run, inputs)[0] * direction), run
 
     _, run = loss({})
@@ -72,7 +74,9 @@ def test_every_gradient_matches_a_finite_difference(network):
         assert np.sum(gradient * nudge) == pytest.approx(change / 2, rel=1e-3, abs=1e-13), name
 
 
-@pytest.mark.parametrize(("view", "job"), [("raw", scoring.score_signals), ("spec", scoring.score_spectrograms)])
+@pytest.mark.parametrize(
+    ("view", "job"), [("raw", scoring.score_signals), ("spec", scoring.score_spectrograms)]
+)
 def test_scores_of_every_beat(spark, awkward_data, beats, view, job):
     scored = job(spark, awkward_data).toPandas().sort_values("class_index").groupby("beat_id")
     assert sorted(scored.groups) == sorted(beats.index)
@@ -105,14 +109,20 @@ def test_evaluation_of_all_six_saved_models(spark, awkward_data, beats, models):
             return tensors["raw.w"] * beat.raw[0] + tensors["spec.w"] * beat.spec[0]
         return getattr(beat, model)[0]
 
-    results = [(row.model, row) for row in scoring.evaluate_intermediate_fusion(spark, awkward_data).collect()]
-    jobs = {"raw": scoring.evaluate_raw_model, "spec": scoring.evaluate_image_model, "late": scoring.evaluate_late_fusion}
+    fused = scoring.evaluate_intermediate_fusion(spark, awkward_data).collect()
+    results = [(row.model, row) for row in fused]
+    jobs = {
+        "raw": scoring.evaluate_raw_model,
+        "spec": scoring.evaluate_image_model,
+        "late": scoring.evaluate_late_fusion,
+    }
     results += [(model, row) for model, job in jobs.items() for row in job(spark, awkward_data).collect()]
     assert {(row.dataset, model) for model, row in results} == models.keys()
     for model, row in results:
         tested = beats[beats.listed & (beats.split == "test") & (beats.dataset == row.dataset)]
         predictions = [np.argmax(scores(beat, model)) for beat in tested.itertuples()]
-        expected = [len(tested), np.mean(tested.label == predictions), brute_force.mcc(tested.label, predictions)]
+        accuracy = np.mean(tested.label == predictions)
+        expected = [len(tested), accuracy, brute_force.mcc(tested.label, predictions)]
         assert [row.n_records, row.accuracy, row.mcc] == pytest.approx(expected)
 
 

@@ -26,7 +26,8 @@ def lines_of(spark, sizes):
     """Each source has one broken line; the valid lines of a class differ in their first sample."""
     rows = []
     for source, classes in sizes.items():
-        texts = ["broken", *(csv_line(label, at0=str(n)) for label, size in classes.items() for n in range(size))]
+        valid = [csv_line(label, at0=str(n)) for label, size in classes.items() for n in range(size)]
+        texts = ["broken", *valid]
         rows += [(f"in/{source}.csv", number, text) for number, text in enumerate(texts)]
     return local_table(spark, rows, "file_path string, line_no bigint, line_text string")
 
@@ -64,7 +65,8 @@ def test_weights_and_counts_are_stored(store):
     assert weights["weight"] == pytest.approx([43 / 60, 43 / 60, 43 / 9])
     manifest = store.manifest("mitbih")
     assert {"source": "mitbih_test", "valid": 9, "invalid": 1} in manifest["sources"]
-    assert [(table["n_records"], table["n_classes"]) for table in manifest["tables"]] == [(43, 3), (23, 3), (9, 1), (0, 0)]
+    sizes = [(table["n_records"], table["n_classes"]) for table in manifest["tables"]]
+    assert sizes == [(43, 3), (23, 3), (9, 1), (0, 0)]
 
 
 def test_finished_output_is_left_alone(store):
@@ -102,7 +104,8 @@ def test_missing_sources_and_single_classes_are_reported(spark, tmp_path, caplog
 
 
 def test_the_reports_agree_with_the_lines(spark, awkward_data):
-    report = {(row.dataset, row.label): row for row in preparing.prepare_datasets(spark, awkward_data).collect()}
+    classes = preparing.prepare_datasets(spark, awkward_data).collect()
+    report = {(row.dataset, row.label): row for row in classes}
     presplit = run_sql(awkward_data, preparing_sql.PREPARE_PRESPLIT).to_pylist()
     for row in presplit:
         column = f"n_{row['split']}" + ("_reduced" if row["variant"] == "reduced" else "")
@@ -113,10 +116,13 @@ def test_the_reports_agree_with_the_lines(spark, awkward_data):
     trained = [row.n_train for row in pooled.values() if row.n_train]
     for row in pooled.values():
         assert row.n_train_reduced is None
-        assert row.weight == (pytest.approx(sum(trained) / len(trained) / row.n_train) if row.n_train else None)
+        balanced = pytest.approx(sum(trained) / len(trained) / row.n_train) if row.n_train else None
+        assert row.weight == balanced
 
-    assert sorted_rows(preparing.prepare_pooled(spark, awkward_data)) == sorted(row[1:5] for row in pooled.values())
-    full, reduced = (sum(row["n_records"] for row in presplit if row["variant"] == v) for v in ("full", "reduced"))
+    pooled_alone = preparing.prepare_pooled(spark, awkward_data)
+    assert sorted_rows(pooled_alone) == sorted(row[1:5] for row in pooled.values())
+    full = sum(row["n_records"] for row in presplit if row["variant"] == "full")
+    reduced = sum(row["n_records"] for row in presplit) - full
     assert sorted_rows(preparing.prepare_after_stop(spark, awkward_data)) == [
         (attempt, dataset, attempt == 3, *sizes)
         for attempt in (2, 3)
@@ -126,7 +132,8 @@ def test_the_reports_agree_with_the_lines(spark, awkward_data):
 
 def test_archives_are_prepared_by_routed_dataset_and_source_name(spark, tmp_path):
     text = f"{csv_line(0)}\r\nbroken\n{csv_line(1)}"
-    names = ["ptbdb/mitbih_train.csv", "mitbih_train.csv", "mitbih/ptbdb_normal.csv", "ptbdb_abnormal.csv", "a.txt"]
+    names = ["ptbdb/mitbih_train.csv", "mitbih_train.csv", "ptbdb_abnormal.csv"]
+    names += ["mitbih/ptbdb_normal.csv", "a.txt"]
     (tmp_path / "in").mkdir()
     for name in ("one.zip", "copy.zip"):
         (tmp_path / "in" / name).write_bytes(zipped(*((member, text) for member in names)))
@@ -158,7 +165,8 @@ def test_shards_hold_every_beat_unchanged_and_empty_ones_are_listed(spark, awkwa
 def test_replacing_a_table_by_nothing_leaves_the_other_tables_untouched(spark, tiny_data, tmp_path):
     store, target = PreparedStore(spark, str(tmp_path)), Table("mitbih", "test")
     store.write_beats(read_table(spark, tiny_data, "beats"))
-    others = {path: time for path, time in file_states(tmp_path).items() if store.table_path(target) not in str(path)}
+    folder = store.table_path(target)
+    others = {path: time for path, time in file_states(tmp_path).items() if folder not in str(path)}
     store.write_table(target, store.table(Table("mitbih", "train")).limit(0))
     assert others.items() <= file_states(tmp_path).items()
     assert store.tables().where("dataset = 'mitbih' AND split = 'test'").isEmpty()

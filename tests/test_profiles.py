@@ -24,4 +24,5 @@ def test_distinct_beats_are_estimated_closely(spark, any_data):
 
 def test_new_class_weights_replace_the_stored_ones(spark, sample_data, tiny_data, tmp_path):
     class_weights(spark, sample_data, str(tmp_path))
-    assert_same_table(class_weights(spark, tiny_data, str(tmp_path)).toArrow(), run_sql(tiny_data, CLASS_WEIGHTS))
+    weights = class_weights(spark, tiny_data, str(tmp_path))
+    assert_same_table(weights.toArrow(), run_sql(tiny_data, CLASS_WEIGHTS))

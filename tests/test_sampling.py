@@ -18,7 +18,11 @@ CLASS = ["dataset", "split", "label"]
 
 
 def classes_of(spark, **sizes_by_dataset):
-    labels = [(name, label) for name, sizes in sizes_by_dataset.items() for label in np.repeat(range(len(sizes)), sizes)]
+    labels = [
+        (dataset, label)
+        for dataset, sizes in sizes_by_dataset.items()
+        for label in np.repeat(range(len(sizes)), sizes)
+    ]
     rows = [(key, dataset, "train", label) for key, (dataset, label) in enumerate(labels)]
     return local_table(spark, rows, "id bigint, dataset string, split string, label int")
 
@@ -87,7 +91,8 @@ def test_class_random_rank_is_a_random_permutation_of_each_class(spark, any_data
     classes = jobs.class_random_rank(spark, any_data).toPandas().groupby(CLASS)
     assert classes.size().to_dict() == expected_classes.n_records.to_dict()
     for _, beats in classes:
-        assert sorted(beats.random_rank) == list(range(1, len(beats) + 1)) and set(beats.class_size) == {len(beats)}
+        assert sorted(beats.random_rank) == list(range(1, len(beats) + 1))
+        assert set(beats.class_size) == {len(beats)}
         assert len(beats) < 100 or abs(beats.random_rank.corr(beats.beat_id.rank())) < 5 / len(beats) ** 0.5
 
 
@@ -96,7 +101,8 @@ def test_downsampling_keeps_each_quota_and_stores_the_kept_beats(spark, any_data
     classes = marked.groupby(CLASS)
     assert classes.size().to_dict() == expected_classes.n_records.to_dict()
     assert classes.kept.sum().to_dict() == classes.quota.max().to_dict() == expected_classes.n_kept.to_dict()
-    kept = read_table(spark, any_data, "beats").where(F.col("beat_id").isin(marked.beat_id[marked.kept].tolist()))
+    kept_ids = marked.beat_id[marked.kept].tolist()
+    kept = read_table(spark, any_data, "beats").where(F.col("beat_id").isin(kept_ids))
     stored = spark.read.parquet(f"{tmp_path}/reduced").select(kept.columns)
     assert stored.dtypes == kept.dtypes and repr(sorted_rows(stored)) == repr(sorted_rows(kept))
 
@@ -110,7 +116,8 @@ def test_rough_downsampling_meets_the_quota_on_average(spark, any_data, expected
 
 def test_pooled_lines_are_split_at_random_or_exactly_by_class(spark, any_data):
     sizes = run_sql(any_data, UNION_SOURCES).to_pandas().label.value_counts().to_dict()
-    loose, exact = (job(spark, any_data).toPandas().groupby("label") for job in (jobs.random_split, jobs.stratified_split))
+    loose = jobs.random_split(spark, any_data).toPandas().groupby("label")
+    exact = jobs.stratified_split(spark, any_data).toPandas().groupby("label")
     assert loose.size().to_dict() == exact.size().to_dict() == exact.class_size.max().to_dict() == sizes
     for label, size in sizes.items():
         assert abs((loose.get_group(label).split == "test").sum() - size / 5) <= 2 * size**0.5 + 1
@@ -118,7 +125,8 @@ def test_pooled_lines_are_split_at_random_or_exactly_by_class(spark, any_data):
 
 
 def test_validation_split_covers_every_training_beat(spark, any_data):
-    expected = run_sql(any_data, "SELECT dataset, count(*), count(*) // 5 FROM beats WHERE split = 'train' GROUP BY ALL")
+    sql = "SELECT dataset, count(*), count(*) // 5 FROM beats WHERE split = 'train' GROUP BY ALL"
+    expected = run_sql(any_data, sql)
     sizes = jobs.validation_split(spark, any_data).groupBy("dataset")
     counted = sizes.agg(F.count_distinct("beat_id"), F.count_if(F.col("phase") == "valid"))
     assert sorted_rows(counted) == sorted(tuple(row.values()) for row in expected.to_pylist())

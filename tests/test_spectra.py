@@ -27,7 +27,8 @@ def test_the_densities_add_up_to_the_tapered_energy(framing):
     phase = 2 * np.pi * np.arange(framing.length) / framing.length
     window = 0.42 - 0.5 * np.cos(phase) + 0.08 * np.cos(2 * phase)
     energy = np.sum(((signal - signal.mean()) * window) ** 2) / np.sum(window**2)
-    assert power_grids(signal[None], framing).sum() * framing.sample_rate / framing.length == pytest.approx(energy)
+    bin_width = framing.sample_rate / framing.length
+    assert power_grids(signal[None], framing).sum() * bin_width == pytest.approx(energy)
 
 
 def test_a_flat_signal_has_no_power_and_level_zero():
@@ -76,10 +77,8 @@ def test_a_python_function_sees_clean_signals_only(spark, awkward_data):
 def test_matrix_kernels_keep_rows_in_place_across_lengths_keys_and_nulls(spark):
     lists = [[1.0, 2.0], None, [3.0], [], [4.0, None], [5.0, 6.0], [float("inf")], [7.0, 8.0]] * 3
     rows = local_table(spark, enumerate(lists), "id int, values array<float>").coalesce(1)
-    scaled = map_matrix(
-        "values", lambda matrix, factor: matrix * factor, "array<float>", by=[F.col("id") % 2 + 1], rows_per_call=7
-    )
-    clean = [values if values and None not in values and np.isfinite(values).all() else None for values in lists]
+    scaled = map_matrix("values", np.multiply, "array<float>", by=[F.col("id") % 2 + 1], rows_per_call=7)
+    clean = [x if x and None not in x and np.isfinite(x).all() else None for x in lists]
     assert sorted_rows(rows.select("id", scaled)) == [
         (key, values and [value * (key % 2 + 1) for value in values]) for key, values in enumerate(clean)
     ]

@@ -78,13 +78,15 @@ def test_only_later_scores_replace_stored_ones(spark, tmp_path):
     second = [(1, "raw", [9.0], day(1)), (2, "raw", None, day(3)), (2, "spec", [3.0], day(1))] * 2
     for load in (first, second, first):
         merge_logits(table, local_table(spark, load, SCHEMAS["view_logits"]))
-    assert sorted_rows(table.read().drop("scored_at")) == [(1, "raw", [1.0]), (2, "raw", None), (2, "spec", [3.0])]
+    current = sorted_rows(table.read().drop("scored_at"))
+    assert current == [(1, "raw", [1.0]), (2, "raw", None), (2, "spec", [3.0])]
     assert table.changes(2).isEmpty()
 
 
 def test_the_register_ignores_the_order_and_repetition_of_loads(spark, tmp_path):
     register = ModelRegister(spark, str(tmp_path))
-    late = [("d", "raw", 2, 4, 0.5, day(2)), ("d", "raw", 3, 7, 0.1, day(2)), ("d", "raw", 4, None, 0.0, day(3))]
+    late = [("d", "raw", 2, 4, 0.5, day(2)), ("d", "raw", 3, 7, 0.1, day(2))]
+    late.append(("d", "raw", 4, None, 0.0, day(3)))
     early = [("d", "raw", 9, 1, 0.9, day(1)), ("d", "sum", 1, 2, None, day(1))]
     for load in (late, early, late):
         register.merge(local_table(spark, load, f"{ENTRY_SCHEMA}, started_at timestamp"))

@@ -45,7 +45,8 @@ def test_ingested_lines_are_neither_lost_nor_doubled(spark, tmp_path):
     deliver(job, "csv_lines", [("a.csv", 1, csv_line(1), None), ("a.csv", 2, "broken ", None)])
     beats = deliver(job, "csv_lines", [("a.csv", 3, csv_line(1), None), ("a.csv", 4, None, None)])
     assert sorted_rows(beats.select("line_no", "feat_c186", "label")) == [(1, 0.5, 1), (3, 0.5, 1)]
-    assert sorted_rows(job.quarantine().select("line_text", "reason")) == [("broken ", "field_count"), (None, "blank")]
+    quarantine = job.quarantine().select("line_text", "reason")
+    assert sorted_rows(quarantine) == [("broken ", "field_count"), (None, "blank")]
 
 
 def test_a_late_line_updates_its_own_day(spark, tmp_path):
@@ -90,7 +91,7 @@ def logged(run_id, epoch, slot, is_right):
     return (run_id, epoch, "valid", 1, slot, int(not is_right), [1.0, 0.0], day(1))
 
 
-EARLY_RECORDS = [logged(1, 1, 0, True), *(logged(1, 2, slot, slot > 0) for slot in range(4)), logged(2, 1, 0, False)]
+EARLY_RECORDS = [logged(1, 1, 0, True), logged(2, 1, 0, False), *(logged(1, 2, n, n > 0) for n in range(4))]
 LATE_RECORDS = [logged(1, 1, 0, True), logged(1, 1, 1, False)]
 
 
@@ -114,13 +115,15 @@ def test_lines_are_scored_in_several_batches_and_a_rerun_adds_nothing(spark, tin
     models = brute_force.load_models(table_path(tiny_data, "model_tensors"))
     sql = f"WITH {LINES} FROM valid_lines WHERE dataset IN ('mitbih', 'ptbdb') ORDER BY file_path, line_no"
     for row, line in zip(sorted_rows(scored), run_sql(tiny_data, sql).to_pandas().itertuples(), strict=True):
-        probabilities = brute_force.softmax(brute_force.signal_network(models[line.dataset, "raw"], line.signal)[0])
+        logits, _ = brute_force.signal_network(models[line.dataset, "raw"], line.signal)
+        probabilities = brute_force.softmax(logits)
         assert row[:5] == (line.file_path, line.line_no, line.dataset, line.label, probabilities.argmax())
         assert row[5] == pytest.approx(probabilities.max(), abs=1e-4)
 
 
 def test_a_table_with_enough_files_is_replayed_where_it_lies(spark, tmp_path):
-    local_table(spark, beat_rows(0, [0] * 12), SCHEMAS["beats"]).repartition(6).write.parquet(f"{tmp_path}/table")
+    beats = local_table(spark, beat_rows(0, [0] * 12), SCHEMAS["beats"])
+    beats.repartition(6).write.parquet(f"{tmp_path}/table")
     stream = replay_table(spark, f"{tmp_path}/table", SCHEMAS["beats"], f"{tmp_path}/staging")
     assert LiveSpectrograms(spark, f"{tmp_path}/job").catch_up(stream).count() == 12
     assert not (tmp_path / "staging").exists()

@@ -14,9 +14,7 @@ from signalframe.training.experiment import Experiment
 from signalframe.training.progress import Fit, PhaseResult
 from signalframe.training.recipes import recipe_for
 from tests import brute_force
-from tests.helpers import tone
-
-BEAT_SCHEMA = "beat_id bigint, dataset string, split string, label int, signal array<float>"
+from tests.helpers import PACKED_BEAT_SCHEMA, tone
 
 
 def tones(spark, sizes):
@@ -28,7 +26,7 @@ def tones(spark, sizes):
         for split in ("train", "test")
         for label in np.repeat(range(len(own)), own)
     ]
-    rows = local_table(spark, [(key, *beat) for key, beat in enumerate(beats)], BEAT_SCHEMA)
+    rows = local_table(spark, [(key, *beat) for key, beat in enumerate(beats)], PACKED_BEAT_SCHEMA)
     return Corpus(rows, ("beat_id",), dict.fromkeys(sizes, 3))
 
 
@@ -48,8 +46,10 @@ def test_the_earliest_best_epoch_is_kept_or_else_the_last():
 
 def test_class_weights_are_balanced_stored_or_absent(spark):
     corpus = tones(spark, {"d": [6, 2]})
-    stored = local_table(spark, [("d", 0, 7.0), ("d", 1, 8.0), ("d", 4, 9.0)], "dataset string, label int, weight double")
-    for options, expected in (({}, [2 / 3, 2, 0]), ({"weighted": False}, [1, 1, 0]), ({"stored_weights": stored}, [7, 8, 0])):
+    rows = [("d", 0, 7.0), ("d", 1, 8.0), ("d", 4, 9.0)]
+    stored = local_table(spark, rows, "dataset string, label int, weight double")
+    cases = [({}, [2 / 3, 2, 0]), ({"weighted": False}, [1, 1, 0]), ({"stored_weights": stored}, [7, 8, 0])]
+    for options, expected in cases:
         variant = Corpus(corpus.beats, corpus.keys, corpus.n_classes, **options)
         assert variant.class_weights(corpus.split("train"))["d"] == pytest.approx(expected)
 
@@ -145,7 +145,8 @@ def test_replicas_train_every_layer_over_several_waves(spark, monkeypatch, netwo
 
     fits = replicas.train_network(network, examples, ["beat_id"], weights, sizes, schedule)
     for dataset, fit in fits.items():
-        assert [[result.n_records for result in epoch.values()] for epoch in fit.epochs] == [[sizes[dataset]] * 2] * 6
+        measured = [result.n_records for epoch in fit.epochs for result in epoch.values()]
+        assert measured == [sizes[dataset]] * 2 * schedule.epochs
         assert fit.epochs[fit.kept_epoch - 1]["valid"].accuracy >= 0.9
         start = initial_tensors(network.shapes(len(weights[dataset])), np.random.default_rng(42))
         assert all((fit.tensors[name] != start[name]).any() for name in start)
@@ -162,6 +163,7 @@ def test_the_full_study_reports_all_six_models_of_both_datasets(spark, tiny_data
     given = brute_force.load_models(f"{tiny_data}/model_tensors.parquet")
     assert saved.keys() == given.keys()
     for key, tensors in given.items():
-        assert {name: t.shape for name, t in saved[key].items()} == {name: t.shape for name, t in tensors.items()}
+        assert saved[key].keys() == tensors.keys()
+        assert all(saved[key][name].shape == values.shape for name, values in tensors.items())
         own = report[(report.dataset == key[0]) & (report.model == key[1])]
         assert sorted(own.phase[own.kept]) == ["test", "train", "valid"] and own.mcc.between(-1, 1).all()
