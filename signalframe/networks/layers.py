@@ -18,27 +18,27 @@ Backward = Callable[[np.ndarray], np.ndarray]
 class Pass:
     """One pass of a batch through the layers whose parameters are ``tensors``.
 
-    With a random generator it is a training pass: dropout is on, batch norms use and update
-    batch statistics, and every layer notes its derivative for :meth:`backward`. Without one,
+    With a random generator it is training step number ``step``: dropout is on, batch norms use and
+    update batch statistics, and every layer notes its derivative for :meth:`backward`. Without one,
     each record is computed on its own, so its result never depends on the rest of the batch.
     """
 
-    def __init__(self, tensors: dict[str, np.ndarray], rng: np.random.Generator | None = None):
+    def __init__(self, tensors: dict[str, np.ndarray], rng: np.random.Generator | None = None, step: int = 1):
         self.tensors = tensors
         self.gradients: dict[str, np.ndarray] = {}
-        self._rng = rng
-        self._steps: list[Backward] = []
+        self._rng, self._step = rng, step
+        self._tape: list[Backward] = []
 
     def backward(self, gradient: np.ndarray) -> np.ndarray:
         """Fill ``gradients``, given the gradient of the loss with respect to the last output."""
-        while self._steps:
-            gradient = self._steps.pop()(gradient)
+        while self._tape:
+            gradient = self._tape.pop()(gradient)
         return gradient
 
     def record(self, output: np.ndarray, backward: Backward) -> np.ndarray:
         """Return a step's output, noting how a gradient flows back through the step."""
         if self._rng is not None:
-            self._steps.append(backward)
+            self._tape.append(backward)
         return output
 
     def reshape(self, x: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
@@ -47,7 +47,7 @@ class Pass:
 
     def residual(self, x: np.ndarray, branch: Callable[[Pass, np.ndarray], np.ndarray]) -> np.ndarray:
         """``x + branch(x)``."""
-        inner = Pass(self.tensors, self._rng)
+        inner = Pass(self.tensors, self._rng, self._step)
         inner.gradients = self.gradients
         return self.record(x + branch(inner, x), lambda dy: dy + inner.backward(dy))
 
@@ -70,7 +70,7 @@ class Pass:
         kernel = weight if weight.ndim == 4 else weight[:, :, None]
         y, patches = _correlate(x, kernel)
         y += _tiled(self.tensors[f"{name}.b"], y)
-        is_first = not self._steps
+        is_first = not self._tape
 
         def backward(dy):
             outputs, inputs, height, width = kernel.shape
@@ -132,8 +132,10 @@ class Pass:
         batch_mean = _total(x) / count
         centred = x - _tiled(batch_mean, x)
         batch_variance = _total(np.vecdot(centred, centred)) / count
-        mean += BATCH_NORM_MOMENTUM * (batch_mean - mean)
-        variance += BATCH_NORM_MOMENTUM * (batch_variance * count / (count - 1) - variance)
+        # A plain mean over the first steps, so that the placeholder statistics leave no trace.
+        momentum = max(BATCH_NORM_MOMENTUM, 1 / self._step)
+        mean += momentum * (batch_mean - mean)
+        variance += momentum * (batch_variance * count / (count - 1) - variance)
         inverse = 1 / np.sqrt(batch_variance + NORM_EPSILON)
 
         def backward(dy):

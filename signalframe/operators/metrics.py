@@ -1,4 +1,7 @@
-"""Accuracy, Matthews correlation and F1 for any grouping, all derived from confusion counts."""
+"""Accuracy, Matthews correlation and F1 for any grouping, all derived from confusion counts.
+
+``cells`` are rows of ``label``, ``prediction`` and ``n_records``; a count may be split over several.
+"""
 
 from __future__ import annotations
 
@@ -11,16 +14,13 @@ METRICS = ("accuracy", "mcc", "weighted_f1")
 SUMMARY_SCHEMA = "n_records bigint, accuracy double, mcc double, weighted_f1 double"
 
 
-def confusion(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``n_records`` per group, ``label`` and ``prediction``."""
-    return predictions.groupBy(*by, "label", "prediction").agg(F.count("*").alias("n_records"))
+def confusion(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group, ``label`` and ``prediction``."""
+    return cells.groupBy(*by, "label", "prediction").agg(F.sum("n_records").alias("n_records"))
 
 
 def class_totals(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``n_true``, ``n_predicted``, ``n_correct`` and ``f1`` of each class among labels or predictions.
-
-    Here and below, the counts of one confusion cell may be split over several rows.
-    """
+    """``n_true``, ``n_predicted``, ``n_correct`` and ``f1`` of each class among labels or predictions."""
     sides = cells.withColumn("class_index", F.expr("explode(array_distinct(array(label, prediction)))"))
     totals = sides.groupBy(*by, "class_index").agg(
         _records_where("class_index = label").alias("n_true"),

@@ -1,7 +1,7 @@
 """What training runs logged for each record of each batch: losses, curves and checkpoints.
 
 A logged row counts if its logits are all finite and its label is an index into them. Rows with
-the same ``RECORD_KEY`` are copies and count once.
+the same ``BATCH_KEY`` and ``slot`` are copies and count once.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from signalframe.operators.lookups import look_up
 
 EPOCH_KEY = ("run_id", "epoch", "phase")
 BATCH_KEY = (*EPOCH_KEY, "batch_no")
-RECORD_KEY = (*BATCH_KEY, "slot")
+WORD_KEY = (*EPOCH_KEY, "label", "prediction", "batch_group", "slot_group")
 RECORD_VALUES = ("label", "prediction", "loss")
 CURVE_PHASES = ("train", "valid")
 
@@ -35,15 +35,15 @@ def with_predictions(outputs: DataFrame) -> DataFrame:
 
 
 def logged_cells(outputs: DataFrame) -> DataFrame:
-    """Partial confusion counts per run, epoch and phase, in which copies count once.
+    """Confusion counts in which copies count once, split by ``WORD_KEY``; works on streams too.
 
     Each record is one bit in a 64-bit word that covers 4 batches of 16 slots. Copies set the same
-    bit, and the shuffle carries words in place of records.
+    bit, so they merge before the shuffle, which then carries words in place of records.
     """
-    word = [F.shiftright("batch_no", 2).alias("batch_group"), F.shiftright("slot", 4).alias("slot_group")]
+    groups = {"batch_group": F.shiftright("batch_no", 2), "slot_group": F.shiftright("slot", 4)}
     bit = F.expr("shiftleft(1L, CAST(batch_no & 3 AS int) * 16 + (slot & 15))")
-    words = with_predictions(outputs).groupBy(*EPOCH_KEY, "label", "prediction", *word)
-    return words.agg(F.bit_count(F.bit_or(bit)).alias("n_records")).drop("batch_group", "slot_group")
+    words = with_predictions(outputs).withColumns(groups).groupBy(*WORD_KEY)
+    return words.agg(F.bit_count(F.bit_or(bit)).alias("n_records"))
 
 
 def record_losses(outputs: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ fused AS (
     UNION ALL
     SELECT beat_id, dataset, model, j, raw + spec FROM paired WHERE model = 'sum'
     UNION ALL
-    SELECT beat_id, dataset, model, j, alpha * spec + beta * raw FROM paired JOIN scalars USING (dataset, model)
+    SELECT beat_id, dataset, model, j, alpha * spec + beta * raw
+    FROM paired JOIN scalars USING (dataset, model)
 ),
 fusion_scores AS (
     SELECT beat_id, model, list(list_dot_product(coefficients, features) + bias ORDER BY j) AS scores
@@ -55,8 +56,10 @@ FROM latest
 
 def _log_softmax(table: str, by: str, scores: str) -> str:
     return f"""
-SELECT {by}, CAST(k AS INTEGER) AS class_index, z - ln(sum(exp(z)) OVER (PARTITION BY {by})) AS log_probability
-FROM (SELECT {by}, unnest(range(len({scores}))) AS k, CAST(unnest({scores}) AS DOUBLE) - list_max({scores}) AS z
+SELECT {by}, CAST(k AS INTEGER) AS class_index,
+       z - ln(sum(exp(z)) OVER (PARTITION BY {by})) AS log_probability
+FROM (SELECT {by}, unnest(range(len({scores}))) AS k,
+             CAST(unnest({scores}) AS DOUBLE) - list_max({scores}) AS z
       FROM {table})
 """
 
@@ -90,7 +93,8 @@ FROM (SELECT *, unnest(range(len(scores))) AS k, unnest(scores) AS score FROM bl
 
 FUSION_WEIGHT_REPORT = """
 WITH late AS (
-    SELECT dataset, split_part(tensor, '.', 1) AS view_name, CAST(unnest(range(len(weights))) AS INTEGER) AS label,
+    SELECT dataset, split_part(tensor, '.', 1) AS view_name,
+           CAST(unnest(range(len(weights))) AS INTEGER) AS label,
            CAST(unnest(weights) AS DOUBLE) AS weight
     FROM model_tensors WHERE model = 'late'
 )

@@ -9,25 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from signalframe.operators import metrics
-from signalframe.operators.run_logs import EPOCH_KEY, RECORD_KEY, kept_epochs, with_predictions
+from signalframe.operators.run_logs import EPOCH_KEY, WORD_KEY, kept_epochs, logged_cells
 from signalframe.sources.keyed_table import KeyedTable
 from signalframe.streaming.job import DISK_STATE_SETTINGS, StreamJob
 
 EPOCH_SCHEMA = "run_id bigint, epoch int, phase string"
+WORD_SCHEMA = f"{EPOCH_SCHEMA}, label int, prediction int, batch_group bigint, slot_group int"
 
 
 class _ConfusionReport(StreamJob):
     """Keeps confusion counts current, and recomputes the report rows whose counts have changed.
 
-    Copies may arrive any time apart, so the state remembers the key of every record.
+    Copies may arrive any time apart, so the state remembers every record, as one bit.
     """
 
     settings = DISK_STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str, report: KeyedTable):
         super().__init__(spark, folder)
-        schema = f"{EPOCH_SCHEMA}, label int, prediction int, n_records bigint"
-        self._cells = KeyedTable(spark, f"{folder}/confusion", schema, [*EPOCH_KEY, "label", "prediction"])
+        self._cells = KeyedTable(spark, f"{folder}/confusion", f"{WORD_SCHEMA}, n_records int", WORD_KEY)
         self._report = report
 
     @abstractmethod
@@ -35,9 +35,7 @@ class _ConfusionReport(StreamJob):
         """The report rows that follow from whole groups of confusion counts."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        records = with_predictions(stream).select(*RECORD_KEY, "label", "prediction")
-        cells = metrics.confusion(records.dropDuplicates(list(RECORD_KEY)), EPOCH_KEY)
-        return cells.writeStream.outputMode("update").foreachBatch(self._update)
+        return logged_cells(stream).writeStream.outputMode("update").foreachBatch(self._update)
 
     def result(self) -> DataFrame:
         return self._report.read()

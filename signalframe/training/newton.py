@@ -19,11 +19,14 @@ from signalframe.functions.matrices import as_matrix, row_groups
 from signalframe.training.heads import Head
 from signalframe.training.progress import PHASES, Fit, PhaseResult, measure, score_gradient
 from signalframe.training.sums import Term, sum_terms
-from signalframe.training.vectors import to_tensors, to_vector
+from signalframe.training.vectors import from_bytes, to_bytes, to_tensors, to_vector
 
 # The search ends when even this fraction of a Newton step fails to lower the objective.
 SHORTEST_STEP = 1e-12
 
+BLOCK_KEY = ("dataset", "model", "phase")
+BLOCK_SCHEMA = "dataset string, model string, phase string, labels binary, features binary"
+
 Key = tuple[str, str]
 
 
@@ -107,7 +110,7 @@ def fit_heads(
     Rows in phase ``valid`` are only measured. ``class_weights`` has each dataset's weights by label.
     """
     fits = {key: HeadFit(head, goal) for key, head in heads.items()}
-    cached = examples.select("dataset", "model", "phase", "label", "features").persist()
+    cached = examples.select(*BLOCK_KEY, "label", "features").mapInArrow(_pack_blocks, BLOCK_SCHEMA).persist()
     try:
         n_partitions = cached.rdd.getNumPartitions()
         while trials := {key: fit.trial_matrix() for key, fit in fits.items() if not fit.finished}:
@@ -119,24 +122,32 @@ def fit_heads(
     return fits
 
 
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack examples into matrices once, so that no pass has to convert them value by value."""
+    for batch in batches:
+        for key, rows in row_groups(*batch.select(BLOCK_KEY).columns):
+            labels, features = batch["label"].to_numpy()[rows], as_matrix(batch["features"].take(rows))
+            cells = [[value] for value in (*key, to_bytes(labels), to_bytes(features))]
+            yield pa.record_batch(cells, names=[*BLOCK_KEY, "labels", "features"])
+
+
 def _pass_terms(
     trials: Mapping[Key, np.ndarray],
     class_weights: Mapping[str, np.ndarray],
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Term]:
-    for batch in batches:
-        for (dataset, model, phase), rows in row_groups(batch["dataset"], batch["model"], batch["phase"]):
-            if (dataset, model) not in trials:
-                continue
-            features = np.column_stack([as_matrix(batch["features"].take(rows)), np.ones(len(rows))])
-            labels = batch["label"].to_numpy()[rows]
-            weights = class_weights[dataset][labels]
-            probabilities, tally = measure(features @ trials[dataset, model].T, labels, weights)
-            yield (dataset, model, phase), tally
-            if phase == "train":
-                residuals = score_gradient(probabilities, labels, weights)
-                yield (dataset, model, "gradient"), residuals.T @ features
-                yield (dataset, model, "curvature"), _curvature(features, probabilities, weights)
+    for *key, packed_labels, packed_features in (block for batch in batches for block in zip(*batch.columns)):
+        dataset, model, phase = (name.as_py() for name in key)
+        if (dataset, model) not in trials:
+            continue
+        labels = from_bytes(packed_labels)
+        features = np.column_stack([from_bytes(packed_features), np.ones(len(labels))])
+        weights = class_weights[dataset][labels]
+        probabilities, tally = measure(features @ trials[dataset, model].T, labels, weights)
+        yield (dataset, model, phase), tally
+        if phase == "train":
+            yield (dataset, model, "gradient"), score_gradient(probabilities, labels, weights).T @ features
+            yield (dataset, model, "curvature"), _curvature(features, probabilities, weights)
 
 
 def _curvature(features: np.ndarray, probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:

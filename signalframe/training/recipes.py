@@ -21,7 +21,8 @@ from signalframe.sources.model_store import Models, ModelStore
 from signalframe.training.heads import Head, fusion_head, late_head, linear_head
 from signalframe.training.newton import Key, Objective, fit_heads
 from signalframe.training.progress import Fit
-from signalframe.training.replicas import SCHEDULES, train_network
+from signalframe.training.replicas import train_network
+from signalframe.training.schedules import SCHEDULES
 
 HEAD_EPOCHS = 10
 

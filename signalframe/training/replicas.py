@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,13 +21,14 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.datasets import BATCH_SIZE, SEED
+from signalframe.datasets import SEED
 from signalframe.functions.draws import random_long
 from signalframe.functions.matrices import as_matrix
-from signalframe.networks.architectures import TOKEN_WIDTH, Network, initial_tensors
+from signalframe.networks.architectures import Network, initial_tensors
 from signalframe.networks.layers import Pass
 from signalframe.runtime import materialize, scratch_folder
 from signalframe.training.progress import Fit, PhaseResult, measure, score_gradient
+from signalframe.training.schedules import Moments, Schedule
 from signalframe.training.sums import Sums, Term, sum_terms
 from signalframe.training.vectors import to_tensors, to_vector
 
@@ -39,29 +40,6 @@ MIN_LOCAL_STEPS, MAX_LOCAL_STEPS = 4, 64
 MAX_SPEEDUP = 16
 VALIDATION_WAVE = -1
 
-# Decay of the optimisers' first and second moments, and the guard of their divisor.
-BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
-
-
-@dataclass(frozen=True)
-class Schedule:
-    """How a network is trained: by Adam or by Adamax, with a learning rate for each step from 1."""
-
-    epochs: int
-    learning_rate: Callable[[int], float]
-    adamax: bool = False
-    batch_size: int = BATCH_SIZE
-
-
-def warmup_rate(step: int, base: float = 0.1, warmup_steps: int = 4000) -> float:
-    """The transformer schedule of Vaswani et al. (2017): a linear rise, then an inverse square root."""
-    peak = base / math.sqrt(TOKEN_WIDTH * warmup_steps)
-    progress = step / warmup_steps
-    return peak * (progress if progress < 1 else 1 / math.sqrt(progress))
-
-
-SCHEDULES = {"raw": Schedule(150, warmup_rate), "spec": Schedule(30, lambda step: 0.001, adamax=True)}
-
 
 @dataclass
 class _Team:
@@ -73,6 +51,7 @@ class _Team:
     n_waves: int
     parameters: np.ndarray
     steps_taken: int = 0
+    gradient_scale: np.ndarray | float = 0.0
 
 
 def train_network(
@@ -170,6 +149,7 @@ class _Trainer:
             if (dataset, "train") in sums:
                 n_records = PhaseResult.from_tally(sums[dataset, "train"]).n_records
                 team.parameters = team.parameters + sums[dataset, "change"] / n_records
+                team.gradient_scale = sums.get((dataset, "scale"), 0.0) / n_records
                 team.steps_taken += math.ceil(n_records / (team.n_replicas * self.schedule.batch_size))
                 tallies[dataset] = tallies.get(dataset, 0) + sums[dataset, "train"]
 
@@ -203,22 +183,24 @@ def _replica_terms(
                 for batch in np.array_split(rows, math.ceil(len(rows) / schedule.batch_size)):
                     yield (dataset, phase), run(signals[batch], labels[batch])
     if replica is not None and replica.n_records:
-        yield (dataset, "change"), replica.weighted_change()
+        for name, values in replica.outcome().items():
+            yield (dataset, name), values * replica.n_records
 
 
 class _Replica:
-    """A private copy of a team's parameters, with an optimiser that starts afresh in every wave."""
+    """A private copy of a team's parameters, for the length of one wave."""
 
     def __init__(self, network: Network, schedule: Schedule, team: _Team, rng: np.random.Generator):
         self.n_records = 0
         self._network, self._schedule, self._team, self._rng = network, schedule, team, rng
         self._parameters = team.parameters.copy()
-        self._gradient, self._mean, self._scale = np.zeros((3, len(team.parameters)), np.float32)
+        self._gradient = np.zeros_like(team.parameters)
+        self._moments = Moments(len(team.parameters), schedule.adamax, team.gradient_scale)
         shapes = network.shapes(len(team.class_weights))
         self._shared, self._tensors, self._gradients = (
             to_tensors(vector, shapes) for vector in (team.parameters, self._parameters, self._gradient)
         )
-        self._n_steps = 0
+        self._step = team.steps_taken
 
     def validate(self, signals: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The tally of the team's parameters as they were before this wave."""
@@ -227,40 +209,27 @@ class _Replica:
 
     def step(self, signals: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Learn from one mini-batch and return its tally."""
-        run = Pass(self._tensors, self._rng)
+        self._step += 1
+        run = Pass(self._tensors, self._rng, self._step)
         logits, _ = self._network.forward(run, self._network.to_inputs(signals))
         weights = self._team.class_weights[labels]
         probabilities, tally = measure(logits, labels, weights)
         run.backward(score_gradient(probabilities, labels, weights / weights.sum()).astype(np.float32))
         for name, gradient in run.gradients.items():
             self._gradients[name][...] = gradient
-        self._update()
+        self._parameters -= self._moments.step(self._gradient, self._learning_rate())
         self.n_records += len(labels)
         return tally
 
-    def weighted_change(self) -> np.ndarray:
-        """How far the copy has moved, times the number of records it has learned from."""
-        return (self._parameters - self._team.parameters) * self.n_records
+    def outcome(self) -> dict[str, np.ndarray]:
+        """What is averaged over the replicas: the parameters' change and, for Adamax, the gradient scale.
+
+        Adamax divides by the largest gradient so far, and overshoots if that is forgotten. Adam's
+        moments are means, which recover within a few steps, so they are not worth their traffic.
+        """
+        change = {"change": self._parameters - self._team.parameters}
+        return change | {"scale": self._moments.scale} if self._schedule.adamax else change
 
-    def _update(self) -> None:
-        """One step of Adam or Adamax (Kingma and Ba, 2015)."""
-        self._n_steps += 1
+    def _learning_rate(self) -> float:
         speedup = min(self._team.n_replicas, MAX_SPEEDUP)
-        step = (self._team.steps_taken + self._n_steps) * speedup
-        rate = self._schedule.learning_rate(step) * math.sqrt(speedup)
-        # The moments are plain decayed sums, normalised by scalars, and the gradient is used up as scratch.
-        scratch = self._gradient
-        self._mean *= BETA_1
-        self._mean += scratch
-        self._scale *= BETA_2
-        rate *= (1 - BETA_1) / (1 - BETA_1**self._n_steps)
-        if self._schedule.adamax:
-            scratch[:] = np.maximum(self._scale, np.abs(scratch), out=self._scale)
-        else:
-            self._scale += np.square(scratch, out=scratch)
-            np.multiply(self._scale, (1 - BETA_2) / (1 - BETA_2**self._n_steps), out=scratch)
-            np.sqrt(scratch, out=scratch)
-        scratch += EPSILON
-        np.divide(self._mean, scratch, out=scratch)
-        scratch *= rate
-        self._parameters -= scratch
+        return self._schedule.learning_rate(self._step * speedup) * math.sqrt(speedup)

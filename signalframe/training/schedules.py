@@ -1,0 +1,66 @@
+"""How the deep networks learn: epochs, learning rates, and the update that follows each mini-batch."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+
+from signalframe.datasets import BATCH_SIZE
+from signalframe.networks.architectures import TOKEN_WIDTH
+
+# Decay of the first and second moments, and the guard of the divisor.
+BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """Training by Adam or by Adamax, with a learning rate for each step from 1."""
+
+    epochs: int
+    learning_rate: Callable[[int], float]
+    adamax: bool = False
+    batch_size: int = BATCH_SIZE
+
+
+def warmup_rate(step: int, base: float = 0.1, warmup_steps: int = 4000) -> float:
+    """The transformer schedule of Vaswani et al. (2017): a linear rise, then an inverse square root."""
+    peak = base / math.sqrt(TOKEN_WIDTH * warmup_steps)
+    progress = step / warmup_steps
+    return peak * (progress if progress < 1 else 1 / math.sqrt(progress))
+
+
+SCHEDULES = {"raw": Schedule(150, warmup_rate), "spec": Schedule(30, lambda step: 0.001, adamax=True)}
+
+
+class Moments:
+    """The state of Adam or Adamax (Kingma and Ba, 2015), as decayed sums that are updated in place."""
+
+    def __init__(self, size: int, adamax: bool, scale: np.ndarray | float = 0.0):
+        self.scale = np.full(size, scale, np.float32)
+        self._momentum = np.zeros(size, np.float32)
+        self._adamax = adamax
+        self._n_steps = 0
+
+    def step(self, gradient: np.ndarray, rate: float) -> np.ndarray:
+        """Turn ``gradient``, in place, into the amount to subtract from the parameters."""
+        self._n_steps += 1
+        self._momentum *= BETA_1
+        self._momentum += gradient
+        self.scale *= BETA_2
+        if self._adamax:
+            gradient[:] = np.maximum(self.scale, np.abs(gradient), out=self.scale)
+        else:
+            self.scale += np.square(gradient, out=gradient)
+            np.multiply(self.scale, self._normalizer(BETA_2), out=gradient)
+            np.sqrt(gradient, out=gradient)
+        gradient += EPSILON
+        np.divide(self._momentum, gradient, out=gradient)
+        gradient *= rate * self._normalizer(BETA_1)
+        return gradient
+
+    def _normalizer(self, decay: float) -> float:
+        """What turns a decayed sum into a weighted mean."""
+        return (1 - decay) / (1 - decay**self._n_steps)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Callable, Iterable, Iterator
 
@@ -11,6 +10,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from signalframe.training.vectors import from_bytes, to_bytes
+
 # No task, and not the caller either, receives the sums of more tasks than this.
 FAN_IN = 16
 PARTIAL_SCHEMA = "task int, key array<string>, total binary"
@@ -51,12 +52,10 @@ def _add(terms: Iterable[Term]) -> Sums:
 def _encode(sums: Sums) -> Iterator[pa.RecordBatch]:
     task = pa.array([TaskContext.get().partitionId()], pa.int32())
     for key, values in sums.items():
-        buffer = io.BytesIO()
-        np.save(buffer, values)
-        yield pa.record_batch({"task": task, "key": [key], "total": [buffer.getbuffer()]})
+        yield pa.record_batch({"task": task, "key": [key], "total": [to_bytes(values)]})
 
 
 def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[Term]:
     for batch in batches:
         for key, total in zip(batch["key"].to_pylist(), batch["total"]):
-            yield tuple(key), np.load(pa.BufferReader(total.as_buffer()))
+            yield tuple(key), from_bytes(total)

@@ -1,8 +1,11 @@
-"""A model's tensors as one flat vector, which is what solvers update and tasks exchange."""
+"""Tensors as one flat vector, which solvers update, and arrays as bytes, which tasks exchange."""
 
 from __future__ import annotations
 
+import io
+
 import numpy as np
+import pyarrow as pa
 
 from signalframe.sources.model_store import Tensors
 
@@ -17,3 +20,15 @@ def to_tensors(vector: np.ndarray, shapes: dict[str, tuple[int, ...]]) -> Tensor
     ends = np.cumsum([np.prod(shape) for shape in shapes.values()])
     parts = np.split(vector, ends[:-1])
     return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
+
+
+def to_bytes(values: np.ndarray) -> memoryview:
+    """An array with its shape and type, for a binary column, which Spark moves without decoding it."""
+    buffer = io.BytesIO()
+    np.save(buffer, values)
+    return buffer.getbuffer()
+
+
+def from_bytes(cell: pa.BinaryScalar) -> np.ndarray:
+    """The array that :func:`to_bytes` stored."""
+    return np.load(pa.BufferReader(cell.as_buffer()))

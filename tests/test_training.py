@@ -13,6 +13,7 @@ from signalframe.training.corpus import Corpus
 from signalframe.training.experiment import Experiment
 from signalframe.training.progress import Fit, PhaseResult
 from signalframe.training.recipes import recipe_for
+from signalframe.training.schedules import Moments, Schedule, warmup_rate
 from tests import brute_force
 from tests.helpers import PACKED_BEAT_SCHEMA, tone
 
@@ -141,7 +142,7 @@ def test_replicas_train_every_layer_over_several_waves(spark, monkeypatch, netwo
     phase = F.when(F.col("split") == "train", "train").otherwise("valid")
     examples = beats.withColumns({"phase": phase, "features": F.col("signal")})
     weights, sizes = {"large": np.array([1.0, 2.0, 2.0]), "small": np.ones(2)}, {"large": 80, "small": 32}
-    schedule = replicas.Schedule(6, lambda step: 3e-4, adamax=network.view == "spec", batch_size=8)
+    schedule = Schedule(6, lambda step: 3e-4, adamax=network.view == "spec", batch_size=8)
 
     fits = replicas.train_network(network, examples, ["beat_id"], weights, sizes, schedule)
     for dataset, fit in fits.items():
@@ -152,8 +153,19 @@ def test_replicas_train_every_layer_over_several_waves(spark, monkeypatch, netwo
         assert all((fit.tensors[name] != start[name]).any() for name in start)
 
 
+@pytest.mark.parametrize("adamax", [False, True])
+def test_updates_follow_the_published_algorithms(adamax):
+    moments, mean, second = Moments(4, adamax), 0, 0
+    for step, gradient in enumerate(np.random.default_rng(0).standard_normal((5, 4)), start=1):
+        mean = 0.9 * mean + 0.1 * gradient
+        second = np.maximum(0.999 * second, abs(gradient)) if adamax else 0.999 * second + 0.001 * gradient**2
+        divisor = second if adamax else np.sqrt(second / (1 - 0.999**step))
+        expected = 0.5 * mean / (1 - 0.9**step) / divisor
+        assert moments.step(gradient.astype(np.float32), 0.5) == pytest.approx(expected, abs=1e-6)
+
+
 def test_the_warmup_peaks_at_its_last_step():
-    rates = [replicas.warmup_rate(step) for step in (2000, 4000, 16000)]
+    rates = [warmup_rate(step) for step in (2000, 4000, 16000)]
     assert rates == pytest.approx(np.array([0.5, 1, 0.5]) * 1.39754e-4, rel=1e-5)
 
 
