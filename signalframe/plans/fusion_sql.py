@@ -3,14 +3,15 @@
 from signalframe.plans.inputs_sql import BEATS, LOGITS, all_finite, summary, top_class
 
 FEATURES = f"""
+entries AS (
+    SELECT dataset, model, split_part(tensor, '.', 1) AS layer, len(shape) = 2 AS is_matrix,
+           coalesce(shape[2], 1) AS width, unnest(range(len(weights))) AS i, unnest(weights) AS entry
+    FROM model_tensors WHERE model IN ('concat', 'sum', 'attention')
+),
 layers AS (
-    SELECT dataset, model, split_part(w.tensor, '.', 1) AS layer, unnest(range(w.shape[1])) AS j,
-           unnest(b.weights) AS bias,
-           CAST(unnest(list_transform(range(w.shape[1]),
-                lambda i: w.weights[i * w.shape[2] + 1:(i + 1) * w.shape[2]])) AS DOUBLE[]) AS coefficients
-    FROM model_tensors w JOIN model_tensors b USING (dataset, model)
-    WHERE model IN ('concat', 'sum', 'attention') AND w.tensor LIKE '%.w'
-      AND b.tensor = replace(w.tensor, '.w', '.b')
+    SELECT dataset, model, layer, i // width AS j, max(entry) FILTER (NOT is_matrix) AS bias,
+           list(CAST(entry AS DOUBLE) ORDER BY i) FILTER (is_matrix) AS coefficients
+    FROM entries GROUP BY ALL
 ),
 intact_features AS MATERIALIZED (
     SELECT DISTINCT beat_id, dataset, view_name AS layer, CAST(hidden AS DOUBLE[]) AS hidden

@@ -16,7 +16,7 @@ from signalframe.operators.lines import (
 )
 from signalframe.plans.inputs import read_archives, read_lines, read_pooled_lines
 from signalframe.runtime import materialize, work_folder
-from signalframe.sources.archives import extract_members
+from signalframe.sources.archives import extract_members, member_lines
 
 
 def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,6 +24,12 @@ def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
     return extract_members(read_archives(spark, data_dir), output_dir or work_folder(spark, "unpacked"))
 
 
+def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the valid lines of all routed archive members as labelled signals, without extracting a file."""
+    beats = parse_lines(member_lines(read_archives(spark, data_dir)))
+    return beats.select(*LINE_KEY, "dataset", "label", "signal")
+
+
 def parse_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each valid CSV line as a label and a signal."""
     return parse_lines(read_lines(spark, data_dir)).select(*LINE_KEY, "label", "signal")

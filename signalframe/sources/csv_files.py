@@ -1,4 +1,4 @@
-"""Reads folders of headerless CSV files as a table of numbered lines."""
+"""Reads headerless CSV files: clean ones as named columns, or any as a table of numbered lines."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from signalframe.datasets import FEATURE_PREFIX
 from signalframe.runtime import computed_lookup
 from signalframe.sources.files import Files
 
@@ -15,6 +16,20 @@ from signalframe.sources.files import Files
 MAX_BROADCAST_BLOCKS = 1_000_000
 
 
+def read_labelled_csv(spark: SparkSession, *paths: str, n_columns: int | None = None) -> DataFrame:
+    """Clean files of any one width, joined by position, as ``feat_c0``, ``feat_c1``, ... and ``label``.
+
+    With ``n_columns``, all columns are doubles. Without it, width and types are inferred, which
+    takes an extra pass. A malformed line fails the job; dirty files are read as lines instead.
+    """
+    reader = spark.read.options(
+        mode="FAILFAST", lineSep="\n", ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True
+    )
+    schema = ", ".join(f"_c{index} double" for index in range(n_columns)) if n_columns else None
+    rows = reader.csv(list(paths), schema, inferSchema=schema is None)
+    return rows.toDF(*(f"{FEATURE_PREFIX}{index}" for index in range(len(rows.columns) - 1)), "label")
+
+
 def read_csv_folders(spark: SparkSession, *folders: str) -> DataFrame:
     """All lines of all files under the folders, as ``file_path``, ``line_no`` and ``line_text``.
 

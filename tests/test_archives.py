@@ -7,7 +7,7 @@ import zipfile
 import pyarrow.parquet as pq
 import pytest
 
-from signalframe.plans.ingest import unpack_archives
+from signalframe.plans.ingest import archive_ingest, parse_csv_lines, unpack_archives
 from signalframe.sources.archives import extract_members, list_members, member_lines, read_zip_folder
 from signalframe.sources.tables import local_table
 from tests.helpers import file_states, sorted_rows
@@ -104,6 +104,15 @@ def test_the_table_and_a_folder_of_zip_files_both_unpack_to_the_packed_bytes(spa
     assert sorted(extracted(tmp_path / "from_folder").values()) == sorted(expected.values())
 
 
+def test_ingesting_archives_equals_extracting_and_then_parsing_them(spark, sample_data, tmp_path):
+    unpack_archives(spark, sample_data, str(tmp_path))
+    ingested = archive_ingest(spark, sample_data)
+    for dataset in ("mitbih", "ptbdb"):
+        parsed = sorted_rows(parse_csv_lines(spark, str(tmp_path / dataset)).drop("file_path"))
+        own = ingested.where(ingested.dataset == dataset).drop("file_path", "dataset")
+        assert parsed and sorted_rows(own) == parsed
+
+
 def test_a_missing_folder_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         read_zip_folder(spark, str(tmp_path / "nowhere"))
