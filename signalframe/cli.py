@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalframe.datasets import DATASET_NAMES, DATASETS, HOLDOUT_RATIO, SEED
 from signalframe.plans import (
@@ -166,4 +167,6 @@ def _train(arguments: argparse.Namespace) -> None:
         pretrained = saved_models(spark, arguments.data) if arguments.data else experiment.models
     recipe = recipe_for(arguments.model, pretrained, list(corpus.n_classes), arguments.seed)
     experiment.run(recipe, arguments.modes, arguments.epochs)
-    experiment.report().where("kept OR phase = 'test'").orderBy("dataset", "model", "phase").show(SHOWN_ROWS)
+    own = F.col("model").isin(*recipe.names) & F.col("dataset").isin(*corpus.n_classes)
+    outcome = experiment.report().where(own).where("kept OR phase = 'test'")
+    outcome.orderBy("dataset", "model", "phase").show(SHOWN_ROWS)

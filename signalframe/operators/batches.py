@@ -7,16 +7,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from signalframe.datasets import BATCH_SIZE, HOLDOUT_RATIO, SEED, VIEWS, check_names
+from signalframe.datasets import BATCH_SIZE, HOLDOUT_RATIO, SEED, SPLITS, VIEWS, check_names
 from signalframe.functions.imaging import image_tensors
 from signalframe.functions.matrices import as_matrix
+from signalframe.operators.classes import TABLE_KEY
 from signalframe.operators.ranking import with_random_rank
-from signalframe.operators.sampling import validation_split
+from signalframe.operators.sampling import VALIDATION_DRAW, holdout_size
 from signalframe.runtime import shuffle_partitions
 
 PACKED_COLUMNS = ("beat_ids", "labels", "signals")
@@ -43,14 +44,9 @@ def assign_batches(
 
     Only a group's last batch may be short.
     """
-    if batch_size < 1:
-        raise ValueError(f"the batch size must be positive, got {batch_size}")
-    return with_random_rank(rows, by, keys, "batches", seed).select(
-        *rows.columns,
-        F.expr(f"(group_size - 1) DIV {batch_size} + 1").alias("n_batches"),
-        F.expr(f"(rank - 1) DIV {batch_size} + 1").alias("batch_no"),
-        ((F.col("rank") - 1) % batch_size).cast("int").alias("slot"),
-    )
+    ranked = with_random_rank(rows, by, keys, "batches", seed)
+    n_batches = F.expr(f"(group_size - 1) DIV {batch_size} + 1").alias("n_batches")
+    return ranked.select(*rows.columns, n_batches, *_batch_and_slot(batch_size))
 
 
 def plan_epochs(beats: DataFrame, epochs: int, batch_size: int = BATCH_SIZE, seed: int = SEED) -> DataFrame:
@@ -76,19 +72,29 @@ def pack_batches(slotted: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def split_batches(beats: DataFrame, batch_size: int = BATCH_SIZE, seed: int = SEED) -> DataFrame:
     """Packed, shuffled batches of each dataset and split."""
-    by = ["dataset", "split"]
-    return pack_batches(assign_batches(beats, by, batch_size=batch_size, seed=seed), [*by, "batch_no"])
+    slotted = assign_batches(beats, TABLE_KEY, batch_size=batch_size, seed=seed)
+    return pack_batches(slotted, [*TABLE_KEY, "batch_no"])
 
 
 def phase_batches(
     beats: DataFrame, batch_size: int = BATCH_SIZE, valid_ratio: float = HOLDOUT_RATIO, seed: int = SEED
 ) -> DataFrame:
-    """Packed, shuffled batches of each dataset and phase: ``train``, the held-out ``valid``, and ``test``."""
-    training = validation_split(beats.where(F.col("split") == "train"), ["beat_id"], valid_ratio, seed)
-    testing = beats.where(F.col("split") == "test").withColumn("phase", F.lit("test"))
-    phased = testing.unionByName(training.select(testing.columns))
-    by = ["dataset", "phase"]
-    return pack_batches(assign_batches(phased, by, batch_size=batch_size, seed=seed), [*by, "batch_no"])
+    """Packed, shuffled batches of each dataset and phase: ``train``, the held-out ``valid``, and ``test``.
+
+    One shuffle serves both ends: the training beats that come first in it are held out. They are
+    the ones that :func:`signalframe.operators.sampling.validation_split` picks.
+    """
+    known = beats.where(F.col("split").isin(*SPLITS))
+    ranked = with_random_rank(known, TABLE_KEY, ["beat_id"], VALIDATION_DRAW, seed)
+    rank = F.col("rank")
+    n_valid = F.when(F.col("split") == "train", holdout_size("group_size", valid_ratio)).otherwise(0)
+    phased = ranked.withColumns(
+        {
+            "phase": F.when(rank <= n_valid, "valid").otherwise(F.col("split")),
+            "rank": F.when(rank <= n_valid, rank).otherwise(rank - n_valid),
+        }
+    )
+    return pack_batches(phased.select("*", *_batch_and_slot(batch_size)), ["dataset", "phase", "batch_no"])
 
 
 def consume_batches(
@@ -123,3 +129,12 @@ def consume_batches(
                 yield pa.record_batch(columns, schema=arrow_schema)
 
     return batches.mapInArrow(deliver, output)
+
+
+def _batch_and_slot(batch_size: int) -> list[Column]:
+    if batch_size < 1:
+        raise ValueError(f"the batch size must be positive, got {batch_size}")
+    return [
+        F.expr(f"(rank - 1) DIV {batch_size} + 1 AS batch_no"),
+        F.expr(f"CAST((rank - 1) % {batch_size} AS int) AS slot"),
+    ]

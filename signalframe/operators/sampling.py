@@ -18,6 +18,9 @@ from signalframe.operators.classes import TABLE_KEY, class_sizes, with_cap
 from signalframe.operators.ranking import BUCKET, DRAW, bucket_spans, rank_in_spans, with_draw
 from signalframe.runtime import computed_lookup
 
+# The purposes of the draws, which keep them independent of each other.
+CAP_DRAW, TEST_DRAW, VALIDATION_DRAW = "cap", "test", "validation"
+
 
 def mark_exact_sample(
     rows: DataFrame,
@@ -56,7 +59,7 @@ def mark_exact_sample(
 
 def cap_classes(rows: DataFrame, keys: Sequence[str], seed: int = SEED) -> DataFrame:
     """Add ``quota`` and ``kept``: the reduced variant keeps exactly ``quota`` records of each class."""
-    marked = mark_exact_sample(rows, [*TABLE_KEY, "label"], keys, with_cap, "cap", seed)
+    marked = mark_exact_sample(rows, [*TABLE_KEY, "label"], keys, with_cap, CAP_DRAW, seed)
     return marked.withColumnRenamed("chosen", "kept").drop("n_records")
 
 
@@ -70,7 +73,7 @@ def cap_classes_roughly(rows: DataFrame, keys: Sequence[str], seed: int = SEED)
     classes = [*TABLE_KEY, "label"]
     rates = with_cap(class_sizes(rows)).select(*classes, F.expr("quota / n_records AS keep_rate"))
     rated = rows.join(computed_lookup(rates), classes)
-    return rated.withColumn("kept", random_fraction(keys, "cap", seed) < F.col("keep_rate"))
+    return rated.withColumn("kept", random_fraction(keys, CAP_DRAW, seed) < F.col("keep_rate"))
 
 
 def holdout_size(n_records: str, ratio: float = HOLDOUT_RATIO) -> Column:
@@ -101,7 +104,7 @@ def validation_split(
     by: Sequence[str] = ("dataset",),
 ) -> DataFrame:
     """Add ``phase``, ``train`` or ``valid``, and the group's exact sizes ``n_train`` and ``n_valid``."""
-    return hold_out(rows, by, keys, "validation", ratio, seed).select(
+    return hold_out(rows, by, keys, VALIDATION_DRAW, ratio, seed).select(
         *rows.columns,
         (F.col("n_records") - F.col("quota")).alias("n_train"),
         F.col("quota").alias("n_valid"),
@@ -113,7 +116,7 @@ def stratified_split(
     rows: DataFrame, keys: Sequence[str], test_ratio: float = HOLDOUT_RATIO, seed: int = SEED
 ) -> DataFrame:
     """Add ``class_size`` and ``split``, which is ``test`` for an exact share of every class."""
-    return hold_out(rows, ["label"], keys, "test", test_ratio, seed).select(
+    return hold_out(rows, ["label"], keys, TEST_DRAW, test_ratio, seed).select(
         *rows.columns,
         F.col("n_records").alias("class_size"),
         F.when(F.col("chosen"), "test").otherwise("train").alias("split"),
@@ -123,7 +126,7 @@ def stratified_split(
 def random_split(keys: Sequence[str], test_ratio: float = HOLDOUT_RATIO, seed: int = SEED) -> Column:
     """``test`` with probability ``test_ratio``, else ``train``, independently for each record."""
     _check_ratio(test_ratio)
-    return F.when(random_fraction(keys, "test", seed) < test_ratio, "test").otherwise("train")
+    return F.when(random_fraction(keys, TEST_DRAW, seed) < test_ratio, "test").otherwise("train")
 
 
 def first_random(

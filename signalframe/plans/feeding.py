@@ -10,7 +10,6 @@ from signalframe.operators import batches
 from signalframe.operators.classes import TABLE_KEY
 from signalframe.operators.sampling import first_random
 from signalframe.plans.inputs import read_training_ids, read_usable_beats
-from signalframe.runtime import materialize
 
 SLOT_SCHEMA = "slot int, beat_id bigint, label int"
 
@@ -31,8 +30,7 @@ def feed_signal_batches(
     seed: int = SEED,
 ) -> DataFrame:
     """Deliver shuffled batches of signals and labels for training, validation and test, and list each."""
-    beats = materialize(read_usable_beats(spark, data_dir))
-    packed = batches.phase_batches(beats, batch_size, valid_ratio, seed)
+    packed = batches.phase_batches(read_usable_beats(spark, data_dir), batch_size, valid_ratio, seed)
     schema = "n_beats int, beat_ids array<bigint>, labels array<int>"
     return batches.consume_batches(packed, _list_batch, schema, views=["raw"])
 
@@ -41,7 +39,7 @@ def feed_hybrid_batches(
     spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE, seed: int = SEED
 ) -> DataFrame:
     """Deliver shuffled batches of signals, images and labels, and report each slot's mean values."""
-    packed = batches.split_batches(materialize(read_usable_beats(spark, data_dir)), batch_size, seed)
+    packed = batches.split_batches(read_usable_beats(spark, data_dir), batch_size, seed)
     schema = f"{SLOT_SCHEMA}, signal_mean double, image_mean double"
     slots = batches.consume_batches(packed, _slot_means, schema)
     return slots.select("beat_id", *TABLE_KEY, "label", "batch_no", "slot", "signal_mean", "image_mean")

@@ -5,6 +5,7 @@ The objective is the mean over classes of each class's mean cross-entropy, plus
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -21,6 +22,8 @@ from signalframe.training.experiment import Experiment
 from signalframe.training.newton import HeadFit, Key, Objective
 from signalframe.training.recipes import ClassifierRecipe, FeatureFusionRecipe, LateFusionRecipe, Recipe
 
+logger = logging.getLogger(__name__)
+
 # Far more steps than convergence takes; the fits end on their tolerance.
 MAX_STEPS = 300
 FIT_SCHEMA = "n_records bigint, objective double"
@@ -83,6 +86,9 @@ def _stored_feature_recipe(
 def _fit(corpus: Corpus, recipe: Recipe, output_dir: str | None) -> dict[Key, HeadFit]:
     experiment = Experiment(corpus, output_dir or work_folder(corpus.beats.sparkSession, "fit"))
     fits = experiment.fit(recipe)
+    for key, fit in fits.items():
+        if not fit.converged:
+            logger.warning("the fit of %s/%s stopped short of its tolerance", *key)
     experiment.save(fits)
     return fits
 

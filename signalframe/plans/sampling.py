@@ -21,7 +21,7 @@ BEAT_COLUMNS = ("beat_id", *TABLE_KEY, "label")
 def class_random_rank(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Number the beats of each class in random order."""
     beats = read_listed_beats(spark, data_dir)
-    ranked = with_random_rank(beats, [*TABLE_KEY, "label"], ["beat_id"], "cap", seed)
+    ranked = with_random_rank(beats, [*TABLE_KEY, "label"], ["beat_id"], sampling.CAP_DRAW, seed)
     return ranked.selectExpr(*BEAT_COLUMNS, "group_size AS class_size", "rank AS random_rank")
 
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.datasets import MITBIH, VIEWS
+from signalframe.datasets import DATASET_NAMES, MITBIH, VIEWS
 from signalframe.operators.fusion import LATE
 from signalframe.operators.lines import LINE_KEY
 from signalframe.operators.ranking import with_rank
@@ -113,7 +113,7 @@ def run_full_study(
         experiment.test(recipe, trained)
         return trained
 
-    trained, _ = run_together(spark, [partial(train_and_test, view, []) for view in VIEWS])
+    trained, _ = run_together(spark, [partial(train_and_test, view, DATASET_NAMES) for view in VIEWS])
     if trained:
         for model in (LATE, "intermediate"):
             train_and_test(model, trained)

@@ -82,8 +82,7 @@ def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
     The id is a hash of the path below the folder.
     """
     files = Files(spark)
-    if not files.exists(folder):
-        raise FileNotFoundError(f"missing input: {folder}")
+    files.check_input(folder)
     found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[zZ][iI][pP]")
     below_folder = F.substr("path", F.lit(len(files.qualified(folder)) + 1))
     archive_id = F.xxhash64(below_folder).alias("archive_id")

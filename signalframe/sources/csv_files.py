@@ -38,9 +38,8 @@ def read_csv_folders(spark: SparkSession, *folders: str) -> DataFrame:
     tells every task the number of its first line.
     """
     files = Files(spark)
-    missing = [folder for folder in folders if not files.exists(folder)]
-    if missing:
-        raise FileNotFoundError(f"missing input: {', '.join(missing)}")
+    for folder in folders:
+        files.check_input(folder)
     base = posixpath.commonpath([unquote(urlsplit(files.uri(folder)).path) for folder in folders])
 
     lines = spark.read.text(list(folders), lineSep="\n", recursiveFileLookup=True).select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,21 +27,30 @@ class Files:
     def __init__(self, spark: SparkSession):
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsc.hadoopConfiguration()
+        self._jvm = spark._jvm
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         system, location = self._locate(path)
         return system.exists(location)
 
+    def check_input(self, path: str) -> None:
+        """Raise an error, naming the path, unless it exists and Spark can see every file under it.
+
+        Without a UTF-8 locale, the JVM silently passes over local files with non-ASCII names.
+        """
+        if not self.exists(path):
+            raise FileNotFoundError(f"missing input: {path}")
+        scheme, _, local_path = self.qualified(path).partition(":")
+        if scheme == "file" and self._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
+            for folder, subfolders, files in os.walk(local_path):
+                if not "".join(subfolders + files).isascii():
+                    raise OSError(f"{folder} holds non-ASCII names; start Spark with LC_ALL=C.UTF-8")
+
     def is_committed(self, path: str) -> bool:
         """Whether a Spark write to the folder ran to its end."""
         return self.exists(f"{path}/_SUCCESS")
 
-    def size(self, path: str) -> int:
-        """The length of a file in bytes."""
-        system, location = self._locate(path)
-        return system.getFileStatus(location).getLen()
-
     def names(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is missing."""
         system, location = self._locate(folder)

@@ -49,8 +49,8 @@ class KeyedTable:
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if len(folders) > 1:
-            newest = F.max_by(F.struct("*"), "_version")
-            rows = rows.groupBy(self.keys).agg(newest.alias("row")).select("row.*")
+            values = [name for name in (*self.columns, "_deleted") if name not in self.keys]
+            rows = rows.groupBy(self.keys).agg(*(F.max_by(name, "_version").alias(name) for name in values))
         return rows.where(~F.col("_deleted")).select(self.columns)
 
     def upsert(self, changes: DataFrame, version: int | None = None, delete_if: Column | None = None) -> None:

@@ -71,9 +71,10 @@ def train_network(
     spark = examples.sparkSession
     teams = _form_teams(network, class_weights, sizes, spark.sparkContext.defaultParallelism, schedule, seed)
     wave = F.pmod(random_long(keys, "wave", seed), _per_team(teams, "n_waves"))
-    waved = examples.withColumn("wave", F.when(F.col("phase") == "train", wave).otherwise(VALIDATION_WAVE))
+    wave = F.when(F.col("phase") == "train", wave).otherwise(VALIDATION_WAVE)
+    waved = examples.select(*keys, "dataset", "label", "features", wave.alias("wave"))
     with scratch_folder(spark, "waves") as folder:
-        stored = materialize(waved.select(*keys, "dataset", "label", "features", "wave"), folder, ["wave"])
+        stored = materialize(waved.hint("rebalance", "wave"), folder, partition_by=["wave"])
         return _Trainer(network, schedule, stored, keys, teams, seed).run()
 
 

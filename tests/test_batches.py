@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from signalframe.operators import batches
+from signalframe.operators.sampling import validation_split
 from signalframe.plans import feeding
 from signalframe.sources.tables import local_table
 from tests import brute_force
@@ -30,6 +31,12 @@ def test_only_the_last_batch_is_short_and_its_columns_stay_aligned(numbered_beat
     assert sorted_rows(batches.split_batches(numbered_beats, seed=1)) != packed
 
 
+def test_the_validation_batches_hold_the_beats_of_the_validation_split(numbered_beats):
+    batched = batches.phase_batches(numbered_beats, batch_size=3).where("phase = 'valid'")
+    held_out = validation_split(numbered_beats, ["beat_id"]).where("phase = 'valid'")
+    assert sorted_rows(batched.selectExpr("explode(beat_ids)")) == sorted_rows(held_out.select("beat_id"))
+
+
 def test_batches_can_carry_images_and_labels_alone(numbered_beats):
     def describe(batch):
         images = batch.images
