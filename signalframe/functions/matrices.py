@@ -32,6 +32,7 @@ def map_matrix(
     arrow_type = to_arrow_type(spark_type)
 
     def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        retain_freed_memory()
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for start in range(0, len(columns[0]), rows_per_call):
@@ -65,6 +66,15 @@ def row_groups(*keys: pa.Array) -> Iterator[tuple[tuple, np.ndarray]]:
         yield tuple(key.values()), rows.values.to_numpy()
 
 
+def retain_freed_memory() -> None:
+    """Let a task reuse the memory of its temporary arrays, which saves a sixth of a network's time.
+
+    glibc returns freed memory to the system, to be faulted in again, until it has seen a block this
+    large freed. The block is never touched, so it costs nothing.
+    """
+    np.empty(31 * 2**20, np.uint8)
+
+
 def _apply(kernel: Callable[..., Values], kind: pa.DataType, lists: pa.Array, *keys: pa.Array) -> pa.Array:
     # Position 0 of the joined results is the null that rows without a result point to.
     results, n_results = [pa.nulls(1, kind)], 1

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from signalframe.datasets import SEED
 from signalframe.functions.draws import random_long
-from signalframe.functions.matrices import as_matrix
+from signalframe.functions.matrices import as_matrix, retain_freed_memory
 from signalframe.networks.architectures import Network, initial_tensors
 from signalframe.networks.layers import Pass
 from signalframe.runtime import materialize, scratch_folder
@@ -169,6 +169,7 @@ def _replica_terms(
     network: Network, schedule: Schedule, teams: Broadcast, seed: list[int], chunks: Iterator[pa.RecordBatch]
 ) -> Iterator[Term]:
     """One task's part of a wave. All its rows belong to one dataset."""
+    retain_freed_memory()
     replica = None
     for chunk in chunks:
         dataset = chunk["dataset"][0].as_py()
