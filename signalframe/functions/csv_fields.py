@@ -1,4 +1,4 @@
-"""Expressions that judge and parse a line of a headerless beat file.
+"""Expressions that check and parse a line of a headerless beat file.
 
 A line is valid if it is 188 unquoted decimal numbers between commas: 187 samples that are finite
 as 32-bit floats, then a whole label from 0 to 4. Spaces, tabs and CRs around a field are ignored.
@@ -45,9 +45,12 @@ def field_count(line: Column) -> Column:
 
 def first_bad_sample(line: Column) -> Column:
     """The index of the first sample that is no number or overflows a 32-bit float; null if none."""
-    fields = F.slice(F.split(line, ","), 1, SIGNAL_LENGTH)
-    good = F.transform(fields, lambda text: _holds_only(text, _DECIMAL) & is_finite(text.try_cast("float")))
-    return (F.nullifzero(F.array_position(good, False)) - 1).cast("int")
+
+    def is_sample(field: Column) -> Column:
+        return _holds_only(field, _DECIMAL) & is_finite(field.try_cast("double").cast("float"))
+
+    verdicts = F.transform(F.slice(F.split(line, ","), 1, SIGNAL_LENGTH), is_sample)
+    return (F.nullifzero(F.array_position(verdicts, False)) - 1).cast("int")
 
 
 def numbers(line: Column) -> Column:

@@ -20,7 +20,7 @@ def from_sources(lines: DataFrame, sources: Iterable[str]) -> DataFrame:
     return lines.where(naming.source_name("file_path").isin(*sources))
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Add ``label`` and ``signal`` to every line; both are null if the line is invalid."""
     numbers = F.col("numbers")
     return (
@@ -32,13 +32,13 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """The valid ones among judged lines, without their text."""
-    return judged.where(F.isnotnull("label")).drop("line_text")
+def accepted(checked: DataFrame) -> DataFrame:
+    """The valid ones among checked lines, without their text."""
+    return checked.where(F.isnotnull("label")).drop("line_text")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    """The invalid ones among judged lines, with ``reason``, ``n_fields`` and ``bad_index``.
+def rejected(checked: DataFrame) -> DataFrame:
+    """The invalid ones among checked lines, with ``reason``, ``n_fields`` and ``bad_index``.
 
     The reason is the first that applies of ``blank``, ``field_count``, ``bad_sample`` and
     ``bad_label``. For the last two, ``bad_index`` is the first offending field, from 0.
@@ -52,7 +52,7 @@ def rejected(judged: DataFrame) -> DataFrame:
         .otherwise("bad_label")
     )
     return (
-        judged.where(F.isnull("label"))
+        checked.where(F.isnull("label"))
         .drop("label", "signal")
         .withColumn("n_fields", F.when(csv_fields.is_blank(text), 0).otherwise(csv_fields.field_count(text)))
         .withColumn("bad_index", F.when(n_fields == csv_fields.N_FIELDS, first_bad_field))
@@ -62,7 +62,7 @@ def rejected(judged: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The valid lines, with ``label`` and ``signal`` in place of their text."""
-    return accepted(judge_lines(lines))
+    return accepted(check_lines(lines))
 
 
 def infer_columns(lines: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, salt_by: Sequence[str]
     """
     if is_small_table(lookup):
         return rows.join(F.broadcast(lookup), key, "left")
-    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(*salt_by), shuffle_partitions(rows.sparkSession)))
+    bits = shuffle_partitions(rows.sparkSession).bit_length() + 1
+    salted = rows.withColumn(SALT, F.shiftright(F.xxhash64(*salt_by), 64 - bits))
     copies = salted.select(key, SALT).distinct().join(lookup, key)
     return salted.join(copies, [key, SALT], "left").drop(SALT)

@@ -52,7 +52,9 @@ def record_losses(outputs: DataFrame) -> DataFrame:
     The 16 slots of a batch are gathered in one row before the shuffle. That merges copies, and it
     keeps a batch's records together, so that later sums per batch or epoch shuffle little.
     """
-    rows = with_predictions(outputs).withColumn("top", F.array_max("logits").cast("double"))
+    # Joins add these filters to some uses of the result. With them on all, the uses share one shuffle.
+    keyed = outputs.where(" AND ".join(f"{name} IS NOT NULL" for name in EPOCH_KEY))
+    rows = with_predictions(keyed).withColumn("top", F.array_max("logits").cast("double"))
     loss = log_normalizer("logits", F.col("top")) + (F.col("top") - F.get("logits", "label"))
 
     def record_in(slot: int) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from signalframe.functions import naming
 from signalframe.operators.lines import (
     LINE_KEY,
+    check_lines,
     infer_columns,
-    judge_lines,
     name_files,
     parse_lines,
     rejected,
@@ -37,7 +37,7 @@ def parse_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the lines that cannot become beats, text included, and list why each was rejected."""
-    lines = rejected(judge_lines(read_lines(spark, data_dir)))
+    lines = rejected(check_lines(read_lines(spark, data_dir)))
     quarantine = materialize(lines, f"{output_dir or work_folder(spark, 'ingest')}/quarantine")
     return quarantine.select(*LINE_KEY, "reason", "n_fields", "bad_index")
 

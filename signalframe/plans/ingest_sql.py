@@ -9,7 +9,7 @@ WITH {LINES},
 invalid AS (
     SELECT file_path, line_no, CASE WHEN fields IS NULL OR fields = [''] THEN 0 ELSE len(fields) END AS n,
            list_position(list_transform(signal, lambda v: coalesce(isfinite(v), false)), false) - 1 AS bad
-    FROM judged_lines WHERE NOT is_valid
+    FROM checked_lines WHERE NOT is_valid
 )
 SELECT file_path, line_no,
        CASE WHEN n = 0 THEN 'blank' WHEN n <> 188 THEN 'field_count'

@@ -64,13 +64,13 @@ number_lines AS (
                CASE WHEN regexp_full_match(f, '{DECIMAL}') THEN TRY_CAST(f AS DOUBLE) END) AS numbers
     FROM split_lines
 ),
-judged_lines AS (
+checked_lines AS (
     SELECT *, (len(fields) = 188 AND {all_finite("signal")} AND numbers[188] IN (0, 1, 2, 3, 4)) IS TRUE
               AS is_valid
     FROM (SELECT *, list_transform(numbers[1:187], lambda v: TRY_CAST(v AS FLOAT)) AS signal
           FROM number_lines)
 ),
-valid_lines AS (SELECT *, TRY_CAST(numbers[188] AS INTEGER) AS label FROM judged_lines WHERE is_valid)"""
+valid_lines AS (SELECT *, TRY_CAST(numbers[188] AS INTEGER) AS label FROM checked_lines WHERE is_valid)"""
 
 BEATS = f"""
 packed AS (

@@ -9,7 +9,7 @@ INGESTED_LINES = f"""
 WITH {LINES}
 SELECT source_name, count(*) FILTER (is_valid) AS n_valid, count(*) FILTER (NOT is_valid) AS n_rejected,
        coalesce(sum(list_sum(signal)) FILTER (is_valid), 0) AS sample_sum
-FROM judged_lines GROUP BY ALL
+FROM checked_lines GROUP BY ALL
 """
 
 DAILY_DISTRIBUTION = f"""

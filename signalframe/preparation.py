@@ -14,7 +14,7 @@ from signalframe.datasets import DATASETS, HOLDOUT_RATIO, SEED, Dataset, Table
 from signalframe.functions import naming
 from signalframe.operators.beats import flat_layout
 from signalframe.operators.classes import TABLE_KEY, class_sizes, with_weights
-from signalframe.operators.lines import LINE_KEY, from_sources, judge_lines
+from signalframe.operators.lines import LINE_KEY, from_sources, check_lines
 from signalframe.operators.sampling import random_split, reduced_variant
 from signalframe.runtime import collect_small, materialize, run_together, scratch_folder
 from signalframe.sources.archives import list_members, member_lines
@@ -76,10 +76,10 @@ class Preparation:
 
     def _parse(self, lines: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
         routes = _routes(lines, datasets)
-        judged = judge_lines(from_sources(lines.select(*LINE_KEY, "line_text"), _sources(datasets)))
+        checked = check_lines(from_sources(lines.select(*LINE_KEY, "line_text"), _sources(datasets)))
         split = F.coalesce("split", random_split(LINE_KEY, self.test_ratio, self.seed))
         return (
-            judged.withColumn("source", naming.source_name("file_path"))
+            checked.withColumn("source", naming.source_name("file_path"))
             .join(routes, "source")
             .select(*LINE_KEY, "source", "label", "signal", "dataset", split.alias("split"))
         )

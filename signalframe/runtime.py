@@ -86,7 +86,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def is_small_table(stored: DataFrame) -> bool:
-    """Whether a stored table is safe to broadcast, judged by its files and so without running a job."""
+    """Whether a stored table is safe to broadcast, going by its files and so without running a job."""
     return input_bytes(stored) <= SMALL_TABLE_BYTES
 
 

@@ -13,7 +13,7 @@ from signalframe.functions.arrays import log_normalizer, top_class
 from signalframe.networks.architectures import SIGNAL_NETWORK
 from signalframe.operators.beats import flat_layout
 from signalframe.operators.classes import class_sizes
-from signalframe.operators.lines import LINE_KEY, accepted, judge_lines, parse_lines, rejected
+from signalframe.operators.lines import LINE_KEY, accepted, check_lines, parse_lines, rejected
 from signalframe.operators.scoring import with_network_outputs
 from signalframe.runtime import run_together
 from signalframe.sources.keyed_table import KeyedTable
@@ -32,7 +32,7 @@ class LineIngest(StreamJob):
     """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return judge_lines(stream.select(*LINE_KEY, "line_text")).writeStream.foreachBatch(self._append)
+        return check_lines(stream.select(*LINE_KEY, "line_text")).writeStream.foreachBatch(self._append)
 
     def result(self) -> DataFrame:
         return read_stored(self.spark, f"{self.folder}/beats", f"{FLAT_SCHEMA}, {LINE_KEY_SCHEMA}")
@@ -42,17 +42,17 @@ class LineIngest(StreamJob):
         schema = f"{LINE_KEY_SCHEMA}, line_text string, reason string, n_fields int, bad_index int"
         return read_stored(self.spark, f"{self.folder}/quarantine", schema)
 
-    def _append(self, judged: DataFrame, batch_id: int) -> None:
-        judged.persist()
+    def _append(self, checked: DataFrame, batch_id: int) -> None:
+        checked.persist()
         try:
-            tables = {"beats": flat_layout(accepted(judged), *LINE_KEY), "quarantine": rejected(judged)}
+            tables = {"beats": flat_layout(accepted(checked), *LINE_KEY), "quarantine": rejected(checked)}
             writes = [
                 partial(rows.write.parquet, f"{self.folder}/{name}/batch_id={batch_id}", mode="overwrite")
                 for name, rows in tables.items()
             ]
-            run_together(judged.sparkSession, writes)
+            run_together(checked.sparkSession, writes)
         finally:
-            judged.unpersist()
+            checked.unpersist()
 
 
 class DailyDistribution(StreamJob):

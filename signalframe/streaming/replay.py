@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from signalframe.sources.files import Files, count_input_files
 
 REPLAY_BATCHES = 3
+# Bounds a micro-batch, and with it the work that a stop can cost.
+MAX_FILES_PER_CORE = 4
 
 
 def watch_folder(
@@ -24,16 +26,16 @@ def watch_folder(
 def replay_table(
     spark: SparkSession, path: str, schema: str, staging: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A stored table as a stream of about ``batches`` micro-batches.
+    """A stored table as a stream of about ``batches`` micro-batches, or more if it is large.
 
     A micro-batch consists of whole files. A table with enough files is read where it lies. One with
     fewer is first cut into more, in ``staging``, which a restart reuses.
     """
     table = spark.read.schema(schema).parquet(path)
-    n_files = count_input_files(table)
+    n_files, cores = count_input_files(table), spark.sparkContext.defaultParallelism
     if n_files < max(batches, 2):
         if not Files(spark).is_committed(staging):
-            per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
+            per_file = math.ceil(table.count() / (batches * cores))
             table.write.option("maxRecordsPerFile", per_file).parquet(staging, mode="overwrite")
         path, n_files = staging, count_input_files(spark.read.schema(schema).parquet(staging))
-    return watch_folder(spark, path, schema, files_per_batch=math.ceil(n_files / batches))
+    return watch_folder(spark, path, schema, min(math.ceil(n_files / batches), MAX_FILES_PER_CORE * cores))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.datasets import SEED, check_names
-from signalframe.functions.arrays import top_class
+from signalframe.functions.arrays import all_finite, evaluated_once, top_class
 from signalframe.operators import metrics
 from signalframe.operators.fusion import LATE, late_weight_report
 from signalframe.operators.run_logs import side_by_side
@@ -76,8 +76,7 @@ class Experiment:
         """
         keys = self.corpus.keys
         with scratch_folder(self.spark, "examples") as folder:
-            featured = recipe.examples(spread(self.corpus.split("train"), *keys))
-            examples = materialize(featured.select(*keys, *MODEL_KEY, "label", "features"), folder)
+            examples = materialize(self._examples(recipe), folder)
             weights = self.corpus.class_weights(examples)
             for dataset in self.corpus.n_classes:
                 if dataset not in weights or (weights[dataset] > 0).sum() < min_classes:
@@ -134,6 +133,13 @@ class Experiment:
         tests = self.test_metrics().join(kept, list(MODEL_KEY), "left").withColumn("phase", F.lit("test"))
         return epochs.unionByName(tests, allowMissingColumns=True)
 
+    def _examples(self, recipe: Recipe) -> DataFrame:
+        """The training examples, less any whose signal is so large that a frozen network overflows."""
+        keys = self.corpus.keys
+        featured = recipe.examples(spread(self.corpus.split("train"), *keys))
+        features = evaluated_once(F.col("features")).alias("features")
+        return featured.select(*keys, *MODEL_KEY, "label", features).where(all_finite("features"))
+
     def _save_history(self, fits: dict[Key, Fit]) -> None:
         replace_partitions(history(self.spark, fits), f"{self.folder}/history", *MODEL_KEY)
 

@@ -219,7 +219,9 @@ class _Replica:
         run.backward(score_gradient(probabilities, labels, weights / weights.sum()).astype(np.float32))
         for name, gradient in run.gradients.items():
             self._gradients[name][...] = gradient
-        self._parameters -= self._moments.step(self._gradient, self._learning_rate())
+        # One signal that overflows 32-bit floats must not ruin the parameters for good.
+        if np.isfinite(self._gradient @ self._gradient):
+            self._parameters -= self._moments.step(self._gradient, self._learning_rate())
         self.n_records += len(labels)
         return tally
 

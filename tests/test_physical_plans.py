@@ -4,13 +4,14 @@ import re
 
 import pytest
 
+from signalframe import runtime
 from signalframe.operators.batches import split_batches
 from signalframe.operators.sampling import reduced_variant, validation_split
-from signalframe.plans import feeding, fusion, ingest, profiles, runs, sampling, scoring, spectra
+from signalframe.plans import feeding, fusion, ingest, profiles, runs, runs_sql, sampling, scoring, spectra
 from signalframe.plans.inputs import read_usable_beats
 from signalframe.sources.prepared_store import PreparedStore
 from signalframe.sources.tables import read_table
-from tests.helpers import physical_plan, settings
+from tests.helpers import assert_same_table, physical_plan, run_sql, settings
 
 
 @pytest.fixture(autouse=True)
@@ -81,5 +82,18 @@ def test_records_are_numbered_within_buckets_never_within_whole_groups(spark, ti
         assert "_bucket" in window
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [(runs.cross_entropy, runs_sql.CROSS_ENTROPY), (runs.learning_curves, runs_sql.LEARNING_CURVES)],
+    ids=["cross_entropy", "learning_curves"],
+)
+def test_the_log_is_read_once_even_with_a_salted_join(spark, awkward_data, monkeypatch, job, sql):
+    monkeypatch.setattr(runtime, "SMALL_TABLE_BYTES", 0)
+    result = job(spark, awkward_data)
+    assert_same_table(result.toArrow(), run_sql(awkward_data, sql))
+    executed = physical_plan(result).partition("== Initial Plan ==")[0]
+    assert "_salt" in executed and len(re.findall("FileScan.*logits", executed)) == 1
+
+
 def test_a_peek_is_limited_in_each_task(spark, tiny_data):
     assert re.search("WindowGroupLimit.*Partial", physical_plan(feeding.peek_batch(spark, tiny_data)))

@@ -1,4 +1,4 @@
-"""Training from end to end, judged on held-out beats."""
+"""Training from end to end, measured on held-out beats."""
 
 import numpy as np
 import pytest
@@ -85,6 +85,17 @@ def test_without_two_training_classes_there_are_no_predictions(spark, tiny_data,
         assert experiment.run(recipe).isEmpty()
 
 
+@pytest.mark.parametrize("name", ["raw", "late"])
+def test_a_signal_that_overflows_the_network_does_not_ruin_training(spark, tiny_data, tmp_path, name):
+    corpus = tones(spark, {"ptbdb": [20, 20]})
+    huge = F.when(F.col("beat_id") == 0, F.array_repeat(F.lit(3e38).cast("float"), 187))
+    beats = corpus.beats.withColumn("signal", huge.otherwise(F.col("signal")))
+    recipe = recipe_for(name, ModelStore(spark, f"{tiny_data}/model_tensors.parquet"), ["ptbdb"])
+    experiment = Experiment(Corpus(beats, corpus.keys, {"ptbdb": 2}), str(tmp_path))
+    (fit,) = experiment.fit(recipe, epochs=2).values()
+    assert fit.tensors and all(np.isfinite(values).all() for values in fit.tensors.values())
+
+
 def test_unknown_names_and_missing_networks_are_rejected(spark, tiny_data, tmp_path):
     with pytest.raises(ValueError, match="unknown model 'forest'"):
         training.train_model(spark, tiny_data, "forest")
