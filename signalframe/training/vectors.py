@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,11 @@ def to_vector(tensors: Tensors) -> np.ndarray:
 
 def to_tensors(vector: np.ndarray, shapes: dict[str, tuple[int, ...]]) -> Tensors:
     """Tensors that are views of the vector, so that they follow changes to it."""
-    ends = np.cumsum([np.prod(shape) for shape in shapes.values()])
-    parts = np.split(vector, ends[:-1])
-    return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
+    tensors, start = {}, 0
+    for name, shape in shapes.items():
+        end = start + math.prod(shape)
+        tensors[name], start = vector[start:end].reshape(shape), end
+    return tensors
 
 
 def to_bytes(values: np.ndarray) -> memoryview:
