@@ -16,10 +16,11 @@ from signalframe.datasets import SIGNAL_LENGTH
 from signalframe.operators.scores import with_both_logits
 from signalframe.plans.inputs import read_corpus, read_listed_beats, saved_models
 from signalframe.runtime import work_folder
+from signalframe.sources.model_store import ModelKey
 from signalframe.sources.tables import local_table, read_table
 from signalframe.training.corpus import Corpus
 from signalframe.training.experiment import Experiment
-from signalframe.training.newton import HeadFit, Key, Objective
+from signalframe.training.newton import HeadFit, Objective
 from signalframe.training.recipes import ClassifierRecipe, FeatureFusionRecipe, LateFusionRecipe, Recipe
 
 logger = logging.getLogger(__name__)
@@ -83,7 +84,7 @@ def _stored_feature_recipe(
     return FeatureFusionRecipe(models, lambda fusion, beats: fusion.pair_stored(beats, view_features), goal)
 
 
-def _fit(corpus: Corpus, recipe: Recipe, output_dir: str | None) -> dict[Key, HeadFit]:
+def _fit(corpus: Corpus, recipe: Recipe, output_dir: str | None) -> dict[ModelKey, HeadFit]:
     experiment = Experiment(corpus, output_dir or work_folder(corpus.beats.sparkSession, "fit"))
     fits = experiment.fit(recipe)
     for key, fit in fits.items():
@@ -97,7 +98,7 @@ def _outcome(fit: HeadFit) -> tuple[int, float]:
     return fit.epochs[-1]["train"].n_records, fit.objective
 
 
-def _layer_report(spark: SparkSession, fits: dict[Key, HeadFit]) -> DataFrame:
+def _layer_report(spark: SparkSession, fits: dict[ModelKey, HeadFit]) -> DataFrame:
     """Every weight of the fitted output layers; the bias is the weight of a last feature that is always 1."""
     weights = [
         (*key, *place, weight, *_outcome(fit))

@@ -95,16 +95,22 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small_table(stored) else stored
 
 
+def try_broadcast(rows: DataFrame, max_rows: int) -> DataFrame | None:
+    """Compute a narrow table now, once, and mark it for broadcast; None if it has over ``max_rows``."""
+    head = rows.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
 def computed_lookup(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Prepare a narrow, derived table, such as one row per class, for joins.
 
-    Within ``max_rows`` it is computed now, once, and marked for broadcast, so the other side is
-    not shuffled however skewed its keys are. A larger table is returned for an ordinary join.
+    Within ``max_rows`` it is broadcast, so the other side is not shuffled however skewed its keys
+    are. A larger table is returned for an ordinary join.
     """
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    small = try_broadcast(rows, max_rows)
+    return rows if small is None else small
 
 
 def collect_small(rows: DataFrame, what: str, max_rows: int = SMALL_TABLE_ROWS) -> list[Row]:

@@ -34,6 +34,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def is_file(self, path: str) -> bool:
+        """Whether a file, and not a folder, is there."""
+        system, location = self._locate(path)
+        return system.isFile(location)
+
     def check_input(self, path: str) -> None:
         """Raise an error, naming the path, unless it exists and Spark can see every file under it.
 

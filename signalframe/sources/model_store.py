@@ -16,8 +16,9 @@ from signalframe.sources.tables import SCHEMAS, local_table, read_stored, replac
 MAX_LOADED_VALUES = 64 * 2**20
 
 Tensors = dict[str, np.ndarray]
-# The tensors of each (dataset, model name).
-Models = dict[tuple[str, str], Tensors]
+# A dataset and a model name.
+ModelKey = tuple[str, str]
+Models = dict[ModelKey, Tensors]
 
 
 class MissingModelError(LookupError):

@@ -28,14 +28,15 @@ def replay_table(
 ) -> DataFrame:
     """A stored table as a stream of about ``batches`` micro-batches, or more if it is large.
 
-    A micro-batch consists of whole files. A table with enough files is read where it lies. One with
-    fewer is first cut into more, in ``staging``, which a restart reuses.
+    A micro-batch consists of whole files. A folder is read where it lies, so a restart also finds
+    files that were added since. A single file is first cut into several in ``staging``, once.
     """
-    table = spark.read.schema(schema).parquet(path)
-    n_files, cores = count_input_files(table), spark.sparkContext.defaultParallelism
-    if n_files < max(batches, 2):
-        if not Files(spark).is_committed(staging):
+    files, reader, cores = Files(spark), spark.read.schema(schema), spark.sparkContext.defaultParallelism
+    if files.is_file(path):
+        if not files.is_committed(staging):
+            table = reader.parquet(path)
             per_file = math.ceil(table.count() / (batches * cores))
             table.write.option("maxRecordsPerFile", per_file).parquet(staging, mode="overwrite")
-        path, n_files = staging, count_input_files(spark.read.schema(schema).parquet(staging))
-    return watch_folder(spark, path, schema, min(math.ceil(n_files / batches), MAX_FILES_PER_CORE * cores))
+        path = staging
+    per_batch = math.ceil(count_input_files(reader.parquet(path)) / batches)
+    return watch_folder(spark, path, schema, min(per_batch, MAX_FILES_PER_CORE * cores))

@@ -10,9 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from signalframe.operators import metrics
 from signalframe.operators.run_logs import EPOCH_KEY, WORD_KEY, kept_epochs, logged_cells
+from signalframe.runtime import try_broadcast
 from signalframe.sources.keyed_table import KeyedTable
 from signalframe.streaming.job import DISK_STATE_SETTINGS, StreamJob
 
+# With more changed report rows, all are recomputed: a shuffled join would put a large run in one task.
+MAX_TOUCHED_KEYS = 1_000_000
+
 EPOCH_SCHEMA = "run_id bigint, epoch int, phase string"
 WORD_SCHEMA = f"{EPOCH_SCHEMA}, label int, prediction int, batch_group bigint, slot_group int"
 
@@ -42,7 +46,8 @@ class _ConfusionReport(StreamJob):
 
     def _update(self, changed: DataFrame, batch_id: int) -> None:
         self._cells.upsert(changed, batch_id)
-        touched = self._cells.changes(batch_id).select(self._report.keys)
+        keys = self._cells.changes(batch_id).select(self._report.keys).distinct()
+        touched = try_broadcast(keys, MAX_TOUCHED_KEYS)
         self._report.upsert(self._summarize(self._cells.read(matching=touched)), batch_id)
 
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from signalframe.datasets import SEED, check_names
@@ -21,10 +22,9 @@ from signalframe.operators.fusion import LATE, late_weight_report
 from signalframe.operators.run_logs import side_by_side
 from signalframe.operators.sampling import validation_split
 from signalframe.runtime import collect_small, materialize, run_together, scratch_folder, spread
-from signalframe.sources.model_store import ModelStore
+from signalframe.sources.model_store import ModelKey, ModelStore
 from signalframe.sources.tables import local_table, read_stored, replace_partitions
 from signalframe.training.corpus import Corpus
-from signalframe.training.newton import Key
 from signalframe.training.progress import Fit, history
 from signalframe.training.recipes import Recipe, TrainingSet
 
@@ -58,22 +58,26 @@ class Experiment:
             datasets = sorted({dataset for dataset, _ in self.train(recipe, "validate" in modes, epochs)})
         return self.test(recipe, datasets) if "test" in modes else None
 
-    def train(self, recipe: Recipe, validate: bool = True, epochs: int | None = None) -> dict[Key, Fit]:
+    def train(self, recipe: Recipe, validate: bool = True, epochs: int | None = None) -> dict[ModelKey, Fit]:
         """Fit and save the recipe's models. Datasets with fewer than two training classes get none."""
         fits = self.fit(recipe, validate, epochs, min_classes=2)
-        if fits:
-            run_together(self.spark, [lambda: self.save(fits), lambda: self._save_history(fits)])
-        if fits and LATE in recipe.names:
+        if not fits:
+            return fits
+        writes = (self.save, self._save_history, self._forget_tests)
+        run_together(self.spark, [partial(write, fits) for write in writes])
+        if LATE in recipe.names:
             _log_rows("late fusion weight", self.late_weights())
         return fits
 
     def fit(
         self, recipe: Recipe, validate: bool = False, epochs: int | None = None, min_classes: int = 1
-    ) -> dict[Key, Fit]:
+    ) -> dict[ModelKey, Fit]:
         """Fit the recipe's models to the training split without saving anything.
 
         The features are computed once and stored, so frozen networks never run a second time.
         """
+        if epochs is not None and epochs < 1:
+            raise ValueError(f"the number of epochs must be positive, got {epochs}")
         keys = self.corpus.keys
         with scratch_folder(self.spark, "examples") as folder:
             examples = materialize(self._examples(recipe), folder)
@@ -91,7 +95,7 @@ class Experiment:
                 examples = examples.withColumn("phase", F.lit("train"))
             return recipe.fit(TrainingSet(examples, keys, weights, epochs, self.seed))
 
-    def save(self, fits: dict[Key, Fit]) -> None:
+    def save(self, fits: dict[ModelKey, Fit]) -> None:
         """Save the kept epoch of each fit."""
         self.models.save({key: fit.tensors for key, fit in fits.items()})
 
@@ -104,9 +108,7 @@ class Experiment:
             scored.select(*keys, *MODEL_KEY, "label", top_class("scores").alias("prediction")),
             f"{self.folder}/predictions/{'_'.join(recipe.names)}",
         )
-        results = _log_rows("test", metrics.evaluate(predictions, MODEL_KEY))
-        table = local_table(self.spark, results, METRICS_SCHEMA)
-        replace_partitions(table, f"{self.folder}/test_metrics", *MODEL_KEY)
+        self._save_tests(_log_rows("test", metrics.evaluate(predictions, MODEL_KEY)))
         return predictions
 
     def history(self) -> DataFrame:
@@ -118,8 +120,8 @@ class Experiment:
         return side_by_side(self.history(), [*MODEL_KEY, "epoch", "kept"])
 
     def test_metrics(self) -> DataFrame:
-        """The latest test result of each dataset and model."""
-        return read_stored(self.spark, f"{self.folder}/test_metrics", METRICS_SCHEMA)
+        """The latest test result of each model that has been tested since it was trained."""
+        return read_stored(self.spark, f"{self.folder}/test_metrics", METRICS_SCHEMA).dropna()
 
     def late_weights(self) -> DataFrame:
         """The weights of the saved late-fusion models, as they are and softmaxed over the classes."""
@@ -140,11 +142,19 @@ class Experiment:
         features = evaluated_once(F.col("features")).alias("features")
         return featured.select(*keys, *MODEL_KEY, "label", features).where(all_finite("features"))
 
-    def _save_history(self, fits: dict[Key, Fit]) -> None:
+    def _save_history(self, fits: dict[ModelKey, Fit]) -> None:
         replace_partitions(history(self.spark, fits), f"{self.folder}/history", *MODEL_KEY)
 
+    def _forget_tests(self, fits: dict[ModelKey, Fit]) -> None:
+        """A row without metrics replaces the test result of the model that was there before."""
+        self._save_tests([(*key, None, None, None, None) for key in fits])
+
+    def _save_tests(self, results: Sequence[tuple]) -> None:
+        table = local_table(self.spark, results, METRICS_SCHEMA)
+        replace_partitions(table, f"{self.folder}/test_metrics", *MODEL_KEY)
+
 
-def _log_rows(title: str, report: DataFrame) -> list:
+def _log_rows(title: str, report: DataFrame) -> list[Row]:
     rows = collect_small(report, "report rows")
     for row in rows:
         logger.info("%s: %s", title, row.asDict())

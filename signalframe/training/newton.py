@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from signalframe.functions.matrices import as_matrix, row_groups
+from signalframe.sources.model_store import ModelKey
 from signalframe.training.heads import Head
 from signalframe.training.progress import PHASES, Fit, PhaseResult, measure, score_gradient
 from signalframe.training.sums import Term, sum_terms
@@ -27,8 +28,6 @@ SHORTEST_STEP = 1e-12
 BLOCK_KEY = ("dataset", "model", "phase")
 BLOCK_SCHEMA = "dataset string, model string, phase string, labels binary, features binary"
 
-Key = tuple[str, str]
-
 
 @dataclass(frozen=True)
 class Objective:
@@ -103,8 +102,11 @@ class HeadFit(Fit):
 
 
 def fit_heads(
-    examples: DataFrame, heads: Mapping[Key, Head], class_weights: Mapping[str, np.ndarray], goal: Objective
-) -> dict[Key, HeadFit]:
+    examples: DataFrame,
+    heads: Mapping[ModelKey, Head],
+    class_weights: Mapping[str, np.ndarray],
+    goal: Objective,
+) -> dict[ModelKey, HeadFit]:
     """Fit the head of each (dataset, model) to rows of ``phase``, ``label`` and finite ``features``.
 
     Rows in phase ``valid`` are only measured. ``class_weights`` has each dataset's weights by label.
@@ -132,7 +134,7 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pass_terms(
-    trials: Mapping[Key, np.ndarray],
+    trials: Mapping[ModelKey, np.ndarray],
     class_weights: Mapping[str, np.ndarray],
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Term]:

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.operators import metrics
-from signalframe.sources.model_store import Tensors
+from signalframe.sources.model_store import ModelKey, Tensors
 from signalframe.sources.tables import local_table
 
 PHASES = ("train", "valid")
@@ -75,7 +75,7 @@ class Fit:
             self.kept_epoch, self.tensors = len(self.epochs), tensors
 
 
-def history(spark: SparkSession, fits: Mapping[tuple[str, str], Fit]) -> DataFrame:
+def history(spark: SparkSession, fits: Mapping[ModelKey, Fit]) -> DataFrame:
     """Loss and metrics per dataset, model, epoch and phase; ``kept`` marks the saved epoch."""
     cells = [
         (dataset, model, epoch, phase, epoch == fit.kept_epoch, result.loss, label, prediction, count)

@@ -17,9 +17,9 @@ from signalframe.networks.architectures import NETWORKS, Network, initial_tensor
 from signalframe.operators.fusion import FUSION_MODES, LATE, FeatureFusion, late_scores, projection_shapes
 from signalframe.operators.scoring import with_network_outputs, with_output_scores
 from signalframe.runtime import collect_small
-from signalframe.sources.model_store import Models, ModelStore
+from signalframe.sources.model_store import ModelKey, Models, ModelStore
 from signalframe.training.heads import Head, fusion_head, late_head, linear_head
-from signalframe.training.newton import Key, Objective, fit_heads
+from signalframe.training.newton import Objective, fit_heads
 from signalframe.training.progress import Fit
 from signalframe.training.replicas import train_network
 from signalframe.training.schedules import SCHEDULES
@@ -51,7 +51,7 @@ class Recipe(ABC):
         """One row per beat and model, with ``model`` and the ``features`` that stay fixed in training."""
 
     @abstractmethod
-    def fit(self, data: TrainingSet) -> dict[Key, Fit]:
+    def fit(self, data: TrainingSet) -> dict[ModelKey, Fit]:
         """Fit the models of every dataset that has class weights."""
 
     @abstractmethod
@@ -69,7 +69,7 @@ class NetworkRecipe(Recipe):
     def examples(self, beats: DataFrame) -> DataFrame:
         return beats.withColumns({"model": F.lit(self._network.view), "features": F.col("signal")})
 
-    def fit(self, data: TrainingSet) -> dict[Key, Fit]:
+    def fit(self, data: TrainingSet) -> dict[ModelKey, Fit]:
         view = self._network.view
         schedule = replace(SCHEDULES[view], epochs=data.epochs or SCHEDULES[view].epochs)
         counts = data.examples.where(F.col("phase") == "train").groupBy("dataset").count()
@@ -94,7 +94,7 @@ class HeadRecipe(Recipe):
     def head(self, name: str, n_classes: int) -> Head:
         """The untrained head of one model."""
 
-    def fit(self, data: TrainingSet) -> dict[Key, Fit]:
+    def fit(self, data: TrainingSet) -> dict[ModelKey, Fit]:
         heads = {
             (dataset, name): self.head(name, len(weights))
             for dataset, weights in data.class_weights.items()
@@ -170,7 +170,7 @@ class FeatureFusionRecipe(HeadRecipe):
     def head(self, name: str, n_classes: int) -> Head:
         return fusion_head(name, n_classes)
 
-    def fit(self, data: TrainingSet) -> dict[Key, Fit]:
+    def fit(self, data: TrainingSet) -> dict[ModelKey, Fit]:
         fits = super().fit(data)
         for key, fit in fits.items():
             fit.tensors |= self._projections[key]

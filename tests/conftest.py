@@ -1,5 +1,6 @@
 """Fixtures: one local Spark session, the sample tables, and tables full of awkward rows."""
 
+import contextlib
 import os
 
 import pytest
@@ -13,7 +14,7 @@ JVM_OPTIONS = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedC
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "2g")
@@ -24,8 +25,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that a result which depends on the session's time zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .getOrCreate()
     )
+    # Started outside the repository, the workers cannot import the package, as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("session")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
@@ -36,13 +39,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data():
     """About 1,200 beats: enough to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(os.path.abspath(os.environ["TEST_DATA_DIR"]), "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_data():
     """About 120 beats."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(os.path.abspath(os.environ["TEST_DATA_DIR"]), "sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,8 @@
 
 import io
 import math
+import warnings
+import zipfile
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -69,6 +71,15 @@ def tone(label, rng, noise=0.05):
     return (0.5 + 0.4 * wave + noise * rng.standard_normal(SIGNAL_LENGTH)).astype(np.float32)
 
 
+def zipped(*members, compression=zipfile.ZIP_STORED):
+    """The bytes of a zip archive of (name, content) pairs; names may repeat."""
+    buffer = io.BytesIO()
+    with warnings.catch_warnings(action="ignore"), zipfile.ZipFile(buffer, "w", compression) as archive:
+        for name, content in members:
+            archive.writestr(name, content)
+    return buffer.getvalue()
+
+
 def file_states(folder):
     """Every file under a folder, with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -1,7 +1,6 @@
 """Reading and extracting zip archives. The damaged archives and hostile names are made up."""
 
 import io
-import warnings
 import zipfile
 
 import pyarrow.parquet as pq
@@ -10,15 +9,7 @@ import pytest
 from signalframe.plans.ingest import archive_ingest, parse_csv_lines, unpack_archives
 from signalframe.sources.archives import extract_members, list_members, member_lines, read_zip_folder
 from signalframe.sources.tables import local_table
-from tests.helpers import file_states, sorted_rows
-
-
-def zipped(*members, compression=zipfile.ZIP_STORED):
-    buffer = io.BytesIO()
-    with warnings.catch_warnings(action="ignore"), zipfile.ZipFile(buffer, "w", compression) as archive:
-        for name, content in members:
-            archive.writestr(name, content)
-    return buffer.getvalue()
+from tests.helpers import file_states, sorted_rows, zipped
 
 
 def archives(spark, *contents):

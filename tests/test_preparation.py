@@ -11,8 +11,7 @@ from signalframe.plans.ingest_sql import UNION_SOURCES
 from signalframe.preparation import Preparation
 from signalframe.sources.prepared_store import PreparedStore
 from signalframe.sources.tables import local_table, read_table
-from tests.helpers import csv_line, file_states, run_sql, sorted_rows
-from tests.test_archives import zipped
+from tests.helpers import csv_line, file_states, run_sql, sorted_rows, zipped
 
 SIZES = {
     "mitbih_train": {0: 20, 1: 20, 2: 3},

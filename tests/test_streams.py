@@ -11,7 +11,7 @@ from signalframe.plans.inputs_sql import LINES
 from signalframe.sources.tables import SCHEMAS, local_table, read_table, table_path
 from signalframe.streaming.beats import LiveClassWeights, LiveSpectrograms
 from signalframe.streaming.lines import DailyDistribution, LineIngest
-from signalframe.streaming.replay import replay_table, watch_folder
+from signalframe.streaming.replay import watch_folder
 from signalframe.streaming.runs import LiveBestEpoch, LiveEpochMetrics
 from signalframe.streaming.scores import LiveLateFusion
 from tests import brute_force
@@ -102,7 +102,9 @@ def test_copies_in_later_batches_count_once(spark, tmp_path):
     assert sorted_rows(epochs) == [(1, 1, 2, 0.5), (1, 2, 4, 0.75), (2, 1, 1, 0)]
 
 
-def test_a_late_row_can_unseat_the_best_epoch(spark, tmp_path):
+@pytest.mark.parametrize("max_touched", [1000, 0])
+def test_a_late_row_can_unseat_the_best_epoch(spark, tmp_path, monkeypatch, max_touched):
+    monkeypatch.setattr("signalframe.streaming.runs.MAX_TOUCHED_KEYS", max_touched)
     job = LiveBestEpoch(spark, str(tmp_path))
     assert sorted_rows(deliver(job, "batch_outputs", EARLY_RECORDS)) == [(1, 2, 1, 1), (2, 1, None, 0)]
     assert sorted_rows(deliver(job, "batch_outputs", LATE_RECORDS)) == [(1, 2, 2, 0.75), (2, 1, None, 0)]
@@ -121,9 +123,10 @@ def test_lines_are_scored_in_several_batches_and_a_rerun_adds_nothing(spark, tin
         assert row[5] == pytest.approx(probabilities.max(), abs=1e-4)
 
 
-def test_a_table_with_enough_files_is_replayed_where_it_lies(spark, tmp_path):
-    beats = local_table(spark, beat_rows(0, [0] * 12), SCHEMAS["beats"])
-    beats.repartition(6).write.parquet(f"{tmp_path}/table")
-    stream = replay_table(spark, f"{tmp_path}/table", SCHEMAS["beats"], f"{tmp_path}/staging")
-    assert LiveSpectrograms(spark, f"{tmp_path}/job").catch_up(stream).count() == 12
-    assert not (tmp_path / "staging").exists()
+def test_replaying_a_growing_folder_takes_in_each_file_once(spark, tmp_path):
+    for first_id, n_files in ((0, 1), (6, 5)):
+        beats = local_table(spark, beat_rows(first_id, [0] * 6), SCHEMAS["beats"])
+        beats.repartition(n_files).write.parquet(table_path(tmp_path, "beats"), mode="append")
+        summaries = streams.stream_spectrograms(spark, str(tmp_path), f"{tmp_path}/out")
+        assert sorted(row.beat_id for row in summaries.collect()) == list(range(first_id + 6))
+    assert not list(tmp_path.glob("out/*/replay"))

@@ -64,6 +64,8 @@ def test_modes_train_first_and_test_later(spark, tmp_path):
     assert history == [(1, "train", 30, False), (2, "train", 30, True)]
     assert experiment.run(classifier(experiment), ["test"]).count() == 30
     assert experiment.test_metrics().first().mcc == 1
+    experiment.run(classifier(experiment), ["train"], epochs=1)
+    assert experiment.test_metrics().isEmpty()
 
 
 def test_test_beats_and_partitioning_do_not_affect_the_model(spark, tmp_path):
