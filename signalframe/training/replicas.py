@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.datasets import SEED
@@ -27,6 +27,7 @@ from signalframe.functions.matrices import as_matrix, retain_freed_memory
 from signalframe.networks.architectures import Network, initial_tensors
 from signalframe.networks.layers import Pass
 from signalframe.runtime import materialize, scratch_folder
+from signalframe.sources.tables import local_table
 from signalframe.training.progress import Fit, PhaseResult, measure, score_gradient
 from signalframe.training.schedules import Moments, Schedule
 from signalframe.training.sums import Sums, Term, sum_terms
@@ -70,9 +71,7 @@ def train_network(
     """
     spark = examples.sparkSession
     teams = _form_teams(network, class_weights, sizes, spark.sparkContext.defaultParallelism, schedule, seed)
-    wave = F.pmod(random_long(keys, "wave", seed), _per_team(teams, "n_waves"))
-    wave = F.when(F.col("phase") == "train", wave).otherwise(VALIDATION_WAVE)
-    waved = examples.select(*keys, "dataset", "label", "features", wave.alias("wave"))
+    waved = _assign_waves(examples, keys, teams, seed)
     with scratch_folder(spark, "waves") as folder:
         stored = materialize(waved.hint("rebalance", "wave"), folder, partition_by=["wave"])
         return _Trainer(network, schedule, stored, keys, teams, seed).run()
@@ -98,9 +97,14 @@ def _form_teams(
     return teams
 
 
-def _per_team(teams: Mapping[str, _Team], attribute: str) -> Column:
-    entries = [F.lit(item) for dataset, team in teams.items() for item in (dataset, getattr(team, attribute))]
-    return F.create_map(*entries)[F.col("dataset")]
+def _assign_waves(examples: DataFrame, keys: Sequence[str], teams: dict[str, _Team], seed: int) -> DataFrame:
+    """Give each row its ``wave``, and the range of replicas that it can be dealt to."""
+    ranges = [(dataset, team.first_replica, team.n_replicas, team.n_waves) for dataset, team in teams.items()]
+    schema = "dataset string, first_replica int, n_replicas int, n_waves int"
+    rows = examples.join(F.broadcast(local_table(examples.sparkSession, ranges, schema)), "dataset")
+    drawn = F.pmod(random_long(keys, "wave", seed), "n_waves")
+    wave = F.when(F.col("phase") == "train", drawn).otherwise(VALIDATION_WAVE).alias("wave")
+    return rows.select(*keys, "dataset", "label", "features", "first_replica", "n_replicas", wave)
 
 
 @dataclass
@@ -130,12 +134,13 @@ class _Trainer:
     def _run_wave(self, epoch: int, wave: int, validate: bool) -> Sums:
         n_replicas = sum(team.n_replicas for team in self.teams.values())
         draw = random_long(self.keys, f"epoch {epoch}", self.seed)
-        replica = _per_team(self.teams, "first_replica") + F.pmod(draw, _per_team(self.teams, "n_replicas"))
+        waves = f"{wave}, {VALIDATION_WAVE}" if validate else wave
         dealt = (
-            self.examples.where(F.col("wave").isin([wave, VALIDATION_WAVE] if validate else [wave]))
-            .repartitionById(n_replicas, replica.cast("int"))
-            .sortWithinPartitions(draw, *self.keys)
-            .select("dataset", "label", "features", (F.col("wave") == wave).alias("trains"))
+            self.examples.where(f"wave IN ({waves})")
+            .withColumn("draw", draw)
+            .repartitionById(n_replicas, F.expr("int(first_replica + pmod(draw, n_replicas))"))
+            .sortWithinPartitions("draw", *self.keys)
+            .selectExpr("dataset", "label", "features", f"wave <> {VALIDATION_WAVE} AS trains")
         )
         # A broadcast holds plain values only, as executors need not have this package's classes.
         shared = dealt.sparkSession.sparkContext.broadcast({d: vars(team) for d, team in self.teams.items()})
