@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, prepare raw files, or train and test a model."""
+"""The command line: prepare and export raw files, train and test models, and run ready-made jobs."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.datasets import DATASET_NAMES, DATASETS, HOLDOUT_RATIO, SEED
+from signalframe.export import export_tables
 from signalframe.plans import (
     feeding,
     fitting,
@@ -97,6 +98,10 @@ def _parser() -> argparse.ArgumentParser:
     prepare.add_argument("--seed", type=int, default=SEED)
     prepare.add_argument("--overwrite", action="store_true", help="prepare finished datasets again")
 
+    export = add_command("export", _export)
+    export.add_argument("prepared", help="a folder that 'prepare' has filled")
+    export.add_argument("data", help="the data folder that gets the two tables")
+
     train = add_command("train", _train)
     train.add_argument("model", choices=MODEL_NAMES)
     source = train.add_mutually_exclusive_group(required=True)
@@ -151,6 +156,11 @@ def _prepare(arguments: argparse.Namespace) -> None:
     stored_class_sizes(store).orderBy("dataset", "split", "variant", "label").show(SHOWN_ROWS)
 
 
+def _export(arguments: argparse.Namespace) -> None:
+    """Write prepared data as the beats and class_names tables that the jobs read."""
+    export_tables(PreparedStore(_session(), arguments.prepared), arguments.data)
+
+
 def _train(arguments: argparse.Namespace) -> None:
     """Train, validate or test a model."""
     spark = _session()

@@ -31,25 +31,47 @@ class Table(NamedTuple):
 
 @dataclass(frozen=True)
 class Dataset:
-    """How a dataset is delivered.
+    """A dataset's classes, and how it is delivered.
 
-    ``sources`` maps each source name (a file name up to its first dot) to the split that such
-    files hold, or to None if their lines are pooled and then split at random.
+    ``classes`` maps class codes to names, in label order. ``sources`` maps each source name (a file
+    name up to its first dot) to the split that such files hold, or to None if their lines are pooled
+    and then split at random.
     """
 
     name: str
-    n_classes: int
+    classes: Mapping[str, str]
     sources: Mapping[str, str | None]
     variants: tuple[str, ...] = ("full",)
 
+    @property
+    def n_classes(self) -> int:
+        """The number of classes; labels count from 0."""
+        return len(self.classes)
+
     @property
     def tables(self) -> list[Table]:
         """The tables that preparing this dataset writes."""
         return [Table(self.name, split, variant) for split in SPLITS for variant in self.variants]
 
 
-MITBIH = Dataset("mitbih", 5, {"mitbih_train": "train", "mitbih_test": "test"}, ("full", "reduced"))
-PTBDB = Dataset("ptbdb", 2, {"ptbdb_normal": None, "ptbdb_abnormal": None})
+# The beat classes and file names of the two public ECG datasets.
+MITBIH = Dataset(
+    name="mitbih",
+    classes={
+        "N": "Normal",
+        "S": "Supraventricular beats",
+        "V": "Ventricular beats",
+        "F": "Fusion beats",
+        "Q": "Unclassified beats",
+    },
+    sources={"mitbih_train": "train", "mitbih_test": "test"},
+    variants=("full", "reduced"),
+)
+PTBDB = Dataset(
+    name="ptbdb",
+    classes={"N": "Normal", "A": "Abnormal"},
+    sources={"ptbdb_normal": None, "ptbdb_abnormal": None},
+)
 DATASETS = (MITBIH, PTBDB)
 DATASET_NAMES = tuple(dataset.name for dataset in DATASETS)
 REDUCIBLE = tuple(dataset.name for dataset in DATASETS if "reduced" in dataset.variants)

@@ -14,7 +14,7 @@ from signalframe.datasets import DATASETS, HOLDOUT_RATIO, SEED, Dataset, Table
 from signalframe.functions import naming
 from signalframe.operators.beats import flat_layout
 from signalframe.operators.classes import TABLE_KEY, class_sizes, with_weights
-from signalframe.operators.lines import LINE_KEY, from_sources, check_lines
+from signalframe.operators.lines import LINE_KEY, check_lines, from_sources
 from signalframe.operators.sampling import random_split, reduced_variant
 from signalframe.runtime import collect_small, materialize, run_together, scratch_folder
 from signalframe.sources.archives import list_members, member_lines

@@ -51,6 +51,11 @@ class PreparedStore:
         """The samples and labels of all tables, with their dataset, split and variant."""
         return read_stored(self.spark, f"{self.root}/tables", TABLES_SCHEMA).fillna("")
 
+    def located_rows(self) -> DataFrame:
+        """The rows of all tables, each with the ``file`` that holds it and its ``row_index`` there."""
+        rows = self.spark.read.schema(TABLES_SCHEMA).parquet(f"{self.root}/tables")
+        return rows.selectExpr("*", "_metadata.file_path AS file", "_metadata.row_index")
+
     def write_weights(self, dataset: str, weights: DataFrame) -> None:
         """Replace a dataset's class weights by its rows in ``weights``, which has one per class."""
         own = weights.where(F.col("dataset") == dataset).select("label", "n_records", "weight")

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from signalframe.cli import jobs, main
-from tests.helpers import tone
+from signalframe.plans.feeding import feed_hybrid_batches
+from signalframe.sources.tables import read_table
+from tests.helpers import sorted_rows, tone
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -23,17 +25,27 @@ def test_a_job_result_is_shown_or_stored(spark, tiny_data, tmp_path, capsys):
         main(["run", "class_cap", tiny_data, "--output", str(tmp_path)])
 
 
-def test_prepare_then_train(spark, tmp_path):
+@pytest.fixture(scope="module")
+def prepared(spark, tmp_path_factory):
+    raw, output = tmp_path_factory.mktemp("raw"), str(tmp_path_factory.mktemp("prepared"))
     rng = np.random.default_rng(0)
-    (tmp_path / "raw").mkdir()
     for label, source in enumerate(["ptbdb_normal", "ptbdb_abnormal"]):
-        beats = [[*tone(label, rng), label] for _ in range(30)]
-        np.savetxt(tmp_path / "raw" / f"{source}.csv", beats, delimiter=",")
-    raw, prepared, study = (str(tmp_path / name) for name in ("raw", "prepared", "study"))
-    train = ["train", "spectrogram_classifier", "--prepared", prepared, "--output", study]
+        np.savetxt(raw / f"{source}.csv", [[*tone(label, rng), label] for _ in range(30)], delimiter=",")
+    main(["prepare", str(raw), output, "--datasets", "ptbdb"])
+    return output
 
-    main(["prepare", raw, prepared, "--datasets", "ptbdb"])
+
+def test_training_on_prepared_tables(spark, prepared, tmp_path):
+    train = ["train", "spectrogram_classifier", "--prepared", prepared, "--output", str(tmp_path)]
     with pytest.raises(FileNotFoundError, match="mitbih has not been prepared"):
         main(train)
     main([*train, "--datasets", "ptbdb"])
-    assert spark.read.parquet(f"{study}/test_metrics").first().accuracy == 1
+    assert spark.read.parquet(f"{tmp_path}/test_metrics").first().accuracy == 1
+
+
+def test_exported_tables_feed_the_other_jobs(spark, prepared, tiny_data, tmp_path):
+    main(["export", prepared, str(tmp_path)])
+    slots = feed_hybrid_batches(spark, str(tmp_path)).toPandas()
+    assert slots.beat_id.is_unique and slots.label.value_counts().to_dict() == {0: 30, 1: 30}
+    exported, given = (read_table(spark, folder, "class_names") for folder in (str(tmp_path), tiny_data))
+    assert sorted_rows(exported) == sorted_rows(given)
