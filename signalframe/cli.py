@@ -32,7 +32,7 @@ from signalframe.sources.model_store import ModelStore
 from signalframe.sources.prepared_store import PreparedStore
 from signalframe.training.corpus import Corpus
 from signalframe.training.experiment import MODES, Experiment
-from signalframe.training.recipes import MODEL_NAMES, recipe_for
+from signalframe.training.recipes import TRAINABLE_MODELS, recipe_for
 
 JOB_MODULES = (
     ingest,
@@ -103,12 +103,12 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("data", help="the data folder that gets the two tables")
 
     train = add_command("train", _train)
-    train.add_argument("model", choices=MODEL_NAMES)
+    train.add_argument("model", choices=TRAINABLE_MODELS)
     source = train.add_mutually_exclusive_group(required=True)
     source.add_argument("--prepared", help="a folder that 'prepare' has filled")
     source.add_argument("--data", help="a folder with the beats and class_names tables")
     train.add_argument("--output", required=True, help="the folder for models, curves and test results")
-    train.add_argument("--pretrained", help="the model table with the two networks that fusion builds on")
+    train.add_argument("--pretrained", help="the model table with the networks and projections for fusion")
     train.add_argument("--datasets", nargs="+", help="by default, all")
     train.add_argument("--reduce", action="store_true", help="use the class-capped variant, unweighted")
     train.add_argument("--modes", nargs="+", choices=MODES, default=["validate", "test"])
@@ -175,7 +175,7 @@ def _train(arguments: argparse.Namespace) -> None:
         pretrained = ModelStore(spark, arguments.pretrained)
     else:
         pretrained = saved_models(spark, arguments.data) if arguments.data else experiment.models
-    recipe = recipe_for(arguments.model, pretrained, list(corpus.n_classes), arguments.seed)
+    recipe = recipe_for(arguments.model, pretrained, list(corpus.n_classes))
     experiment.run(recipe, arguments.modes, arguments.epochs)
     own = F.col("model").isin(*recipe.names) & F.col("dataset").isin(*corpus.n_classes)
     outcome = experiment.report().where(own).where("kept OR phase = 'test'")

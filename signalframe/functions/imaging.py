@@ -18,28 +18,8 @@ IMAGE_SIZE = 128
 CHANNELS = 3
 IMAGES_PER_CALL = 32
 
-# Red, green and blue of the viridis colour scale at the levels 0, 1/16, ..., 1.
-VIRIDIS = (
-    (68, 1, 84),
-    (72, 24, 106),
-    (71, 45, 123),
-    (66, 64, 134),
-    (59, 82, 139),
-    (51, 99, 141),
-    (44, 114, 142),
-    (38, 130, 142),
-    (33, 145, 140),
-    (31, 160, 136),
-    (40, 174, 128),
-    (63, 188, 115),
-    (94, 201, 98),
-    (132, 212, 75),
-    (173, 220, 48),
-    (216, 226, 25),
-    (253, 231, 37),
-)
-# The colours of smooth images, at the levels 0, 0.25, 0.5, 0.75 and 1.
-COLOUR_STOPS = VIRIDIS[::4]
+# Red, green and blue of the viridis colour scale at the levels 0, 0.25, 0.5, 0.75 and 1.
+COLOUR_STOPS = ((68, 1, 84), (59, 82, 139), (33, 145, 140), (94, 201, 98), (253, 231, 37))
 
 Renderer = Callable[[np.ndarray], np.ndarray]
 

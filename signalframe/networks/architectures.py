@@ -2,47 +2,57 @@
 
 from __future__ import annotations
 
-import math
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
 from signalframe.functions.imaging import CHANNELS, image_tensors
-from signalframe.networks.layers import Pass
+from signalframe.networks import layers
+from signalframe.networks.layers import Tensors
 
 TOKEN_WIDTH = 128
-N_TOKENS = 10
 ATTENTION_HEADS = 8
-ENCODER_LAYERS = 8
-FEED_FORWARD_WIDTH = 64
-ENCODER_DROPOUT = 0.1
+# With six convolutions. Fusion models are made for hidden features of this many tokens.
+USUAL_TOKENS = 10
+# More convolutions would leave nothing of a beat.
+MAX_CONVOLUTIONS = 7
 
 IMAGE_CHANNELS = (CHANNELS, 8, 16, 32, 64)
 IMAGE_HIDDEN_SIZE = 64 * 6 * 6
-IMAGE_DROPOUT = 0.2
 
 Shapes = dict[str, tuple[int, ...]]
 
 
 @dataclass(frozen=True)
 class Network:
-    """A network over one view. ``forward`` maps a batch of inputs to logits and hidden features."""
+    """A network over one view.
+
+    ``shapes`` says which tensors a saved model must have, given the sizes that its tensors show.
+    ``forward`` maps tensors and a batch of inputs to logits and hidden features.
+    """
 
     view: str
     hidden_size: int
-    shapes: Callable[[int], Shapes]
-    output_layer: str
+    shapes: Callable[[Tensors], Shapes]
     to_inputs: Callable[[np.ndarray], np.ndarray]
-    forward: Callable[[Pass, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    forward: Callable[[Tensors, np.ndarray], tuple[np.ndarray, np.ndarray]]
     records_per_pass: int
 
-    def infer(self, tensors: dict[str, np.ndarray], signals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Logits and hidden features of signals, a few at a time so that a pass stays in the CPU cache."""
+    def infer(self, tensors: Tensors, signals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Logits and hidden features of signals, a few at a time so that a pass stays in the CPU cache.
+
+        A record that overflows 32-bit floats is done again in double precision.
+        """
         inputs, step = self.to_inputs(signals), self.records_per_pass
-        outputs = [self.forward(Pass(tensors), inputs[at : at + step]) for at in range(0, len(inputs), step)]
-        logits, hidden = zip(*outputs)
-        return np.concatenate(logits), np.concatenate(hidden)
+        with np.errstate(over="ignore", invalid="ignore"):
+            outputs = [self.forward(tensors, inputs[at : at + step]) for at in range(0, len(inputs), step)]
+        logits, hidden = map(np.concatenate, zip(*outputs))
+        for row in np.flatnonzero(~np.isfinite(logits).all(axis=1) | ~np.isfinite(hidden).all(axis=1)):
+            logits[[row]], hidden[[row]] = self.forward(tensors, inputs[[row]].astype(np.float64))
+        return logits, hidden
 
 
 def layer_shapes(name: str, *weight_shape: int) -> Shapes:
@@ -50,108 +60,86 @@ def layer_shapes(name: str, *weight_shape: int) -> Shapes:
     return {f"{name}.w": weight_shape, f"{name}.b": weight_shape[:1]}
 
 
-def initial_tensors(shapes: Shapes, rng: np.random.Generator) -> dict[str, np.ndarray]:
-    """Untrained tensors: uniform weights scaled to their inputs, neutral norms and zero biases."""
-    tensors = {}
-    for name, shape in shapes.items():
-        if len(shape) == 1:
-            tensors[name] = np.full(shape, name.endswith((".w", ".var")), np.float32)
-        else:
-            # He initialisation keeps the signal's variance through a stack of rectified convolutions.
-            bound = math.sqrt((6 if len(shape) > 2 else 1) / math.prod(shape[1:]))
-            tensors[name] = rng.uniform(-bound, bound, shape).astype(np.float32)
-    return tensors
+def signal_network(heads: int = ATTENTION_HEADS) -> Network:
+    """The convolution and transformer network. Its depths and feed-forward widths are those of its tensors."""
+    if heads < 1 or TOKEN_WIDTH % heads:
+        raise ValueError(f"the number of heads must divide {TOKEN_WIDTH}, got {heads}")
+    forward = partial(_signal_forward, heads)
+    return Network("raw", USUAL_TOKENS * TOKEN_WIDTH, _signal_shapes, np.asarray, forward, records_per_pass=16)
+
+
+def _depth(tensors: Tensors, kind: str) -> int:
+    return len({found[1] for name in tensors if (found := re.match(rf"{kind}([0-9]+)\.", name))})
 
 
-def _signal_shapes(n_classes: int) -> Shapes:
+def _n_outputs(tensors: Tensors, layer: str) -> int:
+    return np.size(tensors.get(f"{layer}.b", ()))
+
+
+def _signal_shapes(tensors: Tensors) -> Shapes:
     shapes = layer_shapes("conv1", TOKEN_WIDTH, 1, 3)
-    for number in range(2, 7):
+    for number in range(2, np.clip(_depth(tensors, "conv"), 2, MAX_CONVOLUTIONS) + 1):
         shapes |= layer_shapes(f"conv{number}", TOKEN_WIDTH, TOKEN_WIDTH, 3)
-    for number in range(1, ENCODER_LAYERS + 1):
+    for number in range(1, max(_depth(tensors, "enc"), 1) + 1):
+        inner_width = _n_outputs(tensors, f"enc{number}.ff1")
         shapes |= layer_shapes(f"enc{number}.qkv", 3 * TOKEN_WIDTH, TOKEN_WIDTH)
         shapes |= layer_shapes(f"enc{number}.out", TOKEN_WIDTH, TOKEN_WIDTH)
         shapes |= layer_shapes(f"enc{number}.norm1", TOKEN_WIDTH)
-        shapes |= layer_shapes(f"enc{number}.ff1", FEED_FORWARD_WIDTH, TOKEN_WIDTH)
-        shapes |= layer_shapes(f"enc{number}.ff2", TOKEN_WIDTH, FEED_FORWARD_WIDTH)
+        shapes |= layer_shapes(f"enc{number}.ff1", inner_width, TOKEN_WIDTH)
+        shapes |= layer_shapes(f"enc{number}.ff2", TOKEN_WIDTH, inner_width)
         shapes |= layer_shapes(f"enc{number}.norm2", TOKEN_WIDTH)
     shapes |= layer_shapes("head.norm1", TOKEN_WIDTH) | layer_shapes("head.fc1", TOKEN_WIDTH, TOKEN_WIDTH)
-    return shapes | layer_shapes("head.norm2", TOKEN_WIDTH) | layer_shapes("head.fc2", n_classes, TOKEN_WIDTH)
-
-
-def _signal_forward(run: Pass, signals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Convolutions make nine tokens; a transformer reads them behind a zero token, which is classified."""
-    x = run.relu(run.convolution("conv1", signals[:, None, None]))
-    x = run.record(np.pad(x, ((0, 0), (0, 0), (0, 0), (1, 1))), lambda dy: dy[..., 1:-1])
-    x = run.relu(run.convolution("conv2", x))
-    for number in range(3, 7):
+    shapes |= layer_shapes("head.norm2", TOKEN_WIDTH)
+    return shapes | layer_shapes("head.fc2", _n_outputs(tensors, "head.fc2"), TOKEN_WIDTH)
+
+
+def _signal_forward(heads: int, tensors: Tensors, signals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Convolutions make tokens; a transformer reads them behind a zero token, which is classified."""
+    convolve, linear, norm = (
+        partial(layer, tensors) for layer in (layers.signal_convolution, layers.linear, layers.layer_norm)
+    )
+    x = layers.leaky_relu(convolve("conv1", signals[:, None, None]))
+    x = layers.leaky_relu(convolve("conv2", np.pad(x, ((0, 0), (0, 0), (0, 0), (1, 1)))))
+    for number in range(3, _depth(tensors, "conv") + 1):
         # The rectifier is monotonic, so pooling before it gives the same values for half the work.
-        x = run.relu(run.max_pool(run.convolution(f"conv{number}", x), axis=3))
+        x = layers.leaky_relu(layers.max_pool(convolve(f"conv{number}", x), axis=3))
 
-    tokens = np.tile(_position_codes().astype(x.dtype), (len(x), 1, 1))
+    tokens = np.tile(_position_codes(x.shape[3] + 1).astype(x.dtype), (len(x), 1, 1))
     tokens[:, 1:] += x[:, 0].swapaxes(1, 2)
-    tokens = run.record(tokens, lambda dy: dy[:, None, 1:].swapaxes(2, 3))
-    for number in range(1, ENCODER_LAYERS + 1):
-        tokens = _encoder_layer(run, f"enc{number}", tokens)
+    for name in (f"enc{number}" for number in range(1, _depth(tensors, "enc") + 1)):
+        attended = layers.attention(linear(f"{name}.qkv", tokens), heads)
+        tokens = norm(f"{name}.norm1", tokens + linear(f"{name}.out", attended))
+        inner = np.maximum(linear(f"{name}.ff1", tokens), 0)
+        tokens = norm(f"{name}.norm2", tokens + linear(f"{name}.ff2", inner))
 
-    x = run.record(tokens[:, :1], lambda dy: np.pad(dy, ((0, 0), (0, N_TOKENS - 1), (0, 0))))
-    x = run.linear("head.fc1", run.layer_norm("head.norm1", x))
-    x = run.linear("head.fc2", run.layer_norm("head.norm2", x))
-    return run.reshape(x, (len(x), -1)), tokens.reshape(len(x), -1)
+    x = linear("head.fc1", norm("head.norm1", tokens[:, :1]))
+    return linear("head.fc2", norm("head.norm2", x))[:, 0], tokens.reshape(len(x), -1)
 
 
-def _position_codes() -> np.ndarray:
-    angles = np.arange(N_TOKENS)[:, None] / 10000 ** (np.arange(0, TOKEN_WIDTH, 2) / TOKEN_WIDTH)
-    return np.stack([np.sin(angles), np.cos(angles)], axis=2).reshape(N_TOKENS, TOKEN_WIDTH)
+def _position_codes(n_tokens: int) -> np.ndarray:
+    angles = np.arange(n_tokens)[:, None] / 10000 ** (np.arange(0, TOKEN_WIDTH, 2) / TOKEN_WIDTH)
+    return np.stack([np.sin(angles), np.cos(angles)], axis=2).reshape(n_tokens, TOKEN_WIDTH)
 
 
-def _encoder_layer(run: Pass, name: str, tokens: np.ndarray) -> np.ndarray:
-    def attend(branch: Pass, x: np.ndarray) -> np.ndarray:
-        x = branch.attention(branch.linear(f"{name}.qkv", x), ATTENTION_HEADS, ENCODER_DROPOUT)
-        return branch.dropout(branch.linear(f"{name}.out", x), ENCODER_DROPOUT)
-
-    def feed_forward(branch: Pass, x: np.ndarray) -> np.ndarray:
-        x = branch.dropout(branch.relu(branch.linear(f"{name}.ff1", x), slope=0), ENCODER_DROPOUT)
-        return branch.dropout(branch.linear(f"{name}.ff2", x), ENCODER_DROPOUT)
-
-    tokens = run.layer_norm(f"{name}.norm1", run.residual(tokens, attend))
-    return run.layer_norm(f"{name}.norm2", run.residual(tokens, feed_forward))
-
-
-def _image_shapes(n_classes: int) -> Shapes:
+def _image_shapes(tensors: Tensors) -> Shapes:
     shapes = {}
     for number, (inputs, outputs) in enumerate(zip(IMAGE_CHANNELS, IMAGE_CHANNELS[1:]), start=1):
         shapes |= layer_shapes(f"conv{number}", outputs, inputs, 3, 3)
         shapes |= {f"bn{number}.{part}": (outputs,) for part in ("w", "b", "mean", "var")}
-    return shapes | layer_shapes("fc", n_classes, IMAGE_HIDDEN_SIZE)
+    return shapes | layer_shapes("fc", _n_outputs(tensors, "fc"), IMAGE_HIDDEN_SIZE)
 
 
-def _image_forward(run: Pass, images: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _image_forward(tensors: Tensors, images: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Four blocks of convolution, rectifier, batch norm and 2 by 2 pooling, then one linear layer."""
     x = images.swapaxes(1, 2)
     for number in range(1, len(IMAGE_CHANNELS)):
-        x = run.image_block(f"conv{number}", f"bn{number}", x)
-    by_channel = run.record(x.swapaxes(1, 2), lambda dy: dy.swapaxes(1, 2))
-    hidden = run.reshape(by_channel, (len(x), 1, -1))
-    logits = run.dropout(run.linear("fc", hidden), IMAGE_DROPOUT)
-    return run.reshape(logits, (len(x), -1)), hidden[:, 0]
-
-
-SIGNAL_NETWORK = Network(
-    view="raw",
-    hidden_size=N_TOKENS * TOKEN_WIDTH,
-    shapes=_signal_shapes,
-    output_layer="head.fc2",
-    to_inputs=np.asarray,
-    forward=_signal_forward,
-    records_per_pass=16,
-)
+        x = layers.image_block(tensors, f"conv{number}", f"bn{number}", x)
+    hidden = x.swapaxes(1, 2).reshape(len(x), 1, -1)
+    return layers.linear(tensors, "fc", hidden)[:, 0], hidden[:, 0]
+
+
+SIGNAL_NETWORK = signal_network()
 IMAGE_NETWORK = Network(
-    view="spec",
-    hidden_size=IMAGE_HIDDEN_SIZE,
-    shapes=_image_shapes,
-    output_layer="fc",
-    to_inputs=image_tensors,
-    forward=_image_forward,
-    records_per_pass=2,
+    "spec", IMAGE_HIDDEN_SIZE, _image_shapes, image_tensors, _image_forward, records_per_pass=2
 )
 NETWORKS = {network.view: network for network in (SIGNAL_NETWORK, IMAGE_NETWORK)}

@@ -1,196 +1,81 @@
-"""The layers of the two networks, applied to one small batch inside a Spark task."""
+"""The layers of the two networks, applied to one small batch inside a Spark task.
+
+Each record is computed on its own, so its result never depends on the rest of the batch.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 LEAKY_SLOPE = 0.01
 NORM_EPSILON = 1e-5
-BATCH_NORM_MOMENTUM = 0.1
 
-Backward = Callable[[np.ndarray], np.ndarray]
+Tensors = dict[str, np.ndarray]
+
+
+def linear(tensors: Tensors, name: str, x: np.ndarray) -> np.ndarray:
+    """``w x + b`` for each token of ``(batch, token, feature)``."""
+    y = x @ tensors[f"{name}.w"].T
+    y += tensors[f"{name}.b"]
+    return y
+
+
+def signal_convolution(tensors: Tensors, name: str, x: np.ndarray) -> np.ndarray:
+    """Unpadded convolution with stride 1 over ``(batch, 1, channel, position)``."""
+    y = _correlate(x, tensors[f"{name}.w"][:, :, None])
+    y += _tiled(tensors[f"{name}.b"], y)
+    return y
+
+
+def max_pool(x: np.ndarray, axis: int) -> np.ndarray:
+    """Maxima of disjoint pairs along one axis; a leftover position is dropped."""
+    even, odd = ((slice(None),) * axis + (slice(first, x.shape[axis] // 2 * 2, 2),) for first in (0, 1))
+    return np.maximum(x[even], x[odd])
 
 
-class Pass:
-    """One pass of a batch through the layers whose parameters are ``tensors``.
+def leaky_relu(x: np.ndarray) -> np.ndarray:
+    """Rectifier that keeps a small share of the negative values."""
+    y = x * LEAKY_SLOPE
+    return np.maximum(x, y, out=y)
 
-    With a random generator it is training step number ``step``: dropout is on, batch norms use and
-    update batch statistics, and every layer notes its derivative for :meth:`backward`. Without one,
-    each record is computed on its own, so its result never depends on the rest of the batch.
+
+def layer_norm(tensors: Tensors, name: str, x: np.ndarray) -> np.ndarray:
+    """Standardise each token of ``(batch, token, feature)``, then scale and shift it."""
+    unit = x - x.mean(axis=2, keepdims=True)
+    variance = np.vecdot(unit, unit)[..., None] / x.shape[2]
+    # Dividing by a variance that has overflowed would hide the overflow behind zeros.
+    unit *= np.where(np.isfinite(variance), 1 / np.sqrt(variance + NORM_EPSILON), np.nan)
+    return unit * tensors[f"{name}.w"] + tensors[f"{name}.b"]
+
+
+def attention(qkv: np.ndarray, heads: int) -> np.ndarray:
+    """Scaled dot-product self-attention over tokens that hold query, key and value end to end."""
+    batch, tokens, _ = qkv.shape
+    query, key, value = qkv.reshape(batch, tokens, 3, heads, -1).transpose(2, 0, 3, 1, 4)
+    scores = query @ key.swapaxes(2, 3) / math.sqrt(query.shape[-1])
+    shares = np.exp(scores - scores.max(axis=3, keepdims=True))
+    shares /= shares.sum(axis=3, keepdims=True)
+    return (shares @ value).swapaxes(1, 2).reshape(batch, tokens, -1)
+
+
+def image_block(tensors: Tensors, convolution: str, norm: str, x: np.ndarray) -> np.ndarray:
+    """Convolution, leaky rectifier, batch norm and 2 by 2 max pooling of ``(batch, row, channel, column)``.
+
+    The steps in between are monotonic, so pooling first spares three quarters of them. A channel whose
+    norm has a negative scale needs its minima instead.
     """
+    weight, bias, mean, variance = (tensors[f"{norm}.{part}"] for part in ("w", "b", "mean", "var"))
+    scale, sign = weight / np.sqrt(variance + NORM_EPSILON), np.copysign(1, weight)
+    x = _correlate(x, tensors[f"{convolution}.w"] * sign[:, None, None, None])
+    x = _per_channel(max_pool(max_pool(x, axis=1), axis=3), sign, tensors[f"{convolution}.b"])
+    return _per_channel(leaky_relu(x), scale, bias - mean * scale)
+
 
-    def __init__(self, tensors: dict[str, np.ndarray], rng: np.random.Generator | None = None, step: int = 1):
-        self.tensors = tensors
-        self.gradients: dict[str, np.ndarray] = {}
-        self._rng, self._step = rng, step
-        self._tape: list[Backward] = []
-
-    def backward(self, gradient: np.ndarray) -> np.ndarray:
-        """Fill ``gradients``, given the gradient of the loss with respect to the last output."""
-        while self._tape:
-            gradient = self._tape.pop()(gradient)
-        return gradient
-
-    def record(self, output: np.ndarray, backward: Backward) -> np.ndarray:
-        """Return a step's output, noting how a gradient flows back through the step."""
-        if self._rng is not None:
-            self._tape.append(backward)
-        return output
-
-    def reshape(self, x: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
-        """The same values in another shape."""
-        return self.record(x.reshape(shape), lambda dy: dy.reshape(x.shape))
-
-    def residual(self, x: np.ndarray, branch: Callable[[Pass, np.ndarray], np.ndarray]) -> np.ndarray:
-        """``x + branch(x)``."""
-        inner = Pass(self.tensors, self._rng, self._step)
-        inner.gradients = self.gradients
-        return self.record(x + branch(inner, x), lambda dy: dy + inner.backward(dy))
-
-    def linear(self, name: str, x: np.ndarray) -> np.ndarray:
-        """``w x + b`` for each token of ``(batch, token, feature)``."""
-        weight = self.tensors[f"{name}.w"]
-
-        def backward(dy):
-            rows = dy.reshape(-1, dy.shape[-1])
-            self._note(name, rows.T @ x.reshape(-1, x.shape[-1]), rows.sum(axis=0))
-            return (rows @ weight).reshape(x.shape)
-
-        y = x @ weight.T if self._rng is None else np.tensordot(x, weight.T, 1)
-        y += self.tensors[f"{name}.b"]
-        return self.record(y, backward)
-
-    def convolution(self, name: str, x: np.ndarray) -> np.ndarray:
-        """Unpadded convolution with stride 1 over ``(batch, row, channel, column)``; a signal is one row."""
-        weight = self.tensors[f"{name}.w"]
-        kernel = weight if weight.ndim == 4 else weight[:, :, None]
-        y, patches = _correlate(x, kernel)
-        y += _tiled(self.tensors[f"{name}.b"], y)
-        is_first = not self._tape
-
-        def backward(dy):
-            outputs, inputs, height, width = kernel.shape
-            products = sum((own @ seen.swapaxes(1, 2)).sum(axis=0) for own, seen in zip(dy, patches))
-            self._note(name, products.reshape(outputs, height, inputs, width).swapaxes(1, 2), _total(dy))
-            if is_first:
-                return None
-            padded = np.pad(dy, [(0, 0), (height - 1,) * 2, (0, 0), (width - 1,) * 2])
-            return _correlate(padded, kernel[:, :, ::-1, ::-1].swapaxes(0, 1))[0]
-
-        return self.record(y, backward)
-
-    def max_pool(self, x: np.ndarray, axis: int) -> np.ndarray:
-        """Maxima of disjoint pairs along one axis; a leftover position is dropped."""
-        even, odd = ((slice(None),) * axis + (slice(first, x.shape[axis] // 2 * 2, 2),) for first in (0, 1))
-
-        def backward(dy):
-            dx = np.zeros_like(x)
-            to_even = dy * (x[even] >= x[odd])
-            dx[even], dx[odd] = to_even, dy - to_even
-            return dx
-
-        return self.record(np.maximum(x[even], x[odd]), backward)
-
-    def relu(self, x: np.ndarray, slope: float = LEAKY_SLOPE) -> np.ndarray:
-        """Rectifier that keeps ``slope`` times the negative values."""
-        y = x * slope
-        return self.record(np.maximum(x, y, out=y), lambda dy: dy * np.maximum(x > 0, x.dtype.type(slope)))
-
-    def dropout(self, x: np.ndarray, rate: float) -> np.ndarray:
-        """Zero a random share of the values in training and scale up the others."""
-        if self._rng is None:
-            return x
-        keep = self._keep_mask(x, rate)
-        return self.record(x * keep, lambda dy: dy * keep)
-
-    def layer_norm(self, name: str, x: np.ndarray) -> np.ndarray:
-        """Standardise each token of ``(batch, token, feature)``, then scale and shift it."""
-        weight, width = self.tensors[f"{name}.w"], x.shape[2]
-        unit = x - x.mean(axis=2, keepdims=True)
-        inverse = 1 / np.sqrt(np.vecdot(unit, unit)[..., None] / width + NORM_EPSILON)
-        unit *= inverse
-
-        def backward(dy):
-            self._note(name, _total(dy * unit), _total(dy))
-            dx = dy * weight * inverse
-            return dx - dx.mean(axis=2, keepdims=True) - unit * (np.vecdot(dx, unit)[..., None] / width)
-
-        return self.record(unit * weight + self.tensors[f"{name}.b"], backward)
-
-    def batch_norm(self, name: str, x: np.ndarray) -> np.ndarray:
-        """Standardise each channel of ``(batch, row, channel, column)``, then scale and shift it."""
-        weight, bias, mean, variance = (self.tensors[f"{name}.{part}"] for part in ("w", "b", "mean", "var"))
-        if self._rng is None:
-            scale = weight / np.sqrt(variance + NORM_EPSILON)
-            return _per_channel(x, scale, bias - mean * scale)
-
-        count = x.size // len(weight)
-        batch_mean = _total(x) / count
-        centred = x - _tiled(batch_mean, x)
-        batch_variance = _total(np.vecdot(centred, centred)) / count
-        # A plain mean over the first steps, so that the placeholder statistics leave no trace.
-        momentum = max(BATCH_NORM_MOMENTUM, 1 / self._step)
-        mean += momentum * (batch_mean - mean)
-        variance += momentum * (batch_variance * count / (count - 1) - variance)
-        inverse = 1 / np.sqrt(batch_variance + NORM_EPSILON)
-
-        def backward(dy):
-            along, total = _total(np.vecdot(dy, centred)) * inverse, _total(dy)
-            self._note(name, along, total)
-            dx = _per_channel(centred, -along * inverse / count, -total / count)
-            dx += dy
-            dx *= _tiled(weight * inverse, x)
-            return dx
-
-        return self.record(_per_channel(centred, weight * inverse, bias), backward)
-
-    def image_block(self, convolution: str, norm: str, x: np.ndarray) -> np.ndarray:
-        """Convolution, leaky rectifier, batch norm and 2 by 2 max pooling."""
-        if self._rng is not None:
-            x = self.batch_norm(norm, self.relu(self.convolution(convolution, x)))
-            return self.max_pool(self.max_pool(x, axis=1), axis=3)
-        # With fixed statistics the steps in between are monotonic, so pooling first spares three
-        # quarters of them. A channel whose norm has a negative scale needs its minima instead.
-        sign = np.copysign(1, self.tensors[f"{norm}.w"])
-        x, _ = _correlate(x, self.tensors[f"{convolution}.w"] * sign[:, None, None, None])
-        x = self.max_pool(self.max_pool(x, axis=1), axis=3)
-        x = _per_channel(x, sign, self.tensors[f"{convolution}.b"])
-        return self.batch_norm(norm, self.relu(x))
-
-    def attention(self, qkv: np.ndarray, heads: int, dropout: float) -> np.ndarray:
-        """Scaled dot-product self-attention over tokens that hold query, key and value end to end."""
-        batch, tokens, _ = qkv.shape
-        query, key, value = qkv.reshape(batch, tokens, 3, heads, -1).transpose(2, 0, 3, 1, 4)
-        scale = 1 / math.sqrt(query.shape[-1])
-        scores = query @ key.swapaxes(2, 3) * scale
-        shares = np.exp(scores - scores.max(axis=3, keepdims=True))
-        shares /= shares.sum(axis=3, keepdims=True)
-        keep = 1 if self._rng is None else self._keep_mask(shares, dropout)
-        kept = shares * keep
-
-        def backward(dy):
-            dy = dy.reshape(batch, tokens, heads, -1).swapaxes(1, 2)
-            weighted = dy @ value.swapaxes(2, 3) * kept
-            dscores = (weighted - shares * weighted.sum(axis=3, keepdims=True)) * scale
-            parts = [dscores @ key, dscores.swapaxes(2, 3) @ query, kept.swapaxes(2, 3) @ dy]
-            return np.stack(parts).transpose(1, 3, 0, 2, 4).reshape(qkv.shape)
-
-        return self.record((kept @ value).swapaxes(1, 2).reshape(batch, tokens, -1), backward)
-
-    def _keep_mask(self, like: np.ndarray, rate: float) -> np.ndarray:
-        return (self._rng.random(like.shape, dtype=np.float32) >= rate) / like.dtype.type(1 - rate)
-
-    def _note(self, name: str, weight: np.ndarray, bias: np.ndarray) -> None:
-        self.gradients[f"{name}.w"] = weight.reshape(self.tensors[f"{name}.w"].shape)
-        self.gradients[f"{name}.b"] = bias
-
-
-def _correlate(x: np.ndarray, kernel: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slide a kernel over ``x`` with one matrix product per output row; also returns the patches.
+def _correlate(x: np.ndarray, kernel: np.ndarray) -> np.ndarray:
+    """Slide a kernel over ``x`` with one matrix product per output row.
 
     Only the column shifts are copied. With rows outermost, the patches of one output row are then
     a contiguous stretch of that copy, and those of the next row overlap it.
@@ -200,12 +85,7 @@ def _correlate(x: np.ndarray, kernel: np.ndarray) -> tuple[np.ndarray, np.ndarra
     shifted = sliding_window_view(x, n_columns, axis=3).copy().reshape(len(x), -1, n_columns)
     per_row = x.shape[2] * width
     patches = sliding_window_view(shifted, height * per_row, axis=1)[:, ::per_row].swapaxes(2, 3)
-    return kernel.swapaxes(1, 2).reshape(len(kernel), -1) @ patches, patches
-
-
-def _total(x: np.ndarray) -> np.ndarray:
-    """One sum per channel or feature, which is the third axis."""
-    return x.sum(axis=(0, 1)).reshape(x.shape[2], -1).sum(axis=1)
+    return kernel.swapaxes(1, 2).reshape(len(kernel), -1) @ patches
 
 
 def _tiled(values: np.ndarray, like: np.ndarray) -> np.ndarray:

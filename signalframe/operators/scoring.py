@@ -99,6 +99,8 @@ def with_output_scores(rows: DataFrame, features: str, models: Models) -> DataFr
 
 def _ready(network: Network, dataset: str, tensors: Tensors) -> Tensors:
     """The checked tensors, with matrices in the memory order that multiplies fastest."""
-    n_classes = len(tensors.get(f"{network.output_layer}.b", ()))
-    check_shapes(f"{dataset}/{network.view}", tensors, network.shapes(n_classes))
+    owner, shapes = f"{dataset}/{network.view}", network.shapes(tensors)
+    check_shapes(owner, tensors, shapes)
+    if unknown := sorted(tensors.keys() - shapes.keys()):
+        raise ValueError(f"model {owner} has unknown tensors: {', '.join(unknown)}")
     return {name: np.asfortranarray(t) if t.ndim == 2 else t for name, t in tensors.items()}

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.functions.arrays import first_difference
-from signalframe.functions.plotting import plot_renderer
 from signalframe.functions.spectral import decibel_spectrogram, decibels
 from signalframe.operators import images, spectra
 from signalframe.plans.inputs import read_finite_beats, read_usable_beats
@@ -50,12 +49,6 @@ def spectrogram_image(spark: SparkSession, data_dir: str, output_dir: str | None
     return images.quarter_colours(images.store_images(_signals(spark, data_dir), path))
 
 
-def plotted_spectrogram_image(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Like :func:`spectrogram_image`, but drawn as a shaded plot inside a white margin."""
-    path = f"{output_dir or work_folder(spark, 'spectra')}/plotted_images"
-    return images.quarter_colours(images.store_images(_signals(spark, data_dir), path, plot_renderer()))
-
-
 def image_tensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each channel of the tensor that the image network takes for a beat.
 

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.datasets import DATASET_NAMES, MITBIH, VIEWS
+from signalframe.datasets import MITBIH
 from signalframe.operators.fusion import LATE
 from signalframe.operators.lines import LINE_KEY
 from signalframe.operators.ranking import with_rank
-from signalframe.plans.inputs import read_archives, read_corpus, read_lines, saved_models
-from signalframe.preparation import Preparation, archive_input
-from signalframe.runtime import run_together, work_folder
+from signalframe.plans.inputs import read_corpus, read_lines, saved_models
+from signalframe.preparation import Preparation
+from signalframe.runtime import work_folder
 from signalframe.sources.prepared_store import PreparedStore
 from signalframe.training.corpus import Corpus
 from signalframe.training.experiment import Experiment
@@ -32,7 +31,7 @@ def train_model(
     modes: Sequence[str] = ("validate", "test"),
     epochs: int | None = None,
 ) -> DataFrame:
-    """Run any of ``MODEL_NAMES`` in the given modes; the other training jobs pass their options on to this.
+    """Run any of ``TRAINABLE_MODELS`` in the given modes; the other jobs pass their options on to this.
 
     Returns the test predictions, or the learning curves if ``test`` is not among the modes.
     """
@@ -63,16 +62,6 @@ def train_reduced_classifier(spark: SparkSession, data_dir: str, output_dir: str
     return numbered.select("label", F.col("rank").alias("pick_no"), "beat_id", "prediction")
 
 
-def train_raw_network(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Train every layer of the convolution and transformer network on raw signals, for 150 epochs."""
-    return train_model(spark, data_dir, "raw", **options).drop("model")
-
-
-def train_image_network(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Train every layer of the convolutional network on spectrogram images, for 30 epochs."""
-    return train_model(spark, data_dir, "spec", **options).drop("model")
-
-
 def train_late_fusion(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Learn the per-class weights that blend the logits of the two frozen networks."""
     return train_model(spark, data_dir, LATE, **options).drop("model")
@@ -92,39 +81,3 @@ def train_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     experiment = Experiment(Corpus.from_prepared(store, [MITBIH.name]), folder)
     predictions = experiment.run(recipe_for("signal_classifier", experiment.models, [MITBIH.name]))
     return predictions.select(*LINE_KEY, "label", "prediction")
-
-
-def run_full_study(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int | None = None
-) -> DataFrame:
-    """Prepare all archives and CSV lines, then train and test both networks and all four fusion models.
-
-    Returns loss and metrics per dataset, model, epoch and phase. Each model's ``test`` row stands at
-    the epoch that was ``kept``. ``epochs`` overrides every model's own number of epochs.
-    """
-    folder = output_dir or work_folder(spark, "study")
-    store = PreparedStore(spark, f"{folder}/prepared")
-    Preparation(store, keep_origin=True).run(lambda: _all_lines(spark, data_dir, store))
-    experiment = Experiment(Corpus.from_prepared(store), folder)
-
-    def train_and_test(model: str, datasets: Sequence[str]) -> list[str]:
-        recipe = recipe_for(model, experiment.models, datasets)
-        trained = sorted({dataset for dataset, _ in experiment.train(recipe, epochs=epochs)})
-        experiment.test(recipe, trained)
-        return trained
-
-    trained, _ = run_together(spark, [partial(train_and_test, view, DATASET_NAMES) for view in VIEWS])
-    if trained:
-        for model in (LATE, "intermediate"):
-            train_and_test(model, trained)
-    return experiment.report()
-
-
-def _all_lines(spark: SparkSession, data_dir: str, store: PreparedStore) -> DataFrame:
-    """The lines of archives and of plain files, each under a folder of their own so that no paths clash."""
-
-    def under(folder: str, lines: DataFrame) -> DataFrame:
-        return lines.select(F.concat(F.lit(folder), "file_path").alias("file_path"), "line_no", "line_text")
-
-    unpacked = archive_input(read_archives(spark, data_dir), store.archive_report)
-    return under("archives/", unpacked).unionByName(under("files/", read_lines(spark, data_dir)))

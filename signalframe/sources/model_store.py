@@ -82,9 +82,9 @@ class ModelStore:
 
 def check_shapes(owner: str, tensors: Tensors, shapes: Mapping[str, tuple[int, ...]]) -> None:
     """Raise ``ValueError`` unless the model has every tensor in ``shapes``, with that shape."""
+    if missing := [name for name in shapes if name not in tensors]:
+        raise ValueError(f"model {owner} lacks tensor {', '.join(missing)}")
     for name, shape in shapes.items():
-        if name not in tensors:
-            raise ValueError(f"model {owner} lacks tensor {name}")
         if tensors[name].shape != shape:
             raise ValueError(f"tensor {owner}/{name} has shape {tensors[name].shape}, expected {shape}")
 

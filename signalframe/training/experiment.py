@@ -26,7 +26,7 @@ from signalframe.sources.model_store import ModelKey, ModelStore
 from signalframe.sources.tables import local_table, read_stored, replace_partitions
 from signalframe.training.corpus import Corpus
 from signalframe.training.progress import Fit, history
-from signalframe.training.recipes import Recipe, TrainingSet
+from signalframe.training.recipes import HeadRecipe, Recipe, TrainingSet
 
 logger = logging.getLogger(__name__)
 
@@ -76,6 +76,8 @@ class Experiment:
 
         The features are computed once and stored, so frozen networks never run a second time.
         """
+        if not isinstance(recipe, HeadRecipe):
+            raise ValueError(f"the network {recipe.names[0]!r} can be tested here, but not trained")
         if epochs is not None and epochs < 1:
             raise ValueError(f"the number of epochs must be positive, got {epochs}")
         keys = self.corpus.keys
@@ -93,7 +95,7 @@ class Experiment:
                 examples = validation_split(examples, keys, seed=self.seed, by=MODEL_KEY)
             else:
                 examples = examples.withColumn("phase", F.lit("train"))
-            return recipe.fit(TrainingSet(examples, keys, weights, epochs, self.seed))
+            return recipe.fit(TrainingSet(examples, weights, epochs))
 
     def save(self, fits: dict[ModelKey, Fit]) -> None:
         """Save the kept epoch of each fit."""

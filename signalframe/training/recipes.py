@@ -10,24 +10,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.datasets import SEED, SIGNAL_LENGTH, VIEWS, check_names
+from signalframe.datasets import SIGNAL_LENGTH, VIEWS, check_names
 from signalframe.functions.outline import outline, outlines
 from signalframe.functions.spectral import level_grids, level_spectrogram
-from signalframe.networks.architectures import NETWORKS, Network, initial_tensors
+from signalframe.networks.architectures import NETWORKS, Network
 from signalframe.operators.fusion import FUSION_MODES, LATE, FeatureFusion, late_scores, projection_shapes
 from signalframe.operators.scoring import with_network_outputs, with_output_scores
-from signalframe.runtime import collect_small
 from signalframe.sources.model_store import ModelKey, Models, ModelStore
 from signalframe.training.heads import Head, fusion_head, late_head, linear_head
 from signalframe.training.newton import Objective, fit_heads
 from signalframe.training.progress import Fit
-from signalframe.training.replicas import train_network
-from signalframe.training.schedules import SCHEDULES
 
 HEAD_EPOCHS = 10
 
 # ``intermediate`` stands for the three fusion modes, trained together on one run of the networks.
-MODEL_NAMES = ("signal_classifier", "spectrogram_classifier", *VIEWS, LATE, *FUSION_MODES, "intermediate")
+TRAINABLE_MODELS = ("signal_classifier", "spectrogram_classifier", LATE, *FUSION_MODES, "intermediate")
+MODEL_NAMES = (*VIEWS, *TRAINABLE_MODELS)
 
 
 @dataclass(frozen=True)
@@ -35,50 +33,27 @@ class TrainingSet:
     """Stored examples with their ``phase``, and what a fit needs to know about them."""
 
     examples: DataFrame
-    keys: Sequence[str]
     class_weights: dict[str, np.ndarray]
     epochs: int | None = None
-    seed: int = SEED
 
 
 class Recipe(ABC):
-    """Trains and applies the models in ``names``, one of each per dataset."""
+    """Applies the models in ``names``, one of each per dataset."""
 
     names: tuple[str, ...]
 
-    @abstractmethod
-    def examples(self, beats: DataFrame) -> DataFrame:
-        """One row per beat and model, with ``model`` and the ``features`` that stay fixed in training."""
-
-    @abstractmethod
-    def fit(self, data: TrainingSet) -> dict[ModelKey, Fit]:
-        """Fit the models of every dataset that has class weights."""
-
     @abstractmethod
     def score(self, beats: DataFrame, models: Models) -> DataFrame:
         """One row per beat and model, with ``model`` and its class ``scores``."""
 
 
 class NetworkRecipe(Recipe):
-    """Trains every layer of one of the two deep networks."""
+    """Applies one of the two deep networks, which are trained elsewhere."""
 
     def __init__(self, network: Network):
         self.names = (network.view,)
         self._network = network
 
-    def examples(self, beats: DataFrame) -> DataFrame:
-        return beats.withColumns({"model": F.lit(self._network.view), "features": F.col("signal")})
-
-    def fit(self, data: TrainingSet) -> dict[ModelKey, Fit]:
-        view = self._network.view
-        schedule = replace(SCHEDULES[view], epochs=data.epochs or SCHEDULES[view].epochs)
-        counts = data.examples.where(F.col("phase") == "train").groupBy("dataset").count()
-        sizes = dict(collect_small(counts, "datasets"))
-        fits = train_network(
-            self._network, data.examples, data.keys, data.class_weights, sizes, schedule, data.seed
-        )
-        return {(dataset, view): fit for dataset, fit in fits.items()}
-
     def score(self, beats: DataFrame, models: Models) -> DataFrame:
         view = self._network.view
         scored = with_network_outputs(beats, models, [self._network])
@@ -86,15 +61,20 @@ class NetworkRecipe(Recipe):
 
 
 class HeadRecipe(Recipe):
-    """A recipe whose trainable part is a :class:`Head`."""
+    """A recipe with a trainable part, which is a :class:`Head`."""
 
     goal: Objective
 
+    @abstractmethod
+    def examples(self, beats: DataFrame) -> DataFrame:
+        """One row per beat and model, with ``model`` and the ``features`` that stay fixed in training."""
+
     @abstractmethod
     def head(self, name: str, n_classes: int) -> Head:
         """The untrained head of one model."""
 
     def fit(self, data: TrainingSet) -> dict[ModelKey, Fit]:
+        """Fit the models of every dataset that has class weights."""
         heads = {
             (dataset, name): self.head(name, len(weights))
             for dataset, weights in data.class_weights.items()
@@ -181,11 +161,11 @@ class FeatureFusionRecipe(HeadRecipe):
         return fusion.with_scores(self._pair(fusion, beats))
 
 
-def recipe_for(name: str, pretrained: ModelStore, datasets: Sequence[str], seed: int = SEED) -> Recipe:
+def recipe_for(name: str, pretrained: ModelStore, datasets: Sequence[str]) -> Recipe:
     """The recipe for one of ``MODEL_NAMES``, working from signals.
 
     Fusion runs both networks of each dataset from ``pretrained`` and leaves them unchanged. A fusion
-    mode keeps its projections from there too, or gets random ones if it has never been saved.
+    mode keeps its projections from there too. A model that is missing there is an error.
     """
     check_names("model", [name], MODEL_NAMES)
     blank = np.zeros((1, SIGNAL_LENGTH))
@@ -200,6 +180,5 @@ def recipe_for(name: str, pretrained: ModelStore, datasets: Sequence[str], seed:
     if name == LATE:
         return LateFusionRecipe(lambda beats: with_network_outputs(beats, networks))
     modes = [name] if name in FUSION_MODES else FUSION_MODES
-    saved, fresh = pretrained.load(modes), initial_tensors(projection_shapes(), np.random.default_rng(seed))
-    models = {(dataset, mode): saved.get((dataset, mode), fresh) for dataset in datasets for mode in modes}
+    models = pretrained.load(modes, datasets)
     return FeatureFusionRecipe(models, lambda fusion, beats: fusion.pair_signals(beats, networks))

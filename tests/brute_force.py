@@ -58,7 +58,7 @@ def linear(tensors, name, x):
     return x @ tensors[f"{name}.w"].T + tensors[f"{name}.b"]
 
 
-def signal_network(tensors, signal):
+def signal_network(tensors, signal, n_convolutions=6, n_layers=8, n_heads=8):
     """Logits and hidden features of one signal."""
 
     def norm(name, x):
@@ -66,7 +66,7 @@ def signal_network(tensors, signal):
         return unit * tensors[f"{name}.w"] + tensors[f"{name}.b"]
 
     x = signal[None].astype(float)
-    for number in range(1, 7):
+    for number in range(1, n_convolutions + 1):
         x = np.pad(x, ((0, 0), (1, 1))) if number == 2 else x
         weight, bias = tensors[f"conv{number}.w"], tensors[f"conv{number}.b"]
         x = np.array([np.tensordot(weight, x[:, at : at + 3]) + bias for at in range(x.shape[1] - 2)]).T
@@ -75,13 +75,13 @@ def signal_network(tensors, signal):
             x = np.array([x[:, at : at + 2].max(axis=1) for at in range(0, x.shape[1] - 1, 2)]).T
 
     x = np.vstack([np.zeros(128), x.T])
-    for position, i in np.ndindex(10, 64):
+    for position, i in np.ndindex(len(x), 64):
         x[position, 2 * i] += math.sin(position / 10000 ** (2 * i / 128))
         x[position, 2 * i + 1] += math.cos(position / 10000 ** (2 * i / 128))
-    for name in (f"enc{number}" for number in range(1, 9)):
+    for name in (f"enc{number}" for number in range(1, n_layers + 1)):
         parts = np.split(linear(tensors, f"{name}.qkv", x), 3, axis=1)
-        query, key, value = (np.split(part, 8, axis=1) for part in parts)
-        heads = [softmax(q @ k.T / 4) @ v for q, k, v in zip(query, key, value)]
+        query, key, value = (np.split(part, n_heads, axis=1) for part in parts)
+        heads = [softmax(q @ k.T / math.sqrt(128 / n_heads)) @ v for q, k, v in zip(query, key, value)]
         x = norm(f"{name}.norm1", x + linear(tensors, f"{name}.out", np.hstack(heads)))
         inner = np.maximum(linear(tensors, f"{name}.ff1", x), 0)
         x = norm(f"{name}.norm2", x + linear(tensors, f"{name}.ff2", inner))
@@ -123,6 +123,13 @@ def mcc(labels, predictions):
     return np.sum(true * predicted) / spread if spread else 0.0
 
 
+def weighted_f1(labels, predictions):
+    """The mean over records of the F1 of their true class."""
+    true, predicted = np.asarray(labels), np.asarray(predictions)
+    marks = [np.array([true == label, predicted == label]) for label in true]
+    return np.mean([2 * both.all(axis=0).sum() / both.sum() for both in marks])
+
+
 def balanced_loss(scores, labels):
     """The mean over classes of their mean cross-entropy, and its gradient with respect to the scores."""
     weights = 1 / (np.bincount(labels)[labels] * len(set(labels)))

@@ -5,7 +5,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from signalframe.functions.imaging import image_tensor
-from signalframe.functions.plotting import plot_renderer
 from signalframe.plans import spectra
 from signalframe.sources.tables import local_table
 from tests import brute_force
@@ -42,30 +41,3 @@ def test_the_whole_tensor_is_offered_as_a_column(spark):
     signal = tone(2, np.random.default_rng(0))
     beats = local_table(spark, [(signal,)], "signal array<float>")
     assert beats.select(image_tensor("signal")).first()[0] == brute_force.image(signal).tolist()
-
-
-def test_plots_are_shaded_like_four_triangles_per_cell():
-    signal = tone(1, np.random.default_rng(0))
-    grey = np.minimum(np.floor(brute_force.levels(signal) * 256), 255)
-    (plot,) = plot_renderer([(value,) * 3 for value in range(256)])(signal[None])
-    expected = np.full((128, 128), 255.0)
-    ring = [(0, 0), (0, 1), (1, 1), (1, 0)]
-    for row, column in np.ndindex(128, 128):
-        y, x = (127.5 - row - 14.08) / 98.56 * 16, (column + 0.5 - 16) / 99.2 * 5
-        if 0 <= y < 16 and 0 <= x < 5:
-            cell = grey[int(y) : int(y) + 2, int(x) : int(x) + 2]
-            for first, second in zip(ring, ring[1:] + ring[:1]):
-                corners = np.column_stack([[*first, 1], [*second, 1], [0.5, 0.5, 1]])
-                shares = np.linalg.solve(corners, [y % 1, x % 1, 1])
-                if shares.min() >= -1e-12:
-                    expected[row, column] = shares @ [cell[first], cell[second], cell.mean()]
-    assert np.abs(plot - expected).max() <= 0.5 + 1e-6
-
-
-def test_stored_plots_have_a_white_margin(spark, awkward_data, images, tmp_path):
-    assert spectra.plotted_spectrogram_image(spark, awkward_data, str(tmp_path)).count() == 4 * len(images)
-    inside = np.zeros((128, 128), bool)
-    inside[15:114, 16:115] = True
-    for data in pq.read_table(tmp_path / "plotted_images")["data"].to_pylist():
-        is_white = (np.frombuffer(data, np.uint8).reshape(128, 128, 3) == 255).all(axis=2)
-        assert (is_white != inside).all()

@@ -1,15 +1,15 @@
-"""The two networks: saved models against literal versions, and gradients against finite differences."""
+"""The two networks: saved models against literal versions."""
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from signalframe.networks.architectures import NETWORKS, initial_tensors
-from signalframe.networks.layers import Pass
+from signalframe.networks.architectures import NETWORKS
 from signalframe.operators.fusion import FUSION_MODES
 from signalframe.operators.scoring import with_network_outputs
 from signalframe.plans import fusion, scoring
 from signalframe.plans.inputs import read_finite_beats
+from signalframe.sources.model_store import ModelStore
 from tests import brute_force
 from tests.helpers import tone
 
@@ -17,14 +17,29 @@ LITERAL = {"raw": brute_force.signal_network, "spec": brute_force.image_network}
 each_network = pytest.mark.parametrize("network", NETWORKS.values(), ids=list(NETWORKS))
 
 
-def random_tensors(network, rng):
-    """Tensors with biases and with norm scales of both signs."""
-    tensors = initial_tensors(network.shapes(3), rng)
-    for name, values in tensors.items():
-        if values.ndim == 1:
-            size = len(values)
-            values[:] = rng.uniform(0.5, 2, size) if name.endswith(".var") else rng.normal(size=size)
-    return tensors
+def random_tensors(models, network, rng):
+    """Tensors of the saved sizes, with biases and with norm scales of both signs."""
+
+    def draw(name, shape):
+        if name.endswith(".var"):
+            return rng.uniform(0.5, 2, shape)
+        return rng.normal(size=shape) / np.sqrt(np.prod(shape[1:]))
+
+    return {name: draw(name, t.shape).astype(np.float32) for name, t in models["ptbdb", network.view].items()}
+
+
+def resized(tensors, n_convolutions, n_layers, inner_width):
+    """A signal network of other sizes, made by leaving out or repeating layers."""
+    sources = {f"conv{n}": f"conv{min(n, 6)}" for n in range(1, n_convolutions + 1)}
+    sources |= {f"enc{n + 1}": f"enc{n % 8 + 1}" for n in range(n_layers)} | {"head": "head"}
+    cuts = {"ff1.w": np.s_[:inner_width], "ff1.b": np.s_[:inner_width], "ff2.w": np.s_[:, :inner_width]}
+    parts = [(*name.split(".", 1), values) for name, values in tensors.items()]
+    return {
+        f"{layer}.{part}": values[cuts.get(part, ...)]
+        for layer, source in sources.items()
+        for own, part, values in parts
+        if own == source
+    }
 
 
 @pytest.fixture(scope="module")
@@ -44,9 +59,9 @@ def beats(awkward_data, models):
 
 
 @each_network
-def test_outputs_match_the_literal_network_and_ignore_the_rest_of_the_batch(network):
+def test_outputs_match_the_literal_network_and_ignore_the_rest_of_the_batch(models, network):
     rng = np.random.default_rng(0)
-    tensors, signals = random_tensors(network, rng), np.array([tone(n % 5, rng) for n in range(19)])
+    tensors, signals = random_tensors(models, network, rng), np.array([tone(n % 5, rng) for n in range(19)])
     together, alone = network.infer(tensors, signals), network.infer(tensors, signals[17:18])
     for part, expected in enumerate(LITERAL[network.view](tensors, signals[17])):
         assert (together[part][17] == alone[part][0]).all()
@@ -54,24 +69,27 @@ def test_outputs_match_the_literal_network_and_ignore_the_rest_of_the_batch(netw
 
 
 @each_network
-def test_every_gradient_matches_a_finite_difference(network):
-    rng = np.random.default_rng(0)
-    tensors = {name: values.astype(float) for name, values in random_tensors(network, rng).items()}
-    inputs = rng.random(network.to_inputs(np.zeros((2, 187))).shape)
-    direction = rng.standard_normal((2, 3))
-
-    def loss(changed):
-        copies = {name: values.copy() for name, values in (tensors | changed).items()}
-        run = Pass(copies, np.random.default_rng(1))
-        return np.sum(network.forward(run, inputs)[0] * direction), run
-
-    _, run = loss({})
-    run.backward(direction)
-    assert run.gradients.keys() == {name for name in tensors if name.endswith((".w", ".b"))}
-    for name, gradient in run.gradients.items():
-        nudge = 1e-8 * rng.standard_normal(gradient.shape)
-        change = loss({name: tensors[name] + nudge})[0] - loss({name: tensors[name] - nudge})[0]
-        assert np.sum(gradient * nudge) == pytest.approx(change / 2, rel=1e-3, abs=1e-13), name
+@pytest.mark.parametrize("size", [1e15, 1e20, 1e30, 3e38])
+def test_a_signal_that_overflows_single_precision_is_scored_in_double(models, network, size):
+    tensors = {name: values.astype(np.float32) for name, values in models["mitbih", network.view].items()}
+    signals = np.array([tone(label, np.random.default_rng(0)) for label in range(3)])
+    signals[1, 50] = size
+    expected, _ = LITERAL[network.view](models["mitbih", network.view], signals[1])
+    assert network.infer(tensors, signals)[0][1] == pytest.approx(expected, rel=1e-3, abs=1e-3)
+
+
+@pytest.mark.parametrize(("n_convolutions", "n_layers", "width", "heads"), [(5, 2, 32, 4), (7, 10, 64, 16)])
+def test_sizes_come_from_the_saved_tensors(
+    spark, tiny_data, models, tmp_path, n_convolutions, n_layers, width, heads
+):
+    store, beats = ModelStore(spark, str(tmp_path)), brute_force.load_beats(tiny_data)
+    tensors = resized(models["ptbdb", "raw"], n_convolutions, n_layers, width)
+    store.save({("ptbdb", "other"): tensors})
+    scored = scoring.score_signals(spark, tiny_data, store, "other", heads).toPandas()
+    assert set(scored.beat_id) == set(beats.query("dataset == 'ptbdb'").index)
+    for beat_id, classes in scored.sort_values("class_index").groupby("beat_id"):
+        logits, _ = brute_force.signal_network(tensors, beats.signal[beat_id], n_convolutions, n_layers, heads)
+        assert classes.logit.tolist() == pytest.approx(logits, rel=1e-4, abs=1e-4)
 
 
 @pytest.mark.parametrize(
@@ -124,6 +142,7 @@ def test_evaluation_of_all_six_saved_models(spark, awkward_data, beats, models):
         accuracy = np.mean(tested.label == predictions)
         expected = [len(tested), accuracy, brute_force.mcc(tested.label, predictions)]
         assert [row.n_records, row.accuracy, row.mcc] == pytest.approx(expected)
+        assert row.weighted_f1 == pytest.approx(brute_force.weighted_f1(tested.label, predictions))
 
 
 def test_evaluation_of_one_dataset_in_its_reduced_variant(spark, awkward_data, beats):
@@ -141,11 +160,25 @@ def test_unknown_names_are_rejected(spark, tiny_data):
         fusion.score_intermediate_fusion(spark, tiny_data, ["product"])
 
 
-def test_a_network_with_a_wrong_or_missing_tensor_is_rejected(spark, tiny_data):
+def test_a_network_with_a_wrong_or_missing_tensor_is_rejected(spark, tiny_data, models):
     beats, network = read_finite_beats(spark, tiny_data), NETWORKS["spec"]
-    tensors = random_tensors(network, np.random.default_rng(0))
+    tensors = random_tensors(models, network, np.random.default_rng(0))
     with pytest.raises(ValueError, match="ptbdb/spec/conv2.b has shape"):
         with_network_outputs(beats, {("ptbdb", "spec"): tensors | {"conv2.b": np.zeros(3)}}, [network])
     del tensors["bn4.var"]
     with pytest.raises(ValueError, match="lacks tensor bn4.var"):
         with_network_outputs(beats, {("ptbdb", "spec"): tensors}, [network])
+
+
+def test_unknown_tensors_gaps_and_impossible_sizes_are_rejected(spark, tiny_data, models):
+    beats, given = read_finite_beats(spark, tiny_data), models["ptbdb", "raw"]
+    cases = {
+        "unknown tensors: enc2.gate.w": given | {"enc2.gate.w": np.zeros(3)},
+        "unknown tensors: conv8": resized(given, 8, 2, 64),
+        "lacks tensor enc3": {name: values for name, values in given.items() if "enc3" not in name},
+    }
+    for complaint, tensors in cases.items():
+        with pytest.raises(ValueError, match=complaint):
+            with_network_outputs(beats, {("ptbdb", "raw"): tensors}, [NETWORKS["raw"]])
+    with pytest.raises(ValueError, match="heads must divide 128"):
+        scoring.score_signals(spark, tiny_data, heads=6)

@@ -4,18 +4,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from signalframe.networks.architectures import NETWORKS, initial_tensors
 from signalframe.plans import training
+from signalframe.plans.inputs_sql import LINES
 from signalframe.sources.model_store import MissingModelError, ModelStore
 from signalframe.sources.tables import local_table
-from signalframe.training import replicas
 from signalframe.training.corpus import Corpus
 from signalframe.training.experiment import Experiment
 from signalframe.training.progress import Fit, PhaseResult
 from signalframe.training.recipes import recipe_for
-from signalframe.training.schedules import Moments, Schedule, warmup_rate
 from tests import brute_force
-from tests.helpers import PACKED_BEAT_SCHEMA, tone
+from tests.helpers import PACKED_BEAT_SCHEMA, run_sql, tone
 
 
 def tones(spark, sizes):
@@ -82,13 +80,13 @@ def test_test_beats_and_partitioning_do_not_affect_the_model(spark, tmp_path):
 
 def test_without_two_training_classes_there_are_no_predictions(spark, tiny_data, tmp_path):
     experiment = Experiment(tones(spark, {"mitbih": [2]}), str(tmp_path))
-    for name in ("signal_classifier", "spec", "late", "intermediate"):
+    for name in ("signal_classifier", "spectrogram_classifier", "late", "intermediate"):
         recipe = recipe_for(name, ModelStore(spark, f"{tiny_data}/model_tensors.parquet"), ["mitbih"])
         assert experiment.run(recipe).isEmpty()
 
 
-@pytest.mark.parametrize("name", ["raw", "late"])
-def test_a_signal_that_overflows_the_network_does_not_ruin_training(spark, tiny_data, tmp_path, name):
+@pytest.mark.parametrize("name", ["signal_classifier", "spectrogram_classifier", "late", "sum"])
+def test_a_signal_that_overflows_single_precision_is_trained_on(spark, tiny_data, tmp_path, name):
     corpus = tones(spark, {"ptbdb": [20, 20]})
     huge = F.when(F.col("beat_id") == 0, F.array_repeat(F.lit(3e38).cast("float"), 187))
     beats = corpus.beats.withColumn("signal", huge.otherwise(F.col("signal")))
@@ -96,6 +94,7 @@ def test_a_signal_that_overflows_the_network_does_not_ruin_training(spark, tiny_
     experiment = Experiment(Corpus(beats, corpus.keys, {"ptbdb": 2}), str(tmp_path))
     (fit,) = experiment.fit(recipe, epochs=2).values()
     assert fit.tensors and all(np.isfinite(values).all() for values in fit.tensors.values())
+    assert fit.epochs[-1]["train"].n_records == 40
 
 
 def test_unknown_names_and_missing_networks_are_rejected(spark, tiny_data, tmp_path):
@@ -107,6 +106,15 @@ def test_unknown_names_and_missing_networks_are_rejected(spark, tiny_data, tmp_p
         training.train_signal_classifier(spark, tiny_data, modes=["tune"])
     with pytest.raises(MissingModelError, match="ptbdb/raw, ptbdb/spec"):
         recipe_for("late", ModelStore(spark, str(tmp_path / "none")), ["ptbdb"])
+    with pytest.raises(ValueError, match="can be tested here, but not trained"):
+        training.train_model(spark, tiny_data, "raw")
+
+
+def test_fusion_without_its_stored_projections_is_rejected(spark, tiny_data, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    store.save_tensors(spark.read.parquet(f"{tiny_data}/model_tensors.parquet").where("model != 'sum'"))
+    with pytest.raises(MissingModelError, match="ptbdb/sum"):
+        recipe_for("intermediate", store, ["ptbdb"])
 
 
 @pytest.mark.parametrize(
@@ -143,52 +151,7 @@ def test_the_reduced_classifier_is_tested_on_capped_classes(spark, sample_data):
 
 def test_training_from_csv_lines(spark, sample_data):
     lines = training.train_from_csv(spark, sample_data).toPandas()
-    assert lines.file_path.str.contains("/mitbih_test.", regex=False).all()
-    assert not lines.duplicated(["file_path", "line_no"]).any()
+    sql = f"WITH {LINES} SELECT file_path, line_no, label FROM valid_lines WHERE source_name = 'mitbih_test'"
+    expected = run_sql(sample_data, sql).to_pandas()
+    assert sorted(lines[expected.columns].values.tolist()) == sorted(expected.values.tolist())
     assert brute_force.mcc(lines.label, lines.prediction) >= 0.6
-
-
-@pytest.mark.parametrize("network", NETWORKS.values(), ids=list(NETWORKS))
-def test_replicas_train_every_layer_over_several_waves(spark, monkeypatch, network):
-    monkeypatch.setattr(replicas, "MAX_LOCAL_STEPS", 2)
-    beats = tones(spark, {"large": [40, 20, 20], "small": [16, 16]}).beats
-    phase = F.when(F.col("split") == "train", "train").otherwise("valid")
-    examples = beats.withColumns({"phase": phase, "features": F.col("signal")})
-    weights, sizes = {"large": np.array([1.0, 2.0, 2.0]), "small": np.ones(2)}, {"large": 80, "small": 32}
-    schedule = Schedule(6, lambda step: 3e-4, adamax=network.view == "spec", batch_size=8)
-
-    fits = replicas.train_network(network, examples, ["beat_id"], weights, sizes, schedule)
-    for dataset, fit in fits.items():
-        measured = [result.n_records for epoch in fit.epochs for result in epoch.values()]
-        assert measured == [sizes[dataset]] * 2 * schedule.epochs
-        assert fit.epochs[fit.kept_epoch - 1]["valid"].accuracy >= 0.9
-        start = initial_tensors(network.shapes(len(weights[dataset])), np.random.default_rng(42))
-        assert all((fit.tensors[name] != start[name]).any() for name in start)
-
-
-@pytest.mark.parametrize("adamax", [False, True])
-def test_updates_follow_the_published_algorithms(adamax):
-    moments, mean, second = Moments(4, adamax), 0, 0
-    for step, gradient in enumerate(np.random.default_rng(0).standard_normal((5, 4)), start=1):
-        mean = 0.9 * mean + 0.1 * gradient
-        second = np.maximum(0.999 * second, abs(gradient)) if adamax else 0.999 * second + 0.001 * gradient**2
-        divisor = second if adamax else np.sqrt(second / (1 - 0.999**step))
-        expected = 0.5 * mean / (1 - 0.9**step) / divisor
-        assert moments.step(gradient.astype(np.float32), 0.5) == pytest.approx(expected, abs=1e-6)
-
-
-def test_the_warmup_peaks_at_its_last_step():
-    rates = [warmup_rate(step) for step in (2000, 4000, 16000)]
-    assert rates == pytest.approx(np.array([0.5, 1, 0.5]) * 1.39754e-4, rel=1e-5)
-
-
-def test_the_full_study_reports_all_six_models_of_both_datasets(spark, tiny_data, tmp_path):
-    report = training.run_full_study(spark, tiny_data, str(tmp_path), epochs=2).toPandas()
-    saved = brute_force.load_models(tmp_path / "models")
-    given = brute_force.load_models(f"{tiny_data}/model_tensors.parquet")
-    assert saved.keys() == given.keys()
-    for key, tensors in given.items():
-        assert saved[key].keys() == tensors.keys()
-        assert all(saved[key][name].shape == values.shape for name, values in tensors.items())
-        own = report[(report.dataset == key[0]) & (report.model == key[1])]
-        assert sorted(own.phase[own.kept]) == ["test", "train", "valid"] and own.mcc.between(-1, 1).all()
