@@ -1,11 +1,11 @@
 """Jobs that fit a head on the whole training split, without validation, and save it.
 
 The objective is the mean over classes of each class's mean cross-entropy, plus a squared penalty.
+A fit that does not converge raises ``ConvergenceError``, and nothing is saved.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -23,8 +23,6 @@ from signalframe.training.experiment import Experiment
 from signalframe.training.newton import HeadFit, Objective
 from signalframe.training.recipes import ClassifierRecipe, FeatureFusionRecipe, LateFusionRecipe, Recipe
 
-logger = logging.getLogger(__name__)
-
 # Far more steps than convergence takes; the fits end on their tolerance.
 MAX_STEPS = 300
 FIT_SCHEMA = "n_records bigint, objective double"
@@ -33,7 +31,7 @@ FIT_SCHEMA = "n_records bigint, objective double"
 def fit_late_fusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the per-class weights of both views on stored logits, to within 0.05% of the best objective."""
     view_logits, class_names = (read_table(spark, data_dir, name) for name in ("view_logits", "class_names"))
-    goal = Objective(penalty=0.01, max_epochs=MAX_STEPS, tolerance=5e-4)
+    goal = _converged(penalty=0.01, tolerance=5e-4)
     recipe = LateFusionRecipe(lambda beats: with_both_logits(beats, view_logits, class_names), goal)
     weights = [
         (dataset, class_index, raw, spec, *_outcome(fit))
@@ -46,21 +44,21 @@ def fit_late_fusion(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def fit_signal_head(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a linear softmax classifier on the raw samples, to within 0.5% of the best objective."""
-    goal = Objective(penalty=1e-4, max_epochs=MAX_STEPS, tolerance=5e-3)
+    goal = _converged(penalty=1e-4, tolerance=5e-3)
     recipe = ClassifierRecipe("signal_head", lambda signal: signal, SIGNAL_LENGTH, goal)
     return _layer_report(spark, _fit(read_corpus(spark, data_dir), recipe, output_dir)).drop("model")
 
 
 def fit_fusion_heads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the concat and sum output layers on stored features, to within 0.5% of the best objective."""
-    goal = Objective(penalty=0.01, max_epochs=MAX_STEPS, tolerance=5e-3)
+    goal = _converged(penalty=0.01, tolerance=5e-3)
     recipe = _stored_feature_recipe(spark, data_dir, ["concat", "sum"], goal)
     return _layer_report(spark, _fit(_labels(spark, data_dir), recipe, output_dir))
 
 
 def fit_attention_fusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from stored features how much each view counts, and predict the test beats with that."""
-    recipe = _stored_feature_recipe(spark, data_dir, ["attention"], Objective(penalty=0.01, max_epochs=10))
+    recipe = _stored_feature_recipe(spark, data_dir, ["attention"], _converged(penalty=0.01, tolerance=5e-3))
     experiment = Experiment(_labels(spark, data_dir), output_dir or work_folder(spark, "fit"))
     fits = experiment.train(recipe, validate=False)
     scalars = [(key[0], fit.tensors["alpha"].item(), fit.tensors["beta"].item()) for key, fit in fits.items()]
@@ -72,6 +70,10 @@ def fit_attention_fusion(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
+def _converged(penalty: float, tolerance: float) -> Objective:
+    return Objective(penalty, MAX_STEPS, tolerance, must_converge=True)
+
+
 def _labels(spark: SparkSession, data_dir: str) -> Corpus:
     return Corpus.from_beats(read_listed_beats(spark, data_dir), read_table(spark, data_dir, "class_names"))
 
@@ -87,9 +89,6 @@ def _stored_feature_recipe(
 def _fit(corpus: Corpus, recipe: Recipe, output_dir: str | None) -> dict[ModelKey, HeadFit]:
     experiment = Experiment(corpus, output_dir or work_folder(corpus.beats.sparkSession, "fit"))
     fits = experiment.fit(recipe)
-    for key, fit in fits.items():
-        if not fit.converged:
-            logger.warning("the fit of %s/%s stopped short of its tolerance", *key)
     experiment.save(fits)
     return fits
 

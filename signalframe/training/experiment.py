@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from signalframe.datasets import SEED, check_names
-from signalframe.functions.arrays import all_finite, evaluated_once, top_class
+from signalframe.functions.arrays import evaluated_once, finite_or_null, top_class
 from signalframe.operators import metrics
 from signalframe.operators.fusion import LATE, late_weight_report
 from signalframe.operators.run_logs import side_by_side
@@ -137,12 +137,14 @@ class Experiment:
         tests = self.test_metrics().join(kept, list(MODEL_KEY), "left").withColumn("phase", F.lit("test"))
         return epochs.unionByName(tests, allowMissingColumns=True)
 
-    def _examples(self, recipe: Recipe) -> DataFrame:
-        """The training examples, less any whose signal is so large that a frozen network overflows."""
+    def _examples(self, recipe: HeadRecipe) -> DataFrame:
+        """The training examples. One whose features are not finite fails the job; none is dropped."""
         keys = self.corpus.keys
         featured = recipe.examples(spread(self.corpus.split("train"), *keys))
-        features = evaluated_once(F.col("features")).alias("features")
-        return featured.select(*keys, *MODEL_KEY, "label", features).where(all_finite("features"))
+        examples = featured.withColumn("features", evaluated_once(F.col("features")))
+        complaint = F.raise_error(F.concat_ws(" ", F.lit("features are not finite for beat"), *keys))
+        features = F.coalesce(finite_or_null("features"), complaint).alias("features")
+        return examples.select(*keys, *MODEL_KEY, "label", features)
 
     def _save_history(self, fits: dict[ModelKey, Fit]) -> None:
         replace_partitions(history(self.spark, fits), f"{self.folder}/history", *MODEL_KEY)

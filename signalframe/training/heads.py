@@ -21,10 +21,12 @@ class Head:
     """``matrix`` maps parameters to one row per class: a weight for each feature, then a bias.
 
     It must be linear in each single parameter. ``start`` holds the parameters before training.
+    A head ``is_plain`` if each parameter is one entry of the matrix and all other entries are 0.
     """
 
     start: Tensors
     matrix: Callable[[Tensors], np.ndarray]
+    is_plain: bool = True
 
 
 def linear_head(n_classes: int, n_features: int) -> Head:
@@ -53,4 +55,4 @@ def fusion_head(mode: str, n_classes: int) -> Head:
         return np.column_stack([t.get("beta", 1) * t["out.w"], t.get("alpha", 1) * t["out.w"], t["out.b"]])
 
     scalars = {"alpha": np.ones(1), "beta": np.ones(1)} if mode == "attention" else {}
-    return Head(linear_head(n_classes, PROJECTED_SIZE).start | scalars, matrix)
+    return Head(linear_head(n_classes, PROJECTED_SIZE).start | scalars, matrix, is_plain=False)

@@ -1,15 +1,21 @@
 """Fits heads by Newton's method, with one Spark pass over the examples per step.
 
 Passes are what costs at scale, and Newton's method needs about ten where gradient methods need
-hundreds. Each pass sums the loss, its gradient and its curvature for all heads at once.
+hundreds. Each pass sums the loss, its gradient and its curvature for all heads at once, and the loss
+at some shorter steps in case the full one overshoots.
+
+An example with a huge value would drown the others in rounding. The solver sees it scaled down to a
+bound, which keeps the side of the boundary that it must lie on. A fit counts as converged only if its
+objective on the unscaled examples is as good; otherwise the bound is raised and the search goes on.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,24 +28,40 @@ from signalframe.training.progress import PHASES, Fit, PhaseResult, measure, sco
 from signalframe.training.sums import Term, sum_terms
 from signalframe.training.vectors import from_bytes, to_bytes, to_tensors, to_vector
 
-# The search ends when even this fraction of a Newton step fails to lower the objective.
-SHORTEST_STEP = 1e-12
+# The fractions of a step at which a pass measures the loss.
+STEP_FRACTIONS = np.array([1, 0.5, 0.2, 0.05, 0.01, 0.001])
+# The search gives up when even this fraction of a Newton step fails to lower the objective.
+SHORTEST_STEP = 1e-15
+FIRST_BOUND, BOUND_GROWTH = 1e5, 100
 
 BLOCK_KEY = ("dataset", "model", "phase")
 BLOCK_SCHEMA = "dataset string, model string, phase string, labels binary, features binary"
 
 
+class ConvergenceError(RuntimeError):
+    """A fit ended short of its tolerance."""
+
+
 @dataclass(frozen=True)
 class Objective:
     """Weighted mean cross-entropy, plus ``penalty / 2`` times the squared distance from the start.
 
-    The fit ends after ``max_epochs`` steps, or once the objective is within ``tolerance`` of its
-    minimum, as a share. For a convex head the gradient proves that bound.
+    The fit ends once the objective is within ``tolerance`` of its minimum, as a share; for a convex head
+    the gradient proves that bound. It also ends after ``max_epochs`` steps, which is an error if it
+    ``must_converge``.
     """
 
     penalty: float
     max_epochs: int
     tolerance: float = 1e-3
+    must_converge: bool = False
+
+
+class Trial(NamedTuple):
+    """What a pass evaluates: a matrix for each of the ``STEP_FRACTIONS``, and the bound on features."""
+
+    matrices: np.ndarray
+    bound: float
 
 
 class HeadFit(Fit):
@@ -52,53 +74,70 @@ class HeadFit(Fit):
         self._head, self._goal = head, goal
         self._shapes = {name: values.shape for name, values in head.start.items()}
         self._start = self._point = to_vector(head.start)
-        self._direction = np.zeros_like(self._start)
-        self._slope, self._step = 0.0, 1.0
+        self._restart(FIRST_BOUND)
+
+    @property
+    def stalled(self) -> bool:
+        """Whether no step lowers the objective, although it is not at its minimum."""
+        return self._step < SHORTEST_STEP
 
     @property
     def finished(self) -> bool:
         """Whether another pass would be of no use."""
-        return self.converged or len(self.epochs) >= self._goal.max_epochs or self._step < SHORTEST_STEP
+        return self.converged or self.stalled or len(self.epochs) >= self._goal.max_epochs
 
-    def trial_matrix(self) -> np.ndarray:
-        """The matrix that the next pass has to evaluate."""
-        return self._matrix(self._point + self._step * self._direction)
+    def trial(self) -> Trial:
+        """What the next pass has to evaluate."""
+        return Trial(np.array([self._matrix(point) for point in self._trial_points()]), self._bound)
 
     def advance(self, sums: Mapping[str, np.ndarray]) -> None:
-        """Take in a pass over the trial matrix: accept the step and plan the next, or shorten it."""
-        trial = self._point + self._step * self._direction
+        """Take in a pass over the trial: accept the step and plan the next, or shorten it."""
+        points, penalty = self._trial_points(), self._goal.penalty
         results = {phase: PhaseResult.from_tally(sums[phase]) for phase in PHASES if phase in sums}
-        penalty, moved = self._goal.penalty, trial - self._start
-        objective = results["train"].loss + penalty / 2 * moved @ moved
-        if not objective <= self.objective:
-            # Aim at the low point of the parabola through the two values and the starting slope.
-            descent = -self._slope * self._step
-            self._step *= np.fmax(0.1, descent / (2 * (objective - self.objective + descent)))
+        weight_sum = results["train"].weight_sum
+        penalties = penalty / 2 * np.square(points - self._start).sum(axis=1)
+        objectives = sums["losses"] / weight_sum + penalties
+        if not objectives[0] <= self._bounded_objective:
+            lower = np.flatnonzero(objectives < self._bounded_objective)
+            self._step *= STEP_FRACTIONS[min(lower, key=objectives.item, default=-1)]
             return
 
-        jacobian = self._jacobian(trial)
-        weight_sum = results["train"].weight_sum
-        gradient = jacobian @ sums["gradient"].ravel() / weight_sum + penalty * moved
-        if np.isfinite(self.objective):
-            self.add_epoch(to_tensors(trial, self._shapes), results)
-            gap = gradient @ gradient / (2 * penalty)
-            self.converged = gap <= self._goal.tolerance * (objective - gap)
-        self.objective, self._point, self._step = objective, trial, 1.0
+        jacobian = self._jacobian(points[0])
+        gradient = jacobian(sums["gradient"].ravel()) / weight_sum + penalty * (points[0] - self._start)
+        has_moved = np.isfinite(self._bounded_objective)
+        self._bounded_objective, self._point, self._step = objectives[0], points[0], 1.0
+        if has_moved:
+            self.objective = results["train"].loss + penalties[0]
+            self.add_epoch(to_tensors(self._point, self._shapes), results)
+            allowed = (1 + self._goal.tolerance) * (objectives[0] - gradient @ gradient / (2 * penalty))
+            self.converged = max(objectives[0], self.objective) <= allowed
+            if objectives[0] <= allowed < self.objective:
+                self._restart(self._bound * BOUND_GROWTH)
+                return
         if not self.finished:
-            curvature = _hessian(sums["curvature"], *sums["gradient"].shape) / weight_sum
-            hessian = jacobian @ curvature @ jacobian.T
-            # The relative term keeps the penalty from vanishing in the rounding of huge features.
+            hessian = jacobian(jacobian(_hessian(sums["curvature"], *sums["gradient"].shape)).T) / weight_sum
+            # The relative term keeps the penalty from vanishing in the rounding of large features.
             hessian += np.diag(penalty + 1e-12 * np.diag(hessian))
             self._direction = -np.linalg.solve(hessian, gradient)
-            self._slope = gradient @ self._direction
+
+    def _restart(self, bound: float) -> None:
+        self._bound, self._bounded_objective = bound, np.inf
+        self._direction, self._step = np.zeros_like(self._start), 1.0
+
+    def _trial_points(self) -> np.ndarray:
+        return self._point + self._step * STEP_FRACTIONS[:, None] * self._direction
 
     def _matrix(self, point: np.ndarray) -> np.ndarray:
         return self._head.matrix(to_tensors(point, self._shapes))
 
-    def _jacobian(self, point: np.ndarray) -> np.ndarray:
-        """How the matrix changes with each parameter; unit steps are exact, as it is linear in each."""
+    def _jacobian(self, point: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """The function that turns derivatives by the matrix into derivatives by the parameters."""
+        if self._head.is_plain:
+            places = np.argsort(self._matrix(np.arange(1.0, len(point) + 1)).ravel())[-len(point) :]
+            return lambda derivatives: derivatives[places]
+        # Unit steps are exact, as the matrix is linear in each parameter.
         here = self._matrix(point)
-        return np.array([(self._matrix(point + unit) - here).ravel() for unit in np.eye(len(point))])
+        return np.array([(self._matrix(point + unit) - here).ravel() for unit in np.eye(len(point))]).dot
 
 
 def fit_heads(
@@ -110,17 +149,21 @@ def fit_heads(
     """Fit the head of each (dataset, model) to rows of ``phase``, ``label`` and finite ``features``.
 
     Rows in phase ``valid`` are only measured. ``class_weights`` has each dataset's weights by label.
+    Raises ``ConvergenceError`` if a fit stalls, or runs out of steps although it must converge.
     """
     fits = {key: HeadFit(head, goal) for key, head in heads.items()}
     cached = examples.select(*BLOCK_KEY, "label", "features").mapInArrow(_pack_blocks, BLOCK_SCHEMA).persist()
     try:
         n_partitions = cached.rdd.getNumPartitions()
-        while trials := {key: fit.trial_matrix() for key, fit in fits.items() if not fit.finished}:
+        while trials := {key: fit.trial() for key, fit in fits.items() if not fit.finished}:
             sums = sum_terms(cached, partial(_pass_terms, trials, class_weights), n_partitions)
             for key in trials:
                 fits[key].advance({term[-1]: total for term, total in sums.items() if term[:-1] == key})
     finally:
         cached.unpersist()
+    for key, fit in fits.items():
+        if fit.stalled or (goal.must_converge and not fit.converged):
+            raise ConvergenceError(f"the fit of {'/'.join(key)} did not converge in {len(fit.epochs)} steps")
     return fits
 
 
@@ -134,7 +177,7 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pass_terms(
-    trials: Mapping[ModelKey, np.ndarray],
+    trials: Mapping[ModelKey, Trial],
     class_weights: Mapping[str, np.ndarray],
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Term]:
@@ -145,9 +188,14 @@ def _pass_terms(
         labels = from_bytes(packed_labels)
         features = np.column_stack([from_bytes(packed_features), np.ones(len(labels))])
         weights = class_weights[dataset][labels]
-        probabilities, tally = measure(features @ trials[dataset, model].T, labels, weights)
-        yield (dataset, model, phase), tally
+        matrices, bound = trials[dataset, model]
+        scores = features @ matrices.swapaxes(1, 2)
+        yield (dataset, model, phase), measure(scores[0], labels, weights)[1]
         if phase == "train":
+            scales = bound / np.abs(features).max(axis=1, keepdims=True).clip(min=bound)
+            (probabilities, *_), tallies = zip(*(measure(own * scales, labels, weights) for own in scores))
+            features *= scales
+            yield (dataset, model, "losses"), np.array(tallies)[:, 0]
             yield (dataset, model, "gradient"), score_gradient(probabilities, labels, weights).T @ features
             yield (dataset, model, "curvature"), _curvature(features, probabilities, weights)
 

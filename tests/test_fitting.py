@@ -1,5 +1,7 @@
 """Convex fits. Their distance from the true minimum is bounded by the gradient, computed here anew."""
 
+import os
+
 import numpy as np
 import pytest
 
@@ -9,10 +11,10 @@ from signalframe.plans.fusion_sql import FEATURES
 from signalframe.plans.inputs_sql import BEATS, LOGITS
 from signalframe.sources.tables import local_table
 from signalframe.training.heads import late_head, linear_head
-from signalframe.training.newton import Objective, fit_heads
+from signalframe.training.newton import ConvergenceError, Objective, fit_heads
 from signalframe.training.sums import sum_terms
 from tests import brute_force
-from tests.helpers import run_sql
+from tests.helpers import file_states, run_sql
 
 EXAMPLE_SCHEMA = "dataset string, model string, phase string, label int, features array<double>"
 
@@ -64,6 +66,37 @@ def test_degenerate_examples_converge(spark):
     assert fits["no_signal", "linear"].objective == pytest.approx(np.log(2))
 
 
+def test_one_huge_value_costs_no_more_than_ignoring_its_direction(spark):
+    rng = np.random.default_rng(0)
+    labels = np.arange(90) % 3
+    plain = np.column_stack([np.eye(3)[labels] + rng.normal(0, 0.6, (90, 3)), rng.normal(size=90)])
+    rotation = np.linalg.qr(rng.normal(size=(4, 4)))[0]
+    datasets = {"ignored": plain * [1, 1, 1, 0]}
+    for size in (1e15, -1e20, 1e20, 1e30):
+        datasets[f"one column {size}"] = plain.copy()
+        datasets[f"one column {size}"][0, 3] = size
+        datasets[f"all columns {size}"] = datasets[f"one column {size}"] @ rotation
+    rows = [(name, "m", "train", *row) for name, own in datasets.items() for row in zip(labels, own)]
+    fits = fit_heads(
+        local_table(spark, rows, EXAMPLE_SCHEMA).coalesce(1),
+        {(name, "m"): linear_head(3, 4) for name in datasets},
+        dict.fromkeys(datasets, np.ones(3)),
+        Objective(penalty=1e-4, max_epochs=100, tolerance=5e-3, must_converge=True),
+    )
+    for (name, _), fit in fits.items():
+        weights, biases = fit.tensors["out.w"], fit.tensors["out.b"]
+        loss, _ = brute_force.balanced_loss(datasets[name] @ weights.T + biases, labels)
+        assert fit.objective == pytest.approx(loss + 1e-4 / 2 * (np.sum(weights**2) + np.sum(biases**2)))
+        assert fit.objective <= 1.01 * fits["ignored", "m"].objective
+
+
+def test_a_fit_that_does_not_converge_fails_and_saves_nothing(spark, tiny_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_STEPS", 2)
+    with pytest.raises(ConvergenceError, match="signal_head did not converge in 2 steps"):
+        fitting.fit_signal_head(spark, tiny_data, str(tmp_path))
+    assert not file_states(tmp_path)
+
+
 def test_late_fusion_weights_are_optimal_and_saved(spark, any_data, tmp_path):
     sql = f"""
         WITH {BEATS}, {LOGITS}
@@ -124,3 +157,10 @@ def test_attention_fusion_predicts_with_the_model_it_saved(spark, sample_data, t
         assert [row.alpha, row.beta] == pytest.approx([tensors["alpha"][0], tensors["beta"][0]])
     assert (predictions.alpha != predictions.beta).all()
     assert (predictions.label == predictions.prediction).mean() > 0.7
+
+
+def test_attention_fusion_separates_held_out_beats(spark, sample_data):
+    larger_data = os.path.join(os.path.dirname(sample_data), "sf0.1")
+    datasets = fitting.fit_attention_fusion(spark, larger_data).toPandas().groupby("dataset")
+    assert len(datasets) == 2
+    assert all(brute_force.mcc(own.label, own.prediction) >= 0.5 for _, own in datasets)
