@@ -6,7 +6,7 @@ by aggregation, which combines copies before the shuffle however many there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.datasets import VIEWS
@@ -25,14 +25,14 @@ def current_logits(view_logits: DataFrame) -> DataFrame:
     )
 
 
-def paired_logits(view_logits: DataFrame) -> DataFrame:
+def paired_logits(view_logits: DataFrame, *other_aggregates: Column) -> DataFrame:
     """One row per beat with its latest ``raw_logits`` and ``spec_logits``; null if missing or broken."""
 
     def latest(view: str):
         return F.max_by("logits", F.when(F.col("view_name") == view, F.col("scored_at")))
 
     return view_logits.groupBy("beat_id").agg(
-        *(finite_or_null(latest(view)).alias(f"{view}_logits") for view in VIEWS)
+        *(finite_or_null(latest(view)).alias(f"{view}_logits") for view in VIEWS), *other_aggregates
     )
 
 

@@ -28,6 +28,7 @@ class Files:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsc.hadoopConfiguration()
         self._jvm = spark._jvm
+        self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
@@ -91,11 +92,24 @@ class Files:
         finally:
             stream.close()
 
+    def make_folder(self, path: str) -> None:
+        """Make a folder unless it is there. Only folders made here can be removed again."""
+        system, location = self._locate(path)
+        if not system.exists(location):
+            system.mkdirs(location)
+            self._own_folders.add(path)
+
+    def remove_own(self, path: str) -> None:
+        """Remove a folder if this object has made it, and leave any other alone."""
+        if path in self._own_folders:
+            system, location = self._locate(path)
+            system.delete(location, True)
+            self._own_folders.remove(path)
+
     def new_folder(self, parent: str, prefix: str) -> str:
         """Make a folder under ``parent`` with a name that nothing else uses."""
         path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        system, location = self._locate(path)
-        system.mkdirs(location)
+        self.make_folder(path)
         return path
 
     @contextmanager
@@ -105,8 +119,7 @@ class Files:
         try:
             yield path
         finally:
-            system, location = self._locate(path)
-            system.delete(location, True)
+            self.remove_own(path)
 
     def _locate(self, path: str):
         location = self._path_class(path)

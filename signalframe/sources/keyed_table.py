@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,18 @@ from pyspark.sql.types import StructType
 from signalframe.sources.files import Files
 from signalframe.sources.tables import local_table
 
-SNAPSHOT_EVERY = 16
+MERGE_FACTOR = 8
+BUCKET = "bucket"
+
+
+class _Part(NamedTuple):
+    """A folder with the newest rows of the versions from ``first`` to ``last``."""
+
+    first: int
+    last: int
+
+    def __str__(self) -> str:
+        return f"{self.first:012d}-{self.last:012d}"
 
 
 class KeyedTable:
@@ -19,8 +31,11 @@ class KeyedTable:
 
     Changes go to a folder of their own, numbered by version, that counts once Spark has committed
     it. A write that stopped midway is therefore invisible and can be repeated. Reading takes each
-    key's newest version; a full snapshot every ``snapshot_every`` versions keeps that short.
-    The table takes one writer at a time.
+    key's newest version. Whenever ``merge_factor`` folders of a like span have gathered they are merged,
+    so a row is rewritten, and a read opens folders, only a logarithmic number of times.
+
+    With a ``bucket`` expression over the keys, folders are partitioned by it, and the rows near a
+    version's changes can be read without the rest. The table takes one writer at a time.
     """
 
     def __init__(
@@ -29,29 +44,30 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        snapshot_every: int = SNAPSHOT_EVERY,
+        bucket: Column | None = None,
+        merge_factor: int = MERGE_FACTOR,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, _deleted boolean, _version bigint"
-        self._snapshot_every = snapshot_every
+        self._bucket, self._merge_factor = bucket, merge_factor
         self._files = Files(spark)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` in its key columns."""
-        folders = [f"{self.path}/{name}" for name in self._live_folders()]
-        if folders:
-            rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
-        else:
-            rows = local_table(self.spark, [], self._stored_schema)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(folders) > 1:
-            values = [name for name in (*self.columns, "_deleted") if name not in self.keys]
-            rows = rows.groupBy(self.keys).agg(*(F.max_by(name, "_version").alias(name) for name in values))
-        return rows.where(~F.col("_deleted")).select(self.columns)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current([str(part) for part in self._live_parts()])
+
+    def read_near(self, version: int) -> DataFrame:
+        """The current rows of the buckets that a version has touched; no other bucket is opened."""
+        touched = self._buckets(_Part(version, version))
+        parts = self._live_parts()
+        return self._current([f"{part}/{name}" for part in parts for name in touched & self._buckets(part)])
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that one version inserted, replaced or deleted."""
+        return self._newest([str(_Part(version, version))]).select(self.columns)
 
     def upsert(self, changes: DataFrame, version: int | None = None, delete_if: Column | None = None) -> None:
         """Insert or replace the rows of ``changes``, one per key; ``delete_if`` marks keys to remove.
@@ -59,40 +75,59 @@ class KeyedTable:
         The version defaults to the next one. A stream passes its batch number, so that a batch
         that is run again overwrites its own first attempt.
         """
-        live = self._live_folders()
         if version is None:
-            version = int(live[-1].partition("-")[0]) + 1 if live else 0
-        self._write(changes, version, "changes", F.lit(False) if delete_if is None else delete_if)
-        if len(live) >= self._snapshot_every and _folder_name(version, "snapshot") not in live:
-            self._write(self.read(), version, "snapshot", F.lit(False))
+            version = max((part.last + 1 for part in self._live_parts()), default=0)
+        deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
+        self._write(changes.withColumn("_deleted", deleted), _Part(version, version))
 
-    def changes(self, version: int) -> DataFrame:
-        """The rows that one version inserted, replaced or deleted."""
-        folder = f"{self.path}/{_folder_name(version, 'changes')}"
-        return self.spark.read.schema(self._stored_schema).parquet(folder).select(self.columns)
+        span = 1
+        while len(due := [p for p in self._live_parts() if p.last - p.first < span]) >= self._merge_factor:
+            merged = [part for part in self._live_parts() if part >= due[0]]
+            rows = self._newest(list(map(str, merged)))
+            self._write(rows if due[0].first else rows.where("NOT _deleted"), _Part(due[0].first, version))
+            span *= self._merge_factor
 
     def superseded(self) -> list[str]:
-        """The folders that the latest snapshot has made needless, for the owner to clear away."""
-        live = self._live_folders()
-        return [f"{self.path}/{name}" for name in self._files.names(self.path) if live and name < live[0]]
-
-    def _write(self, rows: DataFrame, version: int, kind: str, deleted: Column) -> None:
-        marks = [deleted.eqNullSafe(True).alias("_deleted"), F.lit(version).cast("bigint").alias("_version")]
-        rows.select(*self.columns, *marks).write.parquet(
-            f"{self.path}/{_folder_name(version, kind)}", mode="overwrite"
-        )
-
-    def _live_folders(self) -> list[str]:
-        """The latest committed snapshot and the committed changes after it, oldest first."""
+        """The folders that merges have made needless."""
+        live = self._live_parts()
+        others = [part for part in self._parts() if part not in live]
+        return [f"{self.path}/{part}" for part in others if live and part.last <= live[-1].last]
+
+    def clear_superseded(self) -> None:
+        """Remove the superseded folders that this object has made. DataFrames read before may then fail."""
+        for folder in self.superseded():
+            self._files.remove_own(folder)
+
+    def _write(self, rows: DataFrame, part: _Part) -> None:
+        folder, partition_by = f"{self.path}/{part}", []
+        rows = rows.select(*self.columns, "_deleted", F.lit(part.last).cast("bigint").alias("_version"))
+        if self._bucket is not None:
+            rows, partition_by = rows.withColumn(BUCKET, self._bucket).hint("rebalance", BUCKET), [BUCKET]
+        self._files.make_folder(folder)
+        rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partition_by)
+
+    def _newest(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return local_table(self.spark, [], self._stored_schema)
+        rows = self.spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{f}" for f in folders))
+        if len({folder.partition("/")[0] for folder in folders}) == 1:
+            return rows
+        values = [name for name in (*self.columns, "_deleted") if name not in self.keys]
+        return rows.groupBy(self.keys).agg(*(F.max_by(name, "_version").alias(name) for name in values))
+
+    def _current(self, folders: Sequence[str]) -> DataFrame:
+        return self._newest(folders).where("NOT _deleted").select(self.columns)
+
+    def _buckets(self, part: _Part) -> set[str]:
+        return {name for name in self._files.names(f"{self.path}/{part}") if name.startswith(f"{BUCKET}=")}
+
+    def _parts(self) -> list[_Part]:
+        return [_Part(*map(int, name.split("-"))) for name in self._files.names(self.path)]
+
+    def _live_parts(self) -> list[_Part]:
+        """The widest committed folders that cover all versions, oldest first."""
         live = []
-        for name in reversed(self._files.names(self.path)):
-            if self._files.is_committed(f"{self.path}/{name}"):
-                live.append(name)
-                if name.endswith("snapshot"):
-                    break
+        for part in sorted(self._parts(), key=lambda part: (-part.last, part.first)):
+            if (not live or part.last < live[-1].first) and self._files.is_committed(f"{self.path}/{part}"):
+                live.append(part)
         return live[::-1]
-
-
-def _folder_name(version: int, kind: str) -> str:
-    """Names sort by version, and a version's snapshot sorts after its changes."""
-    return f"{version:012d}-{kind}"

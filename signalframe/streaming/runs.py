@@ -2,75 +2,79 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from signalframe.operators import metrics
 from signalframe.operators.run_logs import EPOCH_KEY, WORD_KEY, kept_epochs, logged_cells
-from signalframe.runtime import try_broadcast
 from signalframe.sources.keyed_table import KeyedTable
 from signalframe.streaming.job import DISK_STATE_SETTINGS, StreamJob
 
-# With more changed report rows, all are recomputed: a shuffled join would put a large run in one task.
-MAX_TOUCHED_KEYS = 1_000_000
+# Runs and epochs that log at the same time have neighbouring numbers, and so share few buckets.
+RUNS_PER_BUCKET, EPOCHS_PER_BUCKET = 64, 32
+MAX_BUCKETS = 4096
 
 EPOCH_SCHEMA = "run_id bigint, epoch int, phase string"
-WORD_SCHEMA = f"{EPOCH_SCHEMA}, label int, prediction int, batch_group bigint, slot_group int"
+WORD_SCHEMA = f"{EPOCH_SCHEMA}, label int, prediction int, batch_group bigint, slot_group int, n_records int"
 
 
-class _ConfusionReport(StreamJob):
-    """Keeps confusion counts current, and recomputes the report rows whose counts have changed.
+class LiveEpochMetrics(StreamJob):
+    """Keeps accuracy, MCC and weighted F1 per run, epoch and phase.
 
-    Copies may arrive any time apart, so the state remembers every record, as one bit.
+    Copies may arrive any time apart, so the state remembers every record, as one bit. Confusion counts
+    are stored by bucket, and a micro-batch reads back only the buckets that it has changed.
     """
 
     settings = DISK_STATE_SETTINGS
 
-    def __init__(self, spark: SparkSession, folder: str, report: KeyedTable):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._cells = KeyedTable(spark, f"{folder}/confusion", f"{WORD_SCHEMA}, n_records int", WORD_KEY)
-        self._report = report
-
-    @abstractmethod
-    def _summarize(self, cells: DataFrame) -> DataFrame:
-        """The report rows that follow from whole groups of confusion counts."""
+        runs, epochs = f"run_id DIV {RUNS_PER_BUCKET}", f"epoch DIV {EPOCHS_PER_BUCKET}"
+        schema = f"{EPOCH_SCHEMA}, {metrics.SUMMARY_SCHEMA}"
+        self._cells = KeyedTable(spark, f"{folder}/confusion", WORD_SCHEMA, WORD_KEY, _bucket(runs, epochs))
+        self._metrics = KeyedTable(spark, f"{folder}/metrics", schema, EPOCH_KEY, _bucket(runs))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return logged_cells(stream).writeStream.outputMode("update").foreachBatch(self._update)
 
     def result(self) -> DataFrame:
-        return self._report.read()
+        return self._metrics.read()
 
     def _update(self, changed: DataFrame, batch_id: int) -> None:
         self._cells.upsert(changed, batch_id)
-        keys = self._cells.changes(batch_id).select(self._report.keys).distinct()
-        touched = try_broadcast(keys, MAX_TOUCHED_KEYS)
-        self._report.upsert(self._summarize(self._cells.read(matching=touched)), batch_id)
-
-
-class LiveEpochMetrics(_ConfusionReport):
-    """Keeps accuracy, MCC and weighted F1 per run, epoch and phase."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{EPOCH_SCHEMA}, {metrics.SUMMARY_SCHEMA}"
-        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/metrics", schema, EPOCH_KEY))
-
-    def _summarize(self, cells: DataFrame) -> DataFrame:
-        return metrics.summarize(cells, EPOCH_KEY)
+        _carry_over(self._cells, self._metrics, lambda cells: metrics.summarize(cells, EPOCH_KEY), batch_id)
 
 
-class LiveBestEpoch(_ConfusionReport):
+class LiveBestEpoch(LiveEpochMetrics):
     """Keeps each run's best validated epoch. Late rows can lower its accuracy and so unseat it."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         schema = "run_id bigint, n_epochs bigint, kept_epoch int, valid_accuracy double"
-        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/best_epochs", schema, ["run_id"]))
+        self._best = KeyedTable(spark, f"{folder}/best_epochs", schema, ["run_id"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return super().writer(stream.where(F.col("phase") == "valid"))
 
-    def _summarize(self, cells: DataFrame) -> DataFrame:
-        return kept_epochs(metrics.accuracy(cells, EPOCH_KEY))
+    def result(self) -> DataFrame:
+        return self._best.read()
+
+    def _update(self, changed: DataFrame, batch_id: int) -> None:
+        super()._update(changed, batch_id)
+        _carry_over(self._metrics, self._best, kept_epochs, batch_id)
+
+
+def _bucket(*ranges: str) -> Column:
+    return F.pmod(F.hash(*map(F.expr, ranges)), F.lit(MAX_BUCKETS))
+
+
+def _carry_over(
+    source: KeyedTable, target: KeyedTable, summarize: Callable[[DataFrame], DataFrame], version: int
+) -> None:
+    """Upsert the summaries of the groups that a version changed in a table which only this job reads."""
+    touched = source.changes(version).select(target.keys).distinct()
+    target.upsert(summarize(source.read_near(version)).join(touched, target.keys, "left_semi"), version)
+    source.clear_superseded()

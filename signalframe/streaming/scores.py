@@ -11,14 +11,19 @@ from signalframe.operators.fusion import late_scores
 from signalframe.operators.scores import paired_logits
 from signalframe.sources.keyed_table import KeyedTable
 from signalframe.sources.model_store import Models
+from signalframe.sources.tables import read_stored
 from signalframe.streaming.job import DISK_STATE_SETTINGS, StreamJob
+from signalframe.streaming.replay import watch_folder
+
+BEAT_SCHEMA = "beat_id bigint, dataset string"
 
 
 class LiveLateFusion(StreamJob):
     """Keeps each beat's fused prediction current while its two views are scored and scored again.
 
-    The state is the latest logits of each beat and view. A prediction appears once both are intact,
-    changes with a newer score, and is withdrawn if a newer score is broken.
+    The state is each beat's dataset and its latest logits of each view. A prediction appears once both
+    are intact, changes with a newer score, and is withdrawn if a newer score is broken. The datasets
+    enter the state when the job starts, so a micro-batch touches only its own beats.
     """
 
     settings = DISK_STATE_SETTINGS
@@ -30,12 +35,17 @@ class LiveLateFusion(StreamJob):
         self._predictions = KeyedTable(spark, f"{folder}/predictions", schema, ["beat_id"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return paired_logits(stream).writeStream.outputMode("update").foreachBatch(self._revise)
+        path = f"{self.folder}/beats"
+        known = read_stored(self.spark, path, BEAT_SCHEMA)
+        self._beats.join(known, "beat_id", "left_anti").write.parquet(path, mode="append")
+        both = stream.unionByName(watch_folder(self.spark, path, BEAT_SCHEMA), allowMissingColumns=True)
+        beats = paired_logits(both, *(F.max(name).alias(name) for name in ("dataset", "scored_at")))
+        return beats.writeStream.outputMode("update").foreachBatch(self._revise)
 
     def result(self) -> DataFrame:
         return self._predictions.read()
 
     def _revise(self, changed: DataFrame, batch_id: int) -> None:
-        scored = late_scores(changed.join(self._beats, "beat_id"), self._models)
+        scored = late_scores(changed.dropna(subset=["dataset", "scored_at"]), self._models)
         revised = scored.withColumns({"prediction": top_class("scores"), "top_score": F.array_max("scores")})
         self._predictions.upsert(revised, batch_id, delete_if=F.isnull("prediction"))

@@ -49,19 +49,35 @@ def test_models_too_large_to_broadcast_are_not_fetched(spark, tiny_data, monkeyp
         ModelStore(spark, f"{tiny_data}/model_tensors.parquet").load(["raw"])
 
 
-def test_a_keyed_table_follows_a_dictionary_through_changes_and_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), PAIR_SCHEMA, ["key"], snapshot_every=2)
+def test_a_keyed_table_follows_a_dictionary_through_changes_and_merges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), PAIR_SCHEMA, ["key"], merge_factor=2)
     assert table.read().isEmpty()
     expected = {}
     for changes in ({1: "a", 2: "b"}, {2: None, 3: "c"}, {1: "d", 9: None}, {}, {2: "e", 3: None}, {4: "f"}):
         table.upsert(local_table(spark, changes.items(), PAIR_SCHEMA), delete_if=F.isnull("value"))
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert sorted_rows(table.read()) == sorted(expected.items())
-    assert sorted_rows(table.read(matching=local_table(spark, [(2,), (2,), (3,)], "key int"))) == [(2, "e")]
     in_use = table.read().inputFiles()
     assert table.superseded() and not any(old in path for old in table.superseded() for path in in_use)
 
 
+def test_only_superseded_folders_of_the_same_writer_are_cleared(spark, tmp_path):
+    earlier, later = (KeyedTable(spark, str(tmp_path), PAIR_SCHEMA, ["key"], merge_factor=2) for _ in "12")
+    earlier.upsert(local_table(spark, [(1, "a")], PAIR_SCHEMA))
+    later.upsert(local_table(spark, [(2, "b")], PAIR_SCHEMA))
+    needless = later.superseded()
+    later.clear_superseded()
+    assert len(needless) == 2 and later.superseded() == needless[:1]
+    assert sorted_rows(later.read()) == [(1, "a"), (2, "b")]
+
+
+def test_reading_near_a_version_gives_the_current_rows_of_its_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIR_SCHEMA, ["key"], F.expr("key DIV 10"))
+    for changes in ({1: "a", 2: "b", 3: "c", 11: "d"}, {2: "e", 3: None}):
+        table.upsert(local_table(spark, changes.items(), PAIR_SCHEMA), delete_if=F.isnull("value"))
+    assert sorted_rows(table.read_near(1)) == [(1, "a"), (2, "e")]
+
+
 def test_a_write_that_stopped_midway_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIR_SCHEMA, ["key"])
     table.upsert(local_table(spark, [(1, "a")], PAIR_SCHEMA))

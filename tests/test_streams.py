@@ -4,10 +4,12 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from signalframe.plans import streams
 from signalframe.plans.inputs_sql import LINES
+from signalframe.sources.keyed_table import KeyedTable
 from signalframe.sources.tables import SCHEMAS, local_table, read_table, table_path
 from signalframe.streaming.beats import LiveClassWeights, LiveSpectrograms
 from signalframe.streaming.lines import DailyDistribution, LineIngest
@@ -87,6 +89,19 @@ def test_fused_predictions_appear_change_and_are_withdrawn(spark, tmp_path):
     assert sorted_rows(deliver(job, "view_logits", second)) == [(1, 0, 1), (2, 1, 2), (4, 0, 2)]
 
 
+def test_fusion_reads_the_beats_once_however_many_batches_follow(spark, tmp_path):
+    beats = spark.range(1000).selectExpr("id AS beat_id", "'d' AS dataset")
+    models = {("d", "late"): {"raw.w": np.ones(1, np.float32), "spec.w": np.ones(1, np.float32)}}
+    job, inbox = LiveLateFusion(spark, str(tmp_path), beats, models), f"{tmp_path}/inbox"
+    for beat_id in range(3):
+        scores = [(beat_id, view, [1.0], day(1)) for view in ("raw", "spec")]
+        local_table(spark, scores, SCHEMAS["view_logits"]).coalesce(1).write.parquet(inbox, mode="append")
+    query = job.start(watch_folder(spark, inbox, SCHEMAS["view_logits"], 1), availableNow=True)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [1002, 2, 2]
+    assert job.result().count() == 3
+
+
 def logged(run_id, epoch, slot, is_right):
     return (run_id, epoch, "valid", 1, slot, int(not is_right), [1.0, 0.0], day(1))
 
@@ -102,9 +117,24 @@ def test_copies_in_later_batches_count_once(spark, tmp_path):
     assert sorted_rows(epochs) == [(1, 1, 2, 0.5), (1, 2, 4, 0.75), (2, 1, 1, 0)]
 
 
-@pytest.mark.parametrize("max_touched", [1000, 0])
-def test_a_late_row_can_unseat_the_best_epoch(spark, tmp_path, monkeypatch, max_touched):
-    monkeypatch.setattr("signalframe.streaming.runs.MAX_TOUCHED_KEYS", max_touched)
+def test_the_rows_read_per_batch_stay_flat_as_the_history_grows(spark, tmp_path, monkeypatch):
+    read_near, rows_read = KeyedTable.read_near, []
+
+    def counted(table, version):
+        rows = read_near(table, version)
+        rows_read.append(sum(pq.read_metadata(path).num_rows for path in rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read_near", counted)
+    inbox, schema = f"{tmp_path}/inbox", SCHEMAS["batch_outputs"]
+    for run_id in (0, 100, 200, 300):
+        records = [logged(run_id, epoch, 0, True) for epoch in (1, 2, 3)]
+        local_table(spark, records, schema).coalesce(1).write.parquet(inbox, mode="append")
+    assert LiveBestEpoch(spark, str(tmp_path)).catch_up(watch_folder(spark, inbox, schema, 1)).count() == 4
+    assert rows_read == [3] * 8
+
+
+def test_a_late_row_can_unseat_the_best_epoch(spark, tmp_path):
     job = LiveBestEpoch(spark, str(tmp_path))
     assert sorted_rows(deliver(job, "batch_outputs", EARLY_RECORDS)) == [(1, 2, 1, 1), (2, 1, None, 0)]
     assert sorted_rows(deliver(job, "batch_outputs", LATE_RECORDS)) == [(1, 2, 2, 0.75), (2, 1, None, 0)]
