@@ -27,11 +27,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from signalframe.datasets import DATASET_NAMES
 from signalframe.runtime import materialize, spread
+from signalframe.sources.extraction_ledger import ExtractionLedger
 from signalframe.sources.files import Files
 
 PIECE_BYTES = 4 * 2**20
-MAX_FILE_NAME_BYTES = 200
+MAX_FILE_NAME_BYTES, NAME_END_BYTES = 255, 32
 UTF8_NAME_FLAG = 0x800
+PYARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 # What the zipfile module raises on cut, damaged, encrypted or foreign data.
 DAMAGE = (
@@ -54,6 +56,7 @@ MEMBER_SCHEMA = pa.schema(
         "dataset": pa.string(),
         "status": pa.string(),
         "n_bytes": pa.int64(),
+        "stored_path": pa.string(),
     }
 )
 LINE_SCHEMA = pa.schema(
@@ -76,6 +79,10 @@ class Member(NamedTuple):
         return next((dataset for dataset in DATASET_NAMES if dataset in self.name), None)
 
 
+# Writes a member somewhere, and returns its path there.
+Store = Callable[[Member], str]
+
+
 def read_zip_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The zip files under a folder as ``archive_id``, ``path`` and ``zip_bytes``; 2 GB each at most.
 
@@ -95,17 +102,25 @@ def list_members(archives: DataFrame) -> DataFrame:
     The status is ``extracted`` for a member that belongs to a dataset, else ``skipped``. An archive
     with any damage gives one row, with ``member_no`` 0 and the status ``unreadable``.
     """
-    return _visit_members(archives, lambda member: None)
+    return _packed(archives).mapInArrow(_visit, from_arrow_schema(MEMBER_SCHEMA)).drop("stored_path")
 
 
 def extract_members(archives: DataFrame, target: str) -> DataFrame:
     """Write each routed member to ``target/dataset/archive_id/member_no/file name``.
 
-    Folders inside an archive are not recreated, so no name can lead out of the target. Returns
-    the rows of :func:`list_members`, which are stored under ``target/members``.
+    Folders inside an archive are not recreated, so no name can lead out of the target. Returns the
+    rows of :func:`list_members`, which are stored under ``target/members`` with their ``stored_path``.
+
+    A rerun overwrites the files of the current members. If an archive has changed or become unreadable,
+    its other files from earlier runs are superseded: they are entered as such in the target's ledger
+    and no longer read. They are not deleted; :meth:`ExtractionLedger.superseded` lists them.
     """
-    target_uri = Files(archives.sparkSession).uri(target)
-    return materialize(_visit_members(archives, partial(_extract, target_uri)), f"{target}/members")
+    spark = archives.sparkSession
+    visit = partial(_visit, store=partial(_extract, *_task_file_system(Files(spark).uri(target))))
+    members = _packed(archives).mapInArrow(visit, from_arrow_schema(MEMBER_SCHEMA))
+    members = materialize(members, f"{target}/members")
+    ExtractionLedger(spark, target).record(members)
+    return members.drop("stored_path")
 
 
 def member_lines(archives: DataFrame) -> DataFrame:
@@ -113,33 +128,42 @@ def member_lines(archives: DataFrame) -> DataFrame:
 
     ``file_path`` is ``archive_id/member_no/member_name``, which keeps repeated members apart.
     """
+    return members_and_lines(archives).where(F.isnotnull("line_no")).select(LINE_SCHEMA.names)
+
 
-    def read_lines(batches):
-        for _, members in _open_archives(batches):
+def members_and_lines(archives: DataFrame) -> DataFrame:
+    """The rows of :func:`list_members` and of :func:`member_lines` together, from one pass."""
+    schema = pa.unify_schemas([MEMBER_SCHEMA, LINE_SCHEMA])
+
+    def widened(batch: pa.RecordBatch) -> pa.RecordBatch:
+        blanks = {field.name: pa.nulls(batch.num_rows, field.type) for field in schema}
+        return pa.record_batch(blanks | dict(zip(batch.schema.names, batch.columns)), schema=schema)
+
+    def read_both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for archive_id, members in _open_archives(batches):
+            yield widened(_listing(archive_id, members))
             for member in members or ():
                 if member.dataset:
-                    yield from _line_batches(member)
+                    yield from map(widened, _line_batches(member))
 
-    return _packed(archives).mapInArrow(read_lines, from_arrow_schema(LINE_SCHEMA))
+    return _packed(archives).mapInArrow(read_both, from_arrow_schema(schema)).drop("stored_path")
 
 
 def _packed(archives: DataFrame) -> DataFrame:
     return spread(archives.select("archive_id", "zip_bytes"), "archive_id")
 
 
-def _visit_members(archives: DataFrame, on_routed: Callable[[Member], None]) -> DataFrame:
-    def visit(batches):
-        for archive_id, members in _open_archives(batches):
-            rows = [(archive_id, 0, None, None, "unreadable", None)] if members is None else []
-            for member in members or ():
-                if member.dataset:
-                    on_routed(member)
-                status = "extracted" if member.dataset else "skipped"
-                rows.append((archive_id, member.number, member.name, member.dataset, status, member.n_bytes))
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), schema=MEMBER_SCHEMA)
+def _visit(batches: Iterator[pa.RecordBatch], store: Store | None = None) -> Iterator[pa.RecordBatch]:
+    return (_listing(archive_id, members, store) for archive_id, members in _open_archives(batches))
+
 
-    return _packed(archives).mapInArrow(visit, from_arrow_schema(MEMBER_SCHEMA))
+def _listing(archive_id: int, members: list[Member] | None, store: Store | None = None) -> pa.RecordBatch:
+    rows = [(archive_id, 0, None, None, "unreadable", None, None)] if members is None else []
+    for member in members or ():
+        status = "extracted" if member.dataset else "skipped"
+        path = store(member) if store and member.dataset else None
+        rows.append((archive_id, member.number, member.name, member.dataset, status, member.n_bytes, path))
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(MEMBER_SCHEMA)))
 
 
 def _open_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[Member] | None]]:
@@ -174,20 +198,32 @@ def _member_name(entry: zipfile.ZipInfo) -> str:
         return entry.filename
 
 
-def _extract(target_uri: str, member: Member) -> None:
+def _task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """How tasks reach a folder. They write through PyArrow, with the credentials of their environment."""
+    scheme, _, rest = uri.partition(":")
+    try:
+        return FileSystem.from_uri(f"{PYARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+    except (pa.ArrowException, OSError) as error:
+        raise ValueError(f"files cannot be extracted to {uri}: {error}") from error
+
+
+def _extract(system: FileSystem, target: str, member: Member) -> str:
     """Write under a hidden name first, so that a lost or repeated task leaves no half file."""
-    system, target = FileSystem.from_uri(target_uri)
-    folder = f"{target}/{member.dataset}/{member.archive_id}/{member.number}"
-    unfinished = f"{folder}/.{uuid.uuid4().hex}"
-    system.create_dir(folder)
+    folder = f"{member.dataset}/{member.archive_id}/{member.number}"
+    unfinished, path = f"{target}/{folder}/.{uuid.uuid4().hex}", f"{folder}/{_safe_file_name(member.name)}"
+    system.create_dir(f"{target}/{folder}")
     with member.open() as source, system.open_output_stream(unfinished, compression=None) as sink:
         shutil.copyfileobj(source, sink, PIECE_BYTES)
-    system.move(unfinished, f"{folder}/{_safe_file_name(member.name)}")
+    system.move(unfinished, f"{target}/{path}")
+    return path
 
 
 def _safe_file_name(member_name: str) -> str:
+    """A name too long for a file system loses its middle, and so keeps its extensions."""
     name = re.sub(r"[\\:\x00-\x1f]", "_", member_name.rpartition("/")[2])
-    name = name.encode()[:MAX_FILE_NAME_BYTES].decode(errors="ignore")
+    if len(raw := name.encode()) > MAX_FILE_NAME_BYTES:
+        parts = raw[: MAX_FILE_NAME_BYTES - NAME_END_BYTES], raw[-NAME_END_BYTES:]
+        name = "".join(part.decode(errors="ignore") for part in parts)
     return name if name.strip(".") else "unnamed"
 
 

@@ -9,12 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalframe.datasets import FEATURE_PREFIX
-from signalframe.runtime import computed_lookup
+from signalframe.runtime import broadcast_if_small, materialize, work_folder
+from signalframe.sources.extraction_ledger import ExtractionLedger
 from signalframe.sources.files import Files
 
-# A block is one task's part of a file. This many cover over 100 TB and take some 200 MB to broadcast.
-MAX_BROADCAST_BLOCKS = 1_000_000
-
 
 def read_labelled_csv(spark: SparkSession, *paths: str, n_columns: int | None = None) -> DataFrame:
     """Clean files of any one width, joined by position, as ``feat_c0``, ``feat_c1``, ... and ``label``.
@@ -34,13 +32,15 @@ def read_csv_folders(spark: SparkSession, *folders: str) -> DataFrame:
     """All lines of all files under the folders, as ``file_path``, ``line_no`` and ``line_text``.
 
     Paths are relative to what the folders have in common, so moving the input changes no random
-    draw. Large files are read by many tasks: a first pass counts the lines of each block, which
-    tells every task the number of its first line.
+    draw. Large files are read by many tasks, each taking one block. Blocks depend on the size of the
+    cluster at the time of a scan, so the files are scanned once and their lines are stored. The sizes
+    of the stored blocks then give the number of each block's first line. In a folder of extracted
+    archives, files that a later delivery has superseded are left out.
     """
     files = Files(spark)
     for folder in folders:
         files.check_input(folder)
-    base = posixpath.commonpath([unquote(urlsplit(files.uri(folder)).path) for folder in folders])
+    base = posixpath.commonpath([_path_of(files, folder) for folder in folders])
 
     lines = spark.read.text(list(folders), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
@@ -48,6 +48,8 @@ def read_csv_folders(spark: SparkSession, *folders: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
+    stored = work_folder(spark, "lines")
+    lines = materialize(lines, f"{stored}/lines")
     so_far = Window.partitionBy("uri").orderBy("block")
     blocks = (
         lines.groupBy("uri", "block")
@@ -59,13 +61,24 @@ def read_csv_folders(spark: SparkSession, *folders: str) -> DataFrame:
             (F.sum("n_lines").over(so_far) - F.col("last_position")).alias("shift"),
         )
     )
-    return lines.join(computed_lookup(blocks, MAX_BROADCAST_BLOCKS), ["uri", "block"]).select(
+    for ledger in filter(None, (ExtractionLedger.covering(spark, folder) for folder in folders)):
+        path = F.concat(F.lit(f"{_path_of(files, ledger.target)}/"), "stored_path")
+        blocks = blocks.join(ledger.superseded(), _decoded_path(F.col("uri")) == path, "left_anti")
+    return lines.join(broadcast_if_small(materialize(blocks, f"{stored}/blocks")), ["uri", "block"]).select(
         "file_path", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
     )
 
 
-def _relative_path(uri: Column, base: str) -> Column:
+def _path_of(files: Files, folder: str) -> str:
+    return unquote(urlsplit(files.uri(folder)).path)
+
+
+def _decoded_path(uri: Column) -> Column:
     encoded = F.regexp_replace(uri, r"^[^:]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def _relative_path(uri: Column, base: str) -> Column:
+    path = _decoded_path(uri)
     below_base = F.substr(path, F.lit(len(base.rstrip("/")) + 2))
     return F.when(path == base, posixpath.basename(base)).otherwise(below_base)

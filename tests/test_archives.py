@@ -8,6 +8,9 @@ import pytest
 
 from signalframe.plans.ingest import archive_ingest, parse_csv_lines, unpack_archives
 from signalframe.sources.archives import extract_members, list_members, member_lines, read_zip_folder
+from signalframe.sources.csv_files import read_csv_folders
+from signalframe.sources.extraction_ledger import ExtractionLedger
+from signalframe.sources.files import Files
 from signalframe.sources.tables import local_table
 from tests.helpers import file_states, sorted_rows, zipped
 
@@ -57,6 +60,34 @@ def test_extraction_stays_inside_the_target_and_a_rerun_replaces_its_files(spark
     assert all(target in path.parents for path in file_states(tmp_path))
 
 
+def test_a_changed_shrunken_or_damaged_archive_supersedes_its_earlier_files(spark, tmp_path, caplog):
+    members = [("mitbih_a.csv", "a"), ("mitbih_b.csv", "b")]
+    extract_members(archives(spark, *[zipped(*members)] * 4), str(tmp_path))
+    (tmp_path / "mitbih" / "own.csv").write_text("mine")
+    before = file_states(tmp_path / "mitbih")
+    extract_members(archives(spark, zipped(("x", ""), *members), zipped(members[0]), b"cut"), str(tmp_path))
+
+    lines = read_csv_folders(spark, str(tmp_path / "mitbih"))
+    current = ["0/2/mitbih_a.csv", "0/3/mitbih_b.csv", "1/1/mitbih_a.csv"]
+    untouched = ["3/1/mitbih_a.csv", "3/2/mitbih_b.csv", "own.csv"]
+    assert sorted(row.file_path for row in lines.collect()) == current + untouched
+    assert [path.name for path, _ in before.items() - file_states(tmp_path).items()] == ["mitbih_a.csv"]
+    assert ExtractionLedger(spark, str(tmp_path)).superseded().count() == 5 and "5 files" in caplog.text
+
+
+def test_long_names_keep_their_extension_and_the_stored_name_is_recorded(spark, tmp_path):
+    fitting, too_long = (f"ptbdb{'x' * size}.csv.gz" for size in (243, 400))
+    extract_members(archives(spark, zipped((fitting, "a"), (too_long, "b"))), str(tmp_path))
+    stored = sorted(pq.read_table(tmp_path / "members")["stored_path"].to_pylist())
+    assert stored == sorted(extracted(tmp_path)) == [f"ptbdb/0/{number}/{fitting}" for number in (1, 2)]
+
+
+def test_a_target_that_tasks_cannot_write_to_is_rejected_before_they_start(spark, monkeypatch):
+    monkeypatch.setattr(Files, "uri", lambda files, path: f"unknown://{path}")
+    with pytest.raises(ValueError, match="cannot be extracted to unknown://target"):
+        extract_members(archives(spark, zipped()), "target")
+
+
 def test_members_are_cut_into_lines_at_line_feeds_only(spark):
     content = zipped(("mitbih.csv", b"a\r\n\nb\rc\n\xff"), ("mitbih.csv", "z\n"), ("other.csv", "y"))
     assert [row[1:] for row in sorted_rows(member_lines(archives(spark, content, b"cut")))] == [
