@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.datasets import DATASET_NAMES, DATASETS, HOLDOUT_RATIO, SEED
+from signalframe.datasets import DATASET_NAMES, HOLDOUT_RATIO, SEED, with_sources
 from signalframe.export import export_tables
 from signalframe.plans import (
     feeding,
@@ -49,6 +50,7 @@ JOB_MODULES = (
     streams,
 )
 SHOWN_ROWS = 40
+SOURCES_HELP = 'other source names, as in {"mitbih": {"a": "train", "b": "test"}, "ptbdb": {"pool": null}}'
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -94,6 +96,8 @@ def _parser() -> argparse.ArgumentParser:
     prepare.add_argument("output", help="the folder for the prepared tables and class weights")
     prepare.add_argument("--archives", action="store_true", help="read zip files, or the archives table")
     prepare.add_argument("--datasets", nargs="+", choices=DATASET_NAMES, default=DATASET_NAMES)
+    prepare.add_argument("--sources", type=json.loads, default={}, help=SOURCES_HELP)
+    prepare.add_argument("--shards", type=int, help="the number of files per table; by default, by size")
     prepare.add_argument("--test-ratio", type=float, default=HOLDOUT_RATIO, help="for pooled datasets")
     prepare.add_argument("--seed", type=int, default=SEED)
     prepare.add_argument("--overwrite", action="store_true", help="prepare finished datasets again")
@@ -143,9 +147,10 @@ def _run_job(arguments: argparse.Namespace) -> None:
 def _prepare(arguments: argparse.Namespace) -> None:
     """Turn raw CSV files or zip archives into prepared tables and class weights."""
     spark = _session()
-    datasets = [dataset for dataset in DATASETS if dataset.name in arguments.datasets]
+    datasets = [dataset for dataset in with_sources(arguments.sources) if dataset.name in arguments.datasets]
     store = PreparedStore(spark, arguments.output)
-    preparation = Preparation(store, datasets, arguments.test_ratio, arguments.seed, require_sources=True)
+    settings = arguments.test_ratio, arguments.seed, arguments.shards
+    preparation = Preparation(store, datasets, *settings, require_sources=True)
 
     def lines() -> DataFrame:
         if arguments.archives:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 SIGNAL_LENGTH = 187
@@ -77,6 +77,13 @@ DATASET_NAMES = tuple(dataset.name for dataset in DATASETS)
 REDUCIBLE = tuple(dataset.name for dataset in DATASETS if "reduced" in dataset.variants)
 
 
+def with_sources(sources: Mapping[str, Mapping[str, str | None]]) -> list[Dataset]:
+    """All datasets, the named ones with the given ``sources`` in place of their own."""
+    check_names("dataset", sources, DATASET_NAMES)
+    check_names("split", {split for own in sources.values() for split in own.values()} - {None}, SPLITS)
+    return [replace(dataset, sources=sources.get(dataset.name, dataset.sources)) for dataset in DATASETS]
+
+
 def check_names(kind: str, names: Iterable[str], known: Iterable[str]) -> None:
     """Raise ``ValueError`` unless all ``names`` are ``known``; ``kind`` says what they name."""
     known = list(known)

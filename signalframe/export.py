@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.datasets import DATASETS
+from signalframe.operators.lines import LINE_KEY
 from signalframe.operators.ranking import with_rank
 from signalframe.runtime import computed_lookup
 from signalframe.sources.prepared_store import PreparedStore
@@ -25,7 +26,7 @@ def prepared_beats(store: PreparedStore) -> DataFrame:
     rows = store.located_rows().where(F.col("variant") == "full")
     files = with_rank(rows.select("variant", "file").distinct(), ["variant"], ["file"]).select("file", "rank")
     beat_id = F.shiftleft("rank", ROW_INDEX_BITS) + F.col("row_index")
-    values = rows.drop("variant", "file", "row_index").columns
+    values = rows.drop("variant", "file", "row_index", *LINE_KEY).columns
     numbered = rows.join(computed_lookup(files, MAX_BROADCAST_FILES), "file")
     return numbered.select(beat_id.alias("beat_id"), *values)
 

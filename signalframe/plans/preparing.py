@@ -3,22 +3,35 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.datasets import DATASET_NAMES, DATASETS, MITBIH, PTBDB, REDUCIBLE, SEED, Table
+from signalframe.datasets import DATASET_NAMES, DATASETS, MITBIH, PTBDB, REDUCIBLE, SEED, Table, with_sources
 from signalframe.functions.arrays import is_finite, total
 from signalframe.functions.draws import random_long
 from signalframe.operators.beats import flat_layout, packed_samples
 from signalframe.operators.classes import TABLE_KEY
-from signalframe.operators.lines import from_sources, parse_lines
+from signalframe.operators.lines import LINE_KEY, from_sources, parse_lines
+from signalframe.operators.sampling import reduced_variant
 from signalframe.plans.inputs import read_archives, read_lines
-from signalframe.preparation import Preparation, archive_input, stored_class_sizes
+from signalframe.preparation import Preparation, archive_input, stored_class_sizes, stored_shard_sizes
 from signalframe.runtime import collect_small, materialize, work_folder
 from signalframe.sources.prepared_store import PreparedStore
 from signalframe.sources.tables import local_table, read_table
 
+# The usual source names, and the other spellings under which their files are delivered.
+ALL_SPELLINGS = {
+    MITBIH.name: {
+        **MITBIH.sources,
+        "MITBIH_train": "train",
+        "mitbih_training": "train",
+        "mitbih_test_reduced": "test",
+    },
+    PTBDB.name: {**PTBDB.sources, "ptbdb_normal copy": None},
+}
+
 
 def prepare_presplit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write full and class-capped tables from files that are already split, and count their classes."""
@@ -42,6 +55,33 @@ def prepare_datasets(spark: SparkSession, data_dir: str, output_dir: str | None
     return _class_report(store)
 
 
+def prepare_from_settings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sources: Mapping[str, Mapping[str, str | None]] = ALL_SPELLINGS,
+    n_shards: int = 4,
+) -> DataFrame:
+    """Prepare all tables anew from the named sources, as evenly filled shards, and count every shard.
+
+    ``sources`` gives, by dataset, the split of each source name, or None to pool it. ``source_records``
+    counts the valid lines that a table draws on.
+    """
+    store, datasets = _store(spark, output_dir), with_sources(sources)
+    Preparation(store, datasets, n_shards=n_shards).run(lambda: read_lines(spark, data_dir), overwrite=True)
+    filled = collect_small(stored_shard_sizes(store, n_shards), "shards")
+    sizes, report = Counter({row[:-1]: row.n_records for row in filled}), []
+    for dataset in datasets:
+        delivered = store.manifest(dataset.name)["sources"]
+        for table in dataset.tables:
+            own = [entry for entry in delivered if dataset.sources[entry["source"]] in (table.split, None)]
+            n_valid = sum(entry["valid"] for entry in own)
+            shards = [sizes[*table, shard_no] for shard_no in range(n_shards)]
+            report += [(*table, shard_no, n_valid, sum(shards), size) for shard_no, size in enumerate(shards)]
+    counts = "source_records bigint, table_records bigint, n_records bigint"
+    return local_table(spark, report, f"dataset string, split string, variant string, shard_no int, {counts}")
+
+
 def prepare_from_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Like :func:`prepare_datasets`, but straight from zip archives, without extracting any file."""
     store = _store(spark, output_dir)
@@ -101,15 +141,22 @@ def overwrite_prepared_table(
     dataset: str = MITBIH.name,
     split: str = "test",
 ) -> DataFrame:
-    """Store the beats by table, replace one table by newly delivered CSV lines, and sum up every table."""
-    store = _store(spark, output_dir)
-    store.write_beats(read_table(spark, data_dir, "beats").drop("beat_id"))
+    """Store the beats by table, replace one table by newly delivered CSV lines, and sum up every table.
+
+    If the replaced table has a reduced variant, that is cut anew. Class weights are then stale, so the
+    datasets no longer count as finished.
+    """
+    store, table = _store(spark, output_dir), Table(dataset, split)
+    store.write_beats(read_table(spark, data_dir, "beats"))
     delivery = parse_lines(from_sources(read_lines(spark, data_dir), [f"{dataset}_{split}"]))
-    store.write_table(Table(dataset, split), flat_layout(delivery))
+    store.write_table(table, flat_layout(delivery, *LINE_KEY))
+    if store.has_table(reduced := table._replace(variant="reduced")):
+        rows = store.table(table).withColumns({"dataset": F.lit(dataset), "split": F.lit(split)})
+        store.write_table(reduced, reduced_variant(rows, LINE_KEY))
 
     replaced = (F.col("dataset") == dataset) & (F.col("split") == split)
     sample_sum = total(F.filter(packed_samples(), is_finite))
-    tables = store.tables().groupBy(*TABLE_KEY, replaced.alias("replaced"))
+    tables = store.tables().where(F.col("variant") == "full").groupBy(*TABLE_KEY, replaced.alias("replaced"))
     return tables.agg(F.count("*").alias("n_records"), F.sum(sample_sum).alias("sample_sum"))
 
 

@@ -77,7 +77,7 @@ def train_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Go from CSV lines to a tested classifier, by way of the stored tables and class weights."""
     folder = output_dir or work_folder(spark, "experiment")
     store = PreparedStore(spark, f"{folder}/prepared")
-    Preparation(store, [MITBIH], keep_origin=True).run(lambda: read_lines(spark, data_dir))
+    Preparation(store, [MITBIH]).run(lambda: read_lines(spark, data_dir))
     experiment = Experiment(Corpus.from_prepared(store, [MITBIH.name]), folder)
     predictions = experiment.run(recipe_for("signal_classifier", experiment.models, [MITBIH.name]))
     return predictions.select(*LINE_KEY, "label", "prediction")

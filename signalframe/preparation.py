@@ -3,129 +3,136 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.datasets import DATASETS, HOLDOUT_RATIO, SEED, Dataset, Table
 from signalframe.functions import naming
+from signalframe.functions.draws import random_long
 from signalframe.operators.beats import flat_layout
-from signalframe.operators.classes import TABLE_KEY, class_sizes, with_weights
-from signalframe.operators.lines import LINE_KEY, check_lines, from_sources
+from signalframe.operators.classes import class_sizes, with_weights
+from signalframe.operators.lines import LINE_KEY, accepted, check_lines, from_sources
 from signalframe.operators.sampling import random_split, reduced_variant
-from signalframe.runtime import collect_small, materialize, run_together, scratch_folder
-from signalframe.sources.archives import list_members, member_lines
+from signalframe.runtime import collect_small, materialize, run_together
+from signalframe.sources.archives import members_and_lines
 from signalframe.sources.prepared_store import PreparedStore
 from signalframe.sources.tables import local_table
 
 logger = logging.getLogger(__name__)
 
-SIZES_SCHEMA = "dataset string, split string, variant string, label int, n_records bigint"
+SIZES_SCHEMA = "dataset string, label int, n_records bigint"
 
 
 @dataclass(frozen=True)
 class Preparation:
     """Prepares ``datasets`` into ``store``.
 
-    ``keep_origin`` adds each row's ``file_path`` and ``line_no`` to the tables. A source without
-    any lines is reported by name, and is an error if ``require_sources`` is set.
+    Each table is written as ``n_shards`` evenly filled files, or by default as files of the size that
+    the session advises. A source without any lines is reported by name and keeps its dataset from
+    being finished; with ``require_sources`` it is an error.
     """
 
     store: PreparedStore
     datasets: Sequence[Dataset] = DATASETS
     test_ratio: float = HOLDOUT_RATIO
     seed: int = SEED
-    keep_origin: bool = False
+    n_shards: int | None = None
     require_sources: bool = False
 
+    def __post_init__(self):
+        if self.n_shards is not None and self.n_shards < 1:
+            raise ValueError(f"the number of shards must be positive, got {self.n_shards}")
+
     def run(self, read_lines: Callable[[], DataFrame], overwrite: bool = False) -> list[str]:
         """Prepare the datasets that are not finished yet, or all with ``overwrite``, and name them.
 
         A dataset is finished only once its manifest says so, and that is written last. After a
-        stop, an unfinished dataset is redone as a whole, so its tables always belong together.
-        The input is not even opened if there is nothing to do.
+        stop, an unfinished dataset is redone as a whole, so its tables always belong together. One
+        that lacked a source is redone when its input has changed. The input is not even opened if
+        all are finished.
         """
         pending = [dataset for dataset in self.datasets if overwrite or not self.store.is_finished(dataset)]
         if pending:
-            tables = [table for dataset in pending for table in dataset.tables]
-            self._publish(pending, self.write_tables(read_lines(), tables))
+            lines = read_lines()
+            n_lines = self._count_lines(lines, pending)
+            pending = [dataset for dataset in pending if overwrite or not self._is_current(dataset, n_lines)]
+        if pending:
+            self.write_tables(lines, [table for dataset in pending for table in dataset.tables])
+            self._publish(pending, n_lines)
         else:
             logger.info("%s is already prepared", self.store.root)
         return [dataset.name for dataset in pending]
 
-    def write_tables(self, lines: DataFrame, tables: Sequence[Table]) -> dict[str, Row]:
-        """Write the given tables, leaving their datasets unfinished; returns line counts by source.
+    def write_tables(self, lines: DataFrame, tables: Sequence[Table]) -> None:
+        """Write the given tables, leaving their datasets unfinished. Lines may be raw or already checked.
 
-        The text is parsed once, into a scratch table from which all the tables are then cut.
+        One pass parses the text and writes all full tables. The reduced ones are cut from those.
         """
-        spark = self.store.spark
-        datasets = [dataset for dataset in self.datasets if set(dataset.tables) & set(tables)]
-        with scratch_folder(spark, "parsed") as folder:
-            parsed = materialize(self._parse(lines, datasets), folder, partition_by=TABLE_KEY)
-            line_counts = self._count_lines(parsed, datasets)
-            for dataset in datasets:
-                self.store.write_manifest(dataset.name, {"finished": False})
-            valid = parsed.where(F.isnotnull("label"))
-            variants = sorted({table.variant for table in tables})
-            writes = [partial(self._write_variant, valid, variant, tables) for variant in variants]
-            run_together(spark, writes)
-        return line_counts
-
-    def _parse(self, lines: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-        routes = _routes(lines, datasets)
-        checked = check_lines(from_sources(lines.select(*LINE_KEY, "line_text"), _sources(datasets)))
+        own = from_sources(lines, _sources(self.datasets))
+        valid = accepted(own if "signal" in own.columns else check_lines(own.select(*LINE_KEY, "line_text")))
+        routed = valid.withColumn("source", naming.source_name("file_path"))
+        routed = routed.join(_routes(lines, self.datasets), "source")
         split = F.coalesce("split", random_split(LINE_KEY, self.test_ratio, self.seed))
-        return (
-            checked.withColumn("source", naming.source_name("file_path"))
-            .join(routes, "source")
-            .select(*LINE_KEY, "source", "label", "signal", "dataset", split.alias("split"))
-        )
-
-    def _count_lines(self, parsed: DataFrame, datasets: Sequence[Dataset]) -> dict[str, Row]:
-        totals = parsed.groupBy("source").agg(
-            F.count("label").alias("valid"), F.count_if(F.isnull("label")).alias("invalid")
-        )
-        counts = {row.source: row for row in collect_small(totals, "sources")}
-        for row in counts.values():
-            level = logging.WARNING if row.invalid else logging.INFO
-            logger.log(level, "%s: %d valid lines, %d invalid ones left out", *row)
-        missing = [source for source in _sources(datasets) if source not in counts]
+        named = routed.withColumns({"split": split, "variant": F.lit("full")})
+        self._write([t for t in tables if t.variant == "full"], flat_layout(named, *LINE_KEY, *Table._fields))
+
+        if reduced := [table for table in tables if table.variant == "reduced"]:
+            full = _rows_of(self.store.tables(), [table._replace(variant="full") for table in reduced])
+            capped = reduced_variant(full, LINE_KEY, self.seed)
+            self._write(reduced, capped.withColumn("variant", F.lit("reduced")))
+
+    def _write(self, tables: Sequence[Table], rows: DataFrame) -> None:
+        rows = _rows_of(rows, tables)
+        if self.n_shards:
+            # One task for each table and shard, so a file's part number modulo n_shards is its shard.
+            names = F.lit(["/".join(table) for table in tables])
+            table_no = F.array_position(names, F.concat_ws("/", *Table._fields))
+            shard_no = F.pmod(random_long(LINE_KEY, "shard", self.seed), self.n_shards)
+            task = ((table_no - 1) * self.n_shards + shard_no).cast("int")
+            self.store.write_tables(tables, rows.repartitionById(len(tables) * self.n_shards, task))
+        else:
+            self.store.write_tables(tables, rows.hint("rebalance", *Table._fields))
+
+    def _count_lines(self, lines: DataFrame, datasets: Sequence[Dataset]) -> dict[str, int]:
+        by_source = from_sources(lines, _sources(datasets)).groupBy(naming.source_name("file_path"))
+        n_lines = dict(collect_small(by_source.count(), "sources"))
+        missing = [source for source in _sources(datasets) if source not in n_lines]
         if missing and self.require_sources:
             raise FileNotFoundError(f"missing input: {', '.join(missing)}")
         if missing:
             logger.warning("missing input: %s", ", ".join(missing))
-        return counts
-
-    def _write_variant(self, valid: DataFrame, variant: str, tables: Sequence[Table]) -> None:
-        tables = [table for table in tables if table.variant == variant]
-        rows = valid.where(F.col("dataset").isin(sorted({table.dataset for table in tables})))
-        if variant == "reduced":
-            rows = reduced_variant(rows, LINE_KEY, self.seed)
-        extra = LINE_KEY if self.keep_origin else ()
-
-        def write(table: Table) -> None:
-            own = rows.where((F.col("dataset") == table.dataset) & (F.col("split") == table.split))
-            self.store.write_table(table, flat_layout(own, *extra))
-
-        run_together(self.store.spark, [partial(write, table) for table in tables])
-
-    def _publish(self, datasets: Sequence[Dataset], line_counts: dict[str, Row]) -> None:
-        """Count what was written, save the class weights, and mark the datasets as finished."""
-        spark = self.store.spark
-        sizes = collect_small(stored_class_sizes(self.store), "classes")
-        training = [row for row in sizes if (row.split, row.variant) == ("train", "full")]
-        weights = with_weights(local_table(spark, training, SIZES_SCHEMA))
+        return n_lines
+
+    def _is_current(self, dataset: Dataset, n_lines: dict[str, int]) -> bool:
+        sources = self.store.manifest(dataset.name).get("sources", ())
+        before = {entry["source"]: entry["valid"] + entry["invalid"] for entry in sources}
+        now = {source: n_lines[source] for source in dataset.sources if source in n_lines}
+        return self.store.is_complete(dataset) and before == now
+
+    def _publish(self, datasets: Sequence[Dataset], n_lines: dict[str, int]) -> None:
+        """Count what was written, save the class weights, and describe the datasets in their manifests."""
+        spark, sizes, n_valid = self.store.spark, Counter(), Counter()
+        stored = _labelled(self.store).withColumn("source", naming.source_name("file_path"))
+        for row in collect_small(class_sizes(stored, [*Table._fields, "source"]), "classes"):
+            sizes[Table(*row[:3]), row.label] += row.n_records
+            if row.variant == "full":
+                n_valid[row.dataset, row.source] += row.n_records
 
         def publish(dataset: Dataset) -> None:
-            self.store.write_weights(dataset.name, weights)
+            training = _classes(sizes, Table(dataset.name, "train"))
+            classes = local_table(spark, [(dataset.name, *entry) for entry in training.items()], SIZES_SCHEMA)
+            self.store.write_weights(dataset.name, with_weights(classes))
+            present = [source for source in dataset.sources if source in n_lines]
             manifest = {
-                "finished": True,
-                "sources": [line_counts[name].asDict() for name in dataset.sources if name in line_counts],
-                "missing_sources": [source for source in dataset.sources if source not in line_counts],
-                "tables": [_describe_table(table, sizes) for table in dataset.tables],
+                "finished": len(present) == len(dataset.sources),
+                "sources": [_describe_source(s, n_lines[s], n_valid[dataset.name, s]) for s in present],
+                "missing_sources": [source for source in dataset.sources if source not in present],
+                "tables": [_describe_table(table, _classes(sizes, table)) for table in dataset.tables],
             }
             self.store.write_manifest(dataset.name, manifest)
 
@@ -134,26 +141,43 @@ class Preparation:
 
 def stored_class_sizes(store: PreparedStore) -> DataFrame:
     """``n_records`` per table and label, counted in the written tables."""
-    return class_sizes(store.tables().withColumn("label", F.col("label").try_cast("int")), Table._fields)
+    return class_sizes(_labelled(store), Table._fields)
+
+
+def stored_shard_sizes(store: PreparedStore, n_shards: int) -> DataFrame:
+    """``n_records`` per table and non-empty ``shard_no``, counted in the written files."""
+    shard_no = F.regexp_extract("file", "/part-([0-9]+)[^/]*$", 1).cast("int") % n_shards
+    shards = store.located_rows().groupBy(*Table._fields, shard_no.alias("shard_no"))
+    return shards.agg(F.count("*").alias("n_records"))
 
 
 def archive_input(archives: DataFrame, report_path: str, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
-    """The lines of the archive members that are a source of the dataset they were routed to.
+    """The checked lines of the archive members that are a source of the dataset they were routed to.
 
-    Unreadable archives and unused members are listed in a table at ``report_path``, and counted in
-    the log.
+    The archives are scanned once. Unreadable archives and unused members are listed in a table at
+    ``report_path``, and counted in the log.
     """
-    routes = _routes(archives, datasets)
-    members = list_members(archives).withColumn("source", naming.source_name("member_name"))
+    routes, is_line = _routes(archives, datasets), F.isnotnull("line_no")
+    found = materialize(check_lines(members_and_lines(archives)).drop("line_text"))
+    found = found.withColumn("source", naming.source_name(F.coalesce("file_path", "member_name")))
+
     problem = F.when(F.col("status") == "unreadable", "unreadable archive").otherwise("unused member")
-    left_out = members.join(routes, ["dataset", "source"], "left_anti")
+    left_out = found.where(~is_line).join(routes, ["dataset", "source"], "left_anti")
     problems = left_out.select("archive_id", "member_no", "member_name", problem.alias("problem"))
     report = materialize(problems, report_path)
     for kind, count in collect_small(report.groupBy("problem").count(), "kinds of problems"):
         logger.warning("%s: %d, listed in %s", kind, count, report_path)
 
-    lines = member_lines(archives).withColumn("source", naming.source_name("file_path"))
-    return lines.join(routes, ["dataset", "source"], "left_semi").select(*LINE_KEY, "line_text")
+    used = found.where(is_line).join(routes, ["dataset", "source"], "left_semi")
+    return used.select(*LINE_KEY, "label", "signal")
+
+
+def _labelled(store: PreparedStore) -> DataFrame:
+    return store.tables().select(*Table._fields, "file_path", F.col("label").try_cast("int").alias("label"))
+
+
+def _rows_of(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    return rows.where(F.concat_ws("/", *Table._fields).isin(*map("/".join, tables)))
 
 
 def _sources(datasets: Sequence[Dataset]) -> list[str]:
@@ -165,8 +189,17 @@ def _routes(rows: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     return F.broadcast(local_table(rows.sparkSession, routes, "source string, dataset string, split string"))
 
 
-def _describe_table(table: Table, sizes: Sequence[Row]) -> dict:
-    classes = dict(sorted((row.label, row.n_records) for row in sizes if row[: len(table)] == table))
+def _classes(sizes: Counter, table: Table) -> dict[int, int]:
+    return dict(sorted((label, size) for (own, label), size in sizes.items() if own == table))
+
+
+def _describe_source(source: str, n_lines: int, n_valid: int) -> dict:
+    level = logging.WARNING if n_valid < n_lines else logging.INFO
+    logger.log(level, "%s: %d valid lines, %d invalid ones left out", source, n_valid, n_lines - n_valid)
+    return {"source": source, "valid": n_valid, "invalid": n_lines - n_valid}
+
+
+def _describe_table(table: Table, classes: dict[int, int]) -> dict:
     name, n_records = "/".join(table), sum(classes.values())
     logger.info("%s: %d records in %d classes", name, n_records, len(classes))
     if table.variant == "full" and len(classes) < 2:

@@ -1,28 +1,40 @@
 """The folder that preparation fills: beat tables, class weights and a manifest per dataset.
 
-    tables/dataset=D/split=S/variant=V/   one Parquet table: feat_c0 ... feat_c186, label
+    tables/dataset=D/split=S/variant=V/   one Parquet table: feat_c0 ... feat_c186, label, and the key
     class_weights/dataset=D/              label, n_records, weight, in label order
-    manifests/D.json                      counts, and whether the dataset is finished
+    manifests/D.json                      counts, and whether the dataset is complete
     archive_report/                       unreadable archives and unused members, if any were read
+
+All tables have one schema. A row's key is the ``file_path`` and ``line_no`` that it came from, so draws
+such as the validation split stay the same when a dataset is prepared again.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.datasets import Dataset, Table
+from signalframe.datasets import FEATURE_COLUMNS, Dataset, Table
+from signalframe.runtime import run_together
 from signalframe.sources.files import Files
-from signalframe.sources.tables import FLAT_SCHEMA, read_stored, replace_partitions
+from signalframe.sources.tables import local_table, read_stored, replace_partitions
 
-TABLES_SCHEMA = f"dataset string, split string, variant string, {FLAT_SCHEMA}"
+ROW_TYPES = dict.fromkeys(FEATURE_COLUMNS, "float")
+ROW_TYPES |= {"label": "double", "file_path": "string", "line_no": "bigint"}
+ROW_SCHEMA = ", ".join(map(" ".join, ROW_TYPES.items()))
+TABLES_SCHEMA = f"dataset string, split string, variant string, {ROW_SCHEMA}"
 WEIGHTS_SCHEMA = "dataset string, label int, n_records bigint, weight double"
 
 
 class PreparedStore:
-    """Each table can be read on its own, or all as one table that prunes by its three names."""
+    """Each table can be read on its own, or all as one table that prunes by its three names.
+
+    Writing a table voids its dataset's manifest, as weights and reduced tables no longer follow from it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -36,20 +48,35 @@ class PreparedStore:
 
     def write_table(self, table: Table, flat_rows: DataFrame) -> None:
         """Replace one table, even by no rows. The files of the other tables are not touched."""
-        flat_rows.write.parquet(self.table_path(table), mode="overwrite")
-
-    def write_beats(self, flat_rows: DataFrame) -> None:
-        """Replace the full table of each dataset and split that occurs in the rows."""
-        rows = flat_rows.withColumn("variant", F.lit("full"))
-        replace_partitions(rows, f"{self.root}/tables", *Table._fields)
+        self._void_manifests([table.dataset])
+        _in_schema(flat_rows).write.parquet(self.table_path(table), mode="overwrite")
+
+    def write_tables(self, tables: Sequence[Table], flat_rows: DataFrame) -> None:
+        """Replace the given tables, in one pass over rows that name their dataset, split and variant."""
+        self._void_manifests({table.dataset for table in tables})
+        nothing = local_table(self.spark, [], ROW_SCHEMA)
+        paths = map(self.table_path, tables)
+        run_together(self.spark, [partial(nothing.write.parquet, path, "overwrite") for path in paths])
+        replace_partitions(_in_schema(flat_rows, *Table._fields), f"{self.root}/tables", *Table._fields)
+
+    def write_beats(self, beats: DataFrame) -> None:
+        """Replace the full table of each dataset and split that occurs in a table of beats."""
+        manifests = self._files.names(f"{self.root}/manifests")
+        self._void_manifests(name.removesuffix(".json") for name in manifests if name.endswith(".json"))
+        rows = beats.selectExpr("*", "'full' AS variant", "'beats' AS file_path", "beat_id AS line_no")
+        replace_partitions(_in_schema(rows, *Table._fields), f"{self.root}/tables", *Table._fields)
+
+    def has_table(self, table: Table) -> bool:
+        """Whether the table has been written, be it without rows."""
+        return any(name.endswith(".parquet") for name in self._files.names(self.table_path(table)))
 
     def table(self, table: Table) -> DataFrame:
-        """One table, with the columns it was written with."""
-        return self.spark.read.parquet(self.table_path(table))
+        """One table."""
+        return self.spark.read.schema(ROW_SCHEMA).parquet(self.table_path(table))
 
     def tables(self) -> DataFrame:
-        """The samples and labels of all tables, with their dataset, split and variant."""
-        return read_stored(self.spark, f"{self.root}/tables", TABLES_SCHEMA).fillna("")
+        """The rows of all tables, with their dataset, split and variant."""
+        return read_stored(self.spark, f"{self.root}/tables", TABLES_SCHEMA).fillna("", Table._fields)
 
     def located_rows(self) -> DataFrame:
         """The rows of all tables, each with the ``file`` that holds it and its ``row_index`` there."""
@@ -77,14 +104,26 @@ class PreparedStore:
         except json.JSONDecodeError:
             return {}
 
+    def is_complete(self, dataset: Dataset) -> bool:
+        """Whether all outputs are there and belong together. Folders alone prove nothing."""
+        weights = self._weights_path(dataset.name)
+        described = "tables" in self.manifest(dataset.name)
+        return described and all(map(self.has_table, dataset.tables)) and self._files.is_committed(weights)
+
     def is_finished(self, dataset: Dataset) -> bool:
-        """Whether the manifest says so and every output is committed. Folders alone prove nothing."""
-        outputs = [*map(self.table_path, dataset.tables), self._weights_path(dataset.name)]
-        declared = self.manifest(dataset.name).get("finished", False)
-        return declared and all(map(self._files.is_committed, outputs))
+        """Whether the dataset is complete and none of its sources was missing."""
+        return self.is_complete(dataset) and self.manifest(dataset.name)["finished"]
+
+    def _void_manifests(self, datasets: Iterable[str]) -> None:
+        for dataset in datasets:
+            self.write_manifest(dataset, {"finished": False})
 
     def _weights_path(self, dataset: str) -> str:
         return f"{self.root}/class_weights/dataset={dataset}"
 
     def _manifest_path(self, dataset: str) -> str:
         return f"{self.root}/manifests/{dataset}.json"
+
+
+def _in_schema(flat_rows: DataFrame, *others: str) -> DataFrame:
+    return flat_rows.selectExpr(*(f"{kind}({name}) AS {name}" for name, kind in ROW_TYPES.items()), *others)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -18,6 +19,8 @@ from signalframe.operators.sampling import reduced_variant
 from signalframe.runtime import collect_small
 from signalframe.sources.prepared_store import PreparedStore
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -62,16 +65,21 @@ class Corpus:
     def from_prepared(
         cls, store: PreparedStore, datasets: Sequence[str] | None = None, reduced: bool = False
     ) -> Corpus:
-        """The tables and class weights that preparation wrote, less labels their dataset does not have."""
+        """The tables and class weights that preparation wrote.
+
+        Beats with a label that their dataset does not have are left out, and counted in a warning.
+        """
         check_names("dataset", datasets or (), DATASET_NAMES)
         chosen = [dataset for dataset in DATASETS if datasets is None or dataset.name in datasets]
         parts = []
         for dataset in chosen:
-            if not store.is_finished(dataset):
+            if not store.is_complete(dataset):
                 raise FileNotFoundError(f"dataset {dataset.name} has not been prepared in {store.root}")
             variant = "reduced" if reduced and dataset.name in REDUCIBLE else "full"
             for split in SPLITS:
-                beats = finite_beats(_with_key(store.table(Table(dataset.name, split, variant))))
+                table = Table(dataset.name, split, variant)
+                _report_unknown_labels(store, table, dataset.n_classes)
+                beats = finite_beats(store.table(table))
                 named = beats.withColumns({"dataset": F.lit(dataset.name), "split": F.lit(split)})
                 parts.append(named.where(F.col("label") < dataset.n_classes))
         n_classes = {dataset.name: dataset.n_classes for dataset in chosen}
@@ -96,8 +104,8 @@ class Corpus:
         return weights
 
 
-def _with_key(table: DataFrame) -> DataFrame:
-    """Rows that were stored without their origin are identified by their place in the table."""
-    if set(LINE_KEY) <= set(table.columns):
-        return table
-    return table.selectExpr("*", "_metadata.file_name AS file_path", "_metadata.row_index AS line_no")
+def _report_unknown_labels(store: PreparedStore, table: Table, n_classes: int) -> None:
+    described = store.manifest(table.dataset)["tables"]
+    (sizes,) = (entry["class_sizes"] for entry in described if table._asdict().items() <= entry.items())
+    if n_unknown := sum(size for label, size in sizes.items() if int(label) >= n_classes):
+        logger.warning("%s: %d beats with unknown labels are left out", "/".join(table), n_unknown)

@@ -6,12 +6,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from signalframe.datasets import FEATURE_COLUMNS, MITBIH, PTBDB, Table
-from signalframe.plans import preparing, preparing_sql
+from signalframe.plans import preparing, preparing_sql, training
 from signalframe.plans.ingest_sql import UNION_SOURCES
-from signalframe.preparation import Preparation
+from signalframe.plans.inputs_sql import LINES
+from signalframe.preparation import Preparation, archive_input
+from signalframe.runtime import shared_folder
 from signalframe.sources.prepared_store import PreparedStore
 from signalframe.sources.tables import local_table, read_table
-from tests.helpers import csv_line, file_states, run_sql, sorted_rows, zipped
+from signalframe.training.corpus import Corpus
+from tests.helpers import (
+    assert_same_table,
+    csv_line,
+    file_states,
+    physical_plan,
+    run_sql,
+    sorted_rows,
+    zipped,
+)
 
 SIZES = {
     "mitbih_train": {0: 20, 1: 20, 2: 3},
@@ -33,7 +44,7 @@ def lines_of(spark, sizes):
 
 def stored(store, *table):
     rows = pq.read_table(store.table_path(Table(*table)), partitioning=None)
-    assert rows.column_names == [*FEATURE_COLUMNS, "label"]
+    assert rows.column_names == [*FEATURE_COLUMNS, "label", "file_path", "line_no"]
     return sorted(zip(rows["label"].to_pylist(), rows["feat_c0"].to_pylist()))
 
 
@@ -76,10 +87,9 @@ def test_finished_output_is_left_alone(store):
 
 def test_a_restart_after_a_failed_write_gives_the_same_tables(spark, store, tmp_path):
     class FailingStore(PreparedStore):
-        def write_table(self, table, flat_rows):
-            if table == Table("ptbdb", "test"):
-                raise OSError("disk lost")
-            super().write_table(table, flat_rows)
+        def write_tables(self, tables, flat_rows):
+            super().write_tables(tables, flat_rows.where("dataset != 'ptbdb' OR split != 'test'"))
+            raise OSError("disk lost")
 
     with pytest.raises(OSError, match="disk lost"):
         Preparation(FailingStore(spark, str(tmp_path))).run(lambda: lines_of(spark, SIZES))
@@ -102,6 +112,80 @@ def test_missing_sources_and_single_classes_are_reported(spark, tmp_path, caplog
     assert "2 valid lines, 1 invalid" in caplog.text
 
 
+def test_a_source_that_arrives_late_is_prepared(spark, tmp_path):
+    store = PreparedStore(spark, str(tmp_path))
+    preparation, early = Preparation(store, [MITBIH]), {"mitbih_train": SIZES["mitbih_train"]}
+    assert [preparation.run(lambda: lines_of(spark, early)) for _ in range(2)] == [["mitbih"], []]
+    assert not store.is_finished(MITBIH)
+    assert preparation.run(lambda: lines_of(spark, SIZES)) == ["mitbih"]
+    assert store.is_finished(MITBIH) and len(stored(store, "mitbih", "test")) == 9
+
+
+def test_text_is_parsed_once_and_each_table_is_written_once(spark, tmp_path):
+    class WatchedStore(PreparedStore):
+        def write_tables(self, tables, flat_rows):
+            writes.append((len(tables), physical_plan(flat_rows).count("split(")))
+            super().write_tables(tables, flat_rows)
+
+    writes, before = [], file_states(shared_folder(spark).removeprefix("file:"))
+    Preparation(WatchedStore(spark, str(tmp_path))).run(lambda: lines_of(spark, SIZES))
+    assert writes == [(4, 1), (2, 0)]
+    assert file_states(shared_folder(spark).removeprefix("file:")) == before
+
+
+def test_one_folder_serves_preparation_training_and_replacement(spark, tiny_data, tmp_path):
+    store = PreparedStore(spark, f"{tmp_path}/prepared")
+    preparing.prepare_datasets(spark, tiny_data, store.root)
+    sql = f"WITH {LINES} SELECT file_path, line_no FROM valid_lines WHERE source_name = 'mitbih_test'"
+    predictions = training.train_from_csv(spark, tiny_data, str(tmp_path))
+    assert_same_table(predictions.select("file_path", "line_no").toArrow(), run_sql(tiny_data, sql))
+
+    report = preparing.overwrite_prepared_table(spark, tiny_data, store.root)
+    assert_same_table(report.toArrow(), run_sql(tiny_data, preparing_sql.OVERWRITE_PREPARED_TABLE))
+    assert not store.is_complete(MITBIH) and not store.is_complete(PTBDB)
+    plain = spark.read.parquet(f"{store.root}/tables").where("variant = 'full'")
+    assert len(plain.select("feat_c0", "label", "line_no").collect()) == report.toPandas().n_records.sum()
+
+
+def test_labels_that_a_dataset_lacks_are_counted_when_training_leaves_them_out(spark, tmp_path, caplog):
+    store = PreparedStore(spark, str(tmp_path))
+    sizes = {"ptbdb_normal": {0: 2, 4: 3}, "ptbdb_abnormal": {1: 2}}
+    Preparation(store, [PTBDB], test_ratio=0).run(lambda: lines_of(spark, sizes))
+    assert Corpus.from_prepared(store, ["ptbdb"]).beats.count() == 4
+    assert "ptbdb/train/full: 3 beats with unknown labels" in caplog.text
+
+
+def test_settings_choose_the_sources_and_each_shard_is_one_file(spark, sample_data, tmp_path):
+    report = preparing.prepare_from_settings(spark, sample_data, str(tmp_path)).toPandas()
+    valid = run_sql(sample_data, f"WITH {LINES} SELECT source_name FROM valid_lines")
+    n_valid = Counter(valid["source_name"].to_pylist())
+    assert len(report) == 24
+    for (dataset, split, variant), shards in report.groupby(list(Table._fields)):
+        sources = [name for name, own in preparing.ALL_SPELLINGS[dataset].items() if own in (split, None)]
+        assert set(shards.source_records) == {sum(n_valid[name] for name in sources)}
+        folder = tmp_path / "tables" / f"dataset={dataset}" / f"split={split}" / f"variant={variant}"
+        in_files = [pq.read_metadata(path).num_rows for path in sorted(folder.glob("*.parquet"))]
+        assert in_files == [size for size in shards.n_records if size]
+        assert set(shards.table_records) == {sum(in_files)}
+        assert (abs(shards.n_records - sum(in_files) / 4) <= 3 * sum(in_files) ** 0.5).all()
+    with pytest.raises(ValueError, match="unknown split 'valid'"):
+        preparing.prepare_from_settings(spark, sample_data, sources={"mitbih": {"a": "valid"}})
+
+
+def test_archives_are_scanned_once(spark, tiny_data, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    archives = read_table(spark, tiny_data, "archives")
+    store, watched = PreparedStore(spark, str(tmp_path)), archives.mapInArrow(counted, archives.schema)
+    Preparation(store).run(lambda: archive_input(watched, store.archive_report))
+    assert seen.value == archives.count()
+
+
 def test_the_reports_agree_with_the_lines(spark, awkward_data):
     classes = preparing.prepare_datasets(spark, awkward_data).collect()
     report = {(row.dataset, row.label): row for row in classes}
