@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,11 +16,21 @@ from signalframe.datasets import BATCH_SIZE, HOLDOUT_RATIO, SEED, SPLITS, VIEWS,
 from signalframe.functions.imaging import image_tensors
 from signalframe.functions.matrices import as_matrix
 from signalframe.operators.classes import TABLE_KEY
-from signalframe.operators.ranking import with_random_rank
+from signalframe.operators.ranking import (
+    BUCKET,
+    DRAW,
+    bucket_spans,
+    rank_in_spans,
+    with_draw,
+    with_random_rank,
+)
 from signalframe.operators.sampling import VALIDATION_DRAW, holdout_size
-from signalframe.runtime import shuffle_partitions
+from signalframe.runtime import computed_lookup, materialize, scratch_folder, shuffle_partitions
 
 PACKED_COLUMNS = ("beat_ids", "labels", "signals")
+BATCH_DRAW = "batches"
+# Buckets grow with the number of shuffle partitions and tables, not with the number of beats.
+MAX_BROADCAST_BUCKETS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -44,7 +54,7 @@ def assign_batches(
 
     Only a group's last batch may be short.
     """
-    ranked = with_random_rank(rows, by, keys, "batches", seed)
+    ranked = with_random_rank(rows, by, keys, BATCH_DRAW, seed)
     n_batches = F.expr(f"(group_size - 1) DIV {batch_size} + 1").alias("n_batches")
     return ranked.select(*rows.columns, n_batches, *_batch_and_slot(batch_size))
 
@@ -59,21 +69,13 @@ def plan_epochs(beats: DataFrame, epochs: int, batch_size: int = BATCH_SIZE, see
 
 def pack_batches(slotted: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per batch, which ``by`` identifies, with the lists ``PACKED_COLUMNS`` in slot order."""
-    # A fixed partition count keeps all cores busy when the batches are small but costly to consume.
-    dealt = slotted.repartition(shuffle_partitions(slotted.sparkSession), *by)
-    members = F.sort_array(F.collect_list(F.struct("slot", "beat_id", "label", "signal")))
-    return (
-        dealt.groupBy(*by)
-        .agg(members.alias("members"))
-        .select(*by, "members.beat_id", "members.label", "members.signal")
-        .toDF(*by, *PACKED_COLUMNS)
-    )
+    return _packed(_dealt(slotted, by), by)
 
 
 def split_batches(beats: DataFrame, batch_size: int = BATCH_SIZE, seed: int = SEED) -> DataFrame:
     """Packed, shuffled batches of each dataset and split."""
-    slotted = assign_batches(beats, TABLE_KEY, batch_size=batch_size, seed=seed)
-    return pack_batches(slotted, [*TABLE_KEY, "batch_no"])
+    places = _batch_and_slot(batch_size)
+    return _shuffled_batches(beats, lambda ranked: ranked.select("*", *places), BATCH_DRAW, seed)
 
 
 def phase_batches(
@@ -84,17 +86,18 @@ def phase_batches(
     One shuffle serves both ends: the training beats that come first in it are held out. They are
     the ones that :func:`signalframe.operators.sampling.validation_split` picks.
     """
-    known = beats.where(F.col("split").isin(*SPLITS))
-    ranked = with_random_rank(known, TABLE_KEY, ["beat_id"], VALIDATION_DRAW, seed)
-    rank = F.col("rank")
+    rank, places = F.col("rank"), _batch_and_slot(batch_size)
     n_valid = F.when(F.col("split") == "train", holdout_size("group_size", valid_ratio)).otherwise(0)
-    phased = ranked.withColumns(
-        {
-            "phase": F.when(rank <= n_valid, "valid").otherwise(F.col("split")),
-            "rank": F.when(rank <= n_valid, rank).otherwise(rank - n_valid),
-        }
-    )
-    return pack_batches(phased.select("*", *_batch_and_slot(batch_size)), ["dataset", "phase", "batch_no"])
+    in_phase = {
+        "phase": F.when(rank <= n_valid, "valid").otherwise(F.col("split")),
+        "rank": F.when(rank <= n_valid, rank).otherwise(rank - n_valid),
+    }
+
+    def place(ranked: DataFrame) -> DataFrame:
+        return ranked.withColumns(in_phase).select("*", *places)
+
+    known = beats.where(F.col("split").isin(*SPLITS))
+    return _shuffled_batches(known, place, VALIDATION_DRAW, seed, "phase").drop("split")
 
 
 def consume_batches(
@@ -131,6 +134,48 @@ def consume_batches(
     return batches.mapInArrow(deliver, output)
 
 
+def _shuffled_batches(
+    beats: DataFrame, place: Callable[[DataFrame], DataFrame], purpose: str, seed: int, *phase: str
+) -> DataFrame:
+    """Pack the batches that ``place`` makes of each table's random ``rank``, shuffling signals once.
+
+    The ids alone are ranked first, to find the first beat in each bucket of draws that opens a batch.
+    The beats from one such opener to the next are a stretch of whole batches, and go to one task.
+    """
+    drawn = with_draw(beats.select(*TABLE_KEY, "beat_id", "label", "signal"), ["beat_id"], purpose, seed)
+    order = [DRAW, "beat_id"]
+    earlier = Window.partitionBy(*TABLE_KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    with scratch_folder(beats.sparkSession, "ids") as folder:
+        ids = materialize(drawn.drop("label", "signal"), folder)
+        ranked = rank_in_spans(ids, bucket_spans(ids, TABLE_KEY), TABLE_KEY, order)
+        placed = place(ranked.withColumn("start", F.col("rank")))
+        opener = F.min(F.when(F.col("slot") == 0, F.struct(F.struct(*order).alias("position"), "start")))
+        buckets = placed.groupBy(*TABLE_KEY, BUCKET, "group_size").agg(opener.alias("opener"))
+        buckets = materialize(buckets.withColumn("earlier_start", F.max("opener.start").over(earlier)))
+
+    start = F.when(F.struct(*order) >= F.col("opener.position"), F.col("opener.start"))
+    joined = drawn.join(computed_lookup(buckets, MAX_BROADCAST_BUCKETS), [*TABLE_KEY, BUCKET])
+    stretch = [*TABLE_KEY, "start"]
+    dealt = _dealt(joined.withColumn("start", F.coalesce(start, "earlier_start")), stretch)
+    rank = F.col("start") + F.row_number().over(Window.partitionBy(*stretch).orderBy(*order)) - 1
+    return _packed(place(dealt.withColumn("rank", rank)), [*stretch, *phase, "batch_no"]).drop("start")
+
+
+def _dealt(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A fixed partition count keeps all cores busy when the batches are small but costly to consume."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
+
+
+def _packed(slotted: DataFrame, by: Sequence[str]) -> DataFrame:
+    members = F.sort_array(F.collect_list(F.struct("slot", "beat_id", "label", "signal")))
+    return (
+        slotted.groupBy(*by)
+        .agg(members.alias("members"))
+        .select(*by, "members.beat_id", "members.label", "members.signal")
+        .toDF(*by, *PACKED_COLUMNS)
+    )
+
+
 def _batch_and_slot(batch_size: int) -> list[Column]:
     if batch_size < 1:
         raise ValueError(f"the batch size must be positive, got {batch_size}")

@@ -109,14 +109,12 @@ def class_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imbalance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each class's share of its table, its loss weight, and how many beats survive balancing."""
-    beats = read_listed_beats(spark, data_dir)
-    weights = training_weights(beats).drop("n_records")
+    classes = with_weights(with_cap(class_sizes(read_listed_beats(spark, data_dir))), TABLE_KEY)
     share = F.col("n_records") / F.sum("n_records").over(Window.partitionBy(*TABLE_KEY))
+    weight = F.max(F.when(F.col("split") == "train", F.col("weight"))).over(Window.partitionBy(CLASS_KEY))
     return (
-        with_cap(class_sizes(beats))
-        .withColumn("share", share)
+        classes.withColumns({"share": share, "weight": weight})
         .withColumnRenamed("quota", "n_kept")
-        .join(weights, CLASS_KEY, "left")
         .join(_class_map(spark, data_dir), CLASS_KEY)
         .select(*TABLE_KEY, "label", "class_name", "n_records", "share", "weight", "cap", "n_kept")
     )

@@ -31,6 +31,15 @@ def test_only_the_last_batch_is_short_and_its_columns_stay_aligned(numbered_beat
     assert sorted_rows(batches.split_batches(numbered_beats, seed=1)) != packed
 
 
+@pytest.mark.parametrize("batch_size", [1, 7, 300])
+def test_packed_batches_are_the_planned_ones_at_any_size(spark, batch_size):
+    columns = ("'d' AS dataset", "string(id % 2) AS split", "0 AS label", "array(0F) AS signal")
+    beats, key = spark.range(2000).selectExpr("id AS beat_id", *columns), ["split", "batch_no"]
+    packed = batches.split_batches(beats, batch_size).selectExpr(*key, "posexplode(beat_ids)")
+    planned = batches.assign_batches(beats, ["dataset", "split"], batch_size=batch_size)
+    assert sorted_rows(packed) == sorted_rows(planned.select(*key, "slot", "beat_id"))
+
+
 def test_the_validation_batches_hold_the_beats_of_the_validation_split(numbered_beats):
     batched = batches.phase_batches(numbered_beats, batch_size=3).where("phase = 'valid'")
     held_out = validation_split(numbered_beats, ["beat_id"]).where("phase = 'valid'")

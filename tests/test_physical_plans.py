@@ -5,7 +5,6 @@ import re
 import pytest
 
 from signalframe import runtime
-from signalframe.operators.batches import split_batches
 from signalframe.operators.sampling import reduced_variant, validation_split
 from signalframe.plans import feeding, fusion, ingest, profiles, runs, runs_sql, sampling, scoring, spectra
 from signalframe.plans.inputs import read_usable_beats
@@ -75,11 +74,22 @@ def test_exact_samples_and_class_weights_shuffle_no_beats(spark, tiny_data):
 
 
 def test_records_are_numbered_within_buckets_never_within_whole_groups(spark, tiny_data):
-    batches = split_batches(read_usable_beats(spark, tiny_data))
-    leaderboard = runs.run_leaderboard(spark, tiny_data)
-    for ranked in (batches, leaderboard, sampling.class_random_rank(spark, tiny_data)):
-        (window,) = [line for line in physical_plan(ranked).splitlines() if "row_number()" in line]
-        assert "_bucket" in window
+    jobs = {feeding.feed_signal_batches: "start", feeding.feed_hybrid_batches: "start"}
+    jobs |= {runs.run_leaderboard: "_bucket", sampling.class_random_rank: "_bucket"}
+    for job, part in jobs.items():
+        (window,) = re.findall(r".*row_number\(\).*", physical_plan(job(spark, tiny_data)))
+        assert part in window
+
+
+@pytest.mark.parametrize("job", [feeding.feed_signal_batches, feeding.feed_hybrid_batches])
+def test_feeding_shuffles_the_signals_once(spark, tiny_data, job):
+    plan = physical_plan(job(spark, tiny_data))
+    assert plan.count("Exchange hashpartitioning") == len(re.findall("FileScan.*feat_c", plan)) == 1
+
+
+def test_the_imbalance_report_counts_the_beats_once(spark, tiny_data):
+    plan = physical_plan(profiles.imbalance_report(spark, tiny_data))
+    assert len(re.findall("FileScan.*split#", plan)) == 1
 
 
 @pytest.mark.parametrize(
