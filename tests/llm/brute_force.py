@@ -64,10 +64,9 @@ def kneser_ney(texts, order, min_count):
     return probability
 
 
-def perplexity(probability, text, order):
+def log_likelihood(probability, text, order):
     padded = b"\xff" * (order - 1) + text.encode()
-    logs = [math.log(probability(padded[at : at + order])) for at in range(len(text.encode()))]
-    return math.exp(-sum(logs) / len(logs))
+    return sum(math.log(probability(padded[at : at + order])) for at in range(len(text.encode())))
 
 
 def without_repeats(texts, window):
