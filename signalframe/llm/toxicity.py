@@ -42,10 +42,10 @@ MAX_LEXICON_ENTRIES = 1_000_000
 STEM_BYTES = (4, 5, 6, 7, 8)
 SHINGLE_WORDS = 5
 # The prior adds this many documents to each token, shared between the classes as all tokens are.
-PRIOR_DOCUMENTS = 2.0
-STANDARD_ERRORS = 2.0
+PRIOR_DOCUMENTS = 1.0
+STANDARD_ERRORS = 1.0
 # Smaller log-odds come from the languages and topics that happen to prevail in either class.
-MIN_LOG_ODDS = 0.7
+MIN_LOG_ODDS = 1.5
 NEUTRAL_SCORE = -0.05
 
 WORD_CHARACTERS = word_table(str.isalnum, lower=True)
