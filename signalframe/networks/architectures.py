@@ -61,11 +61,11 @@ def layer_shapes(name: str, *weight_shape: int) -> Shapes:
 
 
 def signal_network(heads: int = ATTENTION_HEADS) -> Network:
-    """The convolution and transformer network. Its depths and feed-forward widths are those of its tensors."""
+    """The convolution and transformer network. Its tensors set its depths and feed-forward widths."""
     if heads < 1 or TOKEN_WIDTH % heads:
         raise ValueError(f"the number of heads must divide {TOKEN_WIDTH}, got {heads}")
-    forward = partial(_signal_forward, heads)
-    return Network("raw", USUAL_TOKENS * TOKEN_WIDTH, _signal_shapes, np.asarray, forward, records_per_pass=16)
+    forward, hidden_size = partial(_signal_forward, heads), USUAL_TOKENS * TOKEN_WIDTH
+    return Network("raw", hidden_size, _signal_shapes, np.asarray, forward, records_per_pass=16)
 
 
 def _depth(tensors: Tensors, kind: str) -> int:

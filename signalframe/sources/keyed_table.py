@@ -109,7 +109,8 @@ class KeyedTable:
     def _newest(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return local_table(self.spark, [], self._stored_schema)
-        rows = self.spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{f}" for f in folders))
+        reader = self.spark.read.schema(self._stored_schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         if len({folder.partition("/")[0] for folder in folders}) == 1:
             return rows
         values = [name for name in (*self.columns, "_deleted") if name not in self.keys]

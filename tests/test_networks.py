@@ -88,7 +88,8 @@ def test_sizes_come_from_the_saved_tensors(
     scored = scoring.score_signals(spark, tiny_data, store, "other", heads).toPandas()
     assert set(scored.beat_id) == set(beats.query("dataset == 'ptbdb'").index)
     for beat_id, classes in scored.sort_values("class_index").groupby("beat_id"):
-        logits, _ = brute_force.signal_network(tensors, beats.signal[beat_id], n_convolutions, n_layers, heads)
+        signal = beats.signal[beat_id]
+        logits, _ = brute_force.signal_network(tensors, signal, n_convolutions, n_layers, heads)
         assert classes.logit.tolist() == pytest.approx(logits, rel=1e-4, abs=1e-4)
 
 
