@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalframe.datasets import SEED
+from signalframe.functions.draws import random_fraction
 from signalframe.llm.columns import let, with_fields
 from signalframe.llm.texts import (
     CHUNK_BYTES,
@@ -90,7 +92,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
     """
     marks = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(CLEAN, TOXIC))
     marks = marks.dropna().groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    sample = F.broadcast(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    # Only about twice the sample reaches the limit, which one task applies.
+    draw = random_fraction(["doc_id"], "toxicity", SEED)
+    sample = F.broadcast(marks.where(draw * marks.count() < 2 * max_rows).orderBy(draw).limit(max_rows))
     labelled = documents.select("doc_id", as_bytes("text").alias("text")).dropna().join(sample, "doc_id")
     signed = with_fields(labelled, text_function(_least_shingles, "signature bigint")("text"))
     distinct = signed.groupBy("signature", "label").agg(F.min("text").alias("text"))
