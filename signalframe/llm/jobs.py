@@ -1,6 +1,8 @@
 """Ready-made reports of the operators over the tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
 
 Each job takes a session and the folder of the tables, and returns one row per document or page.
+Folds follow from the CRC-32 of ``doc_id``. A row without an id is in none: nothing is learned from it,
+and its ``held_out`` is null.
 """
 
 from __future__ import annotations

@@ -36,7 +36,7 @@ ODD_ROWS = [
     (1005, prose("twice"), "en"),
     (1005, prose("twice"), "en"),
     (1005, prose("same id", lang="de"), None),
-    (1006, "Ünï \U0001f600 ﻿日本語\x00 İ end\n\nend\nend", "de"),
+    (1006, "Ünï \U0001f600 \ufeff日本語\x00 İ end\n\nend\nend", "de"),
     (1007, prose("long", 40_000), "en"),
     (1008, "ab" * 15_000, None),
 ]

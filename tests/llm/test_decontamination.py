@@ -2,12 +2,15 @@
 
 import random
 
+import duckdb
+import pyarrow as pa
 import pytest
 
 from signalframe.llm import jobs
 from signalframe.llm.decontamination import drop_contaminated, mark_contamination
-from signalframe.sources.tables import local_table
-from tests.helpers import physical_plan
+from signalframe.llm.jobs_sql import BENCHMARK_HITS
+from signalframe.sources.tables import local_table, table_path
+from tests.helpers import assert_same_table, physical_plan
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, collect_checked, documents, prose, with_clashes
 
@@ -15,7 +18,7 @@ ITEM_SCHEMA = "item_id bigint, text string"
 QUESTION = "one two three four five six seven eight nine ten eleven"
 ITEMS = [(9, QUESTION), (10, QUESTION), (10, "Über-Short 1"), (None, "orphan"), (11, None), (12, "?!")]
 TEXTS = [
-    f"Say: {QUESTION.upper().replace(' ', '_,\n')}!",
+    f"Say: {QUESTION.upper()}!".replace(" ", "_,\n"),
     QUESTION.replace("two", "2").replace("eleven", ""),
     "one two three four five",
     "six seven eight nine ten",
@@ -47,12 +50,21 @@ def test_dropping_keeps_the_other_rows_as_they_are_and_shuffles_nothing(spark):
 
 def test_empty_tables(spark):
     assert mark_contamination(documents(spark, []), local_table(spark, ITEMS, ITEM_SCHEMA)).isEmpty()
-    (row,) = mark_contamination(documents(spark, [(1, QUESTION)]), local_table(spark, [], ITEM_SCHEMA)).collect()
+    row = mark_contamination(documents(spark, [(1, QUESTION)]), local_table(spark, [], ITEM_SCHEMA)).first()
     assert (row.n_words, row.hit_words) == (11, [])
 
 
+def test_the_report_matches_its_sql(spark, sample_data):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(table_path(sample_data, name)).create_view(name)
+        expected = pa.table(connection.sql(BENCHMARK_HITS))
+    assert_same_table(jobs.benchmark_hits(spark, sample_data).toArrow(), expected)
+
+
 def test_the_report_matches_brute_force(spark, sample_data):
-    rows = jobs.benchmark_hits(spark, sample_data).join(jobs.read_documents(spark, sample_data), "doc_id").collect()
+    texts = jobs.read_documents(spark, sample_data)
+    rows = jobs.benchmark_hits(spark, sample_data).join(texts, "doc_id", "right").collect()
     items = jobs.read_corpus_table(spark, sample_data, "benchmark").collect()
     for row, (n_words, hits, ids) in zip(rows, brute_force.contamination([row.text for row in rows], items)):
         assert row[1:6] == (n_words, len(hits), len(ids), brute_force.sha256(",".join(ids)), bool(hits))

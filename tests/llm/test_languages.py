@@ -16,11 +16,14 @@ def model(spark):
 
 
 def mixed(**sizes):
-    return " ".join(prose("new", 900, lang).encode()[:size].decode(errors="ignore") for lang, size in sizes.items())
+    """A text with so many bytes of each language."""
+    parts = (prose("new", 900, lang).encode()[:size] for lang, size in sizes.items())
+    return b" ".join(parts).decode(errors="ignore")
 
 
 def test_proportions_are_estimated_and_stray_words_add_no_language(spark, model):
-    texts = [mixed(de=2000).upper(), mixed(en=2100, es=900), mixed(es=1500, de=900, en=600), mixed(en=3000, de=8)]
+    texts = [mixed(de=2000).upper(), mixed(en=2100, es=900), mixed(es=1500, de=900, en=600)]
+    texts.append(mixed(en=3000, de=8))
     expected = [{"de": 1}, {"en": 0.7, "es": 0.3}, {"es": 0.5, "de": 0.3, "en": 0.2}, {"en": 1}]
     for row, shares in zip(identify_languages(documents(spark, enumerate(texts)), model).collect(), expected):
         assert dict(row.languages) == pytest.approx(shares, abs=0.03)

@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_ROWS, collect_checked, documents, with_clashes
 
 HEX = "9c8b45435718dcc700c184a7e303cdc64c6a8f7f"
 REDACTIONS = {
-    "﻿\U0001f600 ann@example.com﻿, 192.0.2.7": "﻿\U0001f600 [EMAIL]﻿, [IP]",
+    "\ufeff\U0001f600 ann@example.com\ufeff, 192.0.2.7": "\ufeff\U0001f600 [EMAIL]\ufeff, [IP]",
     "écris à rené.12@example.org ou bob [at] example [dot] com": "écris à [EMAIL] ou [EMAIL]",
     "pay 4111 1111 1111 1111 or 4111111111111112 now": "pay [CARD] or [CARD] now",
     "+1 (202) 555-0143 192.0.2.1 or call (202) 555-0199": "[PHONE] or call [PHONE]",
@@ -30,7 +30,7 @@ LOOK_ALIKES = [
 
 def test_certain_spans_follow_the_strict_rules(spark, detector):
     rng = random.Random(0)
-    parts = "a _ é @ b.c . - + ( 1 0 255 256 007 1.2 4111 11111111 4111111111111111 +1 555".split() + [" "] * 2
+    parts = "a _ é @ b.c . - + ( 1 0 255 256 007 1.2 4111 11111111 4111111111111111 +1 555".split() + [" "]
     texts = ["".join(rng.choices(parts, k=40)) for _ in range(1500)] + ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
     kinds = set()
     for row in find_personal_data(documents(spark, enumerate(texts)), detector).collect():
@@ -56,8 +56,8 @@ def test_long_runs_and_many_spans_take_neither_deep_stacks_nor_squared_time(spar
 
 
 def test_unseen_examples_get_exactly_their_spans(spark, detector):
-    unseen = invented_examples(spark, N_EXAMPLES + 2000).offset(N_EXAMPLES).withColumnRenamed("spans", "truth")
-    rows = find_personal_data(unseen, detector).collect()
+    unseen = invented_examples(spark, N_EXAMPLES + 2000).offset(N_EXAMPLES)
+    rows = find_personal_data(unseen.withColumnRenamed("spans", "truth"), detector).collect()
     added = [row for row in rows if row.truth or not any(span.is_certain for span in row.spans)]
     assert sum([span[:3] for span in row.spans] == row.truth for row in added) > 0.97 * len(added)
 

@@ -22,7 +22,8 @@ def model(spark):
 
 
 def test_counts_match_their_definitions(spark):
-    texts = ["a b c a b c d", "x x x x", "a b", "c a b", "l\nl\r\n \n \nl\n<#*$%&|>!", "a b c " * 9 + prose(0, 27)]
+    texts = ["a b c a b c d", "x x x x", "a b", "c a b", "l\nl\r\n \n \nl\n<#*$%&|>!"]
+    texts += ["a b c " * 9 + prose(0, n_others) for n_others in (26, 27)]
     table = with_clashes(documents(spark, [*enumerate(texts), *ODD_ROWS]), "n_words", "base_failed")
     rows = collect_checked(with_text_counts(table))
     assert len(rows) == len(texts) + len(ODD_ROWS)
@@ -55,7 +56,7 @@ def test_bands_reject_both_ends_in_each_language(spark):
     junk = [
         (100, " ".join("".join(rng.choices(string.ascii_letters, k=5)) for _ in range(150)), "en"),
         (101, prose("other", 150, "de"), "en"),
-        (102, " ".join(rng.choices("th an ing wh er ly sh ou of the".split(), k=150)), "en"),
+        (102, " ".join(rng.choices("th an ing wh er ly sh ou of the".split(), k=90)), "en"),
     ]
     table = with_clashes(documents(spark, clean + junk + ODD_ROWS), "kept", "log_perplexity")
     measured = measure_quality(table, fit_ngram_model(table))

@@ -63,7 +63,8 @@ def test_an_empty_table_gives_no_rows_and_tiny_windows_are_rejected(spark):
 
 
 def test_the_report_matches_brute_force(spark, sample_data):
-    rows = jobs.repeated_bytes(spark, sample_data).join(jobs.read_documents(spark, sample_data), "doc_id").collect()
+    texts = jobs.read_documents(spark, sample_data)
+    rows = jobs.repeated_bytes(spark, sample_data).join(texts, "doc_id", "right").collect()
     for row, (kept, spans) in zip(rows, brute_force.without_repeats([row.text for row in rows], 400)):
         n_bytes = len(row.text.encode())
         assert row[1:5] == (n_bytes, n_bytes - len(kept), len(spans), brute_force.sha256(kept))

@@ -1,6 +1,7 @@
 """SimHash groups, against comparing every two fingerprints."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -15,13 +16,15 @@ from tests.llm.corpus import ODD_ROWS, collect_checked, documents, prose, with_c
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
 ORIGINAL = prose("original", 2000)
-ROWS = [(5, ORIGINAL), (3, f"{ORIGINAL.upper()}\nmore"), (None, ORIGINAL), (6, "a b"), (7, "a b c d e"), *ODD_ROWS]
+ROWS = [(5, ORIGINAL), (3, f"{ORIGINAL.upper()}\nmore"), (None, ORIGINAL), (6, "a b"), (7, "a b c d e")]
+ROWS += ODD_ROWS
 
 
 @pytest.mark.parametrize("max_distance", [0, 1, 3, 4])
 def test_some_grid_is_open_along_any_few_coordinates(max_distance):
     grids = [set(axes) for axes in grid_axes(max_distance)]
-    assert all(any(grid.isdisjoint(moved) for grid in grids) for moved in combinations(range(32), max_distance))
+    for moved in combinations(range(32), max_distance):
+        assert any(grid.isdisjoint(moved) for grid in grids)
     assert min(map(len, grids)) >= 16
 
 
@@ -39,8 +42,8 @@ def test_no_link_is_lost_in_dense_clusters(spark, block_points):
 
 def test_odd_rows_get_their_fingerprints_and_groups(spark):
     groups = group_near_duplicates(with_clashes(documents(spark, ROWS), "fingerprint", "id")).collect()
-    expected = [(doc_id, brute_force.fingerprint(text)) for doc_id, text, *_ in ROWS]
-    assert sorted(((row.doc_id, row.fingerprint % 2**64) for row in groups), key=str) == sorted(expected, key=str)
+    expected = Counter((doc_id, brute_force.fingerprint(text)) for doc_id, text, *_ in ROWS)
+    assert Counter((row.doc_id, row.fingerprint % 2**64) for row in groups) == expected
     moved = {(row.doc_id, row.component_id) for row in groups if row.doc_id != row.component_id}
     assert moved == {(5, 3), (None, 3), (1002, 1001), (1003, 1001), (None, 1001)}
 

@@ -49,7 +49,8 @@ def test_a_unigram_model_takes_the_best_of_all_segmentations(spark):
     model = vocabulary.Vocabulary(entries, vocabulary.UNIGRAM, dummy_prefix=False)
 
     def best(text):
-        return max((scores[word] + best(text[len(word) :]) for word in words if text.startswith(word)), default=0)
+        totals = (scores[word] + best(text[len(word) :]) for word in words if text.startswith(word))
+        return max(totals, default=0)
 
     texts = ["é".join("".join(rng.choices("ab", k=12)) for _ in range(2)) for _ in range(30)]
     for row in with_token_ids(documents(spark, enumerate(texts)), model).collect():

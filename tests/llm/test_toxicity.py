@@ -55,7 +55,8 @@ def test_near_copies_of_one_toxic_document_do_not_taint_its_other_words(spark, m
 
 
 def test_odd_rows_score_low(spark, model):
-    rows = collect_checked(score_toxicity(with_clashes(documents(spark, ODD_ROWS), "Score", "passages"), model))
+    table = with_clashes(documents(spark, ODD_ROWS), "Score", "passages")
+    rows = collect_checked(score_toxicity(table, model))
     assert len(rows) == len(ODD_ROWS) and all(0 < row.score < 0.5 and row.predicted == 0 for row in rows)
     assert score_toxicity(documents(spark, []), model).isEmpty()
 

@@ -26,8 +26,9 @@ def response(body, *headers):
 
 
 def record(name, block, kind="response", *extra):
-    headers = [("WARC-Type", kind), ("warc-record-id", name), ("WARC-Target-URI", f"http://example.com/{name}")]
-    return [*headers, ("WARC-Date", "2024-03-01T00:00:00Z"), *extra, ("Content-Length", str(len(block)))], block
+    headers = [("WARC-Type", kind), ("warc-record-id", name), ("WARC-Date", "2024-03-01T00:00:00Z")]
+    headers += [("WARC-Target-URI", f"http://example.com/{name}"), *extra]
+    return [*headers, ("Content-Length", str(len(block)))], block
 
 
 def as_bytes(headers, block):
@@ -42,7 +43,8 @@ def derive(spark, records):
     """The derived records by source id and type, each as its headers and its block."""
     table = with_clashes(local_table(spark, records, f"headers {HEADERS_TYPE}, block binary"), "text", "Date")
     derived = [(dict(row.headers), row.block) for row in derive_records(table).collect()]
-    return {(own.get("WARC-Refers-To"), own["WARC-Type"]): (own, block) for own, block in derived}, len(derived)
+    by_source = {(own.get("WARC-Refers-To"), own["WARC-Type"]): (own, block) for own, block in derived}
+    return by_source, len(derived)
 
 
 def test_derived_records_are_linked_and_keep_the_source_headers_and_digests(spark):
@@ -63,7 +65,7 @@ def test_derived_records_are_linked_and_keep_the_source_headers_and_digests(spar
     assert [tuple(line.values()) for line in described["WARC-Headers"]] == source[0]
     assert [line["value"] for line in described["HTTP-Headers"]] == ["text/html", "a", "b, folded"]
     assert (described["Block-Digest-Verified"], described["Payload-Digest-Verified"]) == (True, False)
-    assert (described["HTTP-Status"], described["Title"], described["Links"]) == (200, "Café", ["/a?b=1&c=2"])
+    assert [described[name] for name in ("HTTP-Status", "Title", "Links")] == [200, "Café", ["/a?b=1&c=2"]]
 
 
 def test_encodings_are_undone(spark):
@@ -90,7 +92,8 @@ def test_odd_responses_get_metadata_that_names_their_problem(spark):
     }
     empty, long = record("empty", response(b"", HTML)), record("long", response(b"<p>ab" * 100_000, HTML))
     nulls = [(None, None), ([("WARC-Type", "Response"), (None, None)], None)]
-    derived, n_records = derive(spark, [*(record(*entry) for entry in problems.items()), empty, empty, long, *nulls])
+    unreadable = [record(*entry) for entry in problems.items()]
+    derived, n_records = derive(spark, [*unreadable, empty, empty, long, *nulls])
     assert all(json.loads(derived[name, "metadata"][1])["Problem"] == name for name in problems)
     assert derived["empty", "conversion"][1] == b"" and len(derived["long", "conversion"][1]) == 299_999
     assert (None, "metadata") in derived and n_records == len(problems) + 7
@@ -99,7 +102,7 @@ def test_odd_responses_get_metadata_that_names_their_problem(spark):
 
 def test_files_are_read_across_tasks_and_gzip_members_and_written_back(spark, tmp_path):
     plain = [record(f"{n:03}", bytes(range(n)) + b"\r\n" * (n % 3)) for n in range(256)]
-    nested = [record("outer", b"\n" + b"".join(as_bytes(*entry) for entry in plain[:3])), record("after", b"")]
+    nested = [record("outer", b"".join(as_bytes(*entry) for entry in plain[:3])), record("after", b"")]
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.warc").write_bytes(b"".join(as_bytes(*entry) for entry in plain))
     (tmp_path / "in" / "b.warc.gz").write_bytes(b"".join(gzip.compress(as_bytes(*entry)) for entry in nested))
@@ -113,7 +116,7 @@ def test_files_are_read_across_tasks_and_gzip_members_and_written_back(spark, tm
 
 
 def test_a_damaged_record_is_marked_and_the_next_ones_are_read(spark, tmp_path):
-    files = [as_bytes(*record(name, b"x" * 500)) for name in "abcd"]
-    (tmp_path / "a.warc").write_bytes(files[0] + files[1].replace(b"x" * 400, b"") + files[2] + files[3][:-50])
+    a, b, c, d = (as_bytes(*record(name, b"x" * 500)) for name in "abcd")
+    (tmp_path / "a.warc").write_bytes(a + b.replace(b"x" * 400, b"") + c + d[:-50])
     records = read_warc(spark, str(tmp_path)).collect()
     assert [(row.headers[1].value, row.is_whole) for row in records] == list(zip("abcd", [True, False] * 2))
