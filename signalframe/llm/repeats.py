@@ -161,8 +161,8 @@ def _anchors(raw: bytes, reach: int) -> np.ndarray:
 
 
 def _digests(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    digests = [xxh3_64_intdigest(raw[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-    return np.array(digests, np.uint64).view(np.int64)
+    digests = (xxh3_64_intdigest(raw[start:end]) for start, end in zip(starts, ends))
+    return np.fromiter(digests, np.uint64, len(starts)).view(np.int64)
 
 
 def _copied_spans(fragments: DataFrame) -> DataFrame:
