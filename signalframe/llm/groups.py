@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import chain, count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.runtime import materialize, scratch_folder, shuffle_partitions
 
 SALTS_PER_PARTITION = 4
+BLOCK_EDGES = 1_000_000
 
 
 def in_shared_groups(rows: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
@@ -21,20 +25,43 @@ def in_shared_groups(rows: DataFrame, keys: Sequence[str], salt_by: Sequence[str
     return salted.join(sizes.where("group_size > 1"), [*keys, "salt"]).drop("salt")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """The ``root``, or smallest reachable node, of each ``node`` that is not a root itself.
 
-    ``links`` has two columns of non-null nodes. Large-star and small-star steps (Kiveris et al., 2014)
-    alternate until the graph is a set of stars; the edges are stored after each pair of steps.
+    ``links`` has two columns of non-null integer nodes. Large-star and small-star steps (Kiveris et al.,
+    2014) alternate until the graph is a set of stars. Before each pair of steps, tasks contract blocks
+    of about ``block_edges`` stored edges into stars, as a partial aggregation does before a shuffle.
     """
     first, second = links.columns
     with scratch_folder(links.sparkSession, "components") as folder:
-        edges = _edges(links, F.greatest(first, second), F.least(first, second))
+        edges = _edges(links, F.col(first), F.col(second))
         for step in count():
-            edges = materialize(edges.distinct(), f"{folder}/{step}")
+            edges = materialize(edges, f"{folder}/{step}")
+            blocks = edges.coalesce(edges.count() // block_edges + 1)
+            edges = blocks.mapInArrow(partial(_contract, block_edges), "node bigint, root bigint")
+            edges = materialize(edges, f"{folder}/{step}-contracted")
             if _are_stars(edges):
                 return materialize(edges)
-            edges = _small_star(materialize(_large_star(edges), f"{folder}/{step}-large"))
+            edges = _small_star(materialize(_large_star(edges), f"{folder}/{step}-large")).distinct()
+
+
+def join_trees(trees: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Given the first position in each position's tree, join the trees of each column of ``pairs``."""
+    while (pairs := pairs[:, trees[pairs[0]] != trees[pairs[1]]]).size:
+        np.minimum.at(trees, trees[pairs].max(axis=0), trees[pairs].min(axis=0))
+        while not np.array_equal(trees, shortened := trees[trees]):
+            trees = shortened
+    return trees
+
+
+def _contract(block_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block = []
+    for batch in chain(batches, [None]):
+        block += [] if batch is None else [np.array(batch.columns, np.int64)]
+        if block and (batch is None or sum(part.shape[1] for part in block) >= block_edges):
+            nodes, pairs = np.unique(np.hstack(block), return_inverse=True)
+            roots, block = nodes[join_trees(np.arange(len(nodes)), pairs)], []
+            yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
 
 def _salted(rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from signalframe.llm.columns import document_key, spare_name, with_fields
-from signalframe.llm.groups import connected_components, in_shared_groups
+from signalframe.llm.groups import connected_components, in_shared_groups, join_trees
 from signalframe.llm.texts import even_runs, text_function
 from signalframe.operators.lookups import look_up
 from signalframe.runtime import materialize, scratch_folder, spread
@@ -219,8 +219,5 @@ def _spanning_trees(fingerprints: np.ndarray, sizes: np.ndarray, max_distance: i
             return trees
         near = left[np.bitwise_count(points[left] ^ points[left + step]) <= max_distance]
         pairs = order[np.stack([near, near + step])]
-        pairs = pairs[:, np.bitwise_count(fingerprints[pairs[0]] ^ fingerprints[pairs[1]]) <= max_distance]
-        while (pairs := pairs[:, trees[pairs[0]] != trees[pairs[1]]]).size:
-            np.minimum.at(trees, trees[pairs].max(axis=0), trees[pairs].min(axis=0))
-            while not np.array_equal(trees, trees := trees[trees]):
-                pass
+        differing_bits = np.bitwise_count(fingerprints[pairs[0]] ^ fingerprints[pairs[1]])
+        trees = join_trees(trees, pairs[:, differing_bits <= max_distance])

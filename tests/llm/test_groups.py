@@ -4,6 +4,7 @@ import operator
 import random
 from itertools import accumulate, pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from signalframe.llm.columns import running
@@ -13,11 +14,13 @@ from tests.helpers import settings, sorted_rows
 from tests.llm import brute_force
 
 
-def test_components_of_a_shuffled_chain_a_hub_loops_and_repeated_links(spark):
+@pytest.mark.parametrize("block_edges", [1000, 1], ids=["one_block", "many_blocks"])
+def test_components_of_a_shuffled_chain_a_hub_loops_and_repeated_links(spark, block_edges):
     chain = random.Random(0).sample(range(-12, 12), 24)
     links = [*pairwise(chain), *((150, leaf) for leaf in range(100, 300)), (500, 500), (601, 600), (600, 601)]
     roots = brute_force.smallest_reachable({node for link in links for node in link}, links)
-    found = connected_components(local_table(spark, links, "a bigint, b bigint"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        found = connected_components(local_table(spark, links, "a bigint, b bigint"), block_edges)
     assert sorted_rows(found) == sorted((node, root) for node, root in roots.items() if node != root)
 
 
