@@ -21,6 +21,8 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, salt_by: Sequence[str]
     if is_small_table(lookup):
         return rows.join(F.broadcast(lookup), key, "left")
     bits = shuffle_partitions(rows.sparkSession).bit_length() + 1
-    salted = rows.withColumn(SALT, F.shiftright(F.xxhash64(*salt_by), 64 - bits))
-    copies = salted.select(key, SALT).distinct().join(lookup, key)
-    return salted.join(copies, [key, SALT], "left").drop(SALT)
+    # Longer than every column name, so that it replaces none.
+    salt = SALT.ljust(1 + max(map(len, rows.columns)), "_")
+    salted = rows.withColumn(salt, F.shiftright(F.xxhash64(*salt_by), 64 - bits))
+    copies = salted.select(key, salt).distinct().join(lookup, key)
+    return salted.join(copies, [key, salt], "left").drop(salt)

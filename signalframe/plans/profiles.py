@@ -65,10 +65,11 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def named_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the beats of each class and split, with class names; listed but absent classes count 0."""
     class_map = _class_map(spark, data_dir)
-    beats = read_table(spark, data_dir, "beats")
-    tables = computed_lookup(beats.groupBy(*TABLE_KEY).agg(F.count_if(is_finite("label")).alias("total")))
+    label = F.when(is_finite("label"), F.col("label"))
+    counts = computed_lookup(class_sizes(read_table(spark, data_dir, "beats").withColumn("label", label)))
+    tables = counts.groupBy(*TABLE_KEY).agg(F.sum(F.nvl2("label", "n_records", F.lit(0))).alias("total"))
     listed = tables.join(class_map, "dataset").select(*TABLE_KEY, "label", F.lit(0).alias("n_records"))
-    present = beats.where(is_finite("label")).select(*TABLE_KEY, "label", F.lit(1).alias("n_records"))
+    present = counts.where(F.isnotnull("label"))
     classes = present.unionByName(listed).groupBy(*TABLE_KEY, "label")
     sizes = classes.agg(F.sum("n_records").alias("n_records"))
     share = F.try_divide("n_records", "total").alias("share")
