@@ -53,7 +53,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether the quality rules keep it, its perplexity and its language's band."""
     documents = read_documents(spark, data_dir).select("doc_id", "text", "lang")
-    measured = materialize(measure_quality(documents, fit_ngram_model(documents)).drop("text"))
+    measured = materialize(measure_quality(documents, fit_ngram_model(documents), keep_text=False))
     return with_verdict(measured, perplexity_bands(measured)).select(
         "doc_id", *COUNTS, "base_failed", "kept", "log_perplexity", "min_log_perplexity", "max_log_perplexity"
     )

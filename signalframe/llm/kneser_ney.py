@@ -90,18 +90,20 @@ def with_log_likelihood(
     model: NgramModel,
     text: str = "text",
     lang: str = "lang",
+    keep_text: bool = True,
     task_entries: int = TASK_ENTRIES,
 ) -> DataFrame:
     """Add each whole text's ``log_likelihood`` under its language's model; 0 for a null or empty text.
 
-    Tasks hold at most ``task_entries`` entries, of 12 bytes each.
+    Tasks hold at most ``task_entries`` entries, of 12 bytes each. With a larger model the rows are stored
+    and joined once, which costs far less without ``keep_text``.
     """
     arrays = _frequent_entries(model, task_entries)
     kernel = partial(_score, arrays, model.order)
     score = text_function(kernel, "log_sum double, rare array<bigint>", 4 * CHUNK_BYTES)
     scored, key, rest = (spare_name(documents, stem) for stem in ("scored", "key", "rest"))
     rows = with_value(documents, scored, score(text, _language(lang)))
-    log_sum = F.col(scored)["log_sum"]
+    rows, log_sum = rows if keep_text else rows.drop(text), F.col(scored)["log_sum"]
     if not arrays.is_whole:
         rows = materialize(rows).withColumn(key, F.struct("_metadata.file_name", "_metadata.row_index"))
         rare = rows.select(key, _language(lang).alias("language"), F.explode(f"{scored}.rare").alias("gram"))

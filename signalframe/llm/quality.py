@@ -45,10 +45,10 @@ def with_text_counts(documents: DataFrame, text: str = "text") -> DataFrame:
 
 
 def measure_quality(
-    documents: DataFrame, model: NgramModel, text: str = "text", lang: str = "lang"
+    documents: DataFrame, model: NgramModel, text: str = "text", lang: str = "lang", keep_text: bool = True
 ) -> DataFrame:
     """Add the text counts, ``log_likelihood`` and ``log_perplexity`` per word, null without words."""
-    measured = with_text_counts(with_log_likelihood(documents, model, text, lang), text)
+    measured = with_log_likelihood(with_text_counts(documents, text), model, text, lang, keep_text)
     return measured.withColumn("log_perplexity", -F.try_divide("log_likelihood", "n_words"))
 
 
