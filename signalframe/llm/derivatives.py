@@ -48,7 +48,8 @@ def derive_records(records: DataFrame) -> DataFrame:
     names = ("Type", "Record-ID", "Target-URI", "Date", "Block-Digest", "Payload-Digest")
     named = F.struct(*(header("headers", f"WARC-{name}").alias(name) for name in names))
     responses = with_fields(records.select("headers", "block"), named).where(F.lower("Type") == "response")
-    read = text_function(_read_responses, RESPONSE_SCHEMA)("block", "Block-Digest", "Payload-Digest")
+    is_cut = header("headers", "Content-Length").try_cast("bigint") != F.length("block")
+    read = text_function(_read_responses, RESPONSE_SCHEMA)("block", is_cut, "Block-Digest", "Payload-Digest")
 
     def derived_id(kind: str) -> Column:
         return record_id(F.lit(kind), F.coalesce("Record-ID", F.to_json("headers")))
@@ -89,11 +90,11 @@ def _metadata() -> Column:
     return F.to_json(F.struct(*(F.col(column).alias(name) for name, column in fields.items())))
 
 
-def _read_responses(blocks: list[bytes], block_digests: pa.Array, payload_digests: pa.Array) -> list[tuple]:
-    return list(zip(*map(_read_response, blocks, block_digests.to_pylist(), payload_digests.to_pylist())))
+def _read_responses(blocks: list[bytes], *others: pa.Array) -> list[tuple]:
+    return list(zip(*map(_read_response, blocks, *(column.to_pylist() for column in others))))
 
 
-def _read_response(block: bytes, block_digest: str | None, payload_digest: str | None) -> tuple:
+def _read_response(block: bytes, is_cut: bool, block_digest: str | None, payload_digest: str | None) -> tuple:
     first_line, headers, body = split_message(block)
     if not (status := STATUS_LINE.match(first_line)):
         return None, None, _verify(block_digest, block), None, None, None, None, "not an HTTP response"
@@ -102,6 +103,8 @@ def _read_response(block: bytes, block_digest: str | None, payload_digest: str |
     payload_ok = _verify(payload_digest, payload) or _verify(payload_digest, body)
     known = int(status[1]), headers, _verify(block_digest, block), payload_ok
     try:
+        if is_cut:
+            raise Unreadable("the block does not have its declared length")
         content = _inflated(payload, first_value(headers, "content-encoding").lower())
         return *known, *_read_content(content, first_value(headers, "content-type").lower()), None
     except Unreadable as problem:

@@ -93,10 +93,12 @@ def test_odd_responses_get_metadata_that_names_their_problem(spark):
     empty, long = record("empty", response(b"", HTML)), record("long", response(b"<p>ab" * 100_000, HTML))
     nulls = [(None, None), ([("WARC-Type", "Response"), (None, None)], None)]
     unreadable = [record(*entry) for entry in problems.items()]
-    derived, n_records = derive(spark, [*unreadable, empty, empty, long, *nulls])
+    cut = record("cut", long[1])[0], long[1][:100]
+    derived, n_records = derive(spark, [*unreadable, empty, empty, long, cut, *nulls])
+    assert b"declared length" in derived["cut", "metadata"][1]
     assert all(json.loads(derived[name, "metadata"][1])["Problem"] == name for name in problems)
     assert derived["empty", "conversion"][1] == b"" and len(derived["long", "conversion"][1]) == 299_999
-    assert (None, "metadata") in derived and n_records == len(problems) + 7
+    assert (None, "metadata") in derived and n_records == len(problems) + 8
     assert derive(spark, []) == ({}, 0)
 
 
