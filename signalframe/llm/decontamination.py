@@ -3,6 +3,10 @@
 A shift table says how far a search window may move on, given the block of words at its end. Where it
 may not move, the hash of that block selects a bucket of test windows, the hash of the first block
 narrows it, and a direct comparison of the words confirms each occurrence.
+
+Texts of any length are searched whole, and a window that several items share counts for each. Repeated rows
+stay repeated, and repeated items count once. An empty table gives no rows and an empty benchmark no hits.
+Result columns replace input columns of the same name.
 """
 
 from __future__ import annotations

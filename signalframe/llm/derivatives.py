@@ -3,6 +3,9 @@
 Both refer to their response by ``WARC-Refers-To``, and the metadata names its conversion in
 ``WARC-Concurrent-To``. The metadata is JSON that keeps all the WARC and HTTP headers of the source, and
 so its digests, and says whether these are right. Nothing is shuffled.
+
+Responses of any length are converted whole. Of repeated headers the first counts, and a header that the
+source lacks is left out of the derived records. An empty table gives no records.
 """
 
 from __future__ import annotations

@@ -4,6 +4,9 @@ Each language is a distribution over hashed byte n-grams, counted in all labelle
 cut into short stretches, each written in one language. Expectation-maximisation estimates the share
 of each language, and languages join a document's set while they raise its penalised likelihood.
 A uniform distribution stands for everything that is no learned language.
+
+Texts of any length are read whole. Repeated rows stay repeated, an empty table gives no rows, and result
+columns replace input columns of the same name.
 """
 
 from __future__ import annotations

@@ -4,6 +4,9 @@ The first pass gives each block a letter by its length, link density and stop-wo
 or one of two undecided kinds, short and near-good. Blocks inside a marked article get capitals. In the
 second pass, each run of undecided blocks inherits from the decided blocks on either side of it.
 Only the cutting into blocks runs in Python, and nothing is shuffled.
+
+Pages of any length are read whole, and repeated blocks are all kept. Repeated rows stay repeated, an empty
+table gives no rows, and the result column replaces an input column of the same name.
 """
 
 from __future__ import annotations

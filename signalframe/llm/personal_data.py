@@ -2,6 +2,9 @@
 
 MLlib fits the trees, and they are then written out as one SQL expression. So a document is searched,
 scored and redacted by a single projection in the JVM, without Python and without a shuffle.
+
+Texts of any length are searched whole, and a score equal to its threshold is redacted. Repeated rows stay
+repeated, an empty table gives no rows, and the result column replaces an input column of the same name.
 """
 
 from __future__ import annotations

@@ -2,6 +2,9 @@
 
 Text that a language's n-gram model finds too hard is noise or in another language. Text that it finds
 too easy is a list or comes from a template. Both ends are rejected.
+
+Texts of any length are measured whole, and one exactly on the edge of a band is kept. Repeated rows stay
+repeated, an empty table gives no rows, and result columns replace input columns of the same name.
 """
 
 from __future__ import annotations

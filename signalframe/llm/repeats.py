@@ -8,6 +8,9 @@ picks, so equal windows have equal anchors. Consecutive windows with one anchor
 2. For the rest, one text of each kind is fetched. Tasks sort the suffixes of whole buckets by
    bucket-pointer refinement (Schürmann and Stoye, 2007), to the depth of a window.
 3. A bucket too large for one task is first cut into buckets with longer q-grams, recursively.
+
+Texts of any length are searched whole. Repeated rows stay repeated, an empty table gives no rows, and
+result columns replace input columns of the same name.
 """
 
 from __future__ import annotations

@@ -4,6 +4,9 @@ A fingerprint is embedded as a point whose 32 coordinates count the set bits of
 Flipping a bit moves one coordinate by one, so the Manhattan distance of two points is a lower bound
 on the distance of their fingerprints. Points meet in the cells of a few grids, are range-joined there
 under the Manhattan distance, and the survivors are verified on their bits.
+
+Texts of any length are hashed whole, and a tied bit is 0. An empty table gives no rows. Columns other than
+the id and the text are never read, whatever their names.
 """
 
 from __future__ import annotations

@@ -4,6 +4,10 @@ A task cuts a chunk of texts where no piece can span, concatenates the distinct
 their suffixes. A binary search for each piece of the vocabulary gives the range of its occurrences.
 These edges are sorted by position and relaxed, all segments in step. In a unigram model the path with
 the best score wins, and in a BPE model the one path that merging would leave. Nothing is shuffled.
+
+Texts of any length are encoded whole. Of equal merges the leftmost comes first, and of unigram paths with
+equal scores the one that ends in the highest id wins. Repeated rows stay repeated, an empty table gives
+no rows, and result columns replace input columns of the same name.
 """
 
 from __future__ import annotations

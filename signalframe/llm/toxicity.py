@@ -7,6 +7,9 @@
    text of n words is expected to have ``(1 + rate * n) * exp(-decay * s)`` segments reaching s, at most.
    A segment is significant if that is under 1. The log-surprises of the significant segments are
    added up, and a logistic curve turns the sum into the probability that the document is toxic.
+
+Texts of any length are scored whole, and equal texts score alike. Repeated rows stay repeated, an empty
+table gives no rows, and result columns replace input columns of the same name.
 """
 
 from __future__ import annotations
