@@ -29,7 +29,7 @@ from signalframe.llm.vocabulary import SPACE_MARK, Merges, Vocabulary
 
 KEY_BYTES = 4
 CHUNK_BYTES = 8 * 2**20
-INDEX_BYTES = 2**19
+INDEX_BYTES = 2**17
 CACHE_BITS = 21
 
 
