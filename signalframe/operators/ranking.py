@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from signalframe.datasets import SEED
 from signalframe.functions.draws import random_long
-from signalframe.runtime import materialize, shuffle_partitions
+from signalframe.runtime import checkpointed, shuffle_partitions
 
 DRAW = "_draw"
 BUCKET = "_bucket"
@@ -75,7 +75,7 @@ def with_rank(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str])
     writing the rows once.
     """
     ranged = rows.repartitionByRange(*by, *order).withColumn(BUCKET, F.spark_partition_id())
-    return _ranked(materialize(ranged), by, order)
+    return _ranked(checkpointed(ranged), by, order)
 
 
 def _ranked(bucketed: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -12,7 +12,7 @@ from signalframe.operators.classes import TABLE_KEY
 from signalframe.operators.lines import LINE_KEY
 from signalframe.operators.ranking import with_random_rank
 from signalframe.plans.inputs import read_listed_beats, read_pooled_lines, read_training_ids
-from signalframe.runtime import materialize, work_folder
+from signalframe.runtime import checkpointed, materialize, work_folder
 from signalframe.sources.tables import read_table
 
 BEAT_COLUMNS = ("beat_id", *TABLE_KEY, "label")
@@ -56,7 +56,7 @@ def stratified_split(
     spark: SparkSession, data_dir: str, test_ratio: float = HOLDOUT_RATIO, seed: int = SEED
 ) -> DataFrame:
     """Split each class of the pooled lines on its own, so that train and test keep the class proportions."""
-    labelled = materialize(read_pooled_lines(spark, data_dir).select(*LINE_KEY, "label"))
+    labelled = checkpointed(read_pooled_lines(spark, data_dir).select(*LINE_KEY, "label"))
     return sampling.stratified_split(labelled, LINE_KEY, test_ratio, seed)
 
 

@@ -67,6 +67,14 @@ def materialize(
     return stored.fillna("", list(partition_by)) if partition_by else stored
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Fix narrow rows in the shared space. Unlike a table, Spark can clear them once they are out of use."""
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, but at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
