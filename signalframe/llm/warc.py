@@ -128,6 +128,9 @@ def _records(pieces: Iterator[bytes]) -> Iterator[tuple[list, bytes, bool]]:
         return returned.pop() if returned else next(pieces, None)
 
     while (piece := next_piece()) is not None:
+        # If the block begins with a version line, the cut has taken the last byte of the headers.
+        if not HEADER_END.search(piece) and HEADER_END.search(piece + b"\n"):
+            piece += start + (next_piece() or b"")
         _, headers, rest = split_message(piece)
         declared = first_value(headers, "content-length")
         size = int(declared) if re.fullmatch("[0-9]{1,18}", declared) else -1
