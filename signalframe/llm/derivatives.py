@@ -10,7 +10,6 @@ source lacks is left out of the derived records. An empty table gives no records
 
 from __future__ import annotations
 
-import base64
 import codecs
 import hashlib
 import re
@@ -23,7 +22,16 @@ from pyspark.sql import functions as F
 from signalframe.llm.columns import with_fields
 from signalframe.llm.markup import read_page
 from signalframe.llm.texts import as_bytes, text_function
-from signalframe.llm.warc import HEADERS_TYPE, first_value, header, new_record, record_id, split_message
+from signalframe.llm.warc import (
+    BASE32_DIGITS,
+    BASE32_LETTERS,
+    HEADERS_TYPE,
+    first_value,
+    header,
+    new_record,
+    record_id,
+    split_message,
+)
 
 MAX_INFLATED_BYTES = 2**28
 HTML_TYPES = ("text/html", "application/xhtml+xml")
@@ -32,6 +40,7 @@ RESPONSE_SCHEMA = (
     f"status int, http_headers {HEADERS_TYPE}, block_digest_ok boolean, payload_digest_ok boolean, "
     "title string, links array<string>, text string, problem string"
 )
+TO_BASE32_DIGITS = str.maketrans(BASE32_LETTERS, BASE32_DIGITS)
 STATUS_LINE = re.compile(r"HTTP/\S+ +([0-9]{3})\b")
 CHUNK_HEAD = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
@@ -119,8 +128,11 @@ def _verify(labelled_digest: str | None, content: bytes) -> bool | None:
     algorithm = algorithm.lower().replace("-", "")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
-    digest = hashlib.new(algorithm, content).digest()
-    return value.upper().rstrip("=") in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper())
+    digest, letters = hashlib.new(algorithm, content).digest(), value.upper().rstrip("=")
+    spare_bits = 5 * len(letters) - 8 * len(digest)
+    if 0 <= spare_bits < 5 and not letters.strip(BASE32_LETTERS):
+        return int(letters.translate(TO_BASE32_DIGITS), 32) == int.from_bytes(digest) << spare_bits
+    return letters == digest.hex().upper()
 
 
 def _unchunked(body: bytes) -> bytes:

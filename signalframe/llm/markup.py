@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -21,14 +21,14 @@ BLOCK_TAGS = HEADINGS | FURNITURE_TAGS | frozenset(
 HIDDEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TAGS = "iframe noembed noframes noscript script style textarea title".split()
-# The open elements that a start tag ends, besides a paragraph.
+# The open elements that a start tag ends; other blocks end a paragraph only.
 IMPLIED_ENDS = {
-    "li": ("li",),
-    "dd": ("dd", "dt"),
-    "dt": ("dd", "dt"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
+    "li": ("p", "li"),
+    "dd": ("p", "dd", "dt"),
+    "dt": ("p", "dd", "dt"),
+    "td": ("p", "td", "th"),
+    "th": ("p", "td", "th"),
+    "tr": ("p", "td", "th", "tr"),
 }
 # Words in a class, id or role that mark page furniture.
 FURNITURE_WORDS = frozenset(
@@ -47,7 +47,7 @@ TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Names such as has-sidebar or tag-cookies describe an element's surroundings or topic, not the element.
 INDIRECT_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 HUGE_REFERENCE = re.compile(r"&#(?:0*+[0-9]{8,}+;?|(0{8,}+))")
@@ -109,7 +109,8 @@ def _decoded(text: str) -> str:
 class _Reader:
     def __init__(self):
         self.title, self.blocks, self.links = None, [], []
-        self._stack, self._n_open = [_Element("")], Counter()
+        self._stack, self._n_open = [_Element("")], defaultdict(int)
+        self._bare_children: dict[tuple[_Element, str], _Element] = {}
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
     def add_text(self, text: str) -> None:
@@ -128,48 +129,55 @@ class _Reader:
             self._pieces, self._link_chars, self._after_break = [], 0, False
 
     def open(self, tag: str, source: str) -> None:
-        is_block = tag in BLOCK_TAGS
-        if is_block or (tag == "br" and self._after_break):
+        if tag in BLOCK_TAGS:
             self.end_block()
-        while is_block and self._stack[-1].block_tag in ("p", *IMPLIED_ENDS.get(tag, ())):
-            self.close(self._stack[-1].block_tag)
-        if tag == "br":
+            while self._stack[-1].block_tag in IMPLIED_ENDS.get(tag, ("p",)):
+                self.close(self._stack[-1].block_tag)
+        elif tag == "br":
+            if self._after_break:
+                self.end_block()
             self._pieces.append(" ")
             self._after_break = True
+        elif tag == "a":
+            self.close(tag)
         if tag in VOID_TAGS or (tag == "svg" and source.endswith("/")):
             return
 
-        attributes = {name.lower(): "".join(values) for name, *values in ATTRIBUTE.findall(source)}
-        is_link = tag == "a" and "href" in attributes
-        if is_link:
-            self.close("a")
-            self.links.append(_decoded(attributes["href"]).strip())
         parent = self._stack[-1]
-        hides = tag in HIDDEN_TAGS or (bool(attributes) and tag not in PAGE_TAGS and _hides(attributes))
+        if source:
+            attributes = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(source)}
+            element = _child(parent, tag, attributes)
+            if tag == "a" and "href" in attributes:
+                self.links.append(_decoded(attributes["href"]).strip())
+        elif not (element := self._bare_children.get((parent, tag))):
+            element = self._bare_children[parent, tag] = _child(parent, tag, {})
         self._n_open[tag] += 1
-        self._stack.append(
-            _Element(
-                tag,
-                _zone(tag, attributes, parent.zone) if is_block else parent.zone,
-                parent.in_heading or tag in HEADINGS,
-                parent.in_link or is_link,
-                parent.is_hidden or hides,
-                tag if is_block else parent.block_tag,
-            )
-        )
+        self._stack.append(element)
 
     def close(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
-        still_open = self._n_open[tag] - 1
-        while self._n_open[tag] > still_open >= 0:
-            if self._stack[-1].tag in BLOCK_TAGS:
-                self.end_block()
+        if self._n_open[tag]:
+            while (inner := self._stack[-1].tag) != tag:
+                self.close(inner)
             self._n_open[self._stack.pop().tag] -= 1
 
 
+def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
+    is_block = tag in BLOCK_TAGS
+    return _Element(
+        tag,
+        _zone(tag, attributes, parent.zone) if is_block else parent.zone,
+        parent.in_heading or tag in HEADINGS,
+        parent.in_link or (tag == "a" and "href" in attributes),
+        parent.is_hidden or tag in HIDDEN_TAGS or (tag not in PAGE_TAGS and _hides(attributes)),
+        tag if is_block else parent.block_tag,
+    )
+
+
 def _hides(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "").lower()))
+    style = attributes.get("style")
+    return "hidden" in attributes or bool(style and HIDING_STYLE.search(style))
 
 
 def _zone(tag: str, attributes: dict[str, str], around: str) -> str:
