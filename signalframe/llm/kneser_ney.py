@@ -100,7 +100,7 @@ def with_log_likelihood(
     """
     arrays = _frequent_entries(model, task_entries)
     kernel = partial(_score, arrays, model.order)
-    score = text_function(kernel, "log_sum double, rare array<bigint>", 4 * CHUNK_BYTES)
+    score = text_function(kernel, "log_sum double, rare array<bigint>", 2 * CHUNK_BYTES)
     scored, key, rest = (spare_name(documents, stem) for stem in ("scored", "key", "rest"))
     rows = with_value(documents, scored, score(text, _language(lang)))
     rows, log_sum = rows if keep_text else rows.drop(text), F.col(scored)["log_sum"]
@@ -170,7 +170,9 @@ class _HashArrays(NamedTuple):
 
     def find(self, language: int, grams: np.ndarray, tag: int, missing: float) -> np.ndarray:
         hashes = _xxhash64((grams * 16 + tag ^ language).view(np.uint64)).view(np.int64)
-        places = np.searchsorted(self.hashes, hashes)
+        # Searching in ascending order spares most cache misses.
+        order, places = np.argsort(hashes), np.empty(len(hashes), np.int64)
+        places[order] = np.searchsorted(self.hashes, hashes[order])
         return np.where(self.hashes[places] == hashes, self.weights[places], np.float64(missing))
 
 
