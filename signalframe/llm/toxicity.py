@@ -5,8 +5,8 @@
 2. One linear scan finds all maximal segments of a text's scores (Ruzzo and Tompa, 1999).
 3. In clean text, segment scores follow an extreme-value law (Karlin and Altschul, 1990), so a clean
    text of n words is expected to have ``(1 + rate * n) * exp(-decay * s)`` segments reaching s, at most.
-   A segment is significant if that is under 1. The log-surprises of the significant segments are
-   added up, and a logistic curve turns the sum into the probability that the document is toxic.
+   A segment is a significant passage if that is under 0.05. The log-surprises of all segments for which
+   it is under 1 are added up, and a logistic curve turns the sum into the probability of toxicity.
 
 Texts of any length are scored whole, and equal texts score alike. Repeated rows stay repeated, an empty
 table gives no rows, and result columns replace input columns of the same name.
@@ -52,6 +52,7 @@ STANDARD_ERRORS = 1.0
 # Smaller log-odds come from the languages and topics that happen to prevail in either class.
 MIN_LOG_ODDS = 1.5
 NEUTRAL_SCORE = -0.05
+MAX_E_VALUE = 0.05
 
 WORD_CHARACTERS = word_table(str.isalnum, lower=True)
 SEGMENTS_SCHEMA = "n_words bigint, segments array<struct<start: int, end: int, score: double>>"
@@ -127,7 +128,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
             return segment.withField("e_value", F.exp(-_surprise(model, found, segment)))
 
         score = 1 / (1 + F.exp(-model.intercept - model.slope * _evidence(model, found)))
-        passages = F.filter(F.transform(found["segments"], rated), lambda passage: passage["e_value"] < 1)
+        passages = F.filter(F.transform(found["segments"], rated), lambda own: own["e_value"] < MAX_E_VALUE)
         predicted = (score >= 0.5).cast("int")
         return F.struct(score.alias("score"), predicted.alias("predicted"), passages.alias("passages"))
 
