@@ -52,5 +52,5 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def document_key(id_column: str, text: str) -> Column:
-    """A key that is never null and that only rows equal in id and text share."""
-    return F.struct(F.xxhash64(id_column).alias("id"), F.xxhash64(text).alias("text"))
+    """Sixteen bytes, never null, that only rows equal in id and text share."""
+    return F.unhex(F.format_string("%016x%016x", F.xxhash64(id_column), F.xxhash64(text)))

@@ -47,9 +47,8 @@ BUCKET_FRAGMENTS = 1024
 FRAGMENTS_PER_CHUNK = 4096
 NARROWING = 16
 
-KEY_FIELD = "key struct<id: bigint, text: bigint>"
-FRAGMENT_SCHEMA = f"{KEY_FIELD}, bucket bigint, digest bigint, start int, end int, size int, anchor int"
-SPAN_SCHEMA = f"{KEY_FIELD}, start int, end int"
+FRAGMENT_SCHEMA = "key binary, bucket bigint, digest bigint, start int, end int, size int, anchor int"
+SPAN_SCHEMA = "key binary, start int, end int"
 RESULT_SCHEMA = "kept_bytes binary, removed array<struct<start: int, end: int>>"
 
 

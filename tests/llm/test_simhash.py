@@ -1,6 +1,7 @@
 """SimHash groups, against comparing every two fingerprints."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -9,7 +10,7 @@ import pytest
 from signalframe.llm import jobs
 from signalframe.llm.simhash import drop_near_duplicates, grid_axes, group_near_duplicates, link_fingerprints
 from signalframe.sources.tables import local_table
-from tests.helpers import sorted_rows
+from tests.helpers import physical_plan, settings, sorted_rows
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, collect_checked, documents, prose, with_clashes
 
@@ -55,6 +56,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert ids == [0, 3, 6, 7, 1001, 1004, 1005, 1005, 1006, 1007, 1008] and kept.columns == table.columns
 
 
+def test_dropping_shuffles_the_texts_once(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = physical_plan(drop_near_duplicates(documents(spark, ROWS[:2])))
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*_key", plan)) == 2
+
+
 def test_the_report_matches_brute_force(spark, sample_data):
     texts = jobs.read_documents(spark, sample_data).collect()
     fingerprints = {row.doc_id: brute_force.fingerprint(row.text) for row in texts}
