@@ -13,13 +13,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.datasets import FEATURE_COLUMNS, Dataset, Table
-from signalframe.runtime import run_together
 from signalframe.sources.files import Files
 from signalframe.sources.tables import local_table, read_stored, replace_partitions
 
@@ -52,12 +50,13 @@ class PreparedStore:
         _in_schema(flat_rows).write.parquet(self.table_path(table), mode="overwrite")
 
     def write_tables(self, tables: Sequence[Table], flat_rows: DataFrame) -> None:
-        """Replace the given tables, in one pass over rows that name their dataset, split and variant."""
+        """Replace the given tables in one pass over rows that name theirs; one without rows is emptied."""
         self._void_manifests({table.dataset for table in tables})
-        nothing = local_table(self.spark, [], ROW_SCHEMA)
-        paths = map(self.table_path, tables)
-        run_together(self.spark, [partial(nothing.write.parquet, path, "overwrite") for path in paths])
+        old_files = {table: self._files.names(self.table_path(table)) for table in tables}
         replace_partitions(_in_schema(flat_rows, *Table._fields), f"{self.root}/tables", *Table._fields)
+        for table, names in old_files.items():
+            if self._files.names(self.table_path(table)) == names:
+                self.write_table(table, local_table(self.spark, [], ROW_SCHEMA))
 
     def write_beats(self, beats: DataFrame) -> None:
         """Replace the full table of each dataset and split that occurs in a table of beats."""
