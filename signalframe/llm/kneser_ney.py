@@ -10,7 +10,7 @@ An n-gram is a number with its last byte highest. Texts are padded in front with
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.functions.matrices import row_groups
-from signalframe.llm.columns import spare_name, with_value
+from signalframe.llm.columns import spare_name, with_fields
 from signalframe.llm.texts import (
     CHUNK_BYTES,
     as_bytes,
@@ -58,6 +58,13 @@ class NgramModel(NamedTuple):
     order: int
 
 
+class Measures(NamedTuple):
+    """Further ``fields`` that a ``kernel`` computes while texts are scored, which spares a second worker."""
+
+    kernel: Callable[[list[bytes]], Sequence]
+    fields: Sequence[str]
+
+
 def fit_ngram_model(
     documents: DataFrame,
     text: str = "text",
@@ -92,24 +99,29 @@ def with_log_likelihood(
     lang: str = "lang",
     keep_text: bool = True,
     task_entries: int = TASK_ENTRIES,
+    others: Measures = Measures(lambda texts: (), ()),
 ) -> DataFrame:
     """Add each whole text's ``log_likelihood`` under its language's model; 0 for a null or empty text.
 
     Tasks hold at most ``task_entries`` entries, of 12 bytes each. With a larger model the rows are stored
     and joined once, which costs far less without ``keep_text``.
     """
-    arrays = _frequent_entries(model, task_entries)
-    kernel = partial(_score, arrays, model.order)
-    score = text_function(kernel, "log_sum double, rare array<bigint>", 2 * CHUNK_BYTES)
-    scored, key, rest = (spare_name(documents, stem) for stem in ("scored", "key", "rest"))
-    rows = with_value(documents, scored, score(text, _language(lang)))
-    rows, log_sum = rows if keep_text else rows.drop(text), F.col(scored)["log_sum"]
+    arrays, order = _frequent_entries(model, task_entries), model.order
+    known, rare, key, rest = (spare_name(documents, stem) for stem in ("known", "rare", "key", "rest"))
+
+    def kernel(texts: list[bytes], languages: pa.Array) -> tuple:
+        return *others.kernel(texts), *_score(arrays, order, texts, languages)
+
+    schema = ", ".join([*others.fields, f"{known} double", f"{rare} array<bigint>"])
+    rows = with_fields(documents, text_function(kernel, schema, 2 * CHUNK_BYTES)(text, _language(lang)))
+    rows, log_sum = rows if keep_text else rows.drop(text), F.col(known)
     if not arrays.is_whole:
         rows = materialize(rows).withColumn(key, F.struct("_metadata.file_name", "_metadata.row_index"))
-        rare = rows.select(key, _language(lang).alias("language"), F.explode(f"{scored}.rare").alias("gram"))
-        sums = _join_probabilities(rare, model, key).groupBy(key).agg(F.sum(F.log("probability")).alias(rest))
+        grams = rows.select(key, _language(lang).alias("language"), F.explode(rare).alias("gram"))
+        joined = _join_probabilities(grams, model, key)
+        sums = joined.groupBy(key).agg(F.sum(F.log("probability")).alias(rest))
         rows, log_sum = rows.join(sums, key, "left"), log_sum + F.coalesce(rest, F.lit(0.0))
-    return rows.withColumn("log_likelihood", log_sum).drop(scored, key, rest)
+    return rows.withColumn("log_likelihood", log_sum).drop(known, rare, key, rest)
 
 
 def _language(lang: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.llm.columns import spare_name, with_fields
-from signalframe.llm.kneser_ney import NgramModel, with_log_likelihood
+from signalframe.llm.kneser_ney import Measures, NgramModel, with_log_likelihood
 from signalframe.llm.texts import Words, mix, sums_between, text_function, window_hashes, word_table
 from signalframe.runtime import computed_lookup
 
@@ -31,7 +31,7 @@ SYMBOLS = b"#*$%&|<>"
 UNCOUNTED_BYTES = WHITE_SPACE.encode() + bytes(range(0x80, 0xC0))
 WORD_CHARACTERS = word_table(lambda character: character not in WHITE_SPACE, lower=False)
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-COUNTS_SCHEMA = ", ".join(f"{name} bigint" for name in COUNTS)
+COUNT_FIELDS = [f"{name} bigint" for name in COUNTS]
 
 
 def with_text_counts(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -42,16 +42,15 @@ def with_text_counts(documents: DataFrame, text: str = "text") -> DataFrame:
     an earlier line, and ``n_repeat_words`` the words inside any run of three that occurs twice.
     A text fails if it has under 50 words or more than half of them are such repeats.
     """
-    counted = with_fields(documents, text_function(_count, COUNTS_SCHEMA)(text))
-    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
+    return _with_base_verdict(with_fields(documents, text_function(_count, ", ".join(COUNT_FIELDS))(text)))
 
 
 def measure_quality(
     documents: DataFrame, model: NgramModel, text: str = "text", lang: str = "lang", keep_text: bool = True
 ) -> DataFrame:
     """Add the text counts, ``log_likelihood`` and ``log_perplexity`` per word, null without words."""
-    measured = with_log_likelihood(with_text_counts(documents, text), model, text, lang, keep_text)
+    counts = Measures(_count, COUNT_FIELDS)
+    measured = _with_base_verdict(with_log_likelihood(documents, model, text, lang, keep_text, others=counts))
     return measured.withColumn("log_perplexity", -F.try_divide("log_likelihood", "n_words"))
 
 
@@ -88,6 +87,11 @@ def with_verdict(measured: DataFrame, bands: DataFrame, lang: str = "lang") -> D
     return banded.withColumns(verdict).drop(key, band)
 
 
+def _with_base_verdict(counted: DataFrame) -> DataFrame:
+    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
+
+
 def _count(texts: list[bytes]) -> tuple:
     words = Words(texts, WORD_CHARACTERS)
     word_chars = [len(text.translate(None, UNCOUNTED_BYTES)) for text in texts]

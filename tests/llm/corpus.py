@@ -14,8 +14,8 @@ SYLLABLES = {
 }
 # Names that the operators use for working columns.
 CLASHING_NAMES = (
-    "_key _found _spans _scored _rest _candidates _lang _band _digest _earlier _row key salt root row first "
-    "count label bucket start found a.b"
+    "_key _found _spans _known _rare _rest _candidates _lang _band _digest _earlier _row _salt key salt "
+    "root row first count label bucket start found a.b"
 ).split()
 
 

@@ -9,6 +9,7 @@ import pytest
 from signalframe.llm import jobs
 from signalframe.llm.kneser_ney import fit_ngram_model, with_log_likelihood
 from signalframe.llm.quality import COUNTS, measure_quality, perplexity_bands, with_text_counts, with_verdict
+from tests.helpers import physical_plan
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, collect_checked, documents, prose, with_clashes
 
@@ -60,6 +61,7 @@ def test_bands_reject_both_ends_in_each_language(spark):
     ]
     table = with_clashes(documents(spark, clean + junk + ODD_ROWS), "kept", "log_perplexity")
     measured = measure_quality(table, fit_ngram_model(table))
+    assert physical_plan(measured).count("ArrowEvalPython") == 1
     rows = collect_checked(with_verdict(measured, perplexity_bands(measured)))
     by_id = {row.doc_id: row for row in rows}
     assert len(rows) == len(clean + junk + ODD_ROWS)
