@@ -35,6 +35,15 @@ def prepared(spark, tmp_path_factory):
     return output
 
 
+def test_source_names_and_shards_are_settings(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    np.savetxt(tmp_path / "in" / "clinic.csv", [[0.5] * 187 + [n % 2] for n in range(40)], delimiter=",")
+    settings = ["--datasets", "ptbdb", "--shards", "3", "--sources", '{"ptbdb": {"clinic": null}}']
+    main(["prepare", f"{tmp_path}/in", f"{tmp_path}/out", *settings])
+    assert spark.read.parquet(f"{tmp_path}/out/tables").count() == 40
+    assert len(list(tmp_path.glob("out/tables/*/split=train/*/*.parquet"))) == 3
+
+
 def test_training_on_prepared_tables(spark, prepared, tmp_path):
     train = ["train", "spectrogram_classifier", "--prepared", prepared, "--output", str(tmp_path)]
     with pytest.raises(FileNotFoundError, match="mitbih has not been prepared"):

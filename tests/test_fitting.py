@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from signalframe.functions.matrices import row_groups
@@ -90,6 +91,21 @@ def test_one_huge_value_costs_no_more_than_ignoring_its_direction(spark):
         assert fit.objective <= 1.01 * fits["ignored", "m"].objective
 
 
+def test_a_huge_hidden_value_does_not_stop_the_fusion_heads(spark, sample_data, tmp_path):
+    for name in ("beats", "class_names", "model_tensors"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sample_data}/{name}.parquet")
+    trained = "listed JOIN fused USING (beat_id) WHERE split = 'train'"
+    sql = f"WITH {BEATS}, {FEATURES} SELECT min(beat_id) FROM {trained}"
+    key = (run_sql(sample_data, sql)[0][0].as_py(), "raw")
+    features = pq.read_table(f"{sample_data}/view_features.parquet")
+    rows = features.to_pylist()
+    for row in rows:
+        if (row["beat_id"], row["view_name"]) == key:
+            row["hidden"][7] = 1e20
+    pq.write_table(features.from_pylist(rows, features.schema), tmp_path / "view_features.parquet")
+    assert fitting.fit_fusion_heads(spark, str(tmp_path)).toPandas().objective.max() < 0.05
+
+
 def test_a_fit_that_does_not_converge_fails_and_saves_nothing(spark, tiny_data, tmp_path, monkeypatch):
     monkeypatch.setattr(fitting, "MAX_STEPS", 2)
     with pytest.raises(ConvergenceError, match="signal_head did not converge in 2 steps"):
