@@ -81,18 +81,24 @@ def repeated_spans(texts: DataFrame, window: int, bucket_fragments: int) -> Data
     reach = min(MAX_REACH, 2 ** ((2 * window // 3).bit_length() - 1))
     texts = texts.where(F.length("text") >= window)
     with scratch_folder(texts.sparkSession, "repeats") as folder:
-        fragments = _shared_fragments(texts, window, reach, f"{folder}/shared")
-        spans, rivals = [_copied_spans(fragments)], _with_texts(_rivals(fragments), texts)
+        levels, small_buckets = [_shared_fragments(texts, window, reach, f"{folder}/shared")], []
+        rivals = _with_texts(_rivals(levels[0]), texts)
         while True:
             rivals = materialize(rivals, f"{folder}/rivals-{reach}")
-            spans.append(_sorted_spans(rivals.where(F.col("group_size") <= bucket_fragments), window))
+            small_buckets.append(rivals.where(F.col("group_size") <= bucket_fragments).drop("size"))
             crowded = rivals.where(F.col("group_size") > bucket_fragments)
             if crowded.isEmpty():
-                return materialize(reduce(DataFrame.union, spans))
+                break
             reach = max(reach // NARROWING, 1)
-            fragments = _narrowed(crowded, window, reach)
-            spans.append(_copied_spans(fragments))
-            rivals = _rivals(fragments)
+            levels.append(_narrowed(crowded, window, reach))
+            if reach == 1:
+                # A bucket now stands for a whole window, so its fragments are all equal.
+                break
+            rivals = _rivals(levels[-1])
+
+        fragments = reduce(DataFrame.unionByName, (level.drop("size", "text") for level in levels))
+        refined = _sorted_spans(reduce(DataFrame.unionByName, small_buckets), window)
+        return materialize(_copied_spans(fragments).union(refined))
 
 
 def bucket_pointers(grams: np.ndarray, depth: int) -> np.ndarray:
