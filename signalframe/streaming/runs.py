@@ -14,7 +14,8 @@ from signalframe.sources.keyed_table import KeyedTable
 from signalframe.streaming.job import DISK_STATE_SETTINGS, StreamJob
 
 # Runs and epochs that log at the same time have neighbouring numbers, and so share few buckets.
-RUNS_PER_BUCKET, EPOCHS_PER_BUCKET = 64, 32
+# Smaller buckets would cost more in files than they save in rows.
+RUNS_PER_BUCKET, EPOCHS_PER_BUCKET = 1024, 64
 MAX_BUCKETS = 4096
 
 EPOCH_SCHEMA = "run_id bigint, epoch int, phase string"

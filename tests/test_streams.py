@@ -14,7 +14,7 @@ from signalframe.sources.tables import SCHEMAS, local_table, read_table, table_p
 from signalframe.streaming.beats import LiveClassWeights, LiveSpectrograms
 from signalframe.streaming.lines import DailyDistribution, LineIngest
 from signalframe.streaming.replay import watch_folder
-from signalframe.streaming.runs import LiveBestEpoch, LiveEpochMetrics
+from signalframe.streaming.runs import RUNS_PER_BUCKET, LiveBestEpoch, LiveEpochMetrics
 from signalframe.streaming.scores import LiveLateFusion
 from tests import brute_force
 from tests.helpers import csv_line, flat_beat, run_sql, settings, sorted_rows
@@ -127,7 +127,7 @@ def test_the_rows_read_per_batch_stay_flat_as_the_history_grows(spark, tmp_path,
 
     monkeypatch.setattr(KeyedTable, "read_near", counted)
     inbox, schema = f"{tmp_path}/inbox", SCHEMAS["batch_outputs"]
-    for run_id in (0, 100, 200, 300):
+    for run_id in range(0, 4 * RUNS_PER_BUCKET, RUNS_PER_BUCKET):
         records = [logged(run_id, epoch, 0, True) for epoch in (1, 2, 3)]
         local_table(spark, records, schema).coalesce(1).write.parquet(inbox, mode="append")
     assert LiveBestEpoch(spark, str(tmp_path)).catch_up(watch_folder(spark, inbox, schema, 1)).count() == 4
