@@ -5,12 +5,12 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from signalframe import runtime
 from signalframe.datasets import FEATURE_COLUMNS, MITBIH, PTBDB, Table
 from signalframe.plans import preparing, preparing_sql, training
 from signalframe.plans.ingest_sql import UNION_SOURCES
 from signalframe.plans.inputs_sql import LINES
 from signalframe.preparation import Preparation, archive_input
-from signalframe.runtime import shared_folder
 from signalframe.sources.prepared_store import PreparedStore
 from signalframe.sources.tables import local_table, read_table
 from signalframe.training.corpus import Corpus
@@ -121,16 +121,16 @@ def test_a_source_that_arrives_late_is_prepared(spark, tmp_path):
     assert store.is_finished(MITBIH) and len(stored(store, "mitbih", "test")) == 9
 
 
-def test_text_is_parsed_once_and_each_table_is_written_once(spark, tmp_path):
+def test_text_is_parsed_once_and_each_table_is_written_once(spark, tmp_path, monkeypatch):
     class WatchedStore(PreparedStore):
         def write_tables(self, tables, flat_rows):
             writes.append((len(tables), physical_plan(flat_rows).count("split(")))
             super().write_tables(tables, flat_rows)
 
-    writes, before = [], file_states(shared_folder(spark).removeprefix("file:"))
+    writes = []
+    monkeypatch.setattr(runtime, "shared_folder", lambda spark: pytest.fail("a copy was stored on the way"))
     Preparation(WatchedStore(spark, str(tmp_path))).run(lambda: lines_of(spark, SIZES))
     assert writes == [(4, 1), (2, 0)]
-    assert file_states(shared_folder(spark).removeprefix("file:")) == before
 
 
 def test_one_folder_serves_preparation_training_and_replacement(spark, tiny_data, tmp_path):
