@@ -1,8 +1,9 @@
 """Finds passages of benchmark items in documents, by Wu-Manber search over words.
 
 A shift table says how far a search window may move on, given the block of words at its end. Where it
-may not move, the hash of that block selects a bucket of test windows, the hash of the first block
-narrows it, and a direct comparison of the words confirms each occurrence.
+may not move, the hash of that block selects a bucket of test windows, the hash of the words before it
+narrows the bucket, and a direct comparison of the words confirms each occurrence. Equal windows are stored
+once, so an instruction that opens every item, or a run of one word, costs one comparison per occurrence.
 
 Texts of any length are searched whole, and a window that several items share counts for each. Repeated rows
 stay repeated, and repeated items count once. An empty table gives no rows and an empty benchmark no hits.
@@ -17,7 +18,9 @@ from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +67,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in whose text no window of the benchmark occurs, unchanged; null texts stay."""
     found = spare_name(documents, "found")
-    searched = _with_findings(documents, benchmark, found, text, window_words, BENCHMARK_BYTES_PER_PASS)
+    unnamed = benchmark.select(F.lit(None).alias("item_id"), "text")
+    searched = _with_findings(documents, unnamed, found, text, window_words, BENCHMARK_BYTES_PER_PASS)
     return searched.where(F.size(f"{found}.hit_words") == 0).drop(found)
 
 
@@ -106,17 +110,28 @@ class _Benchmark:
     def __init__(self, items: pa.Table, window_words: int):
         words = Words(items["text"].to_pylist(), WORD_CHARACTERS)
         lengths = words.counts.clip(max=window_words)
-        self.raw, self.item_ids = words.raw, items["item_id"].to_pylist()
-        self.tables = [_Tables(words, np.flatnonzero(lengths == n), n) for n in set(lengths.tolist()) - {0}]
+        spellings, _ = pd.factorize(np.array(words.raw.split(), object))
+        self.raw, self.item_ids = words.raw, items["item_id"].combine_chunks()
+        self.tables = [
+            _Tables(words, spellings, np.flatnonzero(lengths == n), n) for n in set(lengths.tolist()) - {0}
+        ]
+
+    def names(self, items: list[np.ndarray]) -> list[str]:
+        """The distinct ids of these items, in order."""
+        named = self.item_ids.take(pd.unique(np.concatenate(items))).drop_null()
+        return pc.unique(named).sort().to_pylist()
 
 
 class _Tables:
-    """The shift table and the buckets for the windows of one length."""
+    """The shift table and the buckets for the distinct windows of one length."""
 
-    def __init__(self, words: Words, items: np.ndarray, length: int):
+    def __init__(self, words: Words, spellings: np.ndarray, items: np.ndarray, length: int):
         self.length, self.block = length, min(BLOCK_WORDS, (length + 1) // 2)
         owners, places = expand(words.counts[items] - length + 1)
-        firsts = words.offsets[items[owners]] + places
+        firsts, windows = words.offsets[items[owners]] + places, 0
+        for place in range(length):
+            windows, _ = pd.factorize(windows << 32 | spellings[firsts + place])
+        firsts = firsts[np.unique(windows, return_index=True)[1]]
         lasts = firsts + length - 1
 
         longest_shift = min(length - self.block + 1, 255)
@@ -127,8 +142,16 @@ class _Tables:
 
         keys = self._bucket_keys(words, lasts)
         order = np.argsort(keys)
-        windows = np.array([items[owners], words.starts[firsts], words.ends[lasts]], np.int32)
-        self.keys, (self.items, self.starts, self.ends) = keys[order], windows[:, order]
+        self.keys = keys[order]
+        self.starts, self.ends = np.array([words.starts[firsts], words.ends[lasts]], np.int32)[:, order]
+
+        held, holders = np.divmod(np.sort(pd.unique(np.argsort(order)[windows] << 32 | items[owners])), 2**32)
+        self._items = holders.astype(np.int32)
+        self._item_offsets = np.searchsorted(held, np.arange(len(order) + 1)).astype(np.int32)
+
+    def items_with(self, window: int) -> np.ndarray:
+        """The items that contain a window."""
+        return self._items[self._item_offsets[window] : self._item_offsets[window + 1]]
 
     def candidates(self, words: Words) -> Iterator[tuple[int, int]]:
         """The first word and the window of each possible occurrence."""
@@ -157,23 +180,28 @@ class _Tables:
         return hashes >> np.uint64(64 - self.slot_bits)
 
     def _bucket_keys(self, words: Words, lasts: np.ndarray) -> np.ndarray:
-        """The hash of the last block in the upper half, and that of the first block in the lower."""
-        prefixes = self._block_hashes(words, lasts - self.length + self.block)
+        """The hash of the last block in the upper half, and that of the words before it in the lower."""
+        prefixes = np.zeros(len(lasts), np.uint64)
+        for back in range(self.block, self.length):
+            prefixes = prefixes * ODD_MULTIPLIER + words.hashes(lasts - back)
         return self._block_hashes(words, lasts) << np.uint64(32) | prefixes >> np.uint64(32)
 
 
 def _search(benchmark: _Benchmark, texts: list[bytes]) -> tuple:
     words = Words(texts, WORD_CHARACTERS)
     is_hit = np.zeros(len(words.starts), bool)
-    item_ids = defaultdict(set)
+    items = defaultdict(list)
     for tables in benchmark.tables:
+        found = set()
         for first, window in tables.candidates(words):
             passage = words.raw[words.starts[first] : words.ends[first + tables.length - 1]]
             if passage.split() == benchmark.raw[tables.starts[window] : tables.ends[window]].split():
                 is_hit[first : first + tables.length] = True
-                item_ids[words.rows[first]].add(benchmark.item_ids[tables.items[window]])
+                found.add((words.rows[first], window))
+        for row, window in found:
+            items[row].append(tables.items_with(window))
 
     hits = np.flatnonzero(is_hit)
     rows = words.rows[hits]
-    listed = [sorted(item_ids[row] - {None}) for row in range(len(texts))]
+    listed = [benchmark.names(items[row]) if row in items else [] for row in range(len(texts))]
     return words.counts, lists_by(rows, len(texts), hits - words.offsets[rows]), listed

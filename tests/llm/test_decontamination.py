@@ -48,6 +48,16 @@ def test_dropping_keeps_the_other_rows_as_they_are_and_shuffles_nothing(spark):
     assert kept.collect() == [row for row in table.collect() if row.doc_id not in (0, 4, 5)]
 
 
+def test_shared_and_periodic_windows_take_no_squared_time(spark):
+    sums = [(n, f"{QUESTION} what is the {n} plus one more written in words") for n in range(5000)]
+    items = local_table(spark, [*sums, (-1, "0 " * 1000)], ITEM_SCHEMA)
+    texts = ["0 " * 100_000, f"{QUESTION} " * 5000, "what is the 7 plus one more written in words " * 5000]
+    table = documents(spark, enumerate([*texts, texts[2].replace("7", "x")]))
+    found = [(len(row.hit_words), row.item_ids) for row in mark_contamination(table, items).collect()]
+    assert found == [(100_000, ["-1"]), (55_000, sorted(map(str, range(5000)))), (50_000, ["7"]), (0, [])]
+    assert [row.doc_id for row in drop_contaminated(table, items.drop("item_id")).collect()] == [3]
+
+
 def test_empty_tables(spark):
     assert mark_contamination(documents(spark, []), local_table(spark, ITEMS, ITEM_SCHEMA)).isEmpty()
     row = mark_contamination(documents(spark, [(1, QUESTION)]), local_table(spark, [], ITEM_SCHEMA)).first()
