@@ -37,6 +37,9 @@ FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies search share sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
+# An element that looks like furniture may wrap the whole page. It is told by this much unlinked text.
+MIN_WRAPPED_CHARS = 200
+MAX_NESTED_WRAPPERS = 4
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 TOKEN = re.compile(
@@ -50,6 +53,9 @@ ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Names such as has-sidebar or tag-cookies describe an element's surroundings or topic, not the element.
 INDIRECT_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
+CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z][a-z])")
+# Letters between digits, as in the generated id 4ad9, are no word.
+NAME_WORD = re.compile(r"(?<![a-z0-9])([a-z]++)[0-9]?(?![a-z0-9])")
 HUGE_REFERENCE = re.compile(r"&#(?:0*+[0-9]{8,}+;?|(0{8,}+))")
 
 
@@ -79,12 +85,28 @@ class _Element(NamedTuple):
     block_tag: str = ""
 
 
+class _Place(NamedTuple):
+    tag: str
+    first_block: int
+    depth: int
+
+
 def read_page(html: str) -> Page:
     """Character references are decoded, and white space inside a block becomes one space.
 
-    One ``<br>`` is white space, and two in a row end a block.
+    One ``<br>`` is white space, and two in a row end a block. A form, or an element named like furniture,
+    is none if it holds every ``<h1>`` and most of the text: some sites wrap their whole pages in one.
     """
-    reader, parts = _Reader(), TOKEN.split(html)
+    parts, wrappers = TOKEN.split(html), set()
+    reader = _read(parts, wrappers)
+    while len(wrappers) < MAX_NESTED_WRAPPERS and (wrapper := reader.mistaken_wrapper()):
+        wrappers.add(wrapper)
+        reader = _read(parts, wrappers)
+    return Page(reader.title, reader.blocks, reader.links)
+
+
+def _read(parts: list[str | None], wrappers: set[_Place]) -> _Reader:
+    reader = _Reader(wrappers)
     reader.add_text(parts[0])
     for raw_tag, raw_text, slash, tag, attributes, text in zip(*[iter(parts[1:])] * (TOKEN.groups + 1)):
         if slash:
@@ -96,7 +118,7 @@ def read_page(html: str) -> Page:
         if text:
             reader.add_text(text)
     reader.end_block()
-    return Page(reader.title, reader.blocks, reader.links)
+    return reader
 
 
 def _decoded(text: str) -> str:
@@ -107,8 +129,10 @@ def _decoded(text: str) -> str:
 
 
 class _Reader:
-    def __init__(self):
+    def __init__(self, wrappers: set[_Place]):
         self.title, self.blocks, self.links = None, [], []
+        # The outermost pieces of furniture, and the numbers of those with an h1; None for an h1 outside them.
+        self._wrappers, self._furniture, self._headline_holders = wrappers, [], set()
         self._stack, self._n_open = [_Element("")], defaultdict(int)
         self._bare_children: dict[tuple[_Element, str], _Element] = {}
         self._pieces, self._link_chars, self._after_break = [], 0, False
@@ -151,6 +175,10 @@ class _Reader:
                 self.links.append(_decoded(attributes["href"]).strip())
         elif not (element := self._bare_children.get((parent, tag))):
             element = self._bare_children[parent, tag] = _child(parent, tag, {})
+        if element.zone == FURNITURE != parent.zone:
+            element = self._enter_furniture(element, parent)
+        if tag == "h1":
+            self._headline_holders.add(len(self._furniture) - 1 if element.zone == FURNITURE else None)
         self._n_open[tag] += 1
         self._stack.append(element)
 
@@ -162,6 +190,28 @@ class _Reader:
                 self.close(inner)
             self._n_open[self._stack.pop().tag] -= 1
 
+    def mistaken_wrapper(self) -> _Place | None:
+        """The element that was taken for furniture although it holds the page, if there is one."""
+        if len(self._headline_holders) != 1 or None in self._headline_holders:
+            return None
+        holder, *later = self._furniture[min(self._headline_holders) :]
+        if holder.tag in FURNITURE_TAGS - {"form"}:
+            return None
+        inside = self.blocks[holder.first_block : later[0].first_block if later else None]
+        n_held = _unlinked_chars([block for block in inside if block.zone == FURNITURE])
+        return holder if n_held >= max(MIN_WRAPPED_CHARS, _unlinked_chars(self.blocks) / 2) else None
+
+    def _enter_furniture(self, element: _Element, parent: _Element) -> _Element:
+        place = _Place(element.tag, len(self.blocks), len(self._stack))
+        if place in self._wrappers:
+            return element._replace(zone=ARTICLE if element.tag == "article" else parent.zone)
+        self._furniture.append(place)
+        return element
+
+
+def _unlinked_chars(blocks: list[Block]) -> int:
+    return sum(len(block.text) - block.link_chars for block in blocks)
+
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     is_block = tag in BLOCK_TAGS
@@ -187,8 +237,10 @@ def _zone(tag: str, attributes: dict[str, str], around: str) -> str:
         return around
     words = set()
     if attributes:
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        words = set(re.findall("[a-z]+", INDIRECT_NAME.sub("", names.lower())))
+        # The id of a heading is an anchor made of its own words.
+        anchor = "" if tag in HEADINGS else attributes.get("id", "")
+        names = CAMEL_HUMP.sub("-", f"{attributes.get('class', '')} {anchor} {attributes.get('role', '')}")
+        words = set(NAME_WORD.findall(INDIRECT_NAME.sub("", names.lower())))
     # The header of an article holds its title; any other is that of the site.
     if (tag in FURNITURE_TAGS and tag != "header") or words & FURNITURE_WORDS:
         return FURNITURE
