@@ -11,6 +11,7 @@ source lacks is left out of the derived records. An empty table gives no records
 from __future__ import annotations
 
 import codecs
+import contextlib
 import hashlib
 import re
 import zlib
@@ -34,7 +35,22 @@ from signalframe.llm.warc import (
 )
 
 MAX_INFLATED_BYTES = 2**28
+INFLATE_STEP_BYTES = 2**18
 HTML_TYPES = ("text/html", "application/xhtml+xml")
+# Content encodings that zlib reads, and those that Arrow reads under other names.
+ZLIB_ENCODINGS = ("gzip", "x-gzip", "deflate")
+ARROW_ENCODINGS = {"br": "brotli", "zstd": "zstd"}
+# Browsers read these character sets as their supersets, and pages rely on it (WHATWG Encoding Standard).
+SUPERSETS = {
+    "ascii": "cp1252",
+    "euc_kr": "cp949",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "shift_jis": "cp932",
+    "tis-620": "cp874",
+}
 
 RESPONSE_SCHEMA = (
     f"status int, http_headers {HEADERS_TYPE}, block_digest_ok boolean, payload_digest_ok boolean, "
@@ -144,11 +160,21 @@ def _unchunked(body: bytes) -> bytes:
     return b"".join(parts) if head or position == len(body) else body
 
 
-def _inflated(payload: bytes, encoding: str) -> bytes:
-    if encoding in ("", "identity"):
-        return payload
-    if encoding not in ("gzip", "x-gzip", "deflate"):
-        raise Unreadable(f"unsupported content encoding: {encoding}")
+def _inflated(payload: bytes, encodings: str) -> bytes:
+    """Undo the listed encodings, the last one first. An empty payload is empty under any."""
+    for encoding in reversed(encodings.replace(",", " ").split() if payload else []):
+        if encoding in ZLIB_ENCODINGS:
+            payload = _inflated_by_zlib(payload)
+        elif encoding in ARROW_ENCODINGS:
+            payload = _inflated_by_arrow(payload, ARROW_ENCODINGS[encoding])
+        elif encoding != "identity":
+            raise Unreadable(f"unsupported content encoding: {encoding}")
+        if payload is None:
+            raise Unreadable("compressed content is damaged or too large")
+    return payload
+
+
+def _inflated_by_zlib(payload: bytes) -> bytes | None:
     for window_bits in (zlib.MAX_WBITS + 32, -zlib.MAX_WBITS):
         stream = zlib.decompressobj(window_bits)
         try:
@@ -157,7 +183,17 @@ def _inflated(payload: bytes, encoding: str) -> bytes:
             continue
         if stream.eof:
             return content
-    raise Unreadable("compressed content is damaged or too large")
+    return None
+
+
+def _inflated_by_arrow(payload: bytes, codec: str) -> bytes | None:
+    content = bytearray()
+    with contextlib.suppress(OSError), pa.CompressedInputStream(pa.BufferReader(payload), codec) as stream:
+        while len(content) <= MAX_INFLATED_BYTES:
+            if not (more := stream.read(INFLATE_STEP_BYTES)):
+                return bytes(content)
+            content += more
+    return None
 
 
 def _read_content(content: bytes, content_type: str) -> tuple[str | None, list[str], str]:
@@ -178,8 +214,9 @@ def _decoded(content: bytes, declarations: bytes) -> str:
         return content.decode("utf-16", "replace")
     declared = CHARSET.search(declarations)
     if declared and declared[1].lower() != b"utf-8" and not content.startswith(codecs.BOM_UTF8):
-        try:
-            content = content.decode(declared[1].decode(), "replace").encode(errors="replace")
-        except (LookupError, UnicodeError):
-            pass
+        with contextlib.suppress(LookupError, UnicodeError):
+            name = codecs.lookup(declared[1].decode()).name
+            # A declaration that can be read as ASCII is not in UTF-16, whatever it says.
+            if not (name.startswith("utf-16") and declared[0] in content):
+                content = content.decode(SUPERSETS.get(name, name), "replace").encode(errors="replace")
     return content.decode("utf-8-sig", "replace")

@@ -6,6 +6,8 @@ import hashlib
 import json
 import uuid
 
+import pyarrow as pa
+
 from signalframe.llm.derivatives import derive_records
 from signalframe.llm.warc import HEADERS_TYPE, read_warc, write_warc
 from signalframe.sources.tables import local_table
@@ -21,6 +23,10 @@ def digest(content):
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
+def compressed(content, codec):
+    return pa.compress(content, codec, asbytes=True)
+
+
 def response(body, *headers):
     return "\r\n".join(["HTTP/1.1 200 OK", *headers, "", ""]).encode() + body
 
@@ -73,6 +79,9 @@ def test_encodings_are_undone(spark):
     chunked = b"5;x=y\r\n%b\r\n%x\r\n%b\r\n0\r\n\r\n" % (packed[:5], len(packed) - 5, packed[5:])
     blocks = {
         "packed": response(chunked, HTML, "Transfer-Encoding: chunked", "Content-Encoding: GZIP"),
+        "brotli": response(compressed(PAGE.encode(), "brotli"), HTML, "Content-Encoding: br"),
+        "twice": response(compressed(packed, "zstd"), HTML, "Content-Encoding: gzip, zstd"),
+        "not wide after all": response(f"<meta charset=utf-16>{PAGE}".encode(), HTML),
         "stored plain": response(PAGE.encode(), HTML, "Transfer-Encoding: chunked"),
         "header": response(PAGE.encode("latin-1"), f"{HTML}; charset=ISO-8859-1"),
         "meta": response(f'<meta charset="cp1252">{PAGE}'.encode("cp1252")),
@@ -83,11 +92,36 @@ def test_encodings_are_undone(spark):
     assert {name: derived[name, "conversion"][1].decode() for name in blocks} == dict.fromkeys(blocks, TEXT)
 
 
+def test_character_sets_are_read_as_browsers_read_them(spark):
+    texts = {"ISO-8859-1": ("“5 €”", "cp1252"), "gb2312": ("朱镕基", "gbk"), "Shift_JIS": ("①", "cp932")}
+    records = [
+        record(label, response(text.encode(actual), f"{HTML}; charset={label}"))
+        for label, (text, actual) in texts.items()
+    ]
+    derived, _ = derive(spark, records)
+    assert all(derived[label, "conversion"][1].decode() == text for label, (text, _) in texts.items())
+
+
+def test_compressed_bodies_are_converted_whole_or_not_at_all(spark):
+    text, records = " ".join(map(str, range(200_000))).encode(), []
+    for encoding, codec in {"gzip": "gzip", "br": "brotli", "zstd": "zstd"}.items():
+        packed = compressed(text, codec)
+        for name, body in {"whole": packed, "cut": packed[:-100], "empty": b""}.items():
+            block = response(body, HTML, f"Content-Encoding: {encoding}")
+            records.append(record(f"{name} {encoding}", block))
+    derived, _ = derive(spark, records)
+    for encoding in ("gzip", "br", "zstd"):
+        assert derived[f"whole {encoding}", "conversion"][1] == text
+        assert derived[f"empty {encoding}", "conversion"][1] == b""
+        assert (f"cut {encoding}", "conversion") not in derived
+        assert b"damaged" in derived[f"cut {encoding}", "metadata"][1]
+
+
 def test_odd_responses_get_metadata_that_names_their_problem(spark):
     problems = {
         "not text: image/png": response(b"\x89PNG", "Content-Type: image/png"),
         "not an HTTP response": b"\xff\x00",
-        "unsupported content encoding: br": response(b"?", HTML, "Content-Encoding: br"),
+        "unsupported content encoding: compress": response(b"?", HTML, "Content-Encoding: compress"),
         "compressed content is damaged or too large": response(b"?", HTML, "Content-Encoding: gzip"),
     }
     empty, long = record("empty", response(b"", HTML)), record("long", response(b"<p>ab" * 100_000, HTML))
