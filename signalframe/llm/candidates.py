@@ -14,7 +14,20 @@ from pyspark.sql import functions as F
 
 from signalframe.llm.columns import let, running
 
-KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
+KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret", "address", "birth_date")
+
+# How English, French, Spanish and German write a street address.
+HOUSE_NUMBER = r"[0-9](?<![\w.-][0-9])[0-9]{0,4}+[A-Za-z]?+"
+STREET_NAME = (
+    r"(?i:(?:de|del|des|du|la|las|los)\x20|[dl]['’]){0,2}\p{Lu}[\p{L}-]{1,30}+"
+    r"(?:\x20\p{Lu}\p{Ll}[\p{L}-]{0,30}+)?"
+)
+ADDRESS_FORMS = (
+    HOUSE_NUMBER + r"(?:\x20\p{Lu}[\p{L}'-]{0,30}+){1,3}\x20(?i:street|st|avenue|ave|road|rd|boulevard|lane)",
+    HOUSE_NUMBER + r",?\x20(?iu:rue|avenue|boulevard|impasse|allée|chemin|quai)\x20" + STREET_NAME,
+    r"(?=[ACP])(?i:avenida|calle|paseo|plaza)\x20" + STREET_NAME + r",?\x20" + HOUSE_NUMBER,
+    r"\p{Lu}[\p{L}-]{1,30}?(?iu:straße|strasse|str\.|weg|allee|gasse)\x20" + HOUSE_NUMBER,
+)
 
 # Matches of these that pass their check are personal data whatever the model says.
 STRICT_PATTERNS = {
@@ -35,6 +48,12 @@ LOOSE_PATTERNS = {
     "national_id": r"[0-9](?<![\w-][0-9])[0-9]{2}[\x20-]?[0-9]{2}[\x20-]?[0-9]{4}(?![\w-])",
     "iban": r"[A-Z](?<!\w[A-Z])[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[0-9]{1,3})?(?!\w)",
     "secret": r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+={0,2}",
+    "address": rf"(?=[0-9\p{{Lu}}])(?<![\p{{L}}\w])(?:{'|'.join(ADDRESS_FORMS)})(?![\p{{L}}\w])",
+    "birth_date": (
+        r"(?=[0-9A-Z])(?<![\w./-])(?:(?:19|20)[0-9]{2}(?:[./-][0-9]{1,2}){2}"
+        r"|(?:(?:[0-9]{1,2}[./-]){2}|[0-9]{1,2}\.?\x20(?i:de\x20)?\p{L}{3,10}+\x20(?i:de\x20)?"
+        r"|[A-Z][A-Za-z]{2,8}+\x20[0-9]{1,2},\x20)(?:19|20)[0-9]{2})(?!\w)"
+    ),
 }
 # Every match of every pattern has one of these characters.
 TRIGGER = r"[0-9@:\[({]"
@@ -49,6 +68,7 @@ HARMLESS_CUES = (
     "order invoice tracking isbn serial part item version build commit checksum sha256 md5 uuid total price "
     "date time timestamp population patent doi page install"
 ).split()
+BIRTH_CUES = "born birth birthday dob geboren geburtsdatum né née naissance nacido nacida nacimiento".split()
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 
 # The features: counts of characters in a span, and patterns in it, before it and after it.
@@ -63,10 +83,13 @@ SPAN_PATTERNS = (
     r"[^0-9][0-9]{4}$",
     r"[.\])}]\x20?\p{L}{2,}+$",
     r"\.(?:png|jpg|gif|svg|js|css|html)$",
+    # The prefixes with which well-known services mark their access keys.
+    r"^(?:AKIA|AIza|(?i:gh[opsu]_|glpat-|sk_live_|xox[abp]-))",
 )
 BEFORE_PATTERNS = (
     rf"(?iu)(?<!\p{{L}})(?:{'|'.join(PERSONAL_CUES)})(?!\p{{L}})",
     rf"(?iu)(?<!\p{{L}})(?:{'|'.join(HARMLESS_CUES)})(?!\p{{L}})",
+    rf"(?iu)(?<!\p{{L}})(?:{'|'.join(BIRTH_CUES)})(?!\p{{L}})",
     r"""=\x20?["']?$""",
     r"(?<![$€£#])[$€£#]$",
 )

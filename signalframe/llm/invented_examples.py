@@ -21,6 +21,7 @@ PLACEHOLDERS = {
     "%": "0123456789abcdef",
     "*": string.ascii_letters + string.digits,
 }
+DATES = "19##-0#-1#|1#.0#.19##|0#/2#/20##|2# ^~~~~ 19##|1#. ^~~ 20##|^~~~~~ #, 19##|# de ~~~~ de 19##"
 # A kind of personal data, or None for a look-alike; its formats; and the phrases that it appears in.
 FAMILIES = (
     ("email", "~~~~.~~~~~@~~~~~~.com|~é~~.##@~~~~#.~~~~~~~.org|~~ü~~@~~~ö~.de", "{}|mail {}|write to <{}>"),
@@ -35,6 +36,12 @@ FAMILIES = (
     ("national_id", "### ## ####|#########", "SSN: {}|social security number {}|passport {}"),
     ("iban", f"DE## #### #### #### #### ##|GB##^^^^{'#' * 14}|ES{'#' * 22}", "{}|IBAN {}|account: {}"),
     ("secret", f"{'%' * 32}|{'%' * 40}|{'*#' * 12}|{'*#**' * 10}", 'token = "{}"|api_key={}|Bearer {}'),
+    ("secret", f"AKIA{'^^#^' * 4}|ghp_{'*#*' * 12}|sk_live_{'**#' * 8}|xoxb-{'#' * 11}-{'*' * 24}", "{}"),
+    ("address", "# ^~~ St|## ^~~~~ Street|#### ^~~~~~~~ ^~~~~~ Avenue|###^ ^~~~~ Road", "{}|order to {}"),
+    ("address", "#, rue de la ^~~~|## boulevard ^~~~~~ ^~~~~~~|Calle de ^~~~~~, ##", "{}|invoice to {}"),
+    ("address", "^~~~~strasse ##|^~~~~~weg #~|^~~~~~~-^~~~~~~-Allee ###", "{}|contact: {}"),
+    ("birth_date", DATES, "born on {}|DOB: {}|date of birth {}|geboren am {}|née le {}|nacido el {}"),
+    (None, DATES, "{}|on {}|date: {}|account opened {}"),
     (None, "~~~~@#x.png|~~~~~~@#.#.#|~~~@~~~~|~~~~~@latest", "{}|install {}"),
     (None, "1#:##:##|0#:##:##:##|#:#:#", "{}|time {}"),
     (None, "20##-0#-1#|19##-19##|1#.0#.20##|0#/2#/19##|20##-1#-2# 1#:##|20## 20## 20## 20##", "{}|date: {}"),

@@ -18,6 +18,11 @@ REDACTIONS = {
     "+1 (202) 555-0143 192.0.2.1 or call (202) 555-0199": "[PHONE] or call [PHONE]",
     "SSN 078-05-1120, IBAN DE00 1234 5678 9012 3456 78": "SSN [NATIONAL_ID], IBAN [IBAN]",
     f'token = "{HEX}"': 'token = "[SECRET]"',
+    f"use AKIA{'X7' * 8} or ghp_{'aB3' * 12} here": "use [SECRET] or [SECRET] here",
+    "Ann at 742 Example Hill Road, Bob in Musterstraße 12a.": "Ann at [ADDRESS], Bob in [ADDRESS].",
+    "au 8, rue de l'Exemple ou en Calle del Ejemplo 15": "au [ADDRESS] ou en [ADDRESS]",
+    "born on March 4, 1985 and hired on 2011-03-14": "born on [BIRTH_DATE] and hired on 2011-03-14",
+    "Geburtsdatum: 14.03.1985, née le 2 août 1990": "Geburtsdatum: [BIRTH_DATE], née le [BIRTH_DATE]",
 }
 LOOK_ALIKES = [
     f"see commit {HEX}",
@@ -25,6 +30,7 @@ LOOK_ALIKES = [
     "tracking no. 9400111899223197",
     "ISBN 978-3-161-48410-0",
     "install tool@latest",
+    "published on 4 March 1985, after 12 weeks on the road",
 ]
 
 
@@ -51,8 +57,9 @@ def test_personal_data_is_redacted_and_look_alikes_and_odd_rows_are_not(spark, d
 
 def test_long_runs_and_many_spans_take_neither_deep_stacks_nor_squared_time(spark, detector):
     runs = ["1" * 300_000, "a" * 300_000 + " @", "1-" * 20_000, "a@b" + ".c" * 100_000, "a@b.c " * 10_000]
+    runs += ["1 " + "Ab " * 100_000, "A-" * 100_000 + " 1"]
     found = find_personal_data(documents(spark, enumerate(runs)), detector).collect()
-    assert [sum(span.is_certain for span in row.spans) for row in found] == [0, 0, 0, 1, 10_000]
+    assert [sum(span.is_certain for span in row.spans) for row in found] == [0, 0, 0, 1, 10_000, 0, 0]
 
 
 def test_unseen_examples_get_exactly_their_spans(spark, detector):
