@@ -134,6 +134,9 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     counts = {}
     for batch in batches:
         for (lang,), rows in row_groups(batch["lang"]):
+            # Each language takes a megabyte, so a column of other values must not be counted to its end.
+            if lang not in counts and len(counts) > MAX_LANGUAGES:
+                raise ValueError(f"expected at most {MAX_LANGUAGES} languages")
             for (texts,) in chunks(batch["text"].take(rows)):
                 for buckets in _buckets(_letters_only(texts)):
                     counts[lang] = counts.get(lang, 0) + np.bincount(buckets, minlength=2**BUCKET_BITS)

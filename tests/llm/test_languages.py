@@ -1,6 +1,7 @@
 """Language mixtures of known proportions, and held-out accuracy."""
 
 import pytest
+from pyspark.errors import PythonException
 
 from signalframe.llm import jobs
 from signalframe.llm.languages import fit_languages, identify_languages, keep_identified
@@ -21,6 +22,11 @@ def mixed(**sizes):
     return b" ".join(parts).decode(errors="ignore")
 
 
+def test_a_column_with_a_value_per_row_fails_before_it_fills_a_task(spark):
+    with pytest.raises(PythonException, match="at most 255 languages"):
+        fit_languages(documents(spark, [(n, "some words", f"page {n}") for n in range(600)]))
+
+
 def test_proportions_are_estimated_and_stray_words_add_no_language(spark, model):
     texts = [mixed(de=2000).upper(), mixed(en=2100, es=900), mixed(es=1500, de=900, en=600)]
     texts.append(mixed(en=3000, de=8))
