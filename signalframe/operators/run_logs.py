@@ -111,7 +111,7 @@ def learning_curves(outputs: DataFrame, runs: DataFrame) -> DataFrame:
     """Loss and metrics of each run and epoch, training beside validation."""
     records = record_losses(outputs.where(F.col("phase").isin(*CURVE_PHASES)))
     losses = epoch_losses(batch_losses(records, applied_loss_weights(runs)))
-    history = losses.join(metrics.evaluate(records, EPOCH_KEY), list(EPOCH_KEY))
+    history = losses.unionByName(metrics.evaluate(records, EPOCH_KEY), allowMissingColumns=True)
     return side_by_side(history, ["run_id", "epoch"])
 
 

@@ -105,5 +105,10 @@ def test_the_log_is_read_once_even_with_a_salted_join(spark, awkward_data, monke
     assert "_salt" in executed and len(re.findall("FileScan.*logits", executed)) == 1
 
 
+def test_learning_curves_join_nothing_but_the_loss_weights(spark, tiny_data):
+    plan = physical_plan(runs.learning_curves(spark, tiny_data))
+    assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin"]
+
+
 def test_a_peek_is_limited_in_each_task(spark, tiny_data):
     assert re.search("WindowGroupLimit.*Partial", physical_plan(feeding.peek_batch(spark, tiny_data)))
