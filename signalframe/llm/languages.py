@@ -31,6 +31,7 @@ from signalframe.llm.texts import (
     folded,
     lists_by,
     offsets_of,
+    releasing_memory,
     sizes_of,
     text_function,
     word_table,
@@ -69,7 +70,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -
     More than ``MAX_LANGUAGES`` languages are an error.
     """
     rows = labelled.select(as_bytes(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
-    parts = rows.mapInArrow(_count_buckets, "lang string, bucket int, n bigint")
+    parts = rows.mapInArrow(releasing_memory(_count_buckets), "lang string, bucket int, n bigint")
     sums = parts.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     profiles = sums.groupBy("lang").agg(F.collect_list(F.array("bucket", "n")).alias("counts"))
     profiles = profiles.limit(MAX_LANGUAGES + 1).toArrow().sort_by("lang")

@@ -6,6 +6,8 @@ longest text, whichever is larger.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -37,10 +39,29 @@ def text_function(kernel: Callable[..., Sequence], schema: str, chunk_bytes: int
                 arrays = [pa.array(values, field.type) for values, field in zip(kernel(*chunk), fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
-    function = F.arrow_udf(apply_kernel, struct)
+    function = F.arrow_udf(releasing_memory(apply_kernel), struct)
     return lambda text, *others: function(as_bytes(text), *others)
 
 
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """The same task, but its worker gives freed memory back to the system before and after it.
+
+    Spark reuses workers, and each would otherwise carry the peak of one stage through all later ones.
+    """
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(allocator := ctypes.CDLL(None), "malloc_trim"):
+            allocator.malloc_trim(0)
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release()
+        yield from task(batches)
+        release()
+
+    return run
+
+
 def as_bytes(text: Column | str) -> Column:
     """A text column as UTF-8 bytes."""
     return (F.col(text) if isinstance(text, str) else text).cast("binary")
