@@ -22,7 +22,8 @@ def in_shared_groups(rows: DataFrame, keys: Sequence[str], salt_by: Sequence[str
     salted = _salted(rows, salt_by)
     parts = salted.groupBy(*keys, "salt").count()
     sizes = parts.select(*keys, "salt", F.sum("count").over(Window.partitionBy(*keys)).alias("group_size"))
-    return salted.join(sizes.where("group_size > 1"), [*keys, "salt"]).drop("salt")
+    # Spark sizes exploded rows as if there were one per input row, and would broadcast them all.
+    return salted.join(sizes.where("group_size > 1").hint("merge"), [*keys, "salt"]).drop("salt")
 
 
 def connected_components(links: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -78,7 +79,7 @@ def _with_least_root(edges: DataFrame) -> DataFrame:
     salted = _salted(edges, ["root"])
     parts = salted.groupBy("node", "salt").agg(F.min("root").alias("least"))
     least = parts.withColumn("least", F.min("least").over(Window.partitionBy("node")))
-    return salted.join(least, ["node", "salt"])
+    return salted.join(least.hint("merge"), ["node", "salt"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

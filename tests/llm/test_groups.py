@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from signalframe.llm.columns import running
 from signalframe.llm.groups import connected_components, in_shared_groups
 from signalframe.sources.tables import local_table
-from tests.helpers import settings, sorted_rows
+from tests.helpers import physical_plan, settings, sorted_rows
 from tests.llm import brute_force
 
 
@@ -37,3 +37,10 @@ def test_running_sums_of_every_length(spark):
     lists = [list(range(1, size + 1)) for size in range(19)]
     sums = local_table(spark, zip(lists), "items array<int>").select(running(F.col("items"), operator.add))
     assert [row[0] for row in sums.collect()] == [list(accumulate(items)) for items in lists]
+
+
+def test_rows_exploded_from_a_small_table_are_not_broadcast(spark):
+    rows = spark.range(100).selectExpr("id", "explode(sequence(id, id + 30)) AS key")
+    shared = in_shared_groups(rows, ["key"], ["id"])
+    assert len(shared.collect()) == 100 * 31 - 2
+    assert "Broadcast" not in physical_plan(shared)
