@@ -70,7 +70,8 @@ def group_near_duplicates(
     roots = link_fingerprints(rows.select("fingerprint"), max_distance).toDF("fingerprint", "root")
 
     rank = F.struct(F.isnull("id").alias("unnamed"), "id", "key")
-    points = rows.groupBy("fingerprint").agg(F.min(rank).alias("first")).join(roots, "fingerprint", "left")
+    points = rows.groupBy("fingerprint").agg(F.min(rank).alias("first"))
+    points = points.join(roots.hint("merge"), "fingerprint", "left")
     points = materialize(points.withColumn("root", F.coalesce("root", "fingerprint")))
     groups = points.groupBy("root").agg(F.min("first").alias("first"))
     firsts = look_up(points.drop("first"), groups, "root", ["fingerprint"]).drop("root")
@@ -95,7 +96,7 @@ def drop_near_duplicates(
     groups = group_near_duplicates(documents, id_column, text, shingle_words, max_distance)
     kept = groups.select(F.col("kept_key").alias(key)).distinct()
     rows = documents.withColumn(key, document_key(id_column, text)).dropDuplicates([key])
-    return rows.join(kept, key).drop(key)
+    return rows.join(kept.hint("merge"), key).drop(key)
 
 
 def link_fingerprints(
@@ -188,7 +189,7 @@ def _visits(crowded: DataFrame, roots: DataFrame, block_points: int, folder: str
     hosts = _blocks(marked, block_points, "n_guests").select("cell", "block", each_of("n_guests"), "points")
     guests = _blocks(outside, block_points, "n_hosts").select("cell", each_of("n_hosts"), "block", "points")
     tile = ["cell", "host_block", "guest_block"]
-    tiles = hosts.toDF(*tile, "hosts").join(guests.toDF(*tile, "guests"), tile)
+    tiles = hosts.toDF(*tile, "hosts").join(guests.toDF(*tile, "guests").hint("merge"), tile)
     return tiles.select(F.array_union("hosts", "guests").alias("points"))
 
 

@@ -24,5 +24,5 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, salt_by: Sequence[str]
     # Longer than every column name, so that it replaces none.
     salt = SALT.ljust(1 + max(map(len, rows.columns)), "_")
     salted = rows.withColumn(salt, F.shiftright(F.xxhash64(*salt_by), 64 - bits))
-    copies = salted.select(key, salt).distinct().join(lookup, key)
-    return salted.join(copies, [key, salt], "left").drop(salt)
+    copies = salted.select(key, salt).distinct().join(lookup.hint("merge"), key)
+    return salted.join(copies.hint("merge"), [key, salt], "left").drop(salt)

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from signalframe import runtime
 from signalframe.llm import jobs
 from signalframe.llm.simhash import drop_near_duplicates, grid_axes, group_near_duplicates, link_fingerprints
 from signalframe.sources.tables import local_table
@@ -68,3 +69,17 @@ def test_the_report_matches_brute_force(spark, sample_data):
     groups = brute_force.fingerprint_groups(fingerprints, 4)
     expected = sorted((doc_id, f"{value:016x}", groups[doc_id]) for doc_id, value in fingerprints.items())
     assert sorted_rows(jobs.near_duplicate_groups(spark, sample_data)) == expected
+
+
+def test_nothing_is_broadcast_unless_its_stored_size_allows_it(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows, *path):
+        plans.append(physical_plan(rows))
+        return runtime.materialize(rows, *path)
+
+    monkeypatch.setattr("signalframe.llm.simhash.materialize", recorded)
+    monkeypatch.setattr(runtime, "SMALL_TABLE_BYTES", 0)
+    kept = drop_near_duplicates(documents(spark, ROWS[:5]))
+    assert sorted(row.doc_id for row in kept.collect()) == [3, 6, 7]
+    assert plans and not any("Broadcast" in plan for plan in [*plans, physical_plan(kept)])
