@@ -20,13 +20,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 
-from signalframe.functions.matrices import as_matrix, row_groups
+from signalframe.functions.matrices import row_groups
 from signalframe.sources.model_store import ModelKey
 from signalframe.training.heads import Head
 from signalframe.training.progress import PHASES, Fit, PhaseResult, measure, score_gradient
 from signalframe.training.sums import Term, sum_terms
-from signalframe.training.vectors import from_bytes, to_bytes, to_tensors, to_vector
+from signalframe.training.vectors import to_tensors, to_vector
 
 # The fractions of a step at which a pass measures the loss.
 STEP_FRACTIONS = np.array([1, 0.5, 0.2, 0.05, 0.01, 0.001])
@@ -35,7 +36,7 @@ SHORTEST_STEP = 1e-15
 FIRST_BOUND, BOUND_GROWTH = 1e5, 100
 
 BLOCK_KEY = ("dataset", "model", "phase")
-BLOCK_SCHEMA = "dataset string, model string, phase string, labels binary, features binary"
+PACKED_SCHEMA = "dataset string, model string, phase string, label int, features binary"
 
 
 class ConvergenceError(RuntimeError):
@@ -152,11 +153,13 @@ def fit_heads(
     Raises ``ConvergenceError`` if a fit stalls, or runs out of steps although it must converge.
     """
     fits = {key: HeadFit(head, goal) for key, head in heads.items()}
-    cached = examples.select(*BLOCK_KEY, "label", "features").mapInArrow(_pack_blocks, BLOCK_SCHEMA).persist()
+    rows = examples.select(*BLOCK_KEY, examples["label"].cast("int"), "features")
+    value_type = np.dtype(to_arrow_type(rows.schema["features"].dataType.elementType).to_pandas_dtype())
+    cached = rows.mapInArrow(_pack_features, PACKED_SCHEMA).persist()
     try:
         n_partitions = cached.rdd.getNumPartitions()
         while trials := {key: fit.trial() for key, fit in fits.items() if not fit.finished}:
-            sums = sum_terms(cached, partial(_pass_terms, trials, class_weights), n_partitions)
+            sums = sum_terms(cached, partial(_pass_terms, trials, class_weights, value_type), n_partitions)
             for key in trials:
                 fits[key].advance({term[-1]: total for term, total in sums.items() if term[:-1] == key})
     finally:
@@ -167,26 +170,37 @@ def fit_heads(
     return fits
 
 
-def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack examples into matrices once, so that no pass has to convert them value by value."""
+def _pack_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each example's features into bytes once, so that no pass has to convert them value by value.
+
+    Examples keep their own rows. Spark counts its batches in rows, so rows that held whole matrices
+    would bring a whole partition into memory at once.
+    """
     for batch in batches:
-        for key, rows in row_groups(*batch.select(BLOCK_KEY).columns):
-            labels, features = batch["label"].to_numpy()[rows], as_matrix(batch["features"].take(rows))
-            cells = [[value] for value in (*key, to_bytes(labels), to_bytes(features))]
-            yield pa.record_batch(cells, names=[*BLOCK_KEY, "labels", "features"])
+        values, ends = batch["features"].flatten().to_numpy(), batch["features"].offsets.to_numpy()
+        buffers = [None, pa.py_buffer((ends - ends[0]) * values.itemsize), pa.py_buffer(values)]
+        packed = pa.Array.from_buffers(pa.binary(), len(batch), buffers)
+        yield pa.record_batch([*batch.columns[:-1], packed], names=batch.schema.names)
+
+
+def _unpack_features(packed: pa.BinaryArray, value_type: np.dtype) -> np.ndarray:
+    n_values = packed.total_values_length // value_type.itemsize
+    return np.frombuffer(packed.buffers()[2], value_type, n_values).reshape(len(packed), -1)
 
 
 def _pass_terms(
     trials: Mapping[ModelKey, Trial],
     class_weights: Mapping[str, np.ndarray],
+    value_type: np.dtype,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Term]:
-    for *key, packed_labels, packed_features in (block for batch in batches for block in zip(*batch.columns)):
-        dataset, model, phase = (name.as_py() for name in key)
+    blocks = ((batch, *group) for batch in batches for group in row_groups(*batch.select(BLOCK_KEY).columns))
+    for batch, (dataset, model, phase), rows in blocks:
         if (dataset, model) not in trials:
             continue
-        labels = from_bytes(packed_labels)
-        features = np.column_stack([from_bytes(packed_features), np.ones(len(labels))])
+        labels = batch["label"].to_numpy()[rows]
+        features = _unpack_features(batch["features"].take(rows), value_type)
+        features = np.column_stack([features, np.ones(len(labels))])
         weights = class_weights[dataset][labels]
         matrices, bound = trials[dataset, model]
         scores = features @ matrices.swapaxes(1, 2)

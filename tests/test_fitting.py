@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,7 +16,7 @@ from signalframe.training.heads import late_head, linear_head
 from signalframe.training.newton import ConvergenceError, Objective, fit_heads
 from signalframe.training.sums import sum_terms
 from tests import brute_force
-from tests.helpers import file_states, run_sql
+from tests.helpers import file_states, run_sql, settings
 
 EXAMPLE_SCHEMA = "dataset string, model string, phase string, label int, features array<double>"
 
@@ -180,3 +181,23 @@ def test_attention_fusion_separates_held_out_beats(spark, sample_data):
     datasets = fitting.fit_attention_fusion(spark, larger_data).toPandas().groupby("dataset")
     assert len(datasets) == 2
     assert all(brute_force.mcc(own.label, own.prediction) >= 0.5 for _, own in datasets)
+
+
+def test_a_pass_takes_a_large_partition_in_bounded_batches(spark, monkeypatch):
+    largest = []
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def measured(rows, *arguments):
+        largest.append(rows.mapInArrow(sizes, "size bigint").groupBy().max().first()[0])
+        return sum_terms(rows, *arguments)
+
+    monkeypatch.setattr("signalframe.training.newton.sum_terms", measured)
+    columns = ["'d' dataset", "'m' model", "'train' phase", "int(id % 2) label"]
+    examples = spark.range(0, 4000, 1, 1).selectExpr(*columns, "array_repeat(double(id % 2), 16) features")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
+        fits = fit_heads(examples, {("d", "m"): linear_head(2, 16)}, {"d": np.ones(2)}, Objective(0.01, 1))
+    result = fits["d", "m"].epochs[0]["train"]
+    assert (result.n_records, result.accuracy) == (4000, 1)
+    assert max(largest) < 2 * 100 * 16 * 8
