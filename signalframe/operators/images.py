@@ -10,6 +10,8 @@ from signalframe.functions.imaging import CHANNELS, IMAGE_SIZE, Renderer, map_im
 from signalframe.runtime import materialize
 
 CHANNEL_STATISTICS = ("min_value", "max_value", "mean_value", "bottom_row_mean", "left_column_mean")
+# A third of the size that Snappy gives. Higher levels cost much more time and save little.
+IMAGE_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": 7}
 
 
 def store_images(beats: DataFrame, path: str, render: Renderer = render_smooth) -> DataFrame:
@@ -26,7 +28,7 @@ def store_images(beats: DataFrame, path: str, render: Renderer = render_smooth)
         F.lit(CHANNELS).alias("channels"),
         "image.*",
     )
-    return materialize(images, path, wide=True)
+    return materialize(images, path, wide=True, options=IMAGE_COMPRESSION)
 
 
 def quarter_colours(images: DataFrame) -> DataFrame:

@@ -51,17 +51,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[
 
 
 def materialize(
-    rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = (), wide: bool = False
+    rows: DataFrame,
+    path: str | None = None,
+    partition_by: Sequence[str] = (),
+    wide: bool = False,
+    options: dict[str, str | int] | None = None,
 ) -> DataFrame:
     """Replace the Parquet table at ``path``, by default a new one in the shared space, and return it.
 
     Later steps can then read single columns, and a lost executor costs no recomputation. Partition
-    columns must not be null. ``wide`` is for rows that hold images or hidden features.
+    columns must not be null. ``wide`` is for rows that hold images or hidden features, and ``options``
+    go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = path or work_folder(spark, "rows")
     writer = rows.write.options(partitionOverwriteMode="static", **(WIDE_ROW_OPTIONS if wide else {}))
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    writer.options(**options or {}).parquet(path, mode="overwrite", partitionBy=list(partition_by))
     stored = spark.read.schema(rows.schema).parquet(path)
     # Spark reads an empty partition value back as null.
     return stored.fillna("", list(partition_by)) if partition_by else stored

@@ -41,3 +41,9 @@ def test_the_whole_tensor_is_offered_as_a_column(spark):
     signal = tone(2, np.random.default_rng(0))
     beats = local_table(spark, [(signal,)], "signal array<float>")
     assert beats.select(image_tensor("signal")).first()[0] == brute_force.image(signal).tolist()
+
+
+def test_stored_images_take_under_a_fifth_of_their_bytes(spark, awkward_data, images, tmp_path):
+    spectra.spectrogram_image(spark, awkward_data, str(tmp_path))
+    stored_bytes = sum(path.stat().st_size for path in tmp_path.glob("images/*.parquet"))
+    assert 0 < stored_bytes < sum(image.size for image in images.values()) / 5
