@@ -16,14 +16,7 @@ from signalframe.datasets import BATCH_SIZE, HOLDOUT_RATIO, SEED, SPLITS, VIEWS,
 from signalframe.functions.imaging import image_tensors
 from signalframe.functions.matrices import as_matrix
 from signalframe.operators.classes import TABLE_KEY
-from signalframe.operators.ranking import (
-    BUCKET,
-    DRAW,
-    bucket_spans,
-    rank_in_spans,
-    with_draw,
-    with_random_rank,
-)
+from signalframe.operators.ranking import BUCKET, DRAW, rank_in_buckets, with_draw, with_random_rank
 from signalframe.operators.sampling import VALIDATION_DRAW, holdout_size
 from signalframe.runtime import computed_lookup, materialize, scratch_folder, shuffle_partitions
 
@@ -147,7 +140,7 @@ def _shuffled_batches(
     earlier = Window.partitionBy(*TABLE_KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     with scratch_folder(beats.sparkSession, "ids") as folder:
         ids = materialize(drawn.drop("label", "signal"), folder)
-        ranked = rank_in_spans(ids, bucket_spans(ids, TABLE_KEY), TABLE_KEY, order)
+        ranked = rank_in_buckets(ids, TABLE_KEY, order)
         placed = place(ranked.withColumn("start", F.col("rank")))
         opener = F.min(F.when(F.col("slot") == 0, F.struct(F.struct(*order).alias("position"), "start")))
         buckets = placed.groupBy(*TABLE_KEY, BUCKET, "group_size").agg(opener.alias("opener"))

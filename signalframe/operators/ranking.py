@@ -58,6 +58,12 @@ def rank_in_spans(
     return joined.withColumn("rank", F.col("before") + F.row_number().over(within_bucket))
 
 
+def rank_in_buckets(bucketed: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """:func:`rank_in_spans` for all buckets. The join uses the shuffle that numbering needs anyway."""
+    # Spark takes the spans for larger than the rows that they count, and would broadcast the rows.
+    return rank_in_spans(bucketed, bucket_spans(bucketed, by).hint("shuffle_hash"), by, order)
+
+
 def with_random_rank(
     rows: DataFrame, by: Sequence[str], keys: Sequence[str], purpose: str, seed: int = SEED
 ) -> DataFrame:
@@ -79,4 +85,4 @@ def with_rank(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str])
 
 
 def _ranked(bucketed: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    return rank_in_spans(bucketed, bucket_spans(bucketed, by), by, order).drop(BUCKET, "before", "through")
+    return rank_in_buckets(bucketed, by, order).drop(BUCKET, "before", "through")

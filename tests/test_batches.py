@@ -8,7 +8,7 @@ from signalframe.operators.sampling import validation_split
 from signalframe.plans import feeding
 from signalframe.sources.tables import local_table
 from tests import brute_force
-from tests.helpers import PACKED_BEAT_SCHEMA, sorted_rows
+from tests.helpers import PACKED_BEAT_SCHEMA, physical_plan, sorted_rows
 
 
 @pytest.fixture(scope="module")
@@ -108,3 +108,10 @@ def test_peeking_reports_the_delivered_shapes(spark, awkward_data, usable):
         assert sorted(batch.slot) == list(range(size)) and batch.beat_id.is_unique
         assert batch.label.tolist() == table.label[batch.beat_id].tolist()
         assert set(zip(batch.signal_shape, batch.image_shape)) == {(f"{size}x187", f"{size}x3x128x128")}
+
+
+def test_the_beats_of_all_epochs_are_not_broadcast(spark):
+    plan = batches.plan_epochs(spark.range(50).selectExpr("id AS beat_id", "'d' AS dataset"), epochs=10)
+    places = sorted((row.epoch, 16 * (row.batch_no - 1) + row.slot) for row in plan.collect())
+    assert places == [(epoch, place) for epoch in range(1, 11) for place in range(50)]
+    assert "Broadcast" not in physical_plan(plan)
