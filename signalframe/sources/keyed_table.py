@@ -102,7 +102,7 @@ class KeyedTable:
         folder, partition_by = f"{self.path}/{part}", []
         rows = rows.select(*self.columns, "_deleted", F.lit(part.last).cast("bigint").alias("_version"))
         if self._bucket is not None:
-            rows, partition_by = rows.withColumn(BUCKET, self._bucket).hint("rebalance", BUCKET), [BUCKET]
+            rows, partition_by = _gathered(rows.withColumn(BUCKET, self._bucket)), [BUCKET]
         self._files.make_folder(folder)
         rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partition_by)
 
@@ -132,3 +132,11 @@ class KeyedTable:
             if (not live or part.last < live[-1].first) and self._files.is_committed(f"{self.path}/{part}"):
                 live.append(part)
         return live[::-1]
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Bring each bucket's rows together, so that not every task writes a file for every bucket."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", BUCKET)
+    # Stateful micro-batches run without adaptive execution, and Spark then ignores the hint.
+    return rows.repartition(BUCKET)

@@ -117,6 +117,13 @@ def test_copies_in_later_batches_count_once(spark, tmp_path):
     assert sorted_rows(epochs) == [(1, 1, 2, 0.5), (1, 2, 4, 0.75), (2, 1, 1, 0)]
 
 
+def test_a_micro_batch_writes_one_file_per_bucket(spark, tmp_path):
+    records = [logged(run_id, epoch, 0, True) for run_id in (1, RUNS_PER_BUCKET) for epoch in range(1, 21)]
+    assert deliver(LiveEpochMetrics(spark, str(tmp_path)), "batch_outputs", records).count() == 40
+    buckets = tmp_path.glob("confusion/*/bucket=*")
+    assert [len(list(bucket.glob("*.parquet"))) for bucket in buckets] == [1, 1]
+
+
 def test_the_rows_read_per_batch_stay_flat_as_the_history_grows(spark, tmp_path, monkeypatch):
     read_near, rows_read = KeyedTable.read_near, []
 
