@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -35,7 +36,8 @@ class KeyedTable:
     so a row is rewritten, and a read opens folders, only a logarithmic number of times.
 
     With a ``bucket`` expression over the keys, folders are partitioned by it, and the rows near a
-    version's changes can be read without the rest. The table takes one writer at a time.
+    version's changes can be read without the rest. A new expression needs a new ``bucket_name``; folders
+    under another name may hold any key, and are always read. The table takes one writer at a time.
     """
 
     def __init__(
@@ -46,14 +48,25 @@ class KeyedTable:
         keys: Sequence[str],
         bucket: Column | None = None,
         merge_factor: int = MERGE_FACTOR,
+        bucket_name: str = BUCKET,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, _deleted boolean, _version bigint"
-        self._bucket, self._merge_factor = bucket, merge_factor
+        self._bucket, self._bucket_name, self._merge_factor = bucket, bucket_name, merge_factor
         self._files = Files(spark)
+        self._wanted: DataFrame | None = None
+
+    def matching(self, wanted: DataFrame) -> KeyedTable:
+        """A view to read only the rows that match one of ``wanted``, which has some of the key columns.
+
+        Other rows are dropped before versions are compared, so a broadcast ``wanted`` spares their shuffle.
+        """
+        view = copy.copy(self)
+        view._wanted = wanted
+        return view
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -61,9 +74,10 @@ class KeyedTable:
 
     def read_near(self, version: int) -> DataFrame:
         """The current rows of the buckets that a version has touched; no other bucket is opened."""
-        touched = self._buckets(_Part(version, version))
-        parts = self._live_parts()
-        return self._current([f"{part}/{name}" for part in parts for name in touched & self._buckets(part)])
+        touched, prefix = self._buckets(_Part(version, version)), f"{self._bucket_name}="
+        stored = [(part, name) for part in self._live_parts() for name in self._buckets(part)]
+        near = [f"{part}/{name}" for part, name in stored if name in touched or not name.startswith(prefix)]
+        return self._current(near)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version inserted, replaced or deleted."""
@@ -75,6 +89,8 @@ class KeyedTable:
         The version defaults to the next one. A stream passes its batch number, so that a batch
         that is run again overwrites its own first attempt.
         """
+        if self._wanted is not None:
+            raise ValueError("a view of some rows cannot be written to")
         if version is None:
             version = max((part.last + 1 for part in self._live_parts()), default=0)
         deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
@@ -102,7 +118,8 @@ class KeyedTable:
         folder, partition_by = f"{self.path}/{part}", []
         rows = rows.select(*self.columns, "_deleted", F.lit(part.last).cast("bigint").alias("_version"))
         if self._bucket is not None:
-            rows, partition_by = _gathered(rows.withColumn(BUCKET, self._bucket)), [BUCKET]
+            name = self._bucket_name
+            rows, partition_by = _gathered(rows.withColumn(name, self._bucket), name), [name]
         self._files.make_folder(folder)
         rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partition_by)
 
@@ -111,6 +128,8 @@ class KeyedTable:
             return local_table(self.spark, [], self._stored_schema)
         reader = self.spark.read.schema(self._stored_schema).option("recursiveFileLookup", True)
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        if self._wanted is not None:
+            rows = rows.join(self._wanted, self._wanted.columns, "left_semi")
         if len({folder.partition("/")[0] for folder in folders}) == 1:
             return rows
         values = [name for name in (*self.columns, "_deleted") if name not in self.keys]
@@ -120,7 +139,7 @@ class KeyedTable:
         return self._newest(folders).where("NOT _deleted").select(self.columns)
 
     def _buckets(self, part: _Part) -> set[str]:
-        return {name for name in self._files.names(f"{self.path}/{part}") if name.startswith(f"{BUCKET}=")}
+        return {name for name in self._files.names(f"{self.path}/{part}") if "=" in name}
 
     def _parts(self) -> list[_Part]:
         return [_Part(*map(int, name.split("-"))) for name in self._files.names(self.path)]
@@ -134,9 +153,9 @@ class KeyedTable:
         return live[::-1]
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
+def _gathered(rows: DataFrame, bucket: str) -> DataFrame:
     """Bring each bucket's rows together, so that not every task writes a file for every bucket."""
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-        return rows.hint("rebalance", BUCKET)
+        return rows.hint("rebalance", bucket)
     # Stateful micro-batches run without adaptive execution, and Spark then ignores the hint.
-    return rows.repartition(BUCKET)
+    return rows.repartition(bucket)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from signalframe.operators import metrics
 from signalframe.operators.run_logs import EPOCH_KEY, WORD_KEY, kept_epochs, logged_cells
+from signalframe.runtime import try_broadcast
 from signalframe.sources.keyed_table import KeyedTable
 from signalframe.streaming.job import DISK_STATE_SETTINGS, StreamJob
 
 # Runs and epochs that log at the same time have neighbouring numbers, and so share few buckets.
 # Smaller buckets would cost more in files than they save in rows.
 RUNS_PER_BUCKET, EPOCHS_PER_BUCKET = 1024, 64
-MAX_BUCKETS = 4096
+# A backfill changes every bucket in every micro-batch, which then opens a folder per bucket and version.
+MAX_BUCKETS = 32
+# With more changed runs than this in one micro-batch, the others are dropped only after the shuffle.
+MAX_BROADCAST_RUNS = 200_000
 
 EPOCH_SCHEMA = "run_id bigint, epoch int, phase string"
 WORD_SCHEMA = f"{EPOCH_SCHEMA}, label int, prediction int, batch_group bigint, slot_group int, n_records int"
@@ -35,8 +40,9 @@ class LiveEpochMetrics(StreamJob):
         super().__init__(spark, folder)
         runs, epochs = f"run_id DIV {RUNS_PER_BUCKET}", f"epoch DIV {EPOCHS_PER_BUCKET}"
         schema = f"{EPOCH_SCHEMA}, {metrics.SUMMARY_SCHEMA}"
-        self._cells = KeyedTable(spark, f"{folder}/confusion", WORD_SCHEMA, WORD_KEY, _bucket(runs, epochs))
-        self._metrics = KeyedTable(spark, f"{folder}/metrics", schema, EPOCH_KEY, _bucket(runs))
+        bucketed = partial(KeyedTable, spark, bucket_name=f"bucket_of_{MAX_BUCKETS}")
+        self._cells = bucketed(f"{folder}/confusion", WORD_SCHEMA, WORD_KEY, _bucket(runs, epochs))
+        self._metrics = bucketed(f"{folder}/metrics", schema, EPOCH_KEY, _bucket(runs))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return logged_cells(stream).writeStream.outputMode("update").foreachBatch(self._update)
@@ -69,13 +75,17 @@ class LiveBestEpoch(LiveEpochMetrics):
 
 
 def _bucket(*ranges: str) -> Column:
-    return F.pmod(F.hash(*map(F.expr, ranges)), F.lit(MAX_BUCKETS))
+    """Successive ranges take the buckets in turn, so the latest runs share none with those just before."""
+    return F.pmod(sum(map(F.expr, ranges)), F.lit(MAX_BUCKETS))
 
 
 def _carry_over(
     source: KeyedTable, target: KeyedTable, summarize: Callable[[DataFrame], DataFrame], version: int
 ) -> None:
     """Upsert the summaries of the groups that a version changed in a table which only this job reads."""
-    touched = source.changes(version).select(target.keys).distinct()
-    target.upsert(summarize(source.read_near(version)).join(touched, target.keys, "left_semi"), version)
+    changes = source.changes(version)
+    touched = changes.select(target.keys).distinct()
+    runs = try_broadcast(changes.select("run_id").distinct(), MAX_BROADCAST_RUNS)
+    near = (source if runs is None else source.matching(runs)).read_near(version)
+    target.upsert(summarize(near.join(touched.hint("merge"), target.keys, "left_semi")), version)
     source.clear_superseded()

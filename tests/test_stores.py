@@ -78,6 +78,14 @@ def test_reading_near_a_version_gives_the_current_rows_of_its_buckets(spark, tmp
     assert sorted_rows(table.read_near(1)) == [(1, "a"), (2, "e")]
 
 
+def test_rows_stored_under_other_buckets_are_still_found(spark, tmp_path):
+    earlier = KeyedTable(spark, str(tmp_path), PAIR_SCHEMA, ["key"], F.expr("key DIV 10 + 5"))
+    later = KeyedTable(spark, str(tmp_path), PAIR_SCHEMA, ["key"], F.expr("key DIV 10"), bucket_name="tens")
+    earlier.upsert(local_table(spark, [(1, "a"), (2, "b")], PAIR_SCHEMA))
+    later.upsert(local_table(spark, [(2, "c")], PAIR_SCHEMA))
+    assert sorted_rows(later.read_near(1)) == [(1, "a"), (2, "c")]
+
+
 def test_a_write_that_stopped_midway_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIR_SCHEMA, ["key"])
     table.upsert(local_table(spark, [(1, "a")], PAIR_SCHEMA))

@@ -120,7 +120,7 @@ def test_copies_in_later_batches_count_once(spark, tmp_path):
 def test_a_micro_batch_writes_one_file_per_bucket(spark, tmp_path):
     records = [logged(run_id, epoch, 0, True) for run_id in (1, RUNS_PER_BUCKET) for epoch in range(1, 21)]
     assert deliver(LiveEpochMetrics(spark, str(tmp_path)), "batch_outputs", records).count() == 40
-    buckets = tmp_path.glob("confusion/*/bucket=*")
+    buckets = tmp_path.glob("confusion/*/bucket*=*")
     assert [len(list(bucket.glob("*.parquet"))) for bucket in buckets] == [1, 1]
 
 
@@ -141,6 +141,23 @@ def test_the_rows_read_per_batch_stay_flat_as_the_history_grows(spark, tmp_path,
     assert rows_read == [3] * 8
 
 
+@pytest.mark.parametrize(("max_runs", "n_compared"), [(1, 4), (0, 5)])
+def test_runs_without_new_rows_are_left_out_early(spark, tmp_path, monkeypatch, max_runs, n_compared):
+    read_near, compared = KeyedTable.read_near, {}
+
+    def counted(table, version):
+        rows = read_near(table, version)
+        compared[Path(table.path).name, version] = rows.count()
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read_near", counted)
+    monkeypatch.setattr("signalframe.streaming.runs.MAX_BROADCAST_RUNS", max_runs)
+    job = LiveBestEpoch(spark, str(tmp_path))
+    deliver(job, "batch_outputs", EARLY_RECORDS)
+    assert sorted_rows(deliver(job, "batch_outputs", LATE_RECORDS)) == [(1, 2, 2, 0.75), (2, 1, None, 0)]
+    assert compared["confusion", 1] == n_compared
+
+
 def test_a_late_row_can_unseat_the_best_epoch(spark, tmp_path):
     job = LiveBestEpoch(spark, str(tmp_path))
     assert sorted_rows(deliver(job, "batch_outputs", EARLY_RECORDS)) == [(1, 2, 1, 1), (2, 1, None, 0)]
