@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +19,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_ROWS = 100_000
 SMALL_TABLE_BYTES = 4 * 2**20
 SCAN_BYTES_PER_CORE = 128 * 2**20
+# Some thousands of stored beats, which a network scores in under a minute.
+SHORT_TASK_BYTES = 2 * 2**20
+UNSIZED_TASKS_PER_CORE = 4
+UNKNOWN_BYTES = 2**63 - 1
 
 # Writers and readers hold a whole row group in memory, so rows of many kilobytes need small groups.
 WIDE_ROW_OPTIONS = {"parquet.block.size": 16 * 2**20, "parquet.enable.dictionary": False}
@@ -98,6 +103,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys)
 
 
+def in_short_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out evenly ahead of work that takes milliseconds a row, and so dwarfs a shuffle.
+
+    The number of tasks follows the stored size of the input, whatever its files and row groups are.
+    A stream, or another source of unknown size, gets a few tasks per core.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or (size := input_bytes(rows)) >= UNKNOWN_BYTES:
+        return rows.repartition(cores * UNSIZED_TASKS_PER_CORE, *keys)
+    return rows.repartition(cores * max(1, math.ceil(size / (cores * SHORT_TASK_BYTES))), *keys)
+
+
 def is_small_table(stored: DataFrame) -> bool:
     """Whether a stored table is safe to broadcast, going by its files and so without running a job."""
     return input_bytes(stored) <= SMALL_TABLE_BYTES

@@ -15,7 +15,7 @@ from signalframe.operators.beats import flat_layout
 from signalframe.operators.classes import class_sizes
 from signalframe.operators.lines import LINE_KEY, accepted, check_lines, parse_lines, rejected
 from signalframe.operators.scoring import with_network_outputs
-from signalframe.runtime import run_together
+from signalframe.runtime import in_short_tasks, run_together
 from signalframe.sources.keyed_table import KeyedTable
 from signalframe.sources.model_store import Models
 from signalframe.sources.tables import FLAT_SCHEMA, read_stored
@@ -83,6 +83,8 @@ class LineScoring(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         beats = parse_lines(stream.withColumn("dataset", naming.dataset_name("file_path")))
+        # A micro-batch may be a single file, which would leave the network to a single core.
+        beats = in_short_tasks(beats, *LINE_KEY)
         top = F.array_max("raw_logits").cast("double")
         predictions = with_network_outputs(beats, self._models, [SIGNAL_NETWORK]).select(
             *LINE_KEY,

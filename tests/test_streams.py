@@ -184,3 +184,13 @@ def test_replaying_a_growing_folder_takes_in_each_file_once(spark, tmp_path):
         summaries = streams.stream_spectrograms(spark, str(tmp_path), f"{tmp_path}/out")
         assert sorted(row.beat_id for row in summaries.collect()) == list(range(first_id + 6))
     assert not list(tmp_path.glob("out/*/replay"))
+
+
+def test_the_lines_of_one_arriving_file_are_scored_by_several_tasks(spark, tiny_data, tmp_path):
+    lines = [("ptbdb_normal.csv", number, csv_line(), None) for number in range(40)]
+    one_file = local_table(spark, lines, SCHEMAS["csv_lines"]).coalesce(1)
+    one_file.write.parquet(table_path(tmp_path, "csv_lines"))
+    Path(table_path(tmp_path, "model_tensors")).symlink_to(table_path(tiny_data, "model_tensors"))
+    scored = streams.stream_score_lines(spark, str(tmp_path), f"{tmp_path}/out")
+    assert sorted(row.line_no for row in scored.collect()) == list(range(40))
+    assert len(scored.inputFiles()) > 1
