@@ -9,6 +9,7 @@ from signalframe.operators.fusion import FUSION_MODES
 from signalframe.operators.scoring import with_network_outputs
 from signalframe.plans import fusion, scoring
 from signalframe.plans.inputs import read_finite_beats
+from signalframe.sources.files import input_bytes
 from signalframe.sources.model_store import ModelStore
 from tests import brute_force
 from tests.helpers import tone
@@ -183,3 +184,11 @@ def test_unknown_tensors_gaps_and_impossible_sizes_are_rejected(spark, tiny_data
             with_network_outputs(beats, {("ptbdb", "raw"): tensors}, [NETWORKS["raw"]])
     with pytest.raises(ValueError, match="heads must divide 128"):
         scoring.score_signals(spark, tiny_data, heads=6)
+
+
+def test_a_large_input_gets_more_tasks_instead_of_longer_ones(spark, awkward_data, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    stored_bytes = input_bytes(read_finite_beats(spark, awkward_data))
+    monkeypatch.setattr("signalframe.runtime.SHORT_TASK_BYTES", stored_bytes // (3 * cores) + 1)
+    scoring.cache_hidden_features(spark, awkward_data, str(tmp_path))
+    assert len(list(tmp_path.glob("view_outputs/*.parquet"))) > cores
