@@ -21,7 +21,14 @@ from signalframe.operators import metrics
 from signalframe.operators.fusion import LATE, late_weight_report
 from signalframe.operators.run_logs import side_by_side
 from signalframe.operators.sampling import validation_split
-from signalframe.runtime import collect_small, materialize, run_together, scratch_folder, spread
+from signalframe.runtime import (
+    collect_small,
+    in_short_tasks,
+    materialize,
+    run_together,
+    scratch_folder,
+    spread,
+)
 from signalframe.sources.model_store import ModelKey, ModelStore
 from signalframe.sources.tables import local_table, read_stored, replace_partitions
 from signalframe.training.corpus import Corpus
@@ -105,7 +112,7 @@ class Experiment:
         """Reload the saved models, predict the test split, and store and log the metrics."""
         keys = self.corpus.keys
         beats = self.corpus.split("test").where(F.col("dataset").isin(*datasets))
-        scored = recipe.score(spread(beats, *keys), self.models.load(recipe.names, datasets))
+        scored = recipe.score(self._dealt(beats, recipe), self.models.load(recipe.names, datasets))
         predictions = materialize(
             scored.select(*keys, *MODEL_KEY, "label", top_class("scores").alias("prediction")),
             f"{self.folder}/predictions/{'_'.join(recipe.names)}",
@@ -137,10 +144,13 @@ class Experiment:
         tests = self.test_metrics().join(kept, list(MODEL_KEY), "left").withColumn("phase", F.lit("test"))
         return epochs.unionByName(tests, allowMissingColumns=True)
 
+    def _dealt(self, beats: DataFrame, recipe: Recipe) -> DataFrame:
+        return (in_short_tasks if recipe.runs_networks else spread)(beats, *self.corpus.keys)
+
     def _examples(self, recipe: HeadRecipe) -> DataFrame:
         """The training examples. One whose features are not finite fails the job; none is dropped."""
         keys = self.corpus.keys
-        featured = recipe.examples(spread(self.corpus.split("train"), *keys))
+        featured = recipe.examples(self._dealt(self.corpus.split("train"), recipe))
         examples = featured.withColumn("features", evaluated_once(F.col("features")))
         complaint = F.raise_error(F.concat_ws(" ", F.lit("features are not finite for beat"), *keys))
         features = F.coalesce(finite_or_null("features"), complaint).alias("features")

@@ -38,9 +38,10 @@ class TrainingSet:
 
 
 class Recipe(ABC):
-    """Applies the models in ``names``, one of each per dataset."""
+    """Applies the models in ``names``, one of each per dataset. One that ``runs_networks`` is costly."""
 
     names: tuple[str, ...]
+    runs_networks = False
 
     @abstractmethod
     def score(self, beats: DataFrame, models: Models) -> DataFrame:
@@ -50,6 +51,8 @@ class Recipe(ABC):
 class NetworkRecipe(Recipe):
     """Applies one of the two deep networks, which are trained elsewhere."""
 
+    runs_networks = True
+
     def __init__(self, network: Network):
         self.names = (network.view,)
         self._network = network
@@ -111,9 +114,12 @@ class LateFusionRecipe(HeadRecipe):
     """Learns per-class weights for two views; ``add_logits`` gives beats the logits of both."""
 
     def __init__(
-        self, add_logits: Callable[[DataFrame], DataFrame], goal: Objective = Objective(0.01, HEAD_EPOCHS)
+        self,
+        add_logits: Callable[[DataFrame], DataFrame],
+        goal: Objective = Objective(0.01, HEAD_EPOCHS),
+        runs_networks: bool = False,
     ):
-        self.names, self.goal = (LATE,), goal
+        self.names, self.goal, self.runs_networks = (LATE,), goal, runs_networks
         self._add_logits = add_logits
 
     def examples(self, beats: DataFrame) -> DataFrame:
@@ -138,8 +144,10 @@ class FeatureFusionRecipe(HeadRecipe):
         models: Models,
         pair: Callable[[FeatureFusion, DataFrame], DataFrame],
         goal: Objective = Objective(0.01, HEAD_EPOCHS),
+        runs_networks: bool = False,
     ):
         self.names, self.goal = tuple(sorted({mode for _, mode in models})), goal
+        self.runs_networks = runs_networks
         layers = list(projection_shapes())
         self._projections = {key: {name: tensors[name] for name in layers} for key, tensors in models.items()}
         self._pair = pair
@@ -178,7 +186,9 @@ def recipe_for(name: str, pretrained: ModelStore, datasets: Sequence[str]) -> Re
 
     networks = pretrained.load(VIEWS, datasets)
     if name == LATE:
-        return LateFusionRecipe(lambda beats: with_network_outputs(beats, networks))
+        return LateFusionRecipe(lambda beats: with_network_outputs(beats, networks), runs_networks=True)
     modes = [name] if name in FUSION_MODES else FUSION_MODES
     models = pretrained.load(modes, datasets)
-    return FeatureFusionRecipe(models, lambda fusion, beats: fusion.pair_signals(beats, networks))
+    return FeatureFusionRecipe(
+        models, lambda fusion, beats: fusion.pair_signals(beats, networks), runs_networks=True
+    )

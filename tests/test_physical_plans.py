@@ -7,9 +7,11 @@ import pytest
 from signalframe import runtime
 from signalframe.operators.sampling import reduced_variant, validation_split
 from signalframe.plans import feeding, fusion, ingest, profiles, runs, runs_sql, sampling, scoring, spectra
-from signalframe.plans.inputs import read_usable_beats
+from signalframe.plans.inputs import read_corpus, read_usable_beats, saved_models
 from signalframe.sources.prepared_store import PreparedStore
 from signalframe.sources.tables import read_table
+from signalframe.training.experiment import Experiment
+from signalframe.training.recipes import recipe_for
 from tests.helpers import assert_same_table, physical_plan, run_sql, settings
 
 
@@ -112,3 +114,18 @@ def test_learning_curves_join_nothing_but_the_loss_weights(spark, tiny_data):
 
 def test_a_peek_is_limited_in_each_task(spark, tiny_data):
     assert re.search("WindowGroupLimit.*Partial", physical_plan(feeding.peek_batch(spark, tiny_data)))
+
+
+@pytest.mark.parametrize("model", ["late", "intermediate"])
+def test_fusion_training_deals_large_input_out_to_the_networks(
+    spark, tiny_data, tmp_path, monkeypatch, model
+):
+    def report_tasks(beats):
+        raise InterruptedError(beats.rdd.getNumPartitions())
+
+    monkeypatch.setattr(runtime, "SCAN_BYTES_PER_CORE", 10)
+    recipe = recipe_for(model, saved_models(spark, tiny_data), ["ptbdb"])
+    monkeypatch.setattr(recipe, "examples", report_tasks)
+    with pytest.raises(InterruptedError) as stop:
+        Experiment(read_corpus(spark, tiny_data, ["ptbdb"]), str(tmp_path)).fit(recipe)
+    assert stop.value.args == (spark.sparkContext.defaultParallelism,)
