@@ -24,6 +24,7 @@ PACKED_COLUMNS = ("beat_ids", "labels", "signals")
 BATCH_DRAW = "batches"
 # Buckets grow with the number of shuffle partitions and tables, not with the number of beats.
 MAX_BROADCAST_BUCKETS = 1_000_000
+SALTS_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,7 @@ def plan_epochs(beats: DataFrame, epochs: int, batch_size: int = BATCH_SIZE, see
     """Repeat each dataset's beats for every ``epoch`` from 1, with batches drawn afresh each time."""
     if epochs < 1:
         raise ValueError(f"the number of epochs must be positive, got {epochs}")
-    repeated = beats.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    repeated = _for_each_epoch(beats, epochs)
     return assign_batches(repeated, ["dataset", "epoch"], ["epoch", "beat_id"], batch_size, seed)
 
 
@@ -127,6 +128,22 @@ def consume_batches(
     return batches.mapInArrow(deliver, output)
 
 
+def _for_each_epoch(beats: DataFrame, epochs: int) -> DataFrame:
+    """Repeat every row for each ``epoch`` from 1, by a salted join with a table of the epochs.
+
+    Spark sizes exploded rows as if there were one per input row, so any later join, the caller's too,
+    could broadcast the beats of all epochs. Of a join it knows that the rows may multiply.
+    """
+    spark = beats.sparkSession
+    n_salts = SALTS_PER_PARTITION * shuffle_partitions(spark)
+    salted = beats.withColumn("_salt", F.pmod(F.xxhash64("beat_id"), n_salts))
+    numbers = spark.range(n_salts * epochs).selectExpr(
+        f"id % {n_salts} AS _salt", f"CAST(id DIV {n_salts} + 1 AS int) AS _epoch"
+    )
+    joined = salted.join(numbers.hint("shuffle_hash"), "_salt")
+    return joined.withColumn("epoch", F.col("_epoch")).drop("_salt", "_epoch")
+
+
 def _shuffled_batches(
     beats: DataFrame, place: Callable[[DataFrame], DataFrame], purpose: str, seed: int, *phase: str
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Mini-batches: every beat once, in a random order, with signal, image and label in step."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -8,7 +10,7 @@ from signalframe.operators.sampling import validation_split
 from signalframe.plans import feeding
 from signalframe.sources.tables import local_table
 from tests import brute_force
-from tests.helpers import PACKED_BEAT_SCHEMA, physical_plan, sorted_rows
+from tests.helpers import PACKED_BEAT_SCHEMA, physical_plan, settings, sorted_rows
 
 
 @pytest.fixture(scope="module")
@@ -115,3 +117,17 @@ def test_the_beats_of_all_epochs_are_not_broadcast(spark):
     places = sorted((row.epoch, 16 * (row.batch_no - 1) + row.slot) for row in plan.collect())
     assert places == [(epoch, place) for epoch in range(1, 11) for place in range(50)]
     assert "Broadcast" not in physical_plan(plan)
+
+
+@pytest.mark.parametrize("ignore_hints", [False, True])
+def test_many_epochs_of_few_beats_are_not_taken_for_a_small_table(spark, ignore_hints):
+    # The ids of one epoch are under the threshold; those of all epochs, and the labels, are over it.
+    threshold = {"spark.sql.autoBroadcastJoinThreshold": "256k"}
+    with settings(spark, threshold | {"spark.sql.optimizer.disableHints": ignore_hints}):
+        beats = spark.range(2000).selectExpr("id AS beat_id", "string(id % 2) AS dataset")
+        labels = spark.range(100_000).selectExpr("id AS beat_id", "id % 5 AS label")
+        labelled = batches.plan_epochs(beats, epochs=10).join(labels, "beat_id")
+        rows = labelled.collect()
+    places = sorted((row.dataset, row.epoch, 16 * (row.batch_no - 1) + row.slot) for row in rows)
+    assert places == list(product("01", range(1, 11), range(1000)))
+    assert "BuildLeft" not in physical_plan(labelled)
