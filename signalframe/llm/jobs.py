@@ -18,7 +18,7 @@ from signalframe.llm.languages import fit_languages, identify_languages
 from signalframe.llm.main_text import extract_main_text
 from signalframe.llm.personal_data import find_personal_data, fit_detector
 from signalframe.llm.quality import COUNTS, measure_quality, perplexity_bands, with_verdict
-from signalframe.llm.repeats import remove_repeats
+from signalframe.llm.repeats import PASSAGE_WORDS, remove_repeats
 from signalframe.llm.simhash import group_near_duplicates
 from signalframe.llm.tokenizing import with_token_ids
 from signalframe.llm.toxicity import fit_toxicity, score_toxicity
@@ -72,14 +72,20 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest.
+
+    The last two columns count its repeated passages of over 50 words, even those too short to be removed.
+    """
     n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, run: n + run["end"] - run["start"])
-    return remove_repeats(read_documents(spark, data_dir)).select(
+    n_words = F.aggregate("repeated_passages", F.lit(0).cast("bigint"), lambda n, run: n + run["n_words"])
+    return remove_repeats(read_documents(spark, data_dir), passage_words=PASSAGE_WORDS).select(
         "doc_id",
         (F.length("kept_bytes") + n_removed).alias("n_bytes"),
         n_removed.alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.size("repeated_passages").cast("bigint").alias("n_passages"),
+        n_words.alias("n_passage_words"),
     )
 
 

@@ -9,13 +9,16 @@ picks, so equal windows have equal anchors. Consecutive windows with one anchor
    bucket-pointer refinement (Schürmann and Stoye, 2007), to the depth of a window.
 3. A bucket too large for one task is first cut into buckets with longer q-grams, recursively.
 
+Repeated runs of words are found by the same steps, in texts that spell each word as its 64-bit hash.
+
 Texts of any length are searched whole. Repeated rows stay repeated, an empty table gives no rows, and
 result columns replace input columns of the same name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import string
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -29,27 +32,34 @@ from signalframe.llm.groups import in_shared_groups
 from signalframe.llm.texts import (
     LANE,
     ODD_MULTIPLIER,
+    Words,
     as_bytes,
     chunks,
     even_runs,
     expand,
     lanes,
+    mix,
     offsets_of,
     sizes_of,
     text_function,
+    word_table,
 )
 from signalframe.runtime import materialize, scratch_folder
 
 WINDOW_BYTES = 400
 MIN_WINDOW_BYTES = 16
+PASSAGE_WORDS = 51
 MAX_REACH = 256
 BUCKET_FRAGMENTS = 1024
 FRAGMENTS_PER_CHUNK = 4096
 NARROWING = 16
+WORD_CHARACTERS = word_table(lambda character: character not in string.whitespace, lower=False)
 
+TEXT_SCHEMA = "key binary, text binary"
 FRAGMENT_SCHEMA = "key binary, bucket bigint, digest bigint, start int, end int, size int, anchor int"
 SPAN_SCHEMA = "key binary, start int, end int"
 RESULT_SCHEMA = "kept_bytes binary, removed array<struct<start: int, end: int>>"
+MARKED_SCHEMA = f"{RESULT_SCHEMA}, repeated_passages array<struct<start: int, end: int, n_words: int>>"
 
 
 def remove_repeats(
@@ -58,20 +68,37 @@ def remove_repeats(
     text: str = "text",
     window_bytes: int = WINDOW_BYTES,
     bucket_fragments: int = BUCKET_FRAGMENTS,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Add ``kept_bytes`` and the maximal ``removed`` byte ranges, whose ends are exclusive.
 
     A byte is removed if it lies in a window that also starts anywhere else, in its own text or in any
     other row's. All occurrences go, so repeated rows remove each other. A null text is empty, and ids
     may be null or repeat. A cut may fall inside a character, which is why the result is binary.
+
+    A passage of short words may not fill a window, and one that is wrapped anew differs in its bytes.
+    With ``passage_words``, a second search adds ``repeated_passages``: the maximal byte ranges of the
+    input whose words lie in runs of that many words that also start anywhere else. Words are split at
+    ASCII white space. This changes nothing of what is removed.
     """
-    key, found = spare_name(documents, "key"), spare_name(documents, "spans")
+
+    def listed(spans: DataFrame, name: str) -> DataFrame:
+        return spans.groupBy(F.col("key").alias(key)).agg(F.collect_set(F.array("start", "end")).alias(name))
+
+    if passage_words is not None and passage_words * LANE < MIN_WINDOW_BYTES:
+        raise ValueError(f"passages must have at least {MIN_WINDOW_BYTES // LANE} words")
+    key, found, marked = (spare_name(documents, stem) for stem in ("key", "spans", "passages"))
     keyed = documents.withColumn(key, document_key(id_column, text))
     texts = keyed.select(F.col(key).alias("key"), as_bytes(text).alias("text"))
-    spans = repeated_spans(texts, window_bytes, bucket_fragments)
-    lists = spans.groupBy(F.col("key").alias(key)).agg(F.collect_set(F.array("start", "end")).alias(found))
-    cut = text_function(_cut_out, RESULT_SCHEMA)(text, F.sort_array(found))
-    return with_fields(keyed.join(lists, key, "left"), cut).drop(key, found)
+    joined = keyed.join(listed(repeated_spans(texts, window_bytes, bucket_fragments), found), key, "left")
+    if passage_words is None:
+        cut = text_function(_cut_out, RESULT_SCHEMA)(text, F.sort_array(found))
+    else:
+        hashed = texts.mapInArrow(_hashed_words, TEXT_SCHEMA)
+        passages = repeated_spans(hashed, passage_words * LANE, bucket_fragments)
+        joined = joined.join(listed(passages, marked), key, "left")
+        cut = text_function(_cut_and_mark, MARKED_SCHEMA)(text, F.sort_array(found), F.sort_array(marked))
+    return with_fields(joined, cut).drop(key, found, marked)
 
 
 def repeated_spans(texts: DataFrame, window: int, bucket_fragments: int) -> DataFrame:
@@ -125,6 +152,16 @@ def bucket_pointers(grams: np.ndarray, depth: int) -> np.ndarray:
     return pointers[: len(grams)]
 
 
+def _hashed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts, keys in chunks(batch["text"], batch["key"]):
+            words = Words(texts, WORD_CHARACTERS)
+            # The size tells apart words that differ only in leading zero bytes.
+            hashes = mix(words.hashes() + (words.ends - words.starts).astype(np.uint64))
+            spelled = [own.tobytes() for own in np.split(hashes, words.offsets[1:-1])]
+            yield pa.record_batch({"key": keys, "text": pa.array(spelled, pa.binary())})
+
+
 def _shared_fragments(texts: DataFrame, window: int, reach: int, path: str) -> DataFrame:
     with scratch_folder(texts.sparkSession, "fragments") as folder:
         fragments = materialize(texts.mapInArrow(partial(_fragments, window, reach), FRAGMENT_SCHEMA), folder)
@@ -259,13 +296,28 @@ def _repeated_windows(texts: list[bytes], anchors: np.ndarray, window: int) -> t
 def _cut_out(texts: list[bytes], sorted_spans: pa.Array) -> tuple[list, list]:
     kept, removed = [], []
     for text, spans in zip(texts, sorted_spans.to_pylist()):
-        runs = []
-        for start, end in spans or ():
-            if runs and start <= runs[-1]["end"]:
-                runs[-1]["end"] = max(runs[-1]["end"], end)
-            else:
-                runs.append({"start": start, "end": end})
-        edges = [0, *(edge for run in runs for edge in run.values()), len(text)]
+        runs = _merged(spans or ())
+        edges = [0, *(edge for run in runs for edge in run), len(text)]
         kept.append(b"".join(text[start:end] for start, end in zip(edges[0::2], edges[1::2])))
         removed.append(runs)
     return kept, removed
+
+
+def _cut_and_mark(texts: list[bytes], byte_spans: pa.Array, hash_spans: pa.Array) -> tuple[list, list, list]:
+    words, passages = Words(texts, WORD_CHARACTERS), []
+    for spans, offset, origin in zip(hash_spans.to_pylist(), words.offsets, words.text_starts):
+        starts, ends = words.starts[offset:], words.ends[offset:]
+        # The hashes of different words may begin or end alike, so only whole ones count.
+        runs = _merged((-(-start // LANE), end // LANE) for start, end in spans or ())
+        passages.append([(starts[at] - origin, ends[end - 1] - origin, end - at) for at, end in runs])
+    return *_cut_out(texts, byte_spans), passages
+
+
+def _merged(sorted_spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    runs = []
+    for start, end in sorted_spans:
+        if runs and start <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(runs[-1][1], end)
+        else:
+            runs.append((start, end))
+    return runs

@@ -85,6 +85,22 @@ def without_repeats(texts, window):
     return results
 
 
+def repeated_passages(texts, width):
+    """For each text, the byte range and the number of words of each stretch of repeated runs of words."""
+    found = [list(re.finditer(SPACED_WORD.pattern.encode(), (text or "").encode())) for text in texts]
+    runs = [runs_of([word[0] for word in words], width) for words in found]
+    seen = Counter(run for own in runs for run in own)
+    results = []
+    for words, own in zip(found, runs):
+        marked = np.zeros(len(words), bool)
+        for start, run in enumerate(own):
+            if seen[run] > 1:
+                marked[start : start + width] = True
+        ranges = [match.span() for match in re.finditer(b"\x01+", marked.tobytes())]
+        results.append([(words[first].start(), words[end - 1].end(), end - first) for first, end in ranges])
+    return results
+
+
 def contamination(texts, items, window=10):
     """For each text, its number of words, its hit words and the ids of the items that hit."""
     owners = defaultdict(set)

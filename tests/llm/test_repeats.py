@@ -56,6 +56,40 @@ def test_crowded_buckets_are_narrowed_without_losing_a_window(spark, window_byte
     assert_as_brute_force(spark, list(enumerate(texts)), window_bytes, bucket_fragments=2)
 
 
+@pytest.mark.parametrize("passage_words", [3, 51])
+def test_exactly_the_repeated_runs_of_words_are_marked(spark, passage_words):
+    rng = random.Random(0)
+    original, texts = prose("original", 6 * passage_words, "de").split(), []
+    # Copies with words and spacing changed on purpose, made up for the test.
+    for n in range(60):
+        words = (f"é{n}" if rng.random() < 0.5 / passage_words else word for word in original)
+        texts.append("".join(word + rng.choice([" ", " ", "\r\n", "\t "]) for word in words))
+    texts += [f"{first} {prose('one short', passage_words - 1, 'es')}" for first in ("a", "\x00a", "A")]
+    rows = [*enumerate(texts), *ODD_ROWS]
+    table = with_clashes(documents(spark, rows), "Repeated_Passages")
+    found = collect_checked(remove_repeats(table, bucket_fragments=8, passage_words=passage_words))
+    texts = [row.text for row in found]
+    assert len(found) == len(rows)
+    assert [row.repeated_passages for row in found] == brute_force.repeated_passages(texts, passage_words)
+    assert [(row.kept_bytes, row.removed) for row in found] == brute_force.without_repeats(texts, 400)
+
+
+def test_the_report_counts_passages_that_are_too_short_to_remove(spark, tmp_path):
+    over, under = (" ".join(f"{letter}{n}" for n in range(size)) for letter, size in [("a", 51), ("b", 50)])
+    texts = [f"{prose(1)} A {over} B", f"C {over} D {under} E", f"F {under} G", prose(2), None]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs.repeated_bytes(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row[5:] for row in rows] == [(1, 51), (1, 51), (0, 0), (0, 0), (0, 0)]
+    for row, text in zip(rows, texts):
+        assert row[1:5] == (len(text or ""), 0, 0, brute_force.sha256(text or ""))
+
+
+def test_an_empty_table_has_no_passages_and_single_words_are_rejected(spark):
+    assert remove_repeats(documents(spark, []), passage_words=2).isEmpty()
+    with pytest.raises(ValueError, match="at least 2 words"):
+        remove_repeats(documents(spark, []), passage_words=1)
+
+
 def test_an_empty_table_gives_no_rows_and_tiny_windows_are_rejected(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="at least 16 bytes"):
