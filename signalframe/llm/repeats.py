@@ -7,7 +7,9 @@ picks, so equal windows have equal anchors. Consecutive windows with one anchor
    alone in its bucket repeats nothing, and equal fragments repeat each other completely.
 2. For the rest, one text of each kind is fetched. Tasks sort the suffixes of whole buckets by
    bucket-pointer refinement (Schürmann and Stoye, 2007), to the depth of a window.
-3. A bucket too large for one task is first cut into buckets with longer q-grams, recursively.
+3. A bucket too large for one task is first split, recursively as in a string quicksort, by where its
+   windows depart from a *pivot* text. A fragment falls into three pieces at most, and a bucket that may
+   need another split has about half of the fragments at most.
 
 Repeated runs of words are found by the same steps, in texts that spell each word as its 64-bit hash.
 
@@ -18,12 +20,13 @@ result columns replace input columns of the same name.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -44,7 +47,7 @@ from signalframe.llm.texts import (
     text_function,
     word_table,
 )
-from signalframe.runtime import materialize, scratch_folder
+from signalframe.runtime import broadcast_if_small, materialize, scratch_folder
 
 WINDOW_BYTES = 400
 MIN_WINDOW_BYTES = 16
@@ -52,7 +55,7 @@ PASSAGE_WORDS = 51
 MAX_REACH = 256
 BUCKET_FRAGMENTS = 1024
 FRAGMENTS_PER_CHUNK = 4096
-NARROWING = 16
+PIVOT_CANDIDATES = 64
 WORD_CHARACTERS = word_table(lambda character: character not in string.whitespace, lower=False)
 
 TEXT_SCHEMA = "key binary, text binary"
@@ -107,25 +110,23 @@ def repeated_spans(texts: DataFrame, window: int, bucket_fragments: int) -> Data
         raise ValueError(f"windows must have at least {MIN_WINDOW_BYTES} bytes")
     reach = min(MAX_REACH, 2 ** ((2 * window // 3).bit_length() - 1))
     texts = texts.where(F.length("text") >= window)
+    is_crowded = (F.col("group_size") > bucket_fragments) & ~F.col("on_pivot")
     with scratch_folder(texts.sparkSession, "repeats") as folder:
         levels, small_buckets = [_shared_fragments(texts, window, reach, f"{folder}/shared")], []
-        rivals = _with_texts(_rivals(levels[0]), texts)
-        while True:
-            rivals = materialize(rivals, f"{folder}/rivals-{reach}")
-            small_buckets.append(rivals.where(F.col("group_size") <= bucket_fragments).drop("size"))
-            crowded = rivals.where(F.col("group_size") > bucket_fragments)
+        rivals = _with_texts(_rivals(levels[0]), texts).drop("size").withColumn("on_pivot", F.lit(False))
+        for depth in count():
+            rivals = materialize(rivals, f"{folder}/rivals-{depth}")
+            small_buckets.append(rivals.where(~is_crowded))
+            crowded = rivals.where(is_crowded)
             if crowded.isEmpty():
                 break
-            reach = max(reach // NARROWING, 1)
-            levels.append(_narrowed(crowded, window, reach))
-            if reach == 1:
-                # A bucket now stands for a whole window, so its fragments are all equal.
-                break
+            pivots = broadcast_if_small(materialize(_pivots(crowded), f"{folder}/pivots-{depth}"))
+            levels.append(materialize(_pieces(crowded, pivots, window), f"{folder}/pieces-{depth}"))
             rivals = _rivals(levels[-1])
 
-        fragments = reduce(DataFrame.unionByName, (level.drop("size", "text") for level in levels))
-        refined = _sorted_spans(reduce(DataFrame.unionByName, small_buckets), window)
-        return materialize(_copied_spans(fragments).union(refined))
+        fragments = reduce(DataFrame.unionByName, (rows.drop("size", "text", "on_pivot") for rows in levels))
+        nested, rivals = _set_nested_aside(reduce(DataFrame.unionByName, small_buckets))
+        return materialize(_copied_spans(fragments).union(nested).union(_sorted_spans(rivals, window)))
 
 
 def bucket_pointers(grams: np.ndarray, depth: int) -> np.ndarray:
@@ -233,25 +234,85 @@ def _with_texts(rivals: DataFrame, texts: DataFrame) -> DataFrame:
     return found.select("key", F.inline_outer("cut"))
 
 
-def _narrowed(crowded: DataFrame, window: int, reach: int) -> DataFrame:
-    """Cut fragments into runs of ``reach`` windows, and bucket these by all that their windows share."""
-    anchor, last = F.col("anchor"), F.length("text") - window
-    runs = F.sequence(F.floor((anchor - last) / reach), F.floor(anchor / reach))
-    latest = (anchor - F.col("run") * reach).cast("int")
-    first = F.greatest(latest - reach + 1, F.lit(0))
-    size = F.least(latest, last) - first + window
-    text, shared = F.substr("text", first + 1, size), F.substr("text", latest + 1, F.lit(window - reach + 1))
-    return crowded.select("*", F.explode(runs).alias("run")).select(
+def _sides() -> tuple[Column, Column]:
+    """A fragment's text before its anchor, and from there on."""
+    return F.substr("text", F.lit(1), "anchor"), F.substr("text", F.col("anchor") + 1)
+
+
+def _pivots(crowded: DataFrame) -> DataFrame:
+    """For each bucket, the median text ``before`` and ``after`` the anchor among some of its fragments.
+
+    Read from the anchor outwards, a median follows whatever most texts share. Pivots decide only how
+    evenly the buckets split; any would give the same repeats.
+    """
+
+    def median(side: Column) -> Column:
+        return F.sort_array(F.collect_list(side))[(F.count("*") / 2).cast("int")]
+
+    before, after = _sides()
+    drawn = F.pmod(F.xxhash64("bucket", "key", "start"), F.col("group_size")) < PIVOT_CANDIDATES
+    # Spark reverses characters, not bytes, hence the hex digits.
+    backwards = F.unhex(F.reverse(median(F.reverse(F.hex(before)))))
+    return crowded.where(drawn).groupBy("bucket").agg(backwards.alias("before"), median(after).alias("after"))
+
+
+def _pieces(crowded: DataFrame, pivots: DataFrame, window: int) -> DataFrame:
+    """Cut fragments into the windows that leave the pivot before the anchor, nowhere, or only after it.
+
+    Equal windows leave it at the same place and with the same byte, so these name the new bucket.
+    """
+
+    def piece(first: Column, last: Column, departure: Column) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"), departure.alias("departure"))
+
+    anchor, (before, after) = F.col("anchor"), _sides()
+    n_before = _common_bytes(before, F.col("before"), window, lambda side, n: F.substr(side, -n))
+    n_after = _common_bytes(after, F.col("after"), window, lambda side, n: F.substr(side, F.lit(1), n))
+    agreement = {"same_from": anchor - n_before, "same_to": anchor + n_after}
+    compared = crowded.join(pivots, "bucket").withColumns(agreement)
+
+    same_from, same_to, last = F.col("same_from"), F.col("same_to"), F.length("text") - window
+    pieces = F.array(
+        piece(F.lit(0), F.least(same_from - 1, last), same_from - 1),
+        piece(same_from, same_to - window, F.lit(None)),
+        piece(F.greatest(same_from, same_to - window + 1), last, same_to),
+    )
+    first, departure, size = F.col("first"), F.col("departure"), F.col("last") - F.col("first") + window
+    text = F.substr("text", first + 1, size)
+    return compared.select("*", F.inline(F.filter(pieces, lambda cut: cut["first"] <= cut["last"]))).select(
         "key",
-        F.xxhash64("bucket", "run", shared).alias("bucket"),
+        F.xxhash64("bucket", departure - anchor, F.substr("text", departure + 1, F.lit(1))).alias("bucket"),
         F.xxhash64(text).alias("digest"),
         (F.col("start") + first).alias("start"),
         (F.col("start") + first + size).alias("end"),
         (anchor - first).alias("anchor"),
         text.alias("text"),
+        departure.isNull().alias("on_pivot"),
     )
 
 
+def _common_bytes(one: Column, other: Column, most: int, part: Callable[[Column, Column], Column]) -> Column:
+    """The largest n for which two texts of up to ``most`` bytes agree in ``part(text, n)``, by bisection."""
+
+    def extend(known: Column, step: Column) -> Column:
+        n = F.least(known + step, F.length(one), F.length(other))
+        return F.when(part(one, n) == part(other, n), n).otherwise(known)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(most.bit_length()))]), F.lit(0), extend)
+
+
+def _set_nested_aside(rivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ranges of the pieces of a pivot that two longer ones begin with, and all other fragments.
+
+    Such a piece is repeated as a whole, and no other needs it to be found repeated. Two pieces stay for
+    each place of the anchor, however large the corpus is.
+    """
+    longest_first = Window.partitionBy("bucket", "anchor").orderBy(F.length("text").desc())
+    ranked = rivals.where("on_pivot").withColumn("rank", F.row_number().over(longest_first))
+    nested = ranked.where("rank > 2").select("key", "start", (F.col("start") + F.length("text")).alias("end"))
+    return nested, rivals.where("NOT on_pivot").unionByName(ranked.where("rank <= 2").drop("rank"))
+
+
 def _sorted_spans(rivals: DataFrame, window: int) -> DataFrame:
     def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from signalframe.llm import jobs
-from signalframe.llm.repeats import bucket_pointers, remove_repeats
+from signalframe.llm.repeats import bucket_pointers, remove_repeats, repeated_spans
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, collect_checked, documents, prose, with_clashes
 
@@ -56,6 +56,21 @@ def test_crowded_buckets_are_narrowed_without_losing_a_window(spark, window_byte
     assert_as_brute_force(spark, list(enumerate(texts)), window_bytes, bucket_fragments=2)
 
 
+def test_a_common_passage_is_not_cut_into_many_rows_once_its_buckets_are_crowded(spark):
+    rows = [(n, f"{prose(f'head {n}')} {prose('notice')} {prose(f'tail {n}')}") for n in range(200)]
+    texts = documents(spark, rows).selectExpr("binary(string(doc_id)) AS key", "binary(text) AS text")
+    whole, split = (repeated_spans(texts, 400, bucket_fragments).count() for bucket_fragments in (1024, 50))
+    assert split <= 2 * whole
+    assert_as_brute_force(spark, rows, 400, bucket_fragments=50)
+
+
+def test_of_nested_excerpts_only_the_ends_that_stick_out_stay(spark):
+    forwards, backwards = prose("forwards"), prose("backwards")
+    texts = [text for size in range(400, 700, 3) for text in (forwards[:size], backwards[-size:])]
+    removed = assert_as_brute_force(spark, list(enumerate(texts)), 400, bucket_fragments=8)
+    assert [removed[n] for n in range(196, 200)] == [[(0, 694)], [(0, 694)], [(0, 694)], [(3, 697)]]
+
+
 @pytest.mark.parametrize("passage_words", [3, 51])
 def test_exactly_the_repeated_runs_of_words_are_marked(spark, passage_words):
     rng = random.Random(0)
